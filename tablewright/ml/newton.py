@@ -1,0 +1,116 @@
+"""L2-penalised linear classifiers by Newton's method, one Spark pass per step.
+
+For narrow, dense features this reaches the optimum in about ten scans where first-order
+solvers need hundreds. One smooth loss serves both models: t * ln(1 + exp((goal - margin) / t))
+is the log loss at goal 0 and t 1, and becomes the hinge loss at goal 1 as t falls to 0.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tablewright.functions.vectors import to_matrix
+from tablewright.ml.linear import LinearModel
+from tablewright.operators.blocks import sum_over_batches
+
+LOG_LOSS_TOLERANCE = 1e-9
+FIRST_SMOOTHING, SMOOTHING_DECAY, LAST_SMOOTHING = 0.25, 0.25, 1e-6
+SMALLEST_STEP = 1e-6
+
+
+@dataclass(frozen=True)
+class _Point:
+    """The objective around one parameter vector: the weights, then the intercept."""
+
+    parameters: np.ndarray
+    objective: float
+    gradient: np.ndarray
+    hessian: np.ndarray
+    hinge_objective: float
+    duality_gap: float
+
+
+@dataclass(frozen=True)
+class MarginProblem:
+    """Minimise |weights|² / 2 + `c` * summed loss over examples labelled 0 and 1.
+
+    `expand` maps a batch of feature rows to the `width` inputs of the linear model. Cache the
+    examples: each step reads them.
+    """
+
+    examples: DataFrame
+    width: int
+    c: float = 1.0
+    expand: Callable[[np.ndarray], np.ndarray] = np.asarray
+    max_steps: int = 1000
+
+    def solve_log_loss(self) -> LinearModel:
+        """The logistic regression model's linear part."""
+        parameters, _ = self._minimise(np.zeros(self.width + 1), 0.0, 1.0, LOG_LOSS_TOLERANCE)
+        return LinearModel(parameters[:-1], float(parameters[-1]))
+
+    def solve_hinge_loss(self, tolerance: float) -> tuple[LinearModel, float]:
+        """The support vector classifier, and its objective.
+
+        The loss is sharpened until the duality gap, which bounds the distance to the least
+        possible objective, is within `tolerance` of it.
+        """
+        start, smoothing = np.zeros(self.width + 1), FIRST_SMOOTHING
+        while True:
+            start, point = self._minimise(start, 1.0, smoothing, tolerance / 10)
+            smoothing *= SMOOTHING_DECAY
+            if point.duality_gap <= tolerance * point.hinge_objective or smoothing < LAST_SMOOTHING:
+                model = LinearModel(point.parameters[:-1], float(point.parameters[-1]))
+                return model, point.hinge_objective
+
+    def _minimise(
+        self, start: np.ndarray, goal: float, smoothing: float, tolerance: float
+    ) -> tuple[np.ndarray, _Point]:
+        """The minimiser, and the last point measured, which lies one small step before it."""
+        point = self._measure(start, goal, smoothing)
+        for _ in range(self.max_steps):
+            direction = -np.linalg.solve(point.hessian, point.gradient)
+            if -point.gradient @ direction <= 2 * tolerance * point.objective:
+                return point.parameters + direction, point
+            step = 1.0
+            trial = self._measure(point.parameters + direction, goal, smoothing)
+            while trial.objective >= point.objective:
+                step /= 4
+                if step < SMALLEST_STEP:
+                    return point.parameters, point
+                trial = self._measure(point.parameters + step * direction, goal, smoothing)
+            point = trial
+        return point.parameters, point
+
+    def _measure(self, parameters: np.ndarray, goal: float, smoothing: float) -> _Point:
+        expand, size = self.expand, len(parameters)
+
+        def contribution(batch: pa.RecordBatch) -> np.ndarray:
+            inputs = np.column_stack([expand(to_matrix(batch["features"])), np.ones(len(batch))])
+            signs = 2.0 * batch["label"].to_numpy() - 1
+            shortfall = goal - signs * (inputs @ parameters)
+            loss = smoothing * np.logaddexp(0, shortfall / smoothing)
+            slope = np.exp((shortfall - loss) / smoothing)
+            hinge = np.maximum(shortfall, 0).sum()
+            curved = inputs * np.sqrt(np.abs(slope * (1 - slope)) / smoothing)[:, None]
+            scalars = [loss.sum(), hinge, hinge - slope @ shortfall]
+            return np.concatenate([scalars, -(slope * signs) @ inputs, (curved.T @ curved).ravel()])
+
+        examples = self.examples.select("features", "label")
+        sums = self.c * sum_over_batches(examples, contribution, (3 + size + size**2,))
+        (loss, hinge, gap), gradient, hessian = np.split(sums, [3, 3 + size])
+        weights = np.append(parameters[:-1], 0.0)
+        penalty = weights @ weights / 2
+        # The intercept is free; a trace of curvature only keeps the system solvable.
+        ridge = np.diag(np.append(np.ones(size - 1), 1e-6))
+        return _Point(
+            parameters,
+            penalty + loss,
+            gradient + weights,
+            hessian.reshape(size, size) + ridge,
+            float(penalty + hinge),
+            gap,
+        )
