@@ -1,0 +1,313 @@
+"""Run a ready-made query, or a job on your own files."""
+
+import argparse
+import inspect
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.columns import categorical_columns, numeric_columns
+from tablewright.ml.automl import CategoryRegression, select_model
+from tablewright.ml.regressors import REGRESSORS, RegressorSettings
+from tablewright.operators import profiling
+from tablewright.operators.cleaning import strip_text
+from tablewright.operators.correlation import correlation_matrix
+from tablewright.operators.distributions import histograms
+from tablewright.operators.ordering import ascending, with_position
+from tablewright.plans import catalog
+from tablewright.plans.football import attendance, exchange, reports, warehouse
+from tablewright.plans.studies import workbench
+from tablewright.plans.verses.corpus import collect_songs
+from tablewright.runtime.session import build_session
+from tablewright.sources.csv_files import read_csv, read_csv_locale
+from tablewright.sources.jdbc import Database
+from tablewright.sources.parquet import read_parquet, read_tables, write_parquet, write_reports
+from tablewright.streaming.attendance import answer_requests
+from tablewright.streaming.goals import load_goals, tally_team_goals
+from tablewright.streaming.inbox import Inbox
+
+Arguments = argparse.Namespace
+Job = Callable[[SparkSession, Arguments], DataFrame]
+
+COMMANDS: dict[str, tuple[Job, tuple]] = {}
+READERS = {
+    "parquet": read_parquet,
+    "csv": lambda spark, path: strip_text(read_csv(spark, path)),
+    "locale-csv": read_csv_locale,
+}
+
+
+def argument(*flags: str, **settings) -> tuple:
+    """The parameters of one `add_argument` call."""
+    return flags, settings
+
+
+def command(name: str, *arguments: tuple) -> Callable[[Job], Job]:
+    """Register a job as a subcommand; its docstring is the help text."""
+
+    def register(job: Job) -> Job:
+        COMMANDS[name] = (job, arguments)
+        return job
+
+    return register
+
+
+DATA = argument("data", help="folder of <table>.parquet inputs")
+CSV_FOLDER = argument("csv_folder", help="folder with one CSV file or folder per table")
+OUTPUT = argument("output", help="folder for what the job writes")
+AS_OF = argument("--as-of", type=date.fromisoformat, required=True, help="date for ages")
+PLAYER = argument("--player", default=reports.FEATURED_PLAYER, help="id of the featured player")
+TABLE = (argument("table"), argument("--format", choices=READERS, default="parquet"))
+TASK = (argument("--target", required=True), argument("--features", nargs="+", required=True))
+SPLIT = (
+    argument("--key", help="a unique integer column; without one, rows are numbered"),
+    argument("--test-share", type=float, default=0.2),
+    argument("--seed", type=int, default=42),
+    argument("--neighbours", type=int, default=5),
+)
+INBOX = (
+    argument("inbox", help="folder into which Parquet files arrive"),
+    argument("--files-per-batch", type=int, default=Inbox.files_per_batch),
+    argument("--poll-every", help="such as '30 seconds'; without it, stop when caught up"),
+)
+
+
+@command(
+    "query",
+    argument("name", choices=catalog.queries(), metavar="name", help="see the list command"),
+    DATA,
+    argument("--set", nargs="+", default=[], metavar="PARAMETER=VALUE", help="text, or JSON"),
+)
+def _query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a ready-made query."""
+    query, settings = catalog.queries()[args.name], {}
+    parameters = inspect.signature(query).parameters
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in parameters:
+            raise ValueError(f"{args.name} has no parameter {name!r}")
+        parsers = {str: str, str | None: str, date: date.fromisoformat}
+        settings[name] = parsers.get(parameters[name].annotation, json.loads)(text)
+    return query(spark, args.data, **settings)
+
+
+@command("convert-workbooks", argument("workbooks", help="folder of xlsx files"), OUTPUT)
+def _convert_workbooks(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Convert football workbooks into one CSV folder per sheet."""
+    return exchange.convert_workbooks(spark, args.workbooks, args.output)
+
+
+@command("load-warehouse", CSV_FOLDER, argument("warehouse"))
+def _load_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load the football sheets into checked tables; run it again to resume."""
+    return warehouse.load_warehouse(spark, args.csv_folder, args.warehouse)
+
+
+@command(
+    "delete-records",
+    argument("warehouse"),
+    argument("--matches-where", default="false", metavar="SQL"),
+    argument("--players-where", default="false", metavar="SQL"),
+)
+def _delete_records(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Delete matches and players from the warehouse, and carry that into the goals."""
+    conditions = F.expr(args.matches_where), F.expr(args.players_where)
+    return warehouse.delete_records(spark, args.warehouse, *conditions)
+
+
+@command("csv-report", CSV_FOLDER, argument("--year", type=int, required=True), PLAYER)
+def _csv_report(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Answer the standing football questions from CSV."""
+    return reports.csv_report(spark, args.csv_folder, args.year, args.player)
+
+
+@command(
+    "database-report",
+    argument("url", help="JDBC address"),
+    argument("--properties", type=Path, help="JSON file of connection properties and credentials"),
+    argument("--connections", type=int, default=Database.connections),
+    AS_OF,
+    PLAYER,
+)
+def _database_report(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Answer the standing football questions from a relational database."""
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    database = Database(args.url, properties, args.connections)
+    return reports.database_report(spark, database, args.as_of, args.player)
+
+
+@command("dashboard", CSV_FOLDER, OUTPUT, AS_OF)
+def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Refresh the football dashboard's panels and headline figures."""
+    return reports.refresh_dashboard(spark, args.csv_folder, args.output, args.as_of)
+
+
+@command("auto-join", DATA, OUTPUT, argument("columns", nargs="+", metavar="TABLE.COLUMN"))
+def _auto_join(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Join picked football columns into a wide CSV table; the first table is the root."""
+    picked = {}
+    for table, _, column in (name.partition(".") for name in args.columns):
+        picked.setdefault(table, set()).add(column)
+    return exchange.auto_join_export(spark, args.data, args.output, picked)
+
+
+@command("profile", *TABLE, OUTPUT)
+def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write any table's column inventory, roles, profiles, histograms and correlations."""
+    table = READERS[args.format](spark, args.table)
+    tables = {Path(args.table).stem: table}
+    found = {"columns": profiling.column_inventory(tables), "roles": profiling.feature_roles(tables)}
+    if numbers := numeric_columns(table):
+        found["numeric"], found["histograms"] = profiling.numeric_profile(tables), histograms(tables)
+        found["correlations"] = correlation_matrix(table, numbers)
+    if categorical_columns(table):
+        found["categorical"] = profiling.categorical_profile(tables)
+    return write_reports(args.output, **found)["columns"]
+
+
+@command(
+    "clean-csv",
+    argument("csv"),
+    OUTPUT,
+    argument("--fill-median", nargs="+", default=(), metavar="COLUMN"),
+    argument("--fill-mode", nargs="+", default=(), metavar="COLUMN"),
+    argument("--keep-incomplete", action="store_true"),
+    argument("--outliers", nargs="+", default=(), metavar="COLUMN"),
+    argument("--limit", type=float, default=3.0, help="largest z-score that is kept"),
+)
+def _clean_csv(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Strip, fill and screen an untidy CSV."""
+    recipe = workbench.CleaningRecipe(
+        args.fill_median, args.fill_mode, not args.keep_incomplete, args.outliers, args.limit
+    )
+    return workbench.clean_csv(spark, args.csv, recipe, args.output)
+
+
+@command(
+    "regress",
+    *TABLE,
+    OUTPUT,
+    *TASK,
+    *SPLIT,
+    argument("--algorithms", nargs="+", choices=REGRESSORS, default=workbench.WORKBENCH_REGRESSORS),
+    argument("--alpha", type=float, default=RegressorSettings.alpha),
+    argument("--l1-ratio", type=float, default=RegressorSettings.l1_ratio),
+)
+def _regress(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train, evaluate and save regressors on any table."""
+    settings = RegressorSettings(args.alpha, args.l1_ratio, args.neighbours)
+    table, experiment = _experiment(spark, args)
+    return workbench.compare_regressors(table, experiment, args.output, args.algorithms, settings)
+
+
+@command("classify", *TABLE, OUTPUT, *TASK, *SPLIT)
+def _classify(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compare neighbour, logistic and kernel classifiers of a 0/1 target on any table."""
+    return workbench.compare_classifiers(*_experiment(spark, args), args.output, args.neighbours)
+
+
+@command(
+    "automl",
+    *TABLE,
+    argument("models", help="folder in which the winner gets a new name"),
+    *TASK,
+    argument("--group", help="rows that share this column share a fold"),
+    argument("--normalise", action=argparse.BooleanOptionalAction, default=True),
+    argument("--algorithms", nargs="+", choices=REGRESSORS, default=REGRESSORS),
+    argument("--folds", type=int, default=10),
+)
+def _automl(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Cross-validate regressors of categorical features, and save the best."""
+    task = CategoryRegression(args.target, args.features, args.group, args.normalise)
+    table = READERS[args.format](spark, args.table)
+    name, leaderboard = select_model(table, task, args.models, args.algorithms, args.folds)
+    print(f"Saved the best model as {name}")
+    return leaderboard
+
+
+@command("score", *TABLE, argument("model", help="folder of a saved model"))
+def _score(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add a saved model's prediction to every row of a table."""
+    return workbench.score_table(READERS[args.format](spark, args.table), args.model)
+
+
+@command("score-matches", DATA, argument("models"), argument("name"))
+def _score_matches(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Forecast every match's attendance with a saved model, chosen by name."""
+    return attendance.score_matches(spark, args.data, args.models, args.name)
+
+
+@command("collect-songs", argument("folder"), OUTPUT, argument("--artist", default="unknown"))
+def _collect_songs(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Gather a folder of text files into one CSV corpus."""
+    return collect_songs(spark, args.folder, args.output, args.artist)
+
+
+@command("stream-goals", *INBOX, OUTPUT)
+def _stream_goals(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge arriving goal files into a keyed table."""
+    return load_goals(spark, _inbox(args), args.output)
+
+
+@command("stream-tallies", *INBOX, DATA, OUTPUT)
+def _stream_tallies(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep each team's goals per season up to date."""
+    matches, players = read_tables(spark, args.data, "football_matches", "players").values()
+    return tally_team_goals(_inbox(args), matches, players, args.output)
+
+
+@command("stream-attendance", *INBOX, argument("model"), OUTPUT)
+def _stream_attendance(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Answer arriving attendance requests from a saved model."""
+    return answer_requests(spark, _inbox(args), args.model, args.output)
+
+
+def _inbox(args: Arguments) -> Inbox:
+    return Inbox(args.inbox, args.files_per_batch, args.poll_every)
+
+
+def _experiment(spark: SparkSession, args: Arguments) -> tuple[DataFrame, workbench.Experiment]:
+    table, key = READERS[args.format](spark, args.table), args.key or "row_id"
+    if not args.key:
+        table = with_position(table, ascending(*table.columns), key)
+    return table, workbench.Experiment(key, args.target, args.features, args.test_share, args.seed)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands."""
+    parser = argparse.ArgumentParser(prog="tablewright", description=__doc__)
+    parser.add_argument("--master", help="Spark master; by default the launcher's")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    commands.add_parser("list", help="List the ready-made queries.")
+    for name, (job, arguments) in COMMANDS.items():
+        subcommand = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        for flags, settings in arguments:
+            subcommand.add_argument(*flags, **settings)
+        subcommand.add_argument("--save", metavar="FOLDER", help="keep the whole result as Parquet")
+        subcommand.add_argument("--rows", type=int, default=50, help="rows of the result to print")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and print the start of its result; returns the exit status."""
+    args = build_parser().parse_args(argv)
+    if args.command == "list":
+        for name, query in catalog.queries().items():
+            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        return 0
+
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tablewright").setLevel(logging.INFO)
+    job, _ = COMMANDS[args.command]
+    try:
+        result = job(build_session(f"tablewright {args.command}", args.master), args)
+    except (FileNotFoundError, ValueError) as problem:
+        print(f"error: {problem}", file=sys.stderr)
+        return 1
+    (write_parquet(result, args.save) if args.save else result).show(args.rows, truncate=60)
+    return 0

@@ -18,7 +18,7 @@ from tablewright.ml.neighbours.cells import CellMap, PointBlock, safe_reach
 from tablewright.operators.blocks import append_columns, map_tiles
 from tablewright.operators.joins import balanced_join
 from tablewright.operators.ordering import top_k_per_group
-from tablewright.operators.sampling import first_draws
+from tablewright.operators.sampling import collect_sample
 from tablewright.runtime.sizing import (
     blocks_for,
     broadcast_limit,
@@ -95,16 +95,18 @@ def _partitioned_search(queries: DataFrame, examples: DataFrame, k: int, slack:
     wanted = max(blocks_for(rows, EXAMPLES_PER_CELL), task_slots(queries.sparkSession))
     cells = cut_into_cells(examples, rows, wanted)
     placed = materialise(with_cell(examples, cells))
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
 
     distinct = with_cell(queries.select("features").distinct(), cells)
     at_home = materialise(
         _search_cells(distinct.withColumn("radius", F.lit(np.inf)), placed, k, slack)
+        .groupBy("features", "cell")
+        .agg(nearest.alias("neighbours"))
     )
     radius = F.coalesce(F.get("neighbours", k - 1)["distance"], F.lit(np.inf))
     visits = _visits(at_home.select("features", "cell", radius.alias("radius")), cells, slack)
     elsewhere = _search_cells(visits, placed, k, slack).where(F.size("neighbours") > 0)
 
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
     merged = at_home.union(elsewhere).groupBy("features").agg(nearest.alias("neighbours"))
     return balanced_join(queries, materialise(merged), "features")
 
@@ -112,7 +114,7 @@ def _partitioned_search(queries: DataFrame, examples: DataFrame, k: int, slack:
 def cut_into_cells(points: DataFrame, rows: int, wanted: int) -> CellMap:
     """About `wanted` cells that share the `rows` points evenly, cut from a bounded sample."""
     size = min(wanted * SAMPLE_PER_CELL, MAX_SAMPLED_NUMBERS // max(feature_width(points), 1))
-    sample = first_draws(points.select("id", "features"), "id", size, rows).toArrow()
+    sample = collect_sample(points.select("id", "features"), "id", size, rows)
     return CellMap(to_matrix(sample["features"]), SAMPLE_PER_CELL * 5 // 4, SAMPLE_PER_CELL // 4)
 
 

@@ -36,9 +36,9 @@ def auto_join(
     """The picked columns, named `table__column` and sorted within each table.
 
     Every row of `root`, by default the first picked table, is kept. Each other table is
-    left-joined once, by the shortest route and the earliest relationship among equals; a
-    table that was not picked is joined only as a link. Tables that nothing links are refused,
-    because the result would pair every row with every row.
+    left-joined once, by the first relationship that reaches it; a table that was not picked is
+    joined only where it is needed as a link. Tables that nothing links are refused, because
+    the result would pair every row with every row.
     """
     picked = {table: columns for table, columns in picked.items() if columns}
     if not picked:
@@ -70,17 +70,20 @@ def _wide(table: str, column: str) -> str:
 def _routes(
     root: str, wanted: Collection[str], relationships: Sequence[Relationship]
 ) -> dict[str, Relationship]:
-    """The relationship that attaches each needed table, nearest to the root first."""
-    entry, frontier = {root: None}, {root}
-    while frontier:
-        known = set(entry)
-        for link in relationships:
-            for end in frontier & {link.child, link.parent}:
-                entry.setdefault(link.other(end), link)
-        frontier = set(entry) - known
-
-    if unlinked := sorted(set(wanted) - set(entry)):
-        raise ValueError(f"No relationship links {', '.join(unlinked)} to {root}")
+    """The relationship that attaches each needed table, in joining order."""
+    entry: dict[str, Relationship | None] = {root: None}
+    while missing := set(wanted) - set(entry):
+        openings = [
+            (link.other(end), link)
+            for link in relationships
+            for end in (link.child, link.parent)
+            if end in entry and link.other(end) not in entry
+        ]
+        if not openings:
+            raise ValueError(f"No relationship links {', '.join(sorted(missing))} to {root}")
+        table, link = min(openings, key=lambda opening: opening[0] not in missing)
+        entry[table] = link
+
     needed = set()
     for table in wanted:
         while table != root:

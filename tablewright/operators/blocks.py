@@ -1,17 +1,22 @@
 """Running NumPy over a table in pieces of bounded size: per batch, summed, or tile by tile."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.functions.vectors import from_matrix, to_matrix
+from tablewright.runtime.sizing import blocks_for, task_slots
 
-MAX_COLLECTED_NUMBERS = 32_000_000
+MAX_COLLECTED_NUMBERS = 16_000_000
+TASKS_PER_SLOT = 4
+PARTIAL_TOTALS = "slice bigint, task bigint, total array<double>"
 
 
 def append_columns(
@@ -34,23 +39,34 @@ def sum_over_batches(
 ) -> np.ndarray:
     """The total, over all Arrow batches, of an array of fixed shape.
 
-    Each task returns one partial total, and tasks are merged where needed to keep what comes
-    back bounded. Partials are added in task order, so reruns agree to the last bit.
+    Each task returns one partial total. If together they would be too many numbers to collect,
+    executors first add them up slice by slice. Partials are added in task order, so reruns
+    agree to the last bit.
     """
+    size, tasks = math.prod(shape), TASKS_PER_SLOT * task_slots(df.sparkSession)
+    collectable = MAX_COLLECTED_NUMBERS // size
+    slices = blocks_for(tasks * size, MAX_COLLECTED_NUMBERS)
+    width = blocks_for(size, slices)
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+        total = np.zeros(slices * width)
         for batch in batches:
             if batch.num_rows:
-                total += measure(batch)
-        yield pa.record_batch({"total": from_matrix(total.reshape(1, -1))})
+                total[:size] += measure(batch).ravel()
+        task = [TaskContext.get().partitionId()] * slices
+        parts = from_matrix(total.reshape(slices, width))
+        yield pa.record_batch({"slice": range(slices), "task": task, "total": parts})
 
-    size = int(np.prod(shape))
-    tasks = max(1, MAX_COLLECTED_NUMBERS // max(size, 1))
-    partials = df.coalesce(tasks).mapInArrow(accumulate, "total array<double>").toArrow()
-    if not partials.num_rows:
-        return np.zeros(shape)
-    return to_matrix(partials["total"]).sum(axis=0).reshape(shape)
+    def add_up(partials: pa.Table) -> pa.Table:
+        total = to_matrix(partials.sort_by("task")["total"]).sum(axis=0, keepdims=True)
+        return pa.table({"slice": partials["slice"][:1], "task": [0], "total": from_matrix(total)})
+
+    partials = df.coalesce(max(tasks, collectable)).mapInArrow(accumulate, PARTIAL_TOTALS)
+    if slices > 1:
+        partials = partials.groupBy("slice").applyInArrow(add_up, PARTIAL_TOTALS)
+    collected = partials.toArrow().sort_by([("task", "ascending"), ("slice", "ascending")])
+    totals = to_matrix(collected["total"]).reshape(-1, slices * width)
+    return totals.sum(axis=0)[:size].reshape(shape)
 
 
 def map_tiles(
@@ -75,7 +91,8 @@ def map_tiles(
             other, F.explode(F.sequence(F.lit(0), others.cast("int") - 1))
         )
         keys = [*by, "_left_block", "_right_block"]
-        return placed.repartition(tasks, *keys).groupBy(*keys)
+        # Fresh names keep the two sides apart when both derive from the same table.
+        return placed.toDF(*placed.columns).repartition(tasks, *keys).groupBy(*keys)
 
     layout = to_arrow_schema(StructType.fromDDL(schema))
 

@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Mapping
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,16 +39,21 @@ def sample_exact(df: DataFrame, key: str, size: int = 10_000, seed: int = 42) ->
     return df.where(chosen)
 
 
-def first_draws(df: DataFrame, key: str, size: int, rows: int, seed: int = 42) -> DataFrame:
-    """A small sample in draw order, for collecting; `rows` is the table's row count.
+def collect_sample(df: DataFrame, key: str, size: int, rows: int, seed: int = 42) -> pa.Table:
+    """Fetch `size` random rows, or all if fewer; `rows` is the table's row count.
 
-    Rows that cannot plausibly be among the first are dropped at the scan, so that what tasks
-    send back does not grow with their number.
+    The draw is independent of every split, so a training or test part can be sampled too. Rows
+    that cannot plausibly be chosen are dropped at the scan, so that what tasks send back does
+    not grow with their number.
     """
+    number = F.xxhash64(F.lit("sample"), draw(key, seed))
     share = (size + 10 * math.sqrt(size) + 50) / max(rows, 1)
     if share < 1:
-        df = df.where(draw(key, seed) < int((share - 0.5) * 2**DRAW_BITS))
-    return df.orderBy(draw(key, seed)).limit(size)
+        plausible = df.where(number < int((share - 0.5) * 2**DRAW_BITS))
+        sample = plausible.orderBy(number).limit(size).toArrow()
+        if sample.num_rows == size:
+            return sample
+    return df.orderBy(number).limit(size).toArrow()
 
 
 def holdout_split(df: DataFrame, key: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
