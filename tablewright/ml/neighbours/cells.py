@@ -27,15 +27,20 @@ class _Cut(NamedTuple):
 
 
 class CellMap:
-    """Axis-parallel cells that cover all of space and hold similar numbers of `points`."""
+    """Axis-parallel cells that cover all of space and hold similar numbers of `points`.
+
+    Cells are numbered from 0.
+    """
 
     def __init__(self, points: np.ndarray, max_points: int, min_points: int = 1):
         self._cuts: dict[int, _Cut] = {}
+        self._numbers: dict[int, int] = {}
         pending = [(0, points, {})]
         while pending:
             node, inside, extents = pending.pop()
             plane = _choose_plane(inside, min_points) if len(inside) > max_points else None
             if plane is None:
+                self._numbers[node] = len(self._numbers)
                 continue
             axis, at = plane
             low, high = extents.get(axis, (-np.inf, np.inf))
@@ -45,6 +50,9 @@ class CellMap:
             pending.append((below, inside[is_below], {**extents, axis: (low, at)}))
             pending.append((below + 1, inside[~is_below], {**extents, axis: (at, high)}))
 
+    def __len__(self) -> int:
+        return len(self._numbers)
+
     def locate(self, queries: np.ndarray) -> np.ndarray:
         """The cell that holds each query."""
         cells = np.zeros(len(queries), dtype=np.int32)
@@ -53,7 +61,7 @@ class CellMap:
             node, rows = pending.pop()
             cut = self._cuts.get(node)
             if cut is None:
-                cells[rows] = node
+                cells[rows] = self._numbers[node]
             elif len(rows):
                 is_below = queries[rows, cut.axis] <= cut.at
                 pending += [(cut.below, rows[is_below]), (cut.above, rows[~is_below])]
@@ -73,9 +81,9 @@ class CellMap:
             close = gaps * (1 + slack) ** 2 <= reach[rows]
             rows, gaps, cut = rows[close], gaps[close], self._cuts.get(node)
             if cut is None:
-                visitors = rows[home[rows] != node]
+                visitors = rows[home[rows] != self._numbers[node]]
                 if len(visitors):
-                    yield node, visitors
+                    yield self._numbers[node], visitors
             elif len(rows):
                 along = queries[rows, cut.axis]
                 outside = along - np.clip(along, cut.low, cut.high)
@@ -107,8 +115,17 @@ class PointBlock:
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, k: int):
         self._ids, self._points, self._k = ids, points, k
-        self._cells = CellMap(points, max(POINTS_PER_LEAF, 4 * k), k)
-        self._members = dict(rows_by_value(self._cells.locate(points)))
+        leaf = max(POINTS_PER_LEAF, 4 * k)
+        self._cells = CellMap(points, leaf, k)
+        self._members = {
+            cell: members if len(members) <= leaf else self._without_spare_copies(members)
+            for cell, members in rows_by_value(self._cells.locate(points))
+        }
+
+    def _without_spare_copies(self, members: np.ndarray) -> np.ndarray:
+        """Equal points cannot be cut apart, but only the `k` with the smallest ids matter."""
+        _, kinds = np.unique(self._points[members], axis=0, return_inverse=True)
+        return members[_first_of_each(kinds, self._k, self._ids[members])]
 
     def search(
         self, queries: np.ndarray, slack: float = 0.0, radius: np.ndarray | float = np.inf
@@ -147,12 +164,17 @@ class PointBlock:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Recompute the finalists' distances directly, and keep `k` for each query."""
         distances = np.linalg.norm(queries[rows] - self._points[points], axis=1)
-        order = np.lexsort((self._ids[points], distances.round(TIE_DECIMALS), rows))
-        places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-        kept = order[places < self._k]
+        kept = _first_of_each(rows, self._k, distances.round(TIE_DECIMALS), self._ids[points])
         return rows[kept], points[kept], distances[kept]
 
 
+def _first_of_each(groups: np.ndarray, k: int, *keys: np.ndarray) -> np.ndarray:
+    """Positions of each group's first `k` entries, sorted by group and then by `keys`."""
+    order = np.lexsort((*reversed(keys), groups))
+    places = np.arange(len(order)) - np.searchsorted(groups[order], groups[order])
+    return order[places < k]
+
+
 def rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct value with the positions at which it occurs."""
     order = np.argsort(values, kind="stable")

@@ -19,13 +19,8 @@ from tablewright.operators.blocks import append_columns, map_tiles
 from tablewright.operators.joins import balanced_join
 from tablewright.operators.ordering import top_k_per_group
 from tablewright.operators.sampling import collect_sample
-from tablewright.runtime.sizing import (
-    blocks_for,
-    broadcast_limit,
-    shuffle_partitions,
-    spread,
-    task_slots,
-)
+from tablewright.runtime.concurrency import map_together
+from tablewright.runtime.sizing import blocks_for, broadcast_limit, spread, task_slots
 from tablewright.runtime.storage import materialise
 
 NEIGHBOURS = "array<struct<rounded:double,id:bigint,distance:double,label:double>>"
@@ -53,11 +48,11 @@ def with_neighbours(
     if not rows:
         return queries.withColumn("neighbours", F.array().cast(NEIGHBOURS))
 
-    # Of any number of equal vectors, only the k with the smallest ids can ever be chosen.
-    contenders = top_k_per_group(examples, ["features"], [F.col("id")], k).drop("place")
     if rows * (width + 2) * 8 > broadcast_limit(queries.sparkSession):
+        # Of any number of equal vectors, only the k with the smallest ids can ever be chosen.
+        contenders = top_k_per_group(examples, ["features"], [F.col("id")], k).drop("place")
         return _partitioned_search(queries, materialise(contenders), k, slack)
-    searcher = _Searcher(contenders.toArrow(), k, slack)
+    searcher = _Searcher(examples.toArrow(), k, slack)
     return append_columns(
         spread(queries), lambda batch: [searcher.neighbours(batch)], f"neighbours {NEIGHBOURS}"
     )
@@ -142,9 +137,6 @@ def _visits(queries: DataFrame, cells: CellMap, slack: float) -> DataFrame:
 def _search_cells(queries: DataFrame, examples: DataFrame, k: int, slack: float) -> DataFrame:
     """Each query's neighbours within its `cell`; a crowded cell is split on both sides."""
 
-    def blocks(df: DataFrame, rows_per_block: int, name: str) -> DataFrame:
-        return df.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_block).alias(name))
-
     def search(asking: pa.Table, block: pa.Table) -> Iterator[pa.RecordBatch]:
         searcher = _Searcher(block, k, slack)
         for batch in asking.combine_chunks().to_batches(QUERIES_PER_BATCH):
@@ -152,19 +144,12 @@ def _search_cells(queries: DataFrame, examples: DataFrame, k: int, slack: float)
             yield batch.select(["features", "cell"]).append_column("neighbours", found)
 
     queries = materialise(queries.withColumn("id", F.xxhash64("features")))
-    # One row per cell, and the sample that the cells were cut from is bounded.
-    layout = F.broadcast(
-        blocks(queries, QUERIES_PER_TILE, "query_blocks").join(
-            blocks(examples, 2 * EXAMPLES_PER_CELL, "example_blocks"), "cell"
-        )
-    )
-    return map_tiles(
-        queries.join(layout, "cell"),
-        examples.join(layout, "cell"),
-        F.col("query_blocks"),
-        F.col("example_blocks"),
-        search,
-        f"features array<double>, cell int, neighbours {NEIGHBOURS}",
-        tasks=max(shuffle_partitions(queries.sparkSession), 2 * task_slots(queries.sparkSession)),
-        by=["cell"],
+    asking, held = map_together(
+        queries.sparkSession, lambda df: dict(df.groupBy("cell").count().collect()), [queries, examples]
     )
+    blocks = {
+        cell: (blocks_for(rows, QUERIES_PER_TILE), blocks_for(held[cell], 2 * EXAMPLES_PER_CELL))
+        for cell, rows in asking.items()
+    }
+    schema = f"features array<double>, cell int, neighbours {NEIGHBOURS}"
+    return map_tiles(queries, examples, blocks, search, schema, group="cell")

@@ -12,12 +12,12 @@ from pyspark.sql.types import ArrayType
 
 from tablewright.ml.classifiers import Untrained
 from tablewright.runtime.frames import cached
-from tablewright.runtime.sizing import blocks_for
+from tablewright.runtime.sizing import blocks_for, stable_blocks
 from tablewright.runtime.storage import shared_folder
 
-# The number of tasks follows from the row count alone, so a forest is the same on any cluster:
-# few rows per task at first, for parallelism, then up to the larger figure.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK, PARALLEL_TASKS = 5_000, 500_000, 32
+# A task is worth starting for this many rows, counted once for each tree that grows at a time.
+MIN_TREE_ROWS_PER_TASK = 60_000
+MAX_ROWS_PER_TASK = 500_000
 MLLIB_COLUMNS = {"featuresCol": "_vector", "predictionCol": "_prediction"}
 
 
@@ -101,10 +101,8 @@ def fit_mllib(estimator: Estimator, examples: DataFrame) -> MLlibPredictor | Unt
     rows = examples.count()
     if not rows:
         return Untrained()
-    tasks = max(
-        min(blocks_for(rows, MIN_ROWS_PER_TASK), PARALLEL_TASKS),
-        blocks_for(rows, MAX_ROWS_PER_TASK),
-    )
+    at_a_time = estimator.getNumTrees() if estimator.hasParam("numTrees") else 1
+    tasks = stable_blocks(rows, blocks_for(MIN_TREE_ROWS_PER_TASK, at_a_time), MAX_ROWS_PER_TASK)
     weights = {estimator.weightCol: "weight"} if "weight" in examples.columns else {}
     laid_out = (
         examples.repartition(tasks, "id")

@@ -1,21 +1,24 @@
 """Running NumPy over a table in pieces of bounded size: per batch, summed, or tile by tile."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.functions.vectors import from_matrix, to_matrix
+from tablewright.runtime.frames import local_frame
 from tablewright.runtime.sizing import blocks_for, task_slots
 
 MAX_COLLECTED_NUMBERS = 16_000_000
 TASKS_PER_SLOT = 4
+MAX_BLOCK_TASKS = 100_000
 PARTIAL_TOTALS = "slice bigint, task bigint, total array<double>"
 
 
@@ -69,37 +72,53 @@ def sum_over_batches(
     return totals.sum(axis=0)[:size].reshape(shape)
 
 
+def by_block(df: DataFrame, block: str, blocks: int) -> GroupedData:
+    """Group by a block number below `blocks`, giving each block a task of its own.
+
+    Hashing would put several heavy blocks in one task, and leave other tasks idle.
+    """
+    # Fresh names keep two sides of a cogroup apart when both derive from the same table.
+    renamed = df.toDF(*df.columns)
+    return renamed.repartitionById(min(blocks, MAX_BLOCK_TASKS), block).groupBy(block)
+
+
 def map_tiles(
     left: DataFrame,
     right: DataFrame,
-    left_blocks: Column,
-    right_blocks: Column,
+    blocks: Mapping[int, tuple[int, int]],
     reduce_tile: Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]],
     schema: str,
-    tasks: int,
-    by: Sequence[str] = (),
+    group: str | None = None,
 ) -> DataFrame:
     """Let `reduce_tile` summarise each block of `left` against each block of `right`.
 
-    Within each group of `by`, both sides are hashed by their `id` column into the given
-    numbers of blocks. A task holds one block of each side at a time, however large the group,
-    and is expected to yield a few rows per left row, never the pairs themselves.
+    `blocks` says, for each number in the column `group` (or for 0, if there is none), into how
+    many blocks the two sides are hashed by their `id`. A task holds one block of each side,
+    however large the group, and is to yield a few rows per left row, never the pairs themselves.
     """
+    firsts = list(accumulate((rows * columns for rows, columns in blocks.values()), initial=0))
+    grids = local_frame(
+        left.sparkSession,
+        [(number, *shape, first) for (number, shape), first in zip(blocks.items(), firsts)],
+        "_group int, _rows int, _columns int, _first int",
+    )
+    layout = to_arrow_schema(StructType.fromDDL(schema))
 
-    def tiled(df: DataFrame, own: str, blocks: Column, other: str, others: Column):
-        placed = df.withColumn(own, F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn(
-            other, F.explode(F.sequence(F.lit(0), others.cast("int") - 1))
+    def tiled(df: DataFrame, own: str, other: str) -> GroupedData:
+        if group:
+            gridded = df.join(F.broadcast(grids), F.col(group) == F.col("_group"))
+        else:
+            gridded = df.withColumns(dict(zip(grids.columns, map(F.lit, (0, *blocks[0], 0)))))
+        copies = (
+            gridded.withColumn(own, F.expr(f"pmod(xxhash64(id), {own}s)"))
+            .withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
+            .selectExpr(*df.columns, "int(_first + _row * _columns + _column) AS _tile")
         )
-        keys = [*by, "_left_block", "_right_block"]
-        # Fresh names keep the two sides apart when both derive from the same table.
-        return placed.toDF(*placed.columns).repartition(tasks, *keys).groupBy(*keys)
-
-    layout = to_arrow_schema(StructType.fromDDL(schema))
+        return by_block(copies, "_tile", max(firsts[-1], 1))
 
     def reduce(left_block: pa.Table, right_block: pa.Table) -> pa.Table:
         batches = reduce_tile(left_block, right_block) if left_block and right_block else []
         return pa.Table.from_batches([batch.cast(layout) for batch in batches], layout)
 
-    left_tiles = tiled(left, "_left_block", left_blocks, "_right_block", right_blocks)
-    right_tiles = tiled(right, "_right_block", right_blocks, "_left_block", left_blocks)
-    return left_tiles.cogroup(right_tiles).applyInArrow(reduce, schema)
+    tiles = tiled(left, "_row", "_column").cogroup(tiled(right, "_column", "_row"))
+    return tiles.applyInArrow(reduce, schema)

@@ -8,6 +8,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+STABLE_PARALLELISM = 8
 SPREAD_MIN_BYTES_PER_TASK = 8 * 1024
 SPREAD_MAX_BYTES_PER_TASK = 32 * 1024 * 1024
 
@@ -42,6 +43,14 @@ def blocks_for(rows: int, rows_per_block: int) -> int:
     return max(1, math.ceil(rows / rows_per_block))
 
 
+def stable_blocks(rows: int, min_rows: int, max_rows: int) -> int:
+    """A number of blocks that depends on the data alone, for results that depend on the blocks.
+
+    Small tables are split for parallelism down to `min_rows`; no block exceeds `max_rows`.
+    """
+    return max(min(blocks_for(rows, min_rows), STABLE_PARALLELISM), blocks_for(rows, max_rows))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Share a small input among idle cores before expensive per-row work.
 

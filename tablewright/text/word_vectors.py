@@ -1,24 +1,38 @@
-"""Skip-gram word vectors (Mikolov et al., 2013), and looking up a word's nearest others."""
+"""Skip-gram word vectors (Mikolov et al., 2013), and looking up a word's nearest others.
 
+The corpus is read once, into a table of how often each word meets each context. That table is
+cut into tiles. In each stage every tile improves the vectors of its own words and contexts, and
+a word's versions are then averaged. Vectors stay in tables throughout, so unlike with MLlib's
+Word2Vec no process ever holds the whole vocabulary.
+"""
+
+import math
 import sys
+from collections.abc import Sequence
+from itertools import batched
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.functions.numbers import for_ranking
-from tablewright.functions.vectors import dot, vector_literal
+from tablewright.functions.vectors import dot, from_matrix, to_matrix, vector_literal
+from tablewright.operators.blocks import by_block
 from tablewright.operators.ordering import top_k
-from tablewright.runtime.frames import cached
-from tablewright.runtime.sizing import blocks_for, task_slots
+from tablewright.runtime.concurrency import map_together
+from tablewright.runtime.sizing import blocks_for, stable_blocks
 from tablewright.runtime.storage import materialise
+from tablewright.text.skipgram import train_tile
 from tablewright.text.words import word_counts
 
-MIN_WORDS_PER_TASK = 5_000
-# MLlib sends the whole model to every executor; this is 800 MB for each of its two matrices.
-MAX_MODEL_NUMBERS = 200_000_000
+MIN_PAIRS_PER_TILE, MAX_PAIRS_PER_TILE = 20_000, 2_500_000
+WORDS_PER_BLOCK = 200_000
+PASSES_PER_STAGE = 10
+START_SPREAD = 0.035
+VECTORS = "is_context boolean, id bigint, vector array<float>"
 
 
 def learn_word_vectors(
@@ -31,31 +45,120 @@ def learn_word_vectors(
 ) -> DataFrame:
     """(`word`, `occurrences`, `vector`) for each word of `words` seen at least `min_count` times.
 
-    Every pass trains on all sentences, whole. Raises ValueError if the model would be too large
-    to send to the executors.
+    Context never crosses sentences. A word's vector is the mean of those it has as a centre
+    and as a context, so words that are used together, or used alike, end up close.
     """
     counts = word_counts(sentences.select(F.explode("words").alias("word")))
-    counts = materialise(counts.where(F.col("occurrences") >= min_count))
-    vocabulary, words = counts.agg(F.count("*"), F.sum("occurrences")).first()
-    if vocabulary * size > MAX_MODEL_NUMBERS:
-        raise ValueError(f"{vocabulary} words are too many for one model; raise min_count")
-    if vocabulary < 2:
-        return counts.withColumn("vector", F.array_repeat(F.lit(1 / size).cast("float"), size))
-
-    estimator = Word2Vec(
-        inputCol="words",
-        vectorSize=size,
-        windowSize=window,
-        minCount=min_count,
-        maxIter=passes,
-        seed=seed,
-        maxSentenceLength=sentences.agg(F.max(F.size("words"))).first()[0],
-        numPartitions=min(blocks_for(words, MIN_WORDS_PER_TASK), task_slots(counts.sparkSession)),
+    frequent = counts.where(F.col("occurrences") >= min_count).withColumn("id", F.xxhash64("word"))
+    vocabulary, pairs = map_together(
+        sentences.sparkSession, materialise, [frequent, count_pairs(sentences, window)]
+    )
+    tiles = _Tiles(pairs, vocabulary.count())
+
+    start = F.transform(
+        F.sequence(F.lit(1), F.lit(size)),
+        lambda slot: (F.xxhash64(F.lit(seed), "id", slot) * (START_SPREAD / 2**63)).cast("float"),
+    )
+    vectors = vocabulary.select(
+        F.explode(F.lit([False, True])).alias("is_context"), "id", start.alias("vector")
+    )
+    rates = (1 - done / passes for done in range(passes))
+    for stage, stage_rates in enumerate(batched(rates, PASSES_PER_STAGE)):
+        vectors = materialise(tiles.train(vectors, stage_rates, (seed, stage)))
+
+    both = F.zip_with(F.first("vector"), F.last("vector"), lambda a, b: ((a + b) / 2).cast("float"))
+    return vocabulary.join(vectors.groupBy("id").agg(both.alias("vector")), "id").drop("id")
+
+
+def count_pairs(sentences: DataFrame, window: int) -> DataFrame:
+    """How often two words, as hashes `a` <= `b`, stand within `window` places of each other.
+
+    A pair counts for less the further apart it stands, as under a window of random width.
+    """
+    return (
+        sentences.selectExpr("transform(words, word -> xxhash64(word)) AS ids")
+        .selectExpr("ids", f"explode(sequence(1, {window})) AS gap")
+        .where("size(ids) > gap")
+        .selectExpr("gap", "inline(arrays_zip(ids, slice(ids, gap + 1, size(ids)))) AS (x, y)")
+        .dropna()
+        .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .agg(F.expr(f"float(sum({window + 1} - gap) / {window}) AS count"))
+    )
+
+
+class _Tiles:
+    """The counted pairs, in both directions, hashed into a grid of word and context blocks.
+
+    A common word's pairs are thereby shared among a whole row and column of tiles.
+    """
+
+    def __init__(self, pairs: DataFrame, words: int):
+        wanted = stable_blocks(pairs.count(), MIN_PAIRS_PER_TILE, MAX_PAIRS_PER_TILE)
+        self._columns = max(math.isqrt(wanted), blocks_for(words, WORDS_PER_BLOCK))
+        self._rows = max(blocks_for(wanted, self._columns), self._columns)
+        self._count = self._rows * self._columns
+        directed = pairs.selectExpr("stack(2, a, b, b, a) AS (id, context)", "count")
+        self._pairs = materialise(
+            directed.groupBy(F.expr(f"{self._tile('id', 'context')} AS tile"), "id").agg(
+                F.collect_list("context").alias("contexts"), F.collect_list("count").alias("counts")
+            )
+        )
+
+    def train(self, vectors: DataFrame, rates: Sequence[float], seed: Sequence[int]) -> DataFrame:
+        """The vectors after every tile has made one pass per learning rate."""
+
+        def train(key: tuple, pairs: pa.Table, held: pa.Table) -> pa.Table:
+            held = held.sort_by([("is_context", "ascending"), ("id", "ascending")])
+            split = len(held) - held["is_context"].to_numpy().sum()
+            matrix = to_matrix(held["vector"]).copy()
+            counted = _local_pairs(pairs, held["id"][:split], held["id"][split:])
+            random = np.random.default_rng([*seed, key[0].as_py()])
+            evidence = train_tile(matrix[:split], matrix[split:], counted, rates, random)
+            trained = held.select(["is_context", "id"]).append_column("vector", from_matrix(matrix))
+            return trained.append_column("evidence", pa.array(np.concatenate(evidence)))
+
+        copies = vectors.selectExpr(
+            "*", f"explode(sequence(0, IF(is_context, {self._rows}, {self._columns}) - 1)) AS other"
+        ).selectExpr(
+            *vectors.columns,
+            f"IF(is_context, {self._tile('other', 'id')}, {self._tile('id', 'other')}) AS tile",
+        )
+        versions = (
+            by_block(self._pairs, "tile", self._count)
+            .cogroup(by_block(copies, "tile", self._count))
+            .applyInArrow(train, f"{VECTORS}, evidence float")
+            .withColumn("share", F.pmod("id", F.lit(self._count)).cast("int"))
+        )
+        return by_block(versions, "share", self._count).applyInArrow(_average, VECTORS)
+
+    def _tile(self, word: str, context: str) -> str:
+        return f"int(pmod({word}, {self._rows}) * {self._columns} + pmod({context}, {self._columns}))"
+
+
+def _local_pairs(
+    pairs: pa.Table, words: pa.ChunkedArray, contexts: pa.ChunkedArray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tile's pairs as sorted matrix rows, without those of words too rare to have a vector."""
+    word_rows, context_rows = (
+        pc.index_in(ids, known.combine_chunks()).fill_null(-1).to_numpy()
+        for ids, known in ((pairs["id"], words), (pc.list_flatten(pairs["contexts"]), contexts))
     )
-    with cached(sentences.select("words")) as corpus:
-        vectors = estimator.fit(corpus).getVectors()
-    as_array = vector_to_array(F.col("vector"), "float32")
-    return counts.join(vectors.withColumn("vector", as_array), "word")
+    word_rows = np.repeat(word_rows, pc.list_value_length(pairs["contexts"]).to_numpy())
+    kept = np.flatnonzero((word_rows >= 0) & (context_rows >= 0))
+    kept = kept[np.lexsort((context_rows[kept], word_rows[kept]))]
+    return word_rows[kept], context_rows[kept], pc.list_flatten(pairs["counts"]).to_numpy()[kept]
+
+
+def _average(versions: pa.Table) -> pa.Table:
+    """One vector per word and role: its versions, weighted by the evidence behind each."""
+    versions = versions.sort_by([("is_context", "ascending"), ("id", "ascending")])
+    roles, ids = versions["is_context"].to_numpy(), versions["id"].to_numpy()
+    firsts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (roles[1:] != roles[:-1])))
+    weights = versions["evidence"].to_numpy().astype(float)[:, None] + 1e-6
+    means = np.add.reduceat(to_matrix(versions["vector"]) * weights, firsts)
+    means /= np.add.reduceat(weights, firsts)
+    keys = versions.select(["is_context", "id"]).take(firsts)
+    return keys.append_column("vector", from_matrix(means.astype(np.float32)))
 
 
 def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:

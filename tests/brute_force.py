@@ -50,6 +50,18 @@ def exact_kernel_pca(points: np.ndarray, kernel: str) -> np.ndarray:
     return (vectors[:, -2:] * np.sqrt(values[-2:]))[:, ::-1]
 
 
+def solve_elastic_net(x: np.ndarray, y: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, float]:
+    """Weights and intercept; with a penalty, by proximal gradient descent."""
+    centred = x - x.mean(axis=0)
+    weights = np.linalg.lstsq(centred, y - y.mean(), rcond=1e-9)[0]
+    gram, pull = centred.T @ centred / len(y) + l2 * np.eye(len(weights)), y @ centred / len(y)
+    step = 1 / np.linalg.norm(gram, 2)
+    for _ in range(20_000 if l1 or l2 else 0):
+        moved = weights - step * (gram @ weights - pull)
+        weights = np.sign(moved) * np.maximum(np.abs(moved) - step * l1, 0)
+    return weights, y.mean() - x.mean(axis=0) @ weights
+
+
 def solve_logistic(x: np.ndarray, y: np.ndarray, c: float = 1.0) -> Callable:
     """The L2 logistic model's probability function, by descent under a fixed curvature bound."""
     inputs = np.column_stack([x, np.ones(len(x))])
@@ -61,14 +73,17 @@ def solve_logistic(x: np.ndarray, y: np.ndarray, c: float = 1.0) -> Callable:
 
 
 def solve_svm_dual(kernel: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
-    """The dual objective and the training margins at C 1, by optimising pairs of multipliers."""
+    """The dual objective and all margins at C 1, by optimising pairs of multipliers.
+
+    `kernel` has a column per training row; further rows after the training rows are scored too.
+    """
     signs, signed = 2.0 * y - 1, np.zeros(len(y))
     low, high, gradient = np.minimum(signs, 0), np.maximum(signs, 0), signs.copy()
     while True:
         up = np.where(signed < high - 1e-12, gradient, -np.inf).argmax()
         down = np.where(signed > low + 1e-12, gradient, np.inf).argmin()
-        if gradient[up] - gradient[down] < 1e-5:
-            return signed @ signs - signed @ kernel @ signed / 2, kernel @ signed + gradient[up]
+        if gradient[up] - gradient[down] < 1e-3:
+            return signed @ (signs + gradient) / 2, kernel @ signed + gradient[up]
         curvature = kernel[up, up] + kernel[down, down] - 2 * kernel[up, down] + 1e-12
         room = min(high[up] - signed[up], signed[down] - low[down])
         shift = min((gradient[up] - gradient[down]) / curvature, room)

@@ -1,9 +1,12 @@
 """A shared local session, and fixtures that steer which plan the size checks choose."""
 
+import uuid
+
 import pytest
 
 from tablewright.runtime.frames import local_frame
 from tablewright.runtime.session import build_session
+from tablewright.sources.jdbc import Database
 from tests.odd_tables import write_odd_tables
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -43,6 +46,13 @@ def either_plan(request):
         request.getfixturevalue("partitioned")
 
 
+@pytest.fixture
+def database(spark):
+    """An empty Derby database in the memory of Spark's own process; it opens no port."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     """The smallest sample tables, made worse."""

@@ -2,7 +2,6 @@
 
 import json
 import math
-import uuid
 from datetime import datetime
 from pathlib import Path
 
@@ -10,7 +9,6 @@ import pytest
 
 from tablewright.runtime import storage
 from tablewright.sources import csv_files, json_lines
-from tablewright.sources.jdbc import Database
 from tablewright.sources.parquet import read_parquet, write_parquet
 from tablewright.sources.text_files import read_text_files
 from tablewright.sources.versions import publish
@@ -83,9 +81,7 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark, frame):
     assert all(folder.removeprefix("file:") in file for file in stored.inputFiles())
 
 
-def test_a_database_returns_every_row_once(spark, frame):
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+def test_a_database_returns_every_row_once(spark, frame, database):
     texts = [*AWKWARD, "long " * 10_000, "", None]
     table = frame("t string, n int", [(t, n % 4 or None) for n, t in enumerate(texts)] * 2)
     database.append(table, "notes")
