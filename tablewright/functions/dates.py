@@ -23,11 +23,12 @@ AGE_METHODS = ("days", "completed", "calendar")
 def parse_date_text(text: Column) -> Column:
     """Date text as a timestamp without zone; null if unreadable or impossible."""
     clean = strip(text)
-    sheet = F.call_function("to_timestamp_ntz", clean, F.lit(SHEET_FORMAT))
-    real_day = F.try_to_date(F.substring(clean, 1, 9), "dd-MMM-yy").isNotNull()
+    # Only the parser for zoned timestamps forgives impossible dates, so the text is read as UTC.
+    instant = F.try_to_timestamp(F.concat(clean, F.lit("Z")), F.lit(SHEET_FORMAT + "X"))
+    sheet = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970'"))
     century = F.when(F.substring(clean, 8, 2) > str(LAST_TWO_DIGIT_YEAR % 100), -100).otherwise(0)
     return F.when(clean.rlike(ISO_FORM), clean.try_cast("timestamp_ntz")).when(
-        clean.rlike(SHEET_FORM) & real_day, F.timestamp_add("YEAR", century, sheet)
+        clean.rlike(SHEET_FORM), F.timestamp_add("YEAR", century, sheet)
     )
 
 

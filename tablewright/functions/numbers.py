@@ -6,11 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import quoted
-from tablewright.functions.strings import WHITE_SPACE
+from tablewright.functions.strings import WHITE_SPACE, strip
 
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 PADDED_NUMBER = rf"\A[{WHITE_SPACE}]*({DECIMAL_NUMBER})[{WHITE_SPACE}]*\z"
-PLAIN_INTEGER = r"\A-?[0-9]{1,9}\z"
+# The usual spellings, which can be cast at once, without the checks that the others need.
+PLAIN_NUMBER = r"\A-?[0-9]{1,18}(?:\.[0-9]*)?\z"
+PLAIN_INTEGER = r"\A-?[0-9]{1,9}(?:\.0*)?\z"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 # Scores are compared at this many decimals, so that summation order cannot break a tie.
@@ -49,17 +51,19 @@ def parse_decimal(text: Column, decimal_comma: bool = False) -> Column:
     """
     pointed = F.replace(text, F.lit(","), F.lit(".")) if decimal_comma else text
     value = F.nullif(F.regexp_extract(pointed, PADDED_NUMBER, 1), F.lit("")).cast("double")
-    return F.when(F.abs(value) <= sys.float_info.max, value)
+    plain = F.when(pointed.rlike(PLAIN_NUMBER), pointed.cast("double"))
+    return plain.when(F.abs(value) <= sys.float_info.max, value)
 
 
 def parse_integer(text: Column) -> Column:
     """Read a whole number that fits 32 bits, or null: '80.0' is 80, and nothing is rounded."""
-    value = parse_decimal(text)
+    value = strip(text).try_cast("double")
     # A double can swallow a far-out fraction, so the written digits have the last word.
     digits = F.length(F.btrim(F.regexp_replace(text, r"[eE].*|[^0-9]", ""), F.lit("0")))
     exact = (digits == 0) | ((digits <= len(str(INT_MAX))) & (value != 0))
     whole = value.between(INT_MIN, INT_MAX) & (value == F.rint(value)) & exact
-    return F.when(text.rlike(PLAIN_INTEGER), text.cast("int")).when(whole, value.cast("int"))
+    plain = F.when(text.rlike(PLAIN_INTEGER), F.substring_index(text, ".", 1).cast("int"))
+    return plain.when(text.rlike(PADDED_NUMBER), F.when(whole, value.try_cast("int")))
 
 
 def bin_index(value: Column, low: Column, high: Column, bins: Column) -> Column:

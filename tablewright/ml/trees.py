@@ -114,6 +114,7 @@ def fit_mllib(estimator: Estimator, examples: DataFrame) -> MLlibPredictor | Unt
 
 
 def _as_vector(df: DataFrame) -> Column:
-    features = F.col("features")
-    is_array = isinstance(df.schema["features"].dataType, ArrayType)
-    return array_to_vector(features) if is_array else features
+    """`features` as MLlib's type. MLlib needs at least one, so a constant stands in for none."""
+    if not isinstance(df.schema["features"].dataType, ArrayType):
+        return F.col("features")
+    return array_to_vector(F.expr("IF(size(features) > 0, features, array(0D))"))
