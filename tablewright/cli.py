@@ -71,6 +71,11 @@ SPLIT = (
     argument("--seed", type=int, default=42),
     argument("--neighbours", type=int, default=5),
 )
+DATABASE = (
+    argument("url", help="JDBC address"),
+    argument("--properties", type=Path, help="JSON file of connection properties and credentials"),
+    argument("--connections", type=int, default=Database.connections),
+)
 INBOX = (
     argument("inbox", help="folder into which Parquet files arrive"),
     argument("--files-per-batch", type=int, default=Inbox.files_per_batch),
@@ -126,19 +131,16 @@ def _csv_report(spark: SparkSession, args: Arguments) -> DataFrame:
     return reports.csv_report(spark, args.csv_folder, args.year, args.player)
 
 
-@command(
-    "database-report",
-    argument("url", help="JDBC address"),
-    argument("--properties", type=Path, help="JSON file of connection properties and credentials"),
-    argument("--connections", type=int, default=Database.connections),
-    AS_OF,
-    PLAYER,
-)
+@command("load-database", argument("warehouse"), *DATABASE)
+def _load_database(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy the warehouse into a relational database, parents first."""
+    return warehouse.copy_to_database(spark, args.warehouse, _database(args))
+
+
+@command("database-report", *DATABASE, AS_OF, PLAYER)
 def _database_report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer the standing football questions from a relational database."""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    database = Database(args.url, properties, args.connections)
-    return reports.database_report(spark, database, args.as_of, args.player)
+    return reports.database_report(spark, _database(args), args.as_of, args.player)
 
 
 @command("dashboard", CSV_FOLDER, OUTPUT, AS_OF)
@@ -161,9 +163,11 @@ def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write any table's column inventory, roles, profiles, histograms and correlations."""
     table = READERS[args.format](spark, args.table)
     tables = {Path(args.table).stem: table}
-    found = {"columns": profiling.column_inventory(tables), "roles": profiling.feature_roles(tables)}
+    found = {"columns": profiling.column_inventory(tables)}
+    found["roles"] = profiling.feature_roles(tables)
     if numbers := numeric_columns(table):
-        found["numeric"], found["histograms"] = profiling.numeric_profile(tables), histograms(tables)
+        found["numeric"] = profiling.numeric_profile(tables)
+        found["histograms"] = histograms(tables)
         found["correlations"] = correlation_matrix(table, numbers)
     if categorical_columns(table):
         found["categorical"] = profiling.categorical_profile(tables)
@@ -267,6 +271,11 @@ def _stream_attendance(spark: SparkSession, args: Arguments) -> DataFrame:
     return answer_requests(spark, _inbox(args), args.model, args.output)
 
 
+def _database(args: Arguments) -> Database:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    return Database(args.url, properties, args.connections)
+
+
 def _inbox(args: Arguments) -> Inbox:
     return Inbox(args.inbox, args.files_per_batch, args.poll_every)
 

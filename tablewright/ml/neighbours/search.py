@@ -144,12 +144,15 @@ def _search_cells(queries: DataFrame, examples: DataFrame, k: int, slack: float)
             yield batch.select(["features", "cell"]).append_column("neighbours", found)
 
     queries = materialise(queries.withColumn("id", F.xxhash64("features")))
-    asking, held = map_together(
-        queries.sparkSession, lambda df: dict(df.groupBy("cell").count().collect()), [queries, examples]
-    )
+    asking, held = map_together(queries.sparkSession, _rows_by_cell, [queries, examples])
     blocks = {
         cell: (blocks_for(rows, QUERIES_PER_TILE), blocks_for(held[cell], 2 * EXAMPLES_PER_CELL))
         for cell, rows in asking.items()
     }
     schema = f"features array<double>, cell int, neighbours {NEIGHBOURS}"
     return map_tiles(queries, examples, blocks, search, schema, group="cell")
+
+
+def _rows_by_cell(df: DataFrame) -> dict[int, int]:
+    """Bounded by the size of the sample that the cells were cut from."""
+    return dict(df.groupBy("cell").count().collect())

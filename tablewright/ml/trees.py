@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tablewright.functions.vectors import feature_width
 from tablewright.ml.classifiers import Untrained
 from tablewright.runtime.frames import cached
 from tablewright.runtime.sizing import blocks_for, stable_blocks
@@ -17,7 +18,7 @@ from tablewright.runtime.storage import shared_folder
 
 # A task is worth starting for this many rows, counted once for each tree that grows at a time.
 MIN_TREE_ROWS_PER_TASK = 60_000
-MAX_ROWS_PER_TASK = 500_000
+MAX_ROWS_PER_TASK, MAX_VALUES_PER_TASK = 500_000, 32_000_000
 MLLIB_COLUMNS = {"featuresCol": "_vector", "predictionCol": "_prediction"}
 
 
@@ -74,7 +75,12 @@ def boosting_regressor(
 ) -> Estimator:
     """Gradient-boosted squared-error trees. Each level of each tree is one Spark job."""
     return GBTRegressor(
-        maxIter=trees, maxDepth=depth, stepSize=learning_rate, maxBins=64, seed=seed, **MLLIB_COLUMNS
+        maxIter=trees,
+        maxDepth=depth,
+        maxBins=64,
+        stepSize=learning_rate,
+        seed=seed,
+        **MLLIB_COLUMNS,
     )
 
 
@@ -102,7 +108,8 @@ def fit_mllib(estimator: Estimator, examples: DataFrame) -> MLlibPredictor | Unt
     if not rows:
         return Untrained()
     at_a_time = estimator.getNumTrees() if estimator.hasParam("numTrees") else 1
-    tasks = stable_blocks(rows, blocks_for(MIN_TREE_ROWS_PER_TASK, at_a_time), MAX_ROWS_PER_TASK)
+    most = min(MAX_ROWS_PER_TASK, MAX_VALUES_PER_TASK // max(feature_width(examples), 1))
+    tasks = stable_blocks(rows, blocks_for(MIN_TREE_ROWS_PER_TASK, at_a_time), most)
     weights = {estimator.weightCol: "weight"} if "weight" in examples.columns else {}
     laid_out = (
         examples.repartition(tasks, "id")

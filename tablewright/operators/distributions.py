@@ -74,10 +74,9 @@ def _has_few_integers(df: DataFrame, column: str, found: Row) -> bool:
 
 def boxplot_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group: exact quartiles, the furthest values within 1.5 IQR, and the count beyond."""
-    keys = [*by, "_all"]
-    values = df.select(*by, F.lit(True).alias("_all"), measure(value).alias("_value"))
-    ranked = ranked_values(values.dropna(subset="_value"), "_value", keys)
-    boxes = ranked.groupBy(*keys).agg(
+    values = df.select(*by, measure(value).alias("_value")).dropna(subset="_value")
+    ranked = ranked_values(values, "_value", by)
+    boxes = ranked.groupBy(*by).agg(
         F.sum("copies").alias("n"),
         quantile("_value", 0.25).alias("q1"),
         quantile("_value", 0.5).alias("median"),
@@ -86,7 +85,7 @@ def boxplot_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFram
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col("_value").between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        join_on_groups(ranked.select(*keys, "_value", "copies"), boxes, keys)
+        join_on_groups(ranked.select(*by, "_value", "copies"), boxes, by)
         .groupBy(*by, "n", "q1", "median", "q3")
         .agg(
             F.min(F.when(inside, F.col("_value"))).alias("whisker_low"),

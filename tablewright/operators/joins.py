@@ -23,27 +23,31 @@ def balanced_join(
     right_key: str | None = None,
     how: str = "inner",
     skewed: str = "left",
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left equi-join that splits the hot keys of the `skewed` side over many tasks.
 
     A key that would overfill a shuffle partition gets as many salts as partitions it needs:
     its rows on the skewed side take one salt each and its partners are repeated under all.
     Other keys are joined as they are. Null keys never match. Without `right_key` the key has
-    the same name on both sides and appears once.
+    the same name on both sides and appears once. Where a skewed `left` is itself a join, name
+    the table that its key comes from as `source`, and hot keys are looked for there.
     """
     if how not in ("inner", "left") or skewed not in ("left", "right"):
         raise ValueError("how is 'inner' or 'left', and skewed is 'left' or 'right'")
     partner_key = right_key or "_partner_key"
-    if right_key is None:
-        right = right.withColumnRenamed(left_key, partner_key)
+    partners = right.withColumnRenamed(right_key or left_key, partner_key)
     matches = named(left_key) == named(partner_key)
-    if is_small(right):
-        return left.join(right, matches, how).drop("_partner_key")
-
-    right = right.where(named(partner_key).isNotNull())
-    hot = _hot_keys(left, left_key) if skewed == "left" else _hot_keys(right, partner_key)
+    if is_small(partners):
+        return left.join(partners, matches, how).drop("_partner_key")
+
+    partners = partners.where(named(partner_key).isNotNull())
+    if skewed == "left":
+        hot = _hot_keys(left if source is None else source, left_key)
+    else:
+        hot = _hot_keys(partners, partner_key)
     joined = _salted(left, left_key, hot, "_left", repeat=skewed == "right").join(
-        _salted(right, partner_key, hot, "_right", repeat=skewed == "left"),
+        _salted(partners, partner_key, hot, "_right", repeat=skewed == "left"),
         matches & (F.col("_left_salt") == F.col("_right_salt")),
         how,
     )
@@ -79,7 +83,13 @@ def _salted(df: DataFrame, key: str, hot: DataFrame, side: str, repeat: bool) ->
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach per-group figures to rows, with null as a group like any other."""
+    """Attach per-group figures to rows, with null as a group like any other.
+
+    Without keys, `right` is the single row of a global aggregate and is attached as constants.
+    """
+    if not keys:
+        figures = zip(right.schema, right.first())
+        return left.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in figures})
     renamed = {key: f"_group_{index}" for index, key in enumerate(keys)}
     same_group = [named(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_group).drop(*renamed.values())

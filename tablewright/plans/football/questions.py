@@ -27,29 +27,40 @@ def is_penalty(ignore_case: bool = True) -> Column:
 
 def top_teams(goals: DataFrame, players: DataFrame, limit: int = 10) -> DataFrame:
     """The teams whose players scored the most goals that have an id."""
-    scorers = _with_scorers(_goal_counts(goals, "pid"), players, "team")
+    scorers = _goal_counts(goals, "pid").join(listings(players, "team"), "pid")
     teams = scorers.groupBy("team").agg(F.expr("sum(goals * listings) AS goals_scored"))
     return top_k(teams, [F.desc("goals_scored"), *ascending("team")], limit)
 
 
-def goals_by_season_and_team(goals: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
-    """Goals that have an id, per season of the match and team of the scorer."""
-    seasons = matches.groupBy("match_id", "season").agg(F.count("*").alias("entries"))
-    per_scorer = (
+def match_seasons(matches: DataFrame) -> DataFrame:
+    """Each match's season, with the number of `entries` that state it."""
+    return matches.groupBy("match_id", "season").agg(F.count("*").alias("entries"))
+
+
+def listings(players: DataFrame, *attributes: str) -> DataFrame:
+    """Each player's id, as `pid`, and attributes, with the number of `listings` that state them."""
+    listed = players.groupBy(F.col("player_id").alias("pid"), *attributes)
+    return listed.agg(F.count("*").alias("listings"))
+
+
+def season_tallies(goals: DataFrame, seasons: DataFrame, teams: DataFrame) -> DataFrame:
+    """Goals that have an id, per season and scorer's team, from `match_seasons` and `listings`."""
+    return (
         _goal_counts(goals, "match_id", "pid")
         .join(seasons, "match_id")
         .groupBy("pid", "season")
         .agg(F.expr("sum(goals * entries) AS goals"))
+        .join(teams, "pid")
+        .groupBy("season", "team")
+        .agg(F.expr("sum(goals * listings) AS goals"))
     )
-    scorers = _with_scorers(per_scorer, players, "team")
-    return scorers.groupBy("season", "team").agg(F.expr("sum(goals * listings) AS goals"))
 
 
 def top_team_seasons(
     goals: DataFrame, matches: DataFrame, players: DataFrame, limit: int = 10
 ) -> DataFrame:
     """The best scoring seasons of any team: one list overall, not one per season."""
-    tallies = goals_by_season_and_team(goals, matches, players)
+    tallies = season_tallies(goals, match_seasons(matches), listings(players, "team"))
     return top_k(tallies, [F.desc("goals"), *ascending("season", "team")], limit)
 
 
@@ -58,7 +69,7 @@ def goal_totals(goals: DataFrame, players: DataFrame) -> DataFrame:
     per_scorer = goals.groupBy("pid").agg(
         F.count("*").alias("goals"), F.count_if(is_penalty()).alias("penalties")
     )
-    return _with_scorers(per_scorer, players).selectExpr(
+    return per_scorer.join(listings(players), "pid").selectExpr(
         "coalesce(sum(goals * listings), 0) AS total_goals",
         "coalesce(sum(penalties * listings), 0) AS penalty_goals",
     )
@@ -107,7 +118,7 @@ def penalty_ages(
     """The mean age of penalty scorers on a date, once per penalty, by each age `method`."""
     penalties = goals.where(is_penalty(ignore_case)).groupBy("pid").count()
     born = (
-        _with_scorers(penalties, players, "dob")
+        penalties.join(listings(players, "dob"), "pid")
         .groupBy("dob")
         .agg(F.expr("sum(count * listings) AS pairs"))
         .withColumn("birth", parse_date_text(F.col("dob")).cast("date"))
@@ -169,12 +180,6 @@ def _goal_counts(goals: DataFrame, *keys: str) -> DataFrame:
     return goals.groupBy(*keys).agg(F.count("goal_id").alias("goals"))
 
 
-def _with_scorers(per_scorer: DataFrame, players: DataFrame, *attributes: str) -> DataFrame:
-    """Attach each `pid`'s attributes, with the number of `listings` that state them."""
-    listed = players.groupBy(F.col("player_id").alias("pid"), *attributes)
-    return per_scorer.join(listed.agg(F.count("*").alias("listings")), "pid")
-
-
 def _scoring_rates(matches: DataFrame) -> DataFrame:
     appearances = matches.selectExpr(
         """stack(2, home_team, true, home_team_score, away_team, false, away_team_score)

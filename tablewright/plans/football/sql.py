@@ -91,14 +91,18 @@ GOALS_PREVIEW = f"""
         {", ".join(map(_shortened, ("goal_id", "match_id", "pid", "assist", "goal_desc")))})
     FROM ({placed("FROM goals", "length(goal_desc) DESC, " + ", ".join(SHEETS["goals"]), 50)})"""
 
+
+def _whole_row(table: str) -> str:
+    cells = (present(name) if kind == "double" else name for name, kind in SHEETS[table].items())
+    return f"row({', '.join(cells)})"
+
+
 PRIMARY_KEY_VIOLATIONS = union_all(
     f"""SELECT '{table}' AS table_name, {rules.key[0]} AS key_1,
                {(*rules.key, "NULL")[1]}::VARCHAR AS key_2,
                IF({" IS NULL OR ".join(rules.key)} IS NULL, 'null_key', 'repeated') AS problem,
                count(*) AS row_count,
-               count(DISTINCT row({
-        ", ".join(present(c) if kind == "double" else c for c, kind in SHEETS[table].items())
-    })) AS versions
+               count(DISTINCT {_whole_row(table)}) AS versions
         FROM {table} GROUP BY {", ".join(rules.key)} HAVING problem = 'null_key' OR count(*) > 1"""
     for table, rules in RULES.items()
     if rules.key
@@ -171,7 +175,8 @@ BUILDS = f"""
 
 def _cell(axis: str) -> str:
     low, high = f"min({axis}) OVER ()", f"max({axis}) OVER ()"
-    return f"IF({low} = {high}, 0, least(99, floor(100 * ({axis} - {low}) / ({high} - {low}))))::INT"
+    position = f"floor(100 * ({axis} - {low}) / ({high} - {low}))"
+    return f"IF({low} = {high}, 0, least(99, {position}))::INT"
 
 
 SCATTER_DENSITY = f"""

@@ -33,7 +33,9 @@ def dummy_encoding(spark: SparkSession, data_dir: str, output: str | None = None
     )
     flags = range(len(players.columns) - len(DUMMY_COLUMNS), len(wide.columns))
     entries = F.array(*(F.struct(F.lit(wide.columns[i]), stored[i].alias("value")) for i in flags))
-    return stored.select("player_id", F.inline(entries.cast("array<struct<flag:string,value:int>>")))
+    return stored.select(
+        "player_id", F.inline(entries.cast("array<struct<flag:string,value:int>>"))
+    )
 
 
 def label_encoding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ def number(text: str) -> str:
     """Text as a finite decimal number, or null."""
     clean = stripped(text)
     value = f"TRY_CAST({clean} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({clean}, '{NUMBER}') AND isfinite({value}) THEN {value} END"
+    return f"IF(regexp_full_match({clean}, '{NUMBER}') AND isfinite({value}), {value}, NULL)"
 
 
 def moment(text: str) -> str:

@@ -43,7 +43,8 @@ def _per_column(tables, kinds, figures) -> str:
     return union_all(
         f"""WITH cells AS (
                 SELECT {present(column) if kind in ("int", "double") else column} AS v FROM {table})
-            SELECT '{table}' AS table_name, '{column}' AS column_name, {figures(table, column, kind)}
+            SELECT '{table}' AS table_name, '{column}' AS column_name,
+                   {figures(table, column, kind)}
             FROM cells"""
         for table in tables
         for column, kind in COLUMN_TYPES[table].items()
@@ -68,7 +69,8 @@ def _role(table: str, column: str, kind: str) -> str:
 GAPS = "count(*) - count(v) AS missing, missing / nullif(count(*), 0) AS missing_ratio"
 
 TABLE_OVERVIEW = union_all(
-    f"SELECT '{table}' AS table_name, count(*) AS row_count, {len(types)} AS column_count FROM {table}"
+    f"""SELECT '{table}' AS table_name, count(*) AS row_count, {len(types)} AS column_count
+        FROM {table}"""
     for table, types in COLUMN_TYPES.items()
 )
 
@@ -137,7 +139,8 @@ BATCH_GRADIENT_DESCENT = f"""
         SELECT coalesce((weight - avg(weight) OVER ()) / nullif(stddev_pop(weight) OVER (), 0), 0)
                AS x, mpg AS y
         FROM cars WHERE {present("weight")} + {present("mpg")} IS NOT NULL),
-    moments AS (SELECT avg(x * y) AS xy, avg(y) AS y, avg(y * y) AS yy FROM used HAVING count(*) > 0)
+    moments AS (SELECT avg(x * y) AS xy, avg(y) AS y, avg(y * y) AS yy
+                FROM used HAVING count(*) > 0)
     SELECT step::INT AS step, xy * (1 - pow(0.98, step)) AS w, y * (1 - pow(0.98, step)) AS b,
            yy - 2 * w * xy - 2 * b * y + w * w + b * b AS mse
     FROM (SELECT *, unnest(range(1, 1001)) AS step FROM moments)"""
@@ -267,7 +270,8 @@ ROC_AREA = union_all(
                (sum(mid_rank) FILTER (good) - positives * (positives + 1) / 2)
                / nullif(positives * negatives, 0) AS auc
         FROM (SELECT quality >= 6 AS good,
-                     (rank() OVER (ORDER BY {name}) + count(*) OVER (ORDER BY {name})) / 2 AS mid_rank
+                     (rank() OVER (ORDER BY {name}) + count(*) OVER (ORDER BY {name})) / 2
+                     AS mid_rank
               FROM wines WHERE {RATED} AND {present(name)} IS NOT NULL)"""
     for name in wines.MEASURES
 )
@@ -298,7 +302,8 @@ TEN_NEIGHBOURS = _neighbours(
 
 KNN_CLASSIFICATION = f"""
     SELECT wine_id, avg((grade >= 6)::INT) AS probability, (probability > 0.5)::INT AS predicted
-    FROM wines LEFT JOIN ({TEN_NEIGHBOURS}) USING (wine_id) WHERE quality IS NULL GROUP BY wine_id"""
+    FROM wines LEFT JOIN ({TEN_NEIGHBOURS}) USING (wine_id)
+    WHERE quality IS NULL GROUP BY wine_id"""
 
 KNN_QUALITY_GRADES = f"""
     SELECT wine_id, grade AS predicted_quality

@@ -44,7 +44,9 @@ def outlier_removal(spark: SparkSession, data_dir: str, limit: float = 3.0) -> D
     return kept.select("wine_id", "quality", "wine_class", "max_z")
 
 
-def exact_sample(spark: SparkSession, data_dir: str, size: int = 10_000, seed: int = 42) -> DataFrame:
+def exact_sample(
+    spark: SparkSession, data_dir: str, size: int = 10_000, seed: int = 42
+) -> DataFrame:
     """A repeatable random sample of an exact number of wines."""
     wines = read_table(spark, data_dir, "wines")
     sample = sample_exact(wines, "wine_id", size, seed)

@@ -161,7 +161,8 @@ def compare_classifiers(
             lambda: fit_logistic(train),
             lambda: fit_rbf_svm(train),
         )
-        scored = materialise(predict_all(voted, {outputs["logistic"]: logistic, outputs["svm"]: svm}))
+        others = {outputs["logistic"]: logistic, outputs["svm"]: svm}
+        scored = materialise(predict_all(voted, others))
         _write_classifier_reports(metrics.by_model(scored, outputs, "label"), output)
         return union_all([scored, train])
 
@@ -192,12 +193,12 @@ def _write_classifier_reports(probabilities: DataFrame, output: str) -> None:
     scored = probabilities.selectExpr(
         "model", "int(label) AS label", "prediction AS score", "int(prediction > 0.5) AS predicted"
     )
-    decisions, rankings = ((scored, "label", column, ["model"]) for column in ("predicted", "score"))
-    areas = metrics.roc_area(*rankings).select("model", "auc")
+    by = ["model"]
+    areas = metrics.roc_area(scored, "label", "score", by).select("model", "auc")
     write_reports(
         output,
-        metrics=metrics.binary_metrics(*decisions).join(areas, "model", "left"),
-        confusion_matrix=metrics.confusion_matrix(*decisions),
-        class_report=metrics.class_report(*decisions),
-        roc_points=metrics.roc_points(*rankings),
+        metrics=metrics.binary_metrics(scored, "label", "predicted", by).join(areas, by, "left"),
+        confusion_matrix=metrics.confusion_matrix(scored, "label", "predicted", by),
+        class_report=metrics.class_report(scored, "label", "predicted", by),
+        roc_points=metrics.roc_points(scored, "label", "score", by),
     )

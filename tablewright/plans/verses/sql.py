@@ -52,7 +52,8 @@ SIMILAR_VERSES = f"""
     SELECT poem_id, (row_number() OVER (
                PARTITION BY poem_id ORDER BY round(similarity, 9) DESC, song_id))::INT AS place,
            song_id, similarity
-    FROM (SELECT p.verse_id AS poem_id, s.verse_id AS song_id, sum(p.weight * s.weight) AS similarity
+    FROM (SELECT p.verse_id AS poem_id, s.verse_id AS song_id,
+                 sum(p.weight * s.weight) AS similarity
           FROM weights AS p JOIN weights AS s USING (term)
           WHERE p.kind = 'poem' AND s.kind = 'song' GROUP BY 1, 2)
     QUALIFY place <= 5"""

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.football.questions import goals_by_season_and_team
+from tablewright.plans.football.questions import listings, match_seasons, season_tallies
 from tablewright.plans.football.schema import sheet_ddl
-from tablewright.runtime.concurrency import run_together
+from tablewright.runtime.concurrency import map_together, run_together
+from tablewright.runtime.storage import materialise
 from tablewright.streaming.inbox import Inbox
 from tablewright.streaming.sinks import AppendTable, MergeTable
 
@@ -55,11 +56,16 @@ def load_goals(spark: SparkSession, inbox: Inbox, output: str) -> DataFrame:
 def tally_team_goals(
     inbox: Inbox, matches: DataFrame, players: DataFrame, output: str
 ) -> DataFrame:
-    """Keep goals per season and scorer's team up to date as goal files arrive; return them."""
+    """Keep goals per season and scorer's team up to date as goal files arrive; return them.
+
+    Matches and players are reduced to their lookups once, when the stream starts.
+    """
     spark, table = matches.sparkSession, tally_table(output)
+    lookups = [match_seasons(matches), listings(players, "team")]
+    seasons, teams = map_together(spark, materialise, lookups)
 
     def handle(goals: DataFrame, batch: int) -> None:
-        table.upsert(goals_by_season_and_team(goals, matches, players), batch)
+        table.upsert(season_tallies(goals, seasons, teams), batch)
 
     inbox.process(spark, GOALS, handle, output)
     return table.read(spark)

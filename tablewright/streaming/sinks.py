@@ -14,7 +14,7 @@ from tablewright.runtime.storage import stored_bytes
 from tablewright.sources.versions import current_version, current_versions, publish
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
-MIN_PENDING_BATCHES = 4
+MIN_PENDING_BATCHES, MAX_PENDING_BATCHES = 4, 500
 
 
 @dataclass(frozen=True)
@@ -40,8 +40,8 @@ class MergeTable:
     """A keyed table. `merge` reduces rows to one per key, with the same result in any grouping.
 
     A batch is stored as its own merged changes, so an upsert costs as much as the batch and
-    not the table. Once the changes outweigh the last snapshot, they are folded into a new one;
-    a row is therefore rewritten only a logarithmic number of times.
+    not the table. Once the changes outweigh the last snapshot, or grow too many to list
+    quickly, they are folded into a new one.
     """
 
     folder: str
@@ -56,7 +56,7 @@ class MergeTable:
             return
         if len(live) > MIN_PENDING_BATCHES:
             base, *changes = (stored_bytes(spark, path) for path in live.values())
-            if sum(changes) >= base:
+            if sum(changes) >= base or len(changes) >= MAX_PENDING_BATCHES:
                 rows, kind = rows.unionByName(_read(spark, self.schema, [*live.values()])), SNAPSHOT
         publish(spark, f"{self.folder}/{batch:012d}-{kind}", self.merge(rows).write.parquet)
 

@@ -132,7 +132,8 @@ class _Tiles:
         return by_block(versions, "share", self._count).applyInArrow(_average, VECTORS)
 
     def _tile(self, word: str, context: str) -> str:
-        return f"int(pmod({word}, {self._rows}) * {self._columns} + pmod({context}, {self._columns}))"
+        rows, columns = self._rows, self._columns
+        return f"int(pmod({word}, {rows}) * {columns} + pmod({context}, {columns}))"
 
 
 def _local_pairs(

@@ -50,7 +50,9 @@ def exact_kernel_pca(points: np.ndarray, kernel: str) -> np.ndarray:
     return (vectors[:, -2:] * np.sqrt(values[-2:]))[:, ::-1]
 
 
-def solve_elastic_net(x: np.ndarray, y: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, float]:
+def solve_elastic_net(
+    x: np.ndarray, y: np.ndarray, l1: float, l2: float
+) -> tuple[np.ndarray, float]:
     """Weights and intercept; with a penalty, by proximal gradient descent."""
     centred = x - x.mean(axis=0)
     weights = np.linalg.lstsq(centred, y - y.mean(), rcond=1e-9)[0]

@@ -68,7 +68,9 @@ def outcomes(counts) -> dict:
 def test_workbooks_become_normalised_csv(spark, tmp_path):
     header = [name.upper() for name in SHEETS["football_matches"]]
     for number, match in enumerate(LEAGUE["football_matches"]):
-        write_workbook(tmp_path / f"{number}.xlsx", {"matches": text_rows(header, match, (), match)})
+        write_workbook(
+            tmp_path / f"{number}.xlsx", {"matches": text_rows(header, match, (), match)}
+        )
     summary = exchange.convert_workbooks(spark, str(tmp_path), f"{tmp_path}/csv")
     kick_off = datetime(2018, 11, 3, 18, 45)
     assert rows(summary.where("column_name IN ('date_time', 'goal_id')")) == [
@@ -79,7 +81,9 @@ def test_workbooks_become_normalised_csv(spark, tmp_path):
     assert rows(written.distinct()) == [(None,), ("2018-11-03 18:45:00",)]
 
 
-def test_a_stopped_load_resumes_without_loading_a_row_twice(spark, csv_folder, tmp_path, monkeypatch):
+def test_a_stopped_load_resumes_without_loading_a_row_twice(
+    spark, csv_folder, tmp_path, monkeypatch
+):
     def stop_at_goals(table, folder):
         if folder.endswith("tables/goals"):
             raise RuntimeError("stopped")
@@ -93,7 +97,8 @@ def test_a_stopped_load_resumes_without_loading_a_row_twice(spark, csv_folder, t
     assert len(list((tmp_path / "tables" / "players").glob("v*"))) == 1
 
     players = read_parquet(spark, f"{tmp_path}/tables/players")
-    assert rows(players.select("player_id", "dob", "team", "jersey_number", "height", "weight")) == [
+    typed = players.select("player_id", "dob", "team", "jersey_number", "height", "weight")
+    assert rows(typed) == [
         ("p1", date(2000, 7, 1), "A", 7, 170, None),
         ("p2", None, None, None, None, 80),
     ]
@@ -101,6 +106,19 @@ def test_a_stopped_load_resumes_without_loading_a_row_twice(spark, csv_folder, t
     assert rows(managers) == [(1, "Ay"), (2, "Ay"), (3, "Zu"), (4, "Zu")]
 
 
+def test_the_warehouse_reaches_a_database_once(spark, league, csv_folder, database, tmp_path):
+    warehouse.load_warehouse(spark, csv_folder, str(tmp_path))
+    for _ in range(2):
+        sizes = dict(warehouse.copy_to_database(spark, str(tmp_path), database).collect())
+        assert sizes == {name: counts["loaded"] for name, counts in OUTCOMES.items()}
+    report = reports.database_report(spark, database, date(2024, 6, 30))
+    assert ("penalty_age", 1, None, None, 23.0) in rows(report)
+
+    database.append(league["teams"], "teams")
+    with pytest.raises(ValueError, match="5 rows of teams, not 1"):
+        warehouse.copy_to_database(spark, str(tmp_path), database)
+
+
 def test_an_absent_csv_is_skipped_with_a_warning(spark, league, tmp_path, caplog):
     write_csv(league["teams"], f"{tmp_path}/csv/teams")
     with caplog.at_level(logging.WARNING, "tablewright"):
@@ -126,10 +144,13 @@ def test_deletions_reach_the_goals_and_survive_a_stop(spark, league, tmp_path, m
             *[("g1", "p1", None)] * 3,
             ("g3", "p3", None),
         ]
-        assert [read_parquet(spark, f"{tmp_path}/tables/{n}").count() for n in GOAL_TABLES] == [5, 1, 3]
+        sizes = [read_parquet(spark, f"{tmp_path}/tables/{name}").count() for name in GOAL_TABLES]
+        assert sizes == [5, 1, 3]
 
 
-def test_the_two_editions_of_the_report_differ_only_by_convention(spark, league, csv_folder, database):
+def test_the_two_editions_of_the_report_differ_only_by_convention(
+    spark, league, csv_folder, database
+):
     for name in GOAL_TABLES:
         database.append(league[name], name)
     from_csv = set(rows(reports.csv_report(spark, csv_folder, 2024, "p2")))
@@ -176,6 +197,8 @@ def test_json_records_parse_back_to_the_source_rows(spark, tmp_path):
     for name, columns in SHEETS.items():
         source = run_sql(f"FROM {name}", folder).to_pylist()
         expected = [{c: None if v != v else v for c, v in row.items()} for row in source]
-        found = [(row.first_value, json.loads(row.record)) for row in records if row.table_name == name]
+        found = [
+            (row.first_value, json.loads(row.record)) for row in records if row.table_name == name
+        ]
         first = next(iter(columns))
         assert sorted(found, key=str) == sorted(((row[first], row) for row in expected), key=str)

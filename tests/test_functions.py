@@ -103,7 +103,9 @@ def test_full_name(check):
 
 
 def test_shorten_counts_characters(check):
-    check(lambda text: shorten(text, 3), {"ab": "ab", "абв": "абв...", "😀bcd": "😀bc...", None: None})
+    check(
+        lambda text: shorten(text, 3), {"ab": "ab", "абв": "абв...", "😀bcd": "😀bc...", None: None}
+    )
 
 
 def test_indicator_is_zero_for_null(check):
@@ -121,7 +123,9 @@ def test_p_values_match_the_closed_forms(t_stat):
     one = 1 - 2 * math.atan(abs(t_stat)) / math.pi
     root = math.sqrt(2 + t_stat**2)
     assert two_sided_p_value(t_stat, 1) == pytest.approx(one, rel=1e-9)
-    assert two_sided_p_value(t_stat, 2) == pytest.approx(2 / (root * (root + abs(t_stat))), rel=1e-9)
+    assert two_sided_p_value(t_stat, 2) == pytest.approx(
+        2 / (root * (root + abs(t_stat))), rel=1e-9
+    )
 
 
 @pytest.mark.parametrize(("t_stat", "dof"), [(2.570582, 5), (2.042272, 30), (1.962339, 1000)])

@@ -49,7 +49,9 @@ def features(table: pd.DataFrame, train, numeric, categorical=()) -> np.ndarray:
 
 
 def complete_wines(source, *required: str) -> pd.DataFrame:
-    return standardised(source("wines").dropna(subset=[*wines.MEASURES, *required])[[*wines.MEASURES]])
+    return standardised(
+        source("wines").dropna(subset=[*wines.MEASURES, *required])[[*wines.MEASURES]]
+    )
 
 
 def r_squared(actual, predicted) -> float:
@@ -70,8 +72,8 @@ def pooled_t(a: pd.Series, b: pd.Series) -> float:
 
 
 def test_goal_hypotheses(run, folder, tmp_path):
-    found, goals = run(goal_study.goal_hypothesis_study, str(tmp_path)), run_sql(GOAL_ENRICHMENT, folder)
-    goals = goals.to_pandas()
+    found = run(goal_study.goal_hypothesis_study, str(tmp_path))
+    goals = run_sql(GOAL_ENRICHMENT, folder).to_pandas()
     lead = np.sign(45.5 - goals["duration"]).groupby(goals["match_id"]).sum()
     ages = [goals["player_age"][goals["is_penalty"] == flag] for flag in (1, 0)]
     assert found["t_stat"].tolist() == pytest.approx([lead.mean() / lead.sem(), pooled_t(*ages)])
@@ -118,8 +120,11 @@ def test_the_regression_workbench(spark, run, source, folder, tmp_path):
         np.testing.assert_allclose(found[f"pred_{name}"][test], x[test] @ weights + intercept, 1e-6)
 
     rescored = workbench.score_table(read_table(spark, folder, "cars"), f"{tmp_path}/models/knn")
-    np.testing.assert_allclose(indexed(rescored.toPandas())["prediction"][test.index[test]], neighbours)
-    assert [read_parquet(spark, f"{tmp_path}/{n}").count() for n in ("metrics", "residuals")] == [4, 120]
+    np.testing.assert_allclose(
+        indexed(rescored.toPandas())["prediction"][test.index[test]], neighbours
+    )
+    assert read_parquet(spark, f"{tmp_path}/metrics").count() == 4
+    assert read_parquet(spark, f"{tmp_path}/residuals").count() == 4 * 30
 
 
 def test_the_housing_sweep(spark, run, tmp_path):
@@ -165,7 +170,8 @@ def test_logistic_scoring(run, source):
 def test_classifier_comparisons(spark, run, source, tmp_path, query, name, columns, k, least_area):
     found = run(query, str(tmp_path))
     test, scored = found["is_test"], found[found["is_test"]]
-    x, y = features(source(name).loc[found.index], ~test, *columns), found["label"][~test].to_numpy()
+    x = features(source(name).loc[found.index], ~test, *columns)
+    y = found["label"][~test].to_numpy()
     assert is_a_fifth(test) and abs(scored["label"].sum() - test.sum() * found["label"].mean()) < 1
     votes = y[brute_force.nearest_ids(x[test], x[~test], k)].mean(axis=1)
     np.testing.assert_allclose(scored["knn_probability"], votes)
@@ -205,7 +211,8 @@ def test_approximate_neighbours_and_silhouette(run):
     assert len(close) == len(exact)
     assert (close["distance"].to_numpy() <= fifth[close.index].to_numpy()).mean() >= 0.9
     overall = run(wine_structure.silhouette_by_class)["overall"].max()
-    assert run(wine_structure.approx_silhouette)["silhouette"].item() == pytest.approx(overall, abs=0.02)
+    estimate = run(wine_structure.approx_silhouette)["silhouette"].item()
+    assert estimate == pytest.approx(overall, abs=0.02)
 
 
 @pytest.mark.parametrize("query", [wine_structure.lloyd_kmeans, wine_structure.spread_kmeans])
@@ -294,3 +301,10 @@ def test_adjacent_words_get_close_vectors(run):
     first, second = (np.stack(vectors[list(side)]) for side in zip(*pairs))
     shuffled = np.random.default_rng(0).permutation(second)
     assert (first * (second - shuffled)).sum(axis=1).mean() >= 0.05
+
+
+def test_the_word_map_keeps_related_words_together(run):
+    vectors = np.stack(run(verse_models.word_vectors)["vector"])
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    plane = run(verse_models.word_map)[["x", "y"]].to_numpy()
+    assert brute_force.trustworthiness(directions, plane) >= 0.9

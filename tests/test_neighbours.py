@@ -67,7 +67,9 @@ def test_the_approximate_search_keeps_its_bound(spark, either_plan):
     random = np.random.default_rng(5)
     points, queries = random.normal(size=(4000, 8)), random.normal(size=(200, 8))
     found = search.with_neighbours(examples(spark, queries), examples(spark, points), 5, slack=1.0)
-    distances = np.array([d for _, d in sorted(found.select("id", "neighbours.distance").collect())])
+    distances = np.array(
+        [d for _, d in sorted(found.select("id", "neighbours.distance").collect())]
+    )
     true = np.sort(pairwise_distances(queries, points))[:, :5]
     assert (distances <= 2 * true).all()
     assert (distances <= true[:, -1:] + 1e-12).mean() >= 0.9
@@ -97,7 +99,14 @@ def test_category_neighbours_match_brute_force(frame, either_plan, count):
         return choices[random.integers(len(choices))]
 
     train = [
-        (pick(levels), pick(levels), pick("pqrstuvwxyz"), None, pick(["m1", "m2", None]), pick([5, 80]))
+        (
+            pick(levels),
+            pick(levels),
+            pick("pqrstuvwxyz"),
+            None,
+            pick(["m1", "m2", None]),
+            pick([5, 80]),
+        )
         for _ in range(count)
     ]
     asked = [(i, pick([*levels, "new"]), pick(levels), pick("opq"), "x") for i in range(60)]
@@ -105,7 +114,9 @@ def test_category_neighbours_match_brute_force(frame, either_plan, count):
     model = fit_category_neighbours(
         frame(f"{features}, match string, y int", train), ["a", "b", "c", "unused"], "y", "match"
     )
-    found = dict(model.predict(frame(f"id int, {features}", asked), "y").select("id", "y").collect())
+    found = dict(
+        model.predict(frame(f"id int, {features}", asked), "y").select("id", "y").collect()
+    )
 
     columns = [[value for value in column if value is not None] for column in zip(*train)]
     modes = [max(sorted(column), key=column.count) for column in columns[:3]]

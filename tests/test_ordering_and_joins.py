@@ -60,7 +60,9 @@ def test_running_counts_per_group(frame, either_plan, descending):
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("skewed", ["left", "right"])
 def test_a_salted_join_equals_the_plain_one(frame, partitioned, lopsided, how, skewed):
-    names = frame("key bigint, name string", [(0, "a"), (0, "b"), (7, "c"), (None, "d"), (999, "e")])
+    names = frame(
+        "key bigint, name string", [(0, "a"), (0, "b"), (7, "c"), (None, "d"), (999, "e")]
+    )
     left, right = (lopsided, names) if skewed == "left" else (names, lopsided.coalesce(1))
     plain = left.join(right, "key", how)
     assert rows(joins.balanced_join(left, right, "key", how=how, skewed=skewed)) == rows(plain)
@@ -95,7 +97,9 @@ def league(frame):
 
 
 def test_auto_join_takes_the_first_relationship(league):
-    wide = auto_join(league, {"football_matches": ["match_id"], "teams": ["country"]}, RELATIONSHIPS)
+    wide = auto_join(
+        league, {"football_matches": ["match_id"], "teams": ["country"]}, RELATIONSHIPS
+    )
     assert wide.columns == ["football_matches__match_id", "teams__country"]
     assert rows(wide) == [("m1", "Here"), ("m2", "There")]
 
@@ -107,7 +111,8 @@ def test_auto_join_adds_only_the_links_it_needs(league):
 
 def test_auto_join_links_through_picked_tables_before_others(league):
     picked = {"football_matches": ["match_id"], "goals": ["goal_id"], "players": ["player_id"]}
-    assert rows(auto_join(league, picked, RELATIONSHIPS)) == [("m1", "g1", "p1"), ("m2", None, None)]
+    wide = auto_join(league, picked, RELATIONSHIPS)
+    assert rows(wide) == [("m1", "g1", "p1"), ("m2", None, None)]
 
 
 def test_auto_join_refuses_empty_and_unrelated_picks(league):

@@ -23,7 +23,9 @@ def test_strip_text_cleans_headers_and_cells(frame):
 
 def test_median_fill_interpolates_and_skips_what_it_cannot_fill(frame):
     cells = [(1.0, 1, 1, None, "a"), (2.0, 2, 3, NAN, "b"), (NAN, None, None, None, None)]
-    table = cleaning.nans_to_null(frame("x double, half int, whole int, none double, t string", cells))
+    table = cleaning.nans_to_null(
+        frame("x double, half int, whole int, none double, t string", cells)
+    )
     filled = cleaning.fill_median(table, table.columns)
     assert rows(filled.where("t IS NULL")) == [(1.5, 1.5, 2, None, None)]
     assert dict(filled.dtypes)["whole"] == "int"
@@ -89,7 +91,9 @@ def test_a_sample_is_even_and_depends_on_the_seed_but_not_the_layout(spark):
 
 def test_a_training_part_can_be_sampled_with_the_seed_of_its_split(spark):
     train = sampling.holdout_split(spark.range(50_000), "id").where("NOT is_test")
-    sample = sampling.collect_sample(train.withColumn("at", sampling.draw("id", 42)), "id", 99, 40_000)
+    sample = sampling.collect_sample(
+        train.withColumn("at", sampling.draw("id", 42)), "id", 99, 40_000
+    )
     assert sample.num_rows == 99 and max(sample["at"].to_pylist()) > 0
 
 
@@ -142,5 +146,7 @@ def test_target_encoding_treats_null_as_a_level_and_unseen_as_average(frame, eit
 
 def test_normalised_target_encoding_is_standard_on_the_training_rows(frame):
     train = frame("team string, y int", [("a", 10), ("a", 20), ("b", 60), ("c", 5)])
-    values = [r.features[0] for r in fit_target_encoder(train, ["team"], "y").transform(train).collect()]
+    values = [
+        r.features[0] for r in fit_target_encoder(train, ["team"], "y").transform(train).collect()
+    ]
     assert (np.mean(values), np.std(values)) == pytest.approx((0, 1))

@@ -55,7 +55,9 @@ def test_locale_csv(spark, tmp_path):
 def test_json_records_have_explicit_nulls(spark, frame, tmp_path):
     table = frame("`t.1` string, x double", [(t, math.nan) for t in (*AWKWARD, "", None)])
     json_lines.write_json_records(table, str(tmp_path))
-    found = [json.loads(r.record) for r in json_lines.read_json_records(spark, str(tmp_path)).collect()]
+    found = [
+        json.loads(r.record) for r in json_lines.read_json_records(spark, str(tmp_path)).collect()
+    ]
     expected = [{"t.1": text, "x": None} for text in (*AWKWARD, "", None)]
     assert sorted(found, key=str) == sorted(expected, key=str)
 
@@ -77,7 +79,7 @@ def test_a_rerun_replaces_the_output_and_a_failed_one_does_not(spark, frame, tmp
 
 def test_intermediate_tables_go_to_the_configured_shared_folder(spark, frame):
     stored = storage.materialise(frame("x int", [(1,)]))
-    folder = spark.conf.get(storage.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get(storage.CHECKPOINT_SETTING, spark.sparkContext.getCheckpointDir())
     assert all(folder.removeprefix("file:") in file for file in stored.inputFiles())
 
 
@@ -101,7 +103,9 @@ def test_text_files_include_empty_and_hidden_ones(spark, tmp_path):
 
 
 def test_sheets_are_gathered_by_header_across_workbooks(spark, tmp_path):
-    write_workbook(tmp_path / "a.xlsx", {"Cars": text_rows((" NAME ", "n"), ("a<b", 1), (None, ""))})
+    write_workbook(
+        tmp_path / "a.xlsx", {"Cars": text_rows((" NAME ", "n"), ("a<b", 1), (None, ""))}
+    )
     write_workbook(
         tmp_path / "b.xlsx",
         {"autos": text_rows(("extra", "n"), (None, 2)), "other": text_rows(("n",), (3,))},

@@ -70,7 +70,8 @@ def test_roles_at_their_limits(frame):
 def test_sketched_quantiles_stay_within_their_rank_error(frame):
     values = np.sort(np.random.default_rng(1).normal(size=60_000))
     table = frame("x double, none int", [(v, None) for v in (*values, NAN)]).repartition(6)
-    for _, column, percent, n, estimate in profiling.approx_quantile_profile({"t": table}).collect():
+    found = profiling.approx_quantile_profile({"t": table})
+    for _, column, percent, n, estimate in found.collect():
         if column == "none":
             assert (n, estimate) == (0, None)
         else:

@@ -84,7 +84,9 @@ def test_tallies_count_each_goal_once(frame, inbox, deliver, crash_after_first_w
     assert rows(job()) == [(None, None, 0), (None, "A", 4), ("2020", None, 0), ("2020", "A", 4)]
 
 
-def test_requests_are_answered_once(spark, frame, inbox, deliver, crash_after_first_write, tmp_path):
+def test_requests_are_answered_once(
+    spark, frame, inbox, deliver, crash_after_first_write, tmp_path
+):
     def match(match_id, home, attendance):
         return match_id, "2020", None, home, "Z", "Park", None, None, None, attendance
 
