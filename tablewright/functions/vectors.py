@@ -43,6 +43,16 @@ def dot(left: Column, right: Column) -> Column:
     return vector_sum(F.zip_with(left, right, lambda a, b: a * b))
 
 
+def unit_vector(vector: Column) -> Column:
+    """A vector scaled to length 1, in double precision; its values are null if it has no length."""
+    return F.aggregate(
+        vector.cast("array<double>"),
+        F.lit(0.0),
+        lambda squares, value: squares + value * value,
+        lambda squares: F.transform(vector, lambda value: F.try_divide(value, F.sqrt(squares))),
+    )
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of equally long vectors as a matrix with one row each."""
     if isinstance(vectors, pa.ChunkedArray):

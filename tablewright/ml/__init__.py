@@ -1,7 +1,8 @@
 """Preprocessing, models and their evaluation.
 
 Models share one convention. They are fitted on *examples*: a DataFrame with `id` (bigint),
-`features` (array<double>) and, where supervised, `label`. A fitted model is an immutable
-dataclass that `persistence` can save, and its `predict(df, output)` adds one column to any
-DataFrame that has `features`.
+`features` (array<double>) and, where supervised, `label`. Regressors also accept `copies`, the
+number of rows that an example stands for. A fitted model is an immutable dataclass that
+`persistence` can save, and its `predict(df, output)` adds one column to any DataFrame that has
+`features`.
 """

@@ -59,15 +59,16 @@ class LinearModel:
 
 
 def gather_moments(examples: DataFrame, with_label: bool = True) -> Moments:
-    """Summarise all rows in one pass without a shuffle."""
+    """Summarise all rows in one pass without a shuffle; a row counts `copies` times, if given."""
+    weighted = "copies" in examples.columns
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
         label = [batch["label"].to_numpy()] if with_label else []
         rows = np.column_stack([np.ones(batch.num_rows), to_matrix(batch["features"]), *label])
-        return rows.T @ rows
+        return (rows.T * batch["copies"].to_numpy() if weighted else rows.T) @ rows
 
     size = 1 + feature_width(examples) + with_label
-    columns = ["features", "label"] if with_label else ["features"]
+    columns = ["features", *["label"] * with_label, *["copies"] * weighted]
     sums = sum_over_batches(examples.select(*columns), products, (size, size))
     averages = sums / max(sums[0, 0], 1)
     means, squares = averages[0, 1:], averages[1:, 1:]

@@ -16,7 +16,7 @@ from tablewright.functions.numbers import TIE_DECIMALS
 from tablewright.functions.vectors import feature_width, to_matrix
 from tablewright.ml.neighbours.cells import CellMap, PointBlock, safe_reach
 from tablewright.operators.blocks import append_columns, map_tiles
-from tablewright.operators.joins import balanced_join
+from tablewright.operators.joins import lookup_join
 from tablewright.operators.ordering import top_k_per_group
 from tablewright.operators.sampling import collect_sample
 from tablewright.runtime.concurrency import map_together
@@ -103,7 +103,7 @@ def _partitioned_search(queries: DataFrame, examples: DataFrame, k: int, slack:
     elsewhere = _search_cells(visits, placed, k, slack).where(F.size("neighbours") > 0)
 
     merged = at_home.union(elsewhere).groupBy("features").agg(nearest.alias("neighbours"))
-    return balanced_join(queries, materialise(merged), "features")
+    return lookup_join(queries, materialise(merged), "features")
 
 
 def cut_into_cells(points: DataFrame, rows: int, wanted: int) -> CellMap:

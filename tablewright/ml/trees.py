@@ -17,7 +17,7 @@ from tablewright.runtime.sizing import blocks_for, stable_blocks
 from tablewright.runtime.storage import shared_folder
 
 # A task is worth starting for this many rows, counted once for each tree that grows at a time.
-MIN_TREE_ROWS_PER_TASK = 60_000
+MIN_TREE_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK, MAX_VALUES_PER_TASK = 500_000, 32_000_000
 MLLIB_COLUMNS = {"featuresCol": "_vector", "predictionCol": "_prediction"}
 
@@ -85,20 +85,19 @@ def boosting_regressor(
 
 
 def merge_equal_examples(examples: DataFrame) -> DataFrame:
-    """One example per feature vector, with its mean `label` and its row count as `weight`.
+    """One example per feature vector, with its mean `label` and its number of `copies`.
 
     A squared-error split is the same on these as on the rows themselves, and with categorical
     features there are far fewer of them.
     """
-    return (
-        examples.groupBy("features")
-        .agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"))
-        .withColumn("id", F.xxhash64("features"))
-    )
+    copies = F.col("copies") if "copies" in examples.columns else F.lit(1.0)
+    mean = F.sum(F.col("label") * copies) / F.sum(copies)
+    merged = examples.groupBy("features").agg(mean.alias("label"), F.sum(copies).alias("copies"))
+    return merged.withColumn("id", F.xxhash64("features"))
 
 
 def fit_mllib(estimator: Estimator, examples: DataFrame) -> MLlibPredictor | Untrained:
-    """Fit an estimator that uses `MLLIB_COLUMNS`, with the examples' `weight` if they have one.
+    """Fit an estimator that uses `MLLIB_COLUMNS`, weighting examples by any `copies`.
 
     Bootstrap draws follow partitions and row order, so the rows are first laid out by id. The
     model then depends neither on the input's files nor on which tasks were retried.
@@ -110,7 +109,7 @@ def fit_mllib(estimator: Estimator, examples: DataFrame) -> MLlibPredictor | Unt
     at_a_time = estimator.getNumTrees() if estimator.hasParam("numTrees") else 1
     most = min(MAX_ROWS_PER_TASK, MAX_VALUES_PER_TASK // max(feature_width(examples), 1))
     tasks = stable_blocks(rows, blocks_for(MIN_TREE_ROWS_PER_TASK, at_a_time), most)
-    weights = {estimator.weightCol: "weight"} if "weight" in examples.columns else {}
+    weights = {estimator.weightCol: "copies"} if "copies" in examples.columns else {}
     laid_out = (
         examples.repartition(tasks, "id")
         .sortWithinPartitions("id")

@@ -50,14 +50,8 @@ def auto_join(
 
     wide = prefixed(root)
     for table, link in _routes(root, picked, relationships).items():
-        wide = balanced_join(
-            wide,
-            prefixed(table),
-            link.key_in(link.other(table)),
-            link.key_in(table),
-            how="left",
-            skewed="right" if table == link.child else "left",
-        )
+        known_key, new_key = link.key_in(link.other(table)), link.key_in(table)
+        wide = balanced_join(wide, prefixed(table), known_key, new_key, how="left")
     return wide.select(
         *(named(_wide(table, column)) for table in picked for column in sorted(picked[table]))
     )

@@ -43,8 +43,8 @@ def sum_over_batches(
     """The total, over all Arrow batches, of an array of fixed shape.
 
     Each task returns one partial total. If together they would be too many numbers to collect,
-    executors first add them up slice by slice. Partials are added in task order, so reruns
-    agree to the last bit.
+    executors first add them up slice by slice. Partials are added in task order, not as they
+    arrive, so timing does not affect rounding.
     """
     size, tasks = math.prod(shape), TASKS_PER_SLOT * task_slots(df.sparkSession)
     collectable = MAX_COLLECTED_NUMBERS // size
@@ -104,21 +104,19 @@ def map_tiles(
     )
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
-    def tiled(df: DataFrame, own: str, other: str) -> GroupedData:
+    def tiled(df: DataFrame, row: str, column: str) -> GroupedData:
         if group:
             gridded = df.join(F.broadcast(grids), F.col(group) == F.col("_group"))
         else:
             gridded = df.withColumns(dict(zip(grids.columns, map(F.lit, (0, *blocks[0], 0)))))
-        copies = (
-            gridded.withColumn(own, F.expr(f"pmod(xxhash64(id), {own}s)"))
-            .withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
-            .selectExpr(*df.columns, "int(_first + _row * _columns + _column) AS _tile")
-        )
+        placed = gridded.selectExpr("*", f"{row} AS _row", f"{column} AS _column")
+        copies = placed.selectExpr(*df.columns, "int(_first + _row * _columns + _column) AS _tile")
         return by_block(copies, "_tile", max(firsts[-1], 1))
 
     def reduce(left_block: pa.Table, right_block: pa.Table) -> pa.Table:
         batches = reduce_tile(left_block, right_block) if left_block and right_block else []
         return pa.Table.from_batches([batch.cast(layout) for batch in batches], layout)
 
-    tiles = tiled(left, "_row", "_column").cogroup(tiled(right, "_column", "_row"))
-    return tiles.applyInArrow(reduce, schema)
+    left_tiles = tiled(left, "pmod(xxhash64(id), _rows)", "explode(sequence(0, _columns - 1))")
+    right_tiles = tiled(right, "explode(sequence(0, _rows - 1))", "pmod(xxhash64(id), _columns)")
+    return left_tiles.cogroup(right_tiles).applyInArrow(reduce, schema)

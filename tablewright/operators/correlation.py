@@ -11,7 +11,7 @@ from tablewright.operators.cells import stack
 from tablewright.operators.quantiles import summarise_columns
 from tablewright.runtime.frames import local_frame
 
-# Constancy is judged by the range, because a computed deviation can miss zero by rounding.
+# Constancy is decided by the range, because a computed deviation can miss zero by rounding.
 PEARSON_R = """
     CASE WHEN min(x) = max(x) OR min(y) = max(y) THEN NULL
          WHEN bool_and(x = y) THEN 1D

@@ -27,7 +27,7 @@ def paired_t_test(df: DataFrame, a: str, b: str, alpha: float = 0.05) -> DataFra
     pairs = df.select(measure(a).alias("a"), measure(b).alias("b")).dropna()
     squares = _squares(F.col("a") - F.col("b"))
     found = pairs.agg(*_sample_figures(), squares.alias("squares")).first()
-    return _verdict(df.sparkSession, found, found.n_a - 1, found.n_a, alpha)
+    return _test_result(df.sparkSession, found, found.n_a - 1, found.n_a, alpha)
 
 
 def independent_t_test(df: DataFrame, in_a: Column, value: str, alpha: float = 0.05) -> DataFrame:
@@ -35,7 +35,8 @@ def independent_t_test(df: DataFrame, in_a: Column, value: str, alpha: float = 0
     pooled = _squares(F.col("a")) + _squares(F.col("b"))
     found = _two_samples(df, in_a, value).agg(*_sample_figures(), pooled.alias("squares")).first()
     rows = found.n_a + found.n_b
-    return _verdict(df.sparkSession, found, rows - 2, found.n_a * found.n_b / max(rows, 1), alpha)
+    effective_n = found.n_a * found.n_b / max(rows, 1)
+    return _test_result(df.sparkSession, found, rows - 2, effective_n, alpha)
 
 
 def _two_samples(df: DataFrame, in_a: Column, value: str) -> DataFrame:
@@ -59,7 +60,7 @@ def _squares(value: Column) -> Column:
     return F.when(F.min(value) < F.max(value), F.var_pop(value) * F.count(value)).otherwise(0.0)
 
 
-def _verdict(
+def _test_result(
     spark: SparkSession, found: Row, dof: int, effective_n: float, alpha: float
 ) -> DataFrame:
     """The two-sided test of a minus b; undefined with an empty sample or without variance."""

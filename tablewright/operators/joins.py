@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tablewright.functions.columns import named
 from tablewright.runtime.frames import local_frame, union_all
@@ -14,6 +14,7 @@ from tablewright.runtime.sizing import is_small, shuffle_partitions
 # Hot keys are spotted in this share of the rows; the join itself sees every row.
 SKEW_SAMPLE_SHARE = 0.01
 COPIES_PER_TASK = 100_000
+PART_COUNTS = [StructField(name, IntegerType()) for name in ("_left_parts", "_right_parts")]
 
 
 def balanced_join(
@@ -22,43 +23,56 @@ def balanced_join(
     left_key: str,
     right_key: str | None = None,
     how: str = "inner",
-    skewed: str = "left",
     source: DataFrame | None = None,
+    right_may_be_hot: bool = True,
 ) -> DataFrame:
-    """An inner or left equi-join that splits the hot keys of the `skewed` side over many tasks.
+    """An inner or left equi-join that shares the hot keys of either side among many tasks.
 
-    A key that would overfill a shuffle partition gets as many salts as partitions it needs:
-    its rows on the skewed side take one salt each and its partners are repeated under all.
-    Other keys are joined as they are. Null keys never match. Without `right_key` the key has
-    the same name on both sides and appears once. Where a skewed `left` is itself a join, name
-    the table that its key comes from as `source`, and hot keys are looked for there.
+    A key that would overfill a shuffle partition is cut into as many parts as it needs, and its
+    rows on the other side are repeated for each part. Other keys are joined as they are, and
+    null keys never match. Without `right_key` the key has one name and appears once. Where
+    `left` is costly to compute, name the table that its key comes from as `source`.
     """
-    if how not in ("inner", "left") or skewed not in ("left", "right"):
-        raise ValueError("how is 'inner' or 'left', and skewed is 'left' or 'right'")
+    if how not in ("inner", "left"):
+        raise ValueError(f"A balanced join is 'inner' or 'left', not {how!r}")
     partner_key = right_key or "_partner_key"
     partners = right.withColumnRenamed(right_key or left_key, partner_key)
     matches = named(left_key) == named(partner_key)
-    if is_small(partners):
+    if is_small(partners) or (how == "inner" and is_small(left)):
         return left.join(partners, matches, how).drop("_partner_key")
 
     partners = partners.where(named(partner_key).isNotNull())
-    if skewed == "left":
-        hot = _hot_keys(left if source is None else source, left_key)
-    else:
-        hot = _hot_keys(partners, partner_key)
-    joined = _salted(left, left_key, hot, "_left", repeat=skewed == "right").join(
-        _salted(partners, partner_key, hot, "_right", repeat=skewed == "left"),
-        matches & (F.col("_left_salt") == F.col("_right_salt")),
+    on_left = _hot_keys(left if source is None else source, left_key)
+    on_right = _hot_keys(partners, partner_key) if right_may_be_hot else {}
+    hot = local_frame(
+        left.sparkSession,
+        [(key, on_left.get(key, 1), on_right.get(key, 1)) for key in on_left | on_right],
+        StructType([StructField("_hot_key", left.schema[left_key].dataType), *PART_COUNTS]),
+    )
+    joined = _salted(left, left_key, hot, "_left", "_right").join(
+        _salted(partners, partner_key, hot, "_right", "_left"),
+        matches & F.expr("_left_part = _right_meets AND _right_part = _left_meets"),
         how,
     )
-    if skewed == "right":
-        # A hot key is known to have partners, so its copies under unused salts are not misses.
-        joined = joined.where(F.col("_left_salts").isNull() | F.col("_right_salt").isNotNull())
-    return joined.drop("_partner_key", "_left_salt", "_left_salts", "_right_salt", "_right_salts")
+    # A left row is repeated only if its key has partners, so a copy without any is not a miss.
+    kept = joined.where("NOT _left_repeated OR _right_part IS NOT NULL")
+    return kept.select(*map(named, left.columns + partners.columns)).drop("_partner_key")
+
+
+def lookup_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str | None = None,
+    how: str = "inner",
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """`balanced_join` against a table with few rows per key, which need not be examined."""
+    return balanced_join(left, right, left_key, right_key, how, source, right_may_be_hot=False)
 
 
-def _hot_keys(df: DataFrame, key: str) -> DataFrame:
-    """Keys that hold more than one partition's share; there are fewer of them than partitions."""
+def _hot_keys(df: DataFrame, key: str) -> dict[object, int]:
+    """How many shuffle partitions each hot key would fill. Such keys are fewer than partitions."""
     partitions = shuffle_partitions(df.sparkSession)
     sampled = df.select(named(key).alias("key")).sample(SKEW_SAMPLE_SHARE, seed=0)
     largest = (
@@ -67,18 +81,26 @@ def _hot_keys(df: DataFrame, key: str) -> DataFrame:
         .orderBy(F.desc("is_total"), F.desc("rows"))
         .take(partitions)
     )
-    salts = [(row.key, math.ceil(partitions * row.rows / largest[0].rows)) for row in largest[1:]]
-    schema = T.StructType().add("_hot_key", df.schema[key].dataType).add("_salts", "integer")
-    return local_frame(df.sparkSession, [pair for pair in salts if pair[1] > 1], schema)
+    hot = {}
+    for value, rows, _ in largest[1:]:
+        parts = math.ceil(partitions * rows / largest[0].rows)
+        if parts > 1:
+            hot[tuple(value) if isinstance(value, list) else value] = parts
+    return hot
+
 
+def _salted(df: DataFrame, key: str, hot: DataFrame, own: str, other: str) -> DataFrame:
+    """Give each row one of its key's `own` parts, and repeat it for all of the `other` side's.
 
-def _salted(df: DataFrame, key: str, hot: DataFrame, side: str, repeat: bool) -> DataFrame:
+    A row's part follows from its partition, which also separates identical rows and is the
+    same when a task is retried.
+    """
     marked = df.join(F.broadcast(hot), named(key).eqNullSafe(F.col("_hot_key")), "left")
-    salts = F.coalesce("_salts", F.lit(1))
-    # The source partition also separates identical rows, and is the same when a task reruns.
-    salt = F.explode(F.sequence(F.lit(0), salts - 1)) if repeat else F.spark_partition_id() % salts
     return marked.select(
-        *map(named, df.columns), F.col("_salts").alias(f"{side}_salts"), salt.alias(f"{side}_salt")
+        *map(named, df.columns),
+        F.expr(f"spark_partition_id() % coalesce({own}_parts, 1) AS {own}_part"),
+        F.expr(f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {own}_meets"),
+        F.expr(f"coalesce({other}_parts, 1) > 1 AS {own}_repeated"),
     )
 
 

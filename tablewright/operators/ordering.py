@@ -102,8 +102,9 @@ def cumulative_counts(
         *(F.expr(f"running_{name} - {name}").alias(f"_before_{name}") for name in totals),
     )
     within = _accumulate(ranged, keys, value, totals, descending)
+    within = within.drop(*(f"total_{name}" for name in totals))
     return (
-        join_on_groups(within.drop(*(f"total_{name}" for name in totals)), carried, keys)
+        join_on_groups(within, materialise(carried), keys)
         .withColumns({f"running_{n}": F.expr(f"running_{n} + _before_{n}") for n in totals})
         .drop("_range", *(f"_before_{name}" for name in totals))
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import AGE_METHODS, age_years, parse_date_text
 from tablewright.functions.numbers import for_ranking, measure
 from tablewright.functions.strings import contains_text, full_name
+from tablewright.operators.joins import lookup_join
 from tablewright.operators.ordering import ascending, top_k, with_position
 
 HALF_TIME_MINUTE = 45
@@ -46,8 +47,7 @@ def listings(players: DataFrame, *attributes: str) -> DataFrame:
 def season_tallies(goals: DataFrame, seasons: DataFrame, teams: DataFrame) -> DataFrame:
     """Goals that have an id, per season and scorer's team, from `match_seasons` and `listings`."""
     return (
-        _goal_counts(goals, "match_id", "pid")
-        .join(seasons, "match_id")
+        lookup_join(_goal_counts(goals, "match_id", "pid"), seasons, "match_id", source=goals)
         .groupBy("pid", "season")
         .agg(F.expr("sum(goals * entries) AS goals"))
         .join(teams, "pid")

@@ -11,13 +11,10 @@ MAX_CONCURRENT_JOBS = 10
 
 def map_together(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Apply `action` to every item concurrently, under the caller's job group and pool."""
-
-    @inheritable_thread_target(spark)
-    def run(item):
-        return action(item)
-
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        return list(pool.map(run, items))
+        # Each call is wrapped on its own, so that threads do not share one set of job properties.
+        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [call.result() for call in calls]
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -34,8 +34,8 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Tasks on the reading side of a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Partitions of a shuffle, before adaptive execution merges small ones."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
 def blocks_for(rows: int, rows_per_block: int) -> int:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.functions.numbers import for_ranking
-from tablewright.functions.vectors import dot, from_matrix, to_matrix, vector_literal
+from tablewright.functions.vectors import dot, from_matrix, to_matrix, unit_vector, vector_literal
 from tablewright.operators.blocks import by_block
 from tablewright.operators.ordering import top_k
 from tablewright.runtime.concurrency import map_together
@@ -176,10 +176,9 @@ def nearest_words(
     """The `k` other entries with the highest cosine to `probe`; none for an unknown probe."""
     entries = usable_vectors(table, key, vector)
     found = entries.where(named(key) == F.lit(probe)).first()
-    values = found["vector"] if found else []
-    length = sum(value * value for value in values) ** 0.5
-    direction, other = vector_literal(value / length for value in values), F.col("vector")
-    scored = entries.where((named(key) != F.lit(probe)) & (F.size(other) == len(values))).select(
-        named(key), (dot(other, direction) / F.sqrt(dot(other, other))).alias("similarity")
-    )
+    values = np.array(found["vector"] if found else [])
+    direction = vector_literal(values / np.linalg.norm(values))
+    candidates = entries.where((named(key) != F.lit(probe)) & (F.size("vector") == len(values)))
+    cosine = dot(unit_vector(F.col("vector")), direction)
+    scored = candidates.select(named(key), cosine.alias("similarity"))
     return top_k(scored, [for_ranking("similarity").desc(), named(key)], k)

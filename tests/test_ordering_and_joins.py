@@ -58,21 +58,33 @@ def test_running_counts_per_group(frame, either_plan, descending):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("skewed", ["left", "right"])
-def test_a_salted_join_equals_the_plain_one(frame, partitioned, lopsided, how, skewed):
-    names = frame(
-        "key bigint, name string", [(0, "a"), (0, "b"), (7, "c"), (None, "d"), (999, "e")]
-    )
-    left, right = (lopsided, names) if skewed == "left" else (names, lopsided.coalesce(1))
-    plain = left.join(right, "key", how)
-    assert rows(joins.balanced_join(left, right, "key", how=how, skewed=skewed)) == rows(plain)
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_a_salted_join_equals_the_plain_one(frame, partitioned, lopsided, how, hot_side):
+    names = frame("key bigint, name string", zip([0, 0, 7, None, 999], "abcde"))
+    left, right = (lopsided, names) if hot_side == "left" else (names, lopsided.coalesce(1))
+    joined = joins.balanced_join(left, right, "key", how=how)
+    assert rows(joined) == rows(left.join(right, "key", how))
+
+
+@pytest.mark.parametrize("key", ["k", "array(double(k))", "struct(k AS `a b`)"])
+def test_a_key_of_any_type_may_be_hot_on_both_sides(spark, partitioned, monkeypatch, key):
+    monkeypatch.setattr(joins, "SKEW_SAMPLE_SHARE", 1.0)
+    table = spark.range(0, 300, 1, 5).selectExpr("IF(id % 2 = 0, 0, id) AS k", "id")
+    left = table.selectExpr(f"{key} AS key", "id")
+    right = left.where("id < 200").toDF("key", "other")
+    joined = joins.balanced_join(left, right, "key", how="left")
+    assert rows(joined) == rows(left.join(right, "key", "left"))
 
 
 def test_hot_and_null_keys_are_spread_over_tasks(frame, partitioned, fixed_partitions, lopsided):
-    joined = joins.balanced_join(lopsided, frame("key bigint, y int", [(0, 1)]), "key", how="left")
-    placed = joined.select("key", F.spark_partition_id()).collect()
-    for key in (0, None):
-        assert len({task for found, task in placed if found == key}) > 1
+    def tasks(joined, key):
+        placed = joined.select("key", F.spark_partition_id()).collect()
+        return {task for found, task in placed if found == key}
+
+    single = frame("key bigint, y int", [(0, 1)])
+    hot_left = joins.balanced_join(lopsided, single, "key", how="left")
+    assert len(tasks(hot_left, 0)) > 1 and len(tasks(hot_left, None)) > 1
+    assert len(tasks(joins.balanced_join(single, lopsided, "key", how="left"), 0)) > 1
 
 
 def test_counts_turn_back_into_rows(frame, monkeypatch):

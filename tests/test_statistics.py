@@ -142,6 +142,6 @@ def test_independent_t_test_gives_the_published_result(frame):
 
 
 @pytest.mark.parametrize("pairs", [[], [(1, 2)], [(1, 2), (2, 3), (5, 6)]])
-def test_a_t_test_without_variance_has_no_verdict(frame, pairs):
+def test_a_t_test_without_variance_has_no_result(frame, pairs):
     found = paired_t_test(frame("a int, b int", pairs), "a", "b").first()
     assert (found.t_stat, found.p_value, found.significant) == (None, None, False)
