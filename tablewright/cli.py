@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,12 +62,13 @@ def command(name: str, *arguments: tuple) -> Callable[[Job], Job]:
 DATA = argument("data", help="folder of <table>.parquet inputs")
 CSV_FOLDER = argument("csv_folder", help="folder with one CSV file or folder per table")
 OUTPUT = argument("output", help="folder for what the job writes")
+MODEL = argument("model", help="folder of a saved model")
 AS_OF = argument("--as-of", type=date.fromisoformat, required=True, help="date for ages")
 PLAYER = argument("--player", default=reports.FEATURED_PLAYER, help="id of the featured player")
 TABLE = (argument("table"), argument("--format", choices=READERS, default="parquet"))
 TASK = (argument("--target", required=True), argument("--features", nargs="+", required=True))
 SPLIT = (
-    argument("--key", help="a unique integer column; without one, rows are numbered"),
+    argument("--key", help="a unique integer column; else a numbered copy is written"),
     argument("--test-share", type=float, default=0.2),
     argument("--seed", type=int, default=42),
     argument("--neighbours", type=int, default=5),
@@ -234,7 +236,7 @@ def _automl(spark: SparkSession, args: Arguments) -> DataFrame:
     return leaderboard
 
 
-@command("score", *TABLE, argument("model", help="folder of a saved model"))
+@command("score", *TABLE, MODEL)
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add a saved model's prediction to every row of a table."""
     return workbench.score_table(READERS[args.format](spark, args.table), args.model)
@@ -265,7 +267,7 @@ def _stream_tallies(spark: SparkSession, args: Arguments) -> DataFrame:
     return tally_team_goals(_inbox(args), matches, players, args.output)
 
 
-@command("stream-attendance", *INBOX, argument("model"), OUTPUT)
+@command("stream-attendance", *INBOX, MODEL, OUTPUT)
 def _stream_attendance(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer arriving attendance requests from a saved model."""
     return answer_requests(spark, _inbox(args), args.model, args.output)
@@ -283,7 +285,8 @@ def _inbox(args: Arguments) -> Inbox:
 def _experiment(spark: SparkSession, args: Arguments) -> tuple[DataFrame, workbench.Experiment]:
     table, key = READERS[args.format](spark, args.table), args.key or "row_id"
     if not args.key:
-        table = with_position(table, ascending(*table.columns), key)
+        numbered = with_position(table, ascending(*table.columns), key)
+        table = write_parquet(numbered, f"{args.output}/numbered")
     return table, workbench.Experiment(key, args.target, args.features, args.test_share, args.seed)
 
 
@@ -315,8 +318,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, _ = COMMANDS[args.command]
     try:
         result = job(build_session(f"tablewright {args.command}", args.master), args)
-    except (FileNotFoundError, ValueError) as problem:
-        print(f"error: {problem}", file=sys.stderr)
+    except (AnalysisException, FileNotFoundError, ValueError) as problem:
+        print("error:", str(problem).partition("\n")[0], file=sys.stderr)
         return 1
     (write_parquet(result, args.save) if args.save else result).show(args.rows, truncate=60)
     return 0

@@ -38,6 +38,11 @@ def vector_sum(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value)
 
 
+def vector_mean(vector: Column) -> Column:
+    """The mean of an array's elements; null if it has none."""
+    return F.try_divide(vector_sum(vector), F.size(vector))
+
+
 def dot(left: Column, right: Column) -> Column:
     """The inner product of two vectors of equal length."""
     return vector_sum(F.zip_with(left, right, lambda a, b: a * b))

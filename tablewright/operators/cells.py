@@ -4,7 +4,7 @@ Grouping by `slot` then profiles any number of columns and tables in a single pa
 plan whose size does not depend on how many there are.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +15,10 @@ from tablewright.runtime.frames import local_frame, union_all
 Tables = Mapping[str, DataFrame]
 
 
-def stack(df: DataFrame, expressions: Mapping[int, str], alias: str = "value") -> DataFrame:
-    """One row per input row and SQL expression, tagged with the expression's `slot`."""
-    entries = ", ".join(
-        f"named_struct('slot', {slot}, '{alias}', {sql})" for slot, sql in expressions.items()
-    )
-    return df.selectExpr(f"inline(array({entries}))")
+def stack(df: DataFrame, expressions: Iterable[str], first_slot: int = 0) -> DataFrame:
+    """One row per input row and SQL expression: its `slot`, counted in order, and its `value`."""
+    cells = df.selectExpr(f"posexplode(array({', '.join(expressions)})) AS (slot, value)")
+    return cells.selectExpr(f"slot + {first_slot} AS slot", "value") if first_slot else cells
 
 
 def text_sql(name: str) -> str:
@@ -30,7 +28,7 @@ def text_sql(name: str) -> str:
 
 def stack_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Numeric columns as doubles, NaN as null; `slot` is the position in `columns`."""
-    return stack(df, dict(enumerate(map(measure_sql, columns))))
+    return stack(df, map(measure_sql, columns))
 
 
 class ColumnSet:
@@ -49,7 +47,7 @@ class ColumnSet:
     def typed_cells(self, to_sql: Callable[[DataFrame, str], str]) -> DataFrame:
         """Like `cells`, for SQL that depends on the column's table, such as on its type there."""
         return union_all(
-            stack(df, {slot: to_sql(df, column) for slot, column in slots.items()})
+            stack(df, (to_sql(df, column) for column in slots.values()), min(slots))
             for df, slots in self.by_table()
         )
 

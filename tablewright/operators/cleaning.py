@@ -92,7 +92,7 @@ def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
     """Each column's commonest value, the smallest on ties; columns without values are absent."""
     if not columns:
         return {}
-    cells = stack(nans_to_null(df), dict(enumerate(map(text_sql, columns))))
+    cells = stack(nans_to_null(df), map(text_sql, columns))
     counts = cells.dropna().groupBy("slot", "value").count()
     typed = {
         f"_typed_{slot}": F.when(F.col("slot") == slot, F.col("value")).cast(df.schema[c].dataType)

@@ -25,10 +25,7 @@ def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     """
     slots = {}
     names = [(slots.setdefault(tuple(sorted(pair)), len(slots)), *pair) for pair in pairs]
-    points = stack(
-        df,
-        {s: f"struct({measure_sql(a)} AS x, {measure_sql(b)} AS y)" for (a, b), s in slots.items()},
-    )
+    points = stack(df, (f"struct({measure_sql(a)} AS x, {measure_sql(b)} AS y)" for a, b in slots))
     found = (
         points.select("slot", "value.*")
         .dropna()
@@ -59,7 +56,7 @@ def level_correlations(df: DataFrame, features: Sequence[str], target: str) -> D
     overall = summarise_columns(df, [target]).get(target)
     pairs = [f"struct({measure_sql(f)} AS level, {measure_sql(target)} AS y)" for f in features]
     levels = (
-        stack(df, dict(enumerate(pairs)))
+        stack(df, pairs)
         .select("slot", "value.*")
         .dropna(subset="level")
         .groupBy("slot", "level")

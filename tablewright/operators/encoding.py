@@ -33,7 +33,7 @@ def level_counts(
 def _first_levels(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str, dict[str, int]]:
     counts = {name: {} for name in columns}
     if columns:
-        cells = stack(df, dict(enumerate(map(text_sql, columns)))).dropna()
+        cells = stack(df, map(text_sql, columns)).dropna()
         tallies = cells.groupBy("slot", "value").count()
         first = top_k_per_group(tallies, ["slot"], [F.col("value")], limit)
         for slot, level, rows, _ in sorted(first.collect()):
@@ -78,7 +78,7 @@ def fit_label_codes(df: DataFrame, max_levels: int = MAX_ENCODABLE_LEVELS) -> di
     if not candidates:
         return {}
     found = {name: set() for name in candidates}
-    cells = stack(df, dict(enumerate(map(text_sql, candidates))))
+    cells = stack(df, map(text_sql, candidates))
     for slot, level in cells.distinct().collect():
         found[candidates[slot]].add(level)
     return {
@@ -112,6 +112,6 @@ def code_book(encoded: DataFrame, codes: Mapping[str, Sequence[str]]) -> DataFra
         ],
         "slot int, column_name string, level string, code int",
     )
-    cells = stack(encoded, dict(enumerate(map(quoted, codes))), "code") if codes else book
+    cells = stack(encoded, map(quoted, codes)).toDF("slot", "code") if codes else book
     counts = cells.groupBy("slot", "code").agg(F.count("*").alias("row_count"))
     return book.join(counts, ["slot", "code"]).select("column_name", "level", "code", "row_count")

@@ -45,4 +45,7 @@ def current_versions(spark: SparkSession, parent: str) -> dict[str, str]:
 
 def resolve(spark: SparkSession, path: str) -> str:
     """Where to read: the current version of a published output, any other path as it is."""
-    return current_version(spark, path) or path
+    current = current_version(spark, path)
+    if current is None and _versions(spark, path):
+        raise FileNotFoundError(f"No version of {path} was ever finished")
+    return current or path

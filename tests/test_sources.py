@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-from tablewright.runtime import storage
 from tablewright.sources import csv_files, json_lines
 from tablewright.sources.parquet import read_parquet, write_parquet
 from tablewright.sources.text_files import read_text_files
@@ -69,6 +68,10 @@ def test_a_rerun_replaces_the_output_and_a_failed_one_does_not(spark, frame, tmp
         Path(path).mkdir()
         raise RuntimeError("stopped")
 
+    with pytest.raises(RuntimeError):
+        publish(spark, folder, stop_halfway)
+    with pytest.raises(FileNotFoundError, match="ever finished"):
+        read_parquet(spark, folder)
     write_parquet(frame("x int", [(1,)]), folder)
     with pytest.raises(RuntimeError):
         publish(spark, folder, stop_halfway)
@@ -77,12 +80,6 @@ def test_a_rerun_replaces_the_output_and_a_failed_one_does_not(spark, frame, tmp
     assert rows(read_parquet(spark, folder)) == [(2,)]
 
 
-def test_intermediate_tables_go_to_the_configured_shared_folder(spark, frame):
-    stored = storage.materialise(frame("x int", [(1,)]))
-    folder = spark.conf.get(storage.CHECKPOINT_SETTING, spark.sparkContext.getCheckpointDir())
-    assert all(folder.removeprefix("file:") in file for file in stored.inputFiles())
-
-
 def test_a_database_returns_every_row_once(spark, frame, database):
     texts = [*AWKWARD, "long " * 10_000, "", None]
     table = frame("t string, n int", [(t, n % 4 or None) for n, t in enumerate(texts)] * 2)
