@@ -1,6 +1,6 @@
 """`python -m tablewright`; this file can also be handed to `spark-submit`."""
 
-from tablewright.cli import main
+from tablewright.cli.main import main
 
 if __name__ == "__main__":
     raise SystemExit(main())

@@ -4,21 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import for_ranking
-from tablewright.ml.neighbours.models import fit_neighbours, mean_label, sweep_k
-from tablewright.ml.neighbours.search import with_neighbours
-from tablewright.ml.persistence import save_model
-from tablewright.ml.preprocessing import TrainedModel, fit_preprocessor
 from tablewright.operators import distributions, profiling
 from tablewright.operators.cleaning import fill_median
 from tablewright.operators.correlation import level_correlations, target_correlations
 from tablewright.operators.ordering import ascending, top_k
-from tablewright.operators.sampling import holdout_split
+from tablewright.plans.studies.workbench import Experiment, sweep_neighbours
 from tablewright.runtime.concurrency import run_together
 from tablewright.runtime.frames import union_all
 from tablewright.runtime.sizing import spread
 from tablewright.runtime.storage import materialise, scratch_folder
 from tablewright.sources.csv_files import parse_locale_lines
-from tablewright.sources.parquet import read_table, write_parquet, write_reports
+from tablewright.sources.parquet import read_table, write_reports
 
 # The fields of a line, in order. `medv`, the house value, is the target.
 FIELDS = ("crim", "chas", "nox", "rm", "age", "dis", "rad", "tax", "lstat", "medv")
@@ -52,37 +48,6 @@ def housing_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame
     return rank_features(materialise(housing_locale_read(spark, data_dir)))
 
 
-def choose_neighbours(districts: DataFrame, output: str, max_k: int, seed: int) -> DataFrame:
-    """Find the k with the best test R², save that model, and return each row's prediction.
-
-    One search at `max_k` serves every smaller k. The test rows choose k, so `test_r2` flatters
-    the model a little.
-    """
-    split = holdout_split(districts.dropna(subset=TARGET), "line_no", seed=seed)
-    preprocessor = fit_preprocessor(split.where("NOT is_test"), MEASURED, coded=CODED)
-    examples = materialise(
-        preprocessor.transform(split).selectExpr(
-            "line_no AS id", f"{TARGET} AS label", "is_test", "features"
-        )
-    )
-    train = examples.where("NOT is_test")
-    found = materialise(with_neighbours(examples, train, max_k).drop("features"))
-
-    scores = write_parquet(sweep_k(found, max_k, by=("is_test",)), f"{output}/scores")
-    best = scores.where("is_test").orderBy(for_ranking("r2").desc(), "k").first()
-    best_k, test_r2 = (best["k"], best["r2"]) if best else (1, None)
-    model = TrainedModel((preprocessor,), fit_neighbours(train, best_k))
-    save_model(districts.sparkSession, model, f"{output}/model")
-    return found.select(
-        F.col("id").alias("line_no"),
-        F.col("label").alias(TARGET),
-        "is_test",
-        F.lit(best_k).alias("best_k"),
-        F.lit(test_r2).cast("double").alias("test_r2"),
-        mean_label(best_k).alias("predicted"),
-    )
-
-
 def housing_knn_sweep(
     spark: SparkSession, data_dir: str, output: str | None = None, max_k: int = 14, seed: int = 6
 ) -> DataFrame:
@@ -92,9 +57,10 @@ def housing_knn_sweep(
     """
     output = output or scratch_folder(spark, "housing-sweep")
     districts = materialise(housing_locale_read(spark, data_dir))
+    experiment = Experiment("line_no", TARGET, (*MEASURED, *CODED), seed=seed, coded=CODED)
     predictions, *_ = run_together(
         spark,
-        lambda: choose_neighbours(districts, output, max_k, seed),
+        lambda: sweep_neighbours(districts, experiment, output, max_k),
         lambda: write_reports(output, correlations=rank_features(districts)),
         lambda: write_reports(
             output,

@@ -1,4 +1,4 @@
-"""Jobs for any table: clean it, fit and compare regressors, fit and compare classifiers."""
+"""Jobs for any table: profile it, clean it, and fit, compare and apply models."""
 
 import logging
 from collections.abc import Sequence
@@ -7,15 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import named, numeric_columns
-from tablewright.functions.numbers import measure
+from tablewright.functions.columns import categorical_columns, named, numeric_columns
+from tablewright.functions.numbers import for_ranking, measure
 from tablewright.ml import metrics
 from tablewright.ml.classifiers import fit_logistic, fit_rbf_svm
-from tablewright.ml.neighbours.models import fit_neighbours
+from tablewright.ml.neighbours.models import fit_neighbours, mean_label, sweep_k
+from tablewright.ml.neighbours.search import with_neighbours
 from tablewright.ml.persistence import load_model, save_model
 from tablewright.ml.preprocessing import Preprocessor, TrainedModel, fit_preprocessor
 from tablewright.ml.regressors import RegressorSettings, fit_regressors, predict_all
 from tablewright.operators import cleaning, profiling
+from tablewright.operators.correlation import correlation_matrix
+from tablewright.operators.distributions import histograms
 from tablewright.operators.sampling import holdout_split, stratified_split
 from tablewright.runtime.concurrency import map_together, run_together
 from tablewright.runtime.frames import local_frame, union_all
@@ -42,13 +45,18 @@ class CleaningRecipe:
 
 @dataclass(frozen=True)
 class Experiment:
-    """What to predict from which columns, and how to split. `key` is a unique integer column."""
+    """What to predict from which columns, and how to split.
+
+    `key` is a unique integer column. `coded` names the features that are categories although
+    they are written as numbers.
+    """
 
     key: str
     target: str
     features: Sequence[str]
     test_share: float = 0.2
     seed: int = 42
+    coded: Sequence[str] = ()
 
     def __post_init__(self):
         if not self.target or not self.features:
@@ -56,11 +64,18 @@ class Experiment:
         if self.target in self.features:
             raise ValueError(f"The target {self.target} cannot also be a feature")
 
+    def hold_out(self, table: DataFrame) -> DataFrame:
+        """The rows that have a target, split at random."""
+        labelled = cleaning.drop_missing(table, [self.target])
+        return holdout_split(labelled, self.key, self.test_share, self.seed)
+
     def prepare(self, split: DataFrame) -> tuple[Preprocessor, DataFrame]:
         """Preprocessing learnt from the training rows, and all rows as stored examples."""
-        numeric = [name for name in self.features if name in numeric_columns(split)]
-        categorical = [name for name in self.features if name not in numeric]
-        preprocessor = fit_preprocessor(split.where("NOT is_test"), numeric, categorical)
+        others = [name for name in self.features if name not in self.coded]
+        numeric = [name for name in others if name in numeric_columns(split)]
+        categorical = [name for name in others if name not in numeric]
+        train = split.where("NOT is_test")
+        preprocessor = fit_preprocessor(train, numeric, categorical, self.coded)
         examples = preprocessor.transform(spread(split)).select(
             named(self.key).cast("bigint").alias("id"),
             measure(self.target).alias("label"),
@@ -70,6 +85,20 @@ class Experiment:
         return preprocessor, materialise(examples)
 
 
+def profile_table(table: DataFrame, name: str, output: str) -> DataFrame:
+    """Write every kind of profile that a table's columns allow, and return its inventory."""
+    tables = {name: table}
+    reports = {
+        "columns": profiling.column_inventory(tables),
+        "roles": profiling.feature_roles(tables),
+        **_column_profiles(table, name),
+    }
+    if numbers := numeric_columns(table):
+        reports["histograms"] = histograms(tables)
+        reports["correlations"] = correlation_matrix(table, numbers)
+    return write_reports(output, **reports)["columns"]
+
+
 def clean_csv(spark: SparkSession, path: str, recipe: CleaningRecipe, output: str) -> DataFrame:
     """Strip text, fill gaps, drop incomplete rows and remove outliers, in that order.
 
@@ -107,9 +136,7 @@ def compare_regressors(
     Writes test metrics, residual histograms, and each model with its preprocessing.
     """
     spark = table.sparkSession
-    labelled = cleaning.drop_missing(table, [experiment.target])
-    split = holdout_split(labelled, experiment.key, experiment.test_share, experiment.seed)
-    preprocessor, examples = experiment.prepare(split)
+    preprocessor, examples = experiment.prepare(experiment.hold_out(table))
     train, test = examples.where("NOT is_test"), examples.where("is_test")
     models = fit_regressors(train, algorithms, settings)
     outputs = {name: f"pred_{name}" for name in algorithms}
@@ -136,6 +163,33 @@ def compare_regressors(
     )
 
 
+def sweep_neighbours(
+    table: DataFrame, experiment: Experiment, output: str, max_k: int = 14
+) -> DataFrame:
+    """Find the number of neighbours with the best test R², and return each row's prediction by it.
+
+    Writes training and test scores for every k, and the best model with its preprocessing. One
+    search at `max_k` serves them all. The test rows choose k, so `test_r2` flatters it a little.
+    """
+    preprocessor, examples = experiment.prepare(experiment.hold_out(table))
+    train = examples.where("NOT is_test")
+    found = materialise(with_neighbours(examples, train, max_k).drop("features"))
+
+    scores = write_parquet(sweep_k(found, max_k, by=["is_test"]), f"{output}/scores")
+    best = scores.where("is_test").orderBy(for_ranking("r2").desc(), "k").first()
+    best_k, test_r2 = (best["k"], best["r2"]) if best else (1, None)
+    model = TrainedModel((preprocessor,), fit_neighbours(train, best_k))
+    save_model(table.sparkSession, model, f"{output}/model")
+    return found.select(
+        F.col("id").alias(experiment.key),
+        F.col("label").alias(experiment.target),
+        "is_test",
+        F.lit(best_k).alias("best_k"),
+        F.lit(test_r2).cast("double").alias("test_r2"),
+        mean_label(best_k).alias("predicted"),
+    )
+
+
 def compare_classifiers(
     table: DataFrame, experiment: Experiment, output: str, neighbours: int = 5
 ) -> DataFrame:
@@ -179,14 +233,21 @@ def score_table(table: DataFrame, model_folder: str, output: str = "prediction")
     return load_model(table.sparkSession, model_folder).predict(table, output)
 
 
+def _column_profiles(table: DataFrame, name: str) -> dict[str, DataFrame]:
+    profiles = {}
+    if numeric_columns(table):
+        profiles["numeric_profile"] = profiling.numeric_profile({name: table})
+    if categorical_columns(table):
+        profiles["categorical_profile"] = profiling.categorical_profile({name: table})
+    return profiles
+
+
 def _write_input_reports(labelled: DataFrame, experiment: Experiment, output: str) -> None:
-    features = labelled.select(*map(named, experiment.features))
-    reports = {"class_balance": metrics.class_balance(labelled, experiment.target)}
-    if numeric_columns(features):
-        reports["numeric_profile"] = profiling.numeric_profile({"features": features})
-    if numeric_columns(features) != features.columns:
-        reports["categorical_profile"] = profiling.categorical_profile({"features": features})
-    write_reports(output, **reports)
+    write_reports(
+        output,
+        class_balance=metrics.class_balance(labelled, experiment.target),
+        **_column_profiles(labelled.select(*map(named, experiment.features)), "features"),
+    )
 
 
 def _write_classifier_reports(probabilities: DataFrame, output: str) -> None:

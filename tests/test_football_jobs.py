@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.cli.main import main
 from tablewright.plans.football import exchange, questions, reports, warehouse
 from tablewright.plans.football.schema import GOAL_TABLES, SHEETS, sheet_ddl
 from tablewright.sources.csv_files import read_csv_text, write_csv
@@ -181,6 +182,20 @@ def test_the_dashboard(spark, csv_folder, tmp_path):
     assert len(list((tmp_path / "panels").iterdir())) == 4
 
 
+def test_the_football_commands_work_on_each_other_s_output(spark, csv_folder, database, tmp_path):
+    def run(*words):
+        assert main([*words, "--save", f"{tmp_path}/result"]) == 0
+        return read_parquet(spark, f"{tmp_path}/result")
+
+    folder = f"{tmp_path}/warehouse"
+    assert outcomes(run("load-warehouse", csv_folder, folder)) == OUTCOMES
+    goals = run("delete-records", folder, "--players-where", "player_id = 'p1'")
+    assert rows(goals.select("goal_id", "pid")) == [("g1", None)]
+    assert ("players", 1) in rows(run("load-database", folder, database.url))
+    report = run("database-report", database.url, "--as-of", "2024-06-30", "--player", "p2")
+    assert ("player_goals", 1, None, None, 0.0) in rows(report)
+
+
 def test_one_player_s_card(league):
     def card(player_id):
         twice = league["players"].union(league["players"])

@@ -286,6 +286,7 @@ def test_attendance_scores_depend_on_the_features_alone(run):
 def test_songs_are_told_from_poems(run):
     found = run(verse_models.song_poem_classification)
     test = found[found["is_test"]]
+    assert found.index.name == "verse_id" and found.index.is_unique
     accuracies = test.filter(like="pred_").eq(test["label"], axis=0).mean()
     assert is_a_fifth(found["is_test"]) and accuracies.between(0.75, 0.99).all(), accuracies
 

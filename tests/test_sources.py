@@ -65,7 +65,7 @@ def test_a_rerun_replaces_the_output_and_a_failed_one_does_not(spark, frame, tmp
     folder = str(tmp_path / "table")
 
     def stop_halfway(path):
-        Path(path).mkdir()
+        Path(path).mkdir(parents=True)
         raise RuntimeError("stopped")
 
     with pytest.raises(RuntimeError):
