@@ -18,6 +18,7 @@ from tablewright.runtime.storage import materialise
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 ROW_BITS = 33
 VALUES_PER_RANGE = 5_000_000
+SHORT_REPORT_ROWS = 1000
 
 
 def ascending(*names: str) -> list[Column]:
@@ -40,8 +41,10 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k
     Spark applies the limit before the shuffle as well, so a huge group arrives as `k` rows
     per task.
     """
-    place = F.row_number().over(Window.partitionBy(*map(named, by)).orderBy(*order))
-    return df.withColumn("place", place).where(F.col("place") <= k)
+    # Leading with a hash lets the sort tell groups apart without comparing long keys.
+    hashed = df.withColumn("_group_hash", F.xxhash64(*map(named, by)))
+    place = F.row_number().over(Window.partitionBy("_group_hash", *map(named, by)).orderBy(*order))
+    return hashed.withColumn("place", place).where(F.col("place") <= k).drop("_group_hash")
 
 
 def preview(df: DataFrame, order: Sequence[Column], rows: int = 50, width: int = 200) -> DataFrame:
@@ -75,6 +78,15 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "place") -
     )
 
 
+def rank_report(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """`with_position` for a summary that is usually short, and is then ranked in a single pass."""
+    first = top_k(df, order, SHORT_REPORT_ROWS + 1).withColumn("place", F.expr("bigint(place)"))
+    rows = first.toArrow()
+    if rows.num_rows > SHORT_REPORT_ROWS:
+        return with_position(df, order)
+    return df.sparkSession.createDataFrame(rows, first.schema)
+
+
 def cumulative_counts(
     df: DataFrame,
     value: str,

@@ -15,7 +15,7 @@ from tablewright.functions.dates import AGE_METHODS, age_years, parse_date_text
 from tablewright.functions.numbers import for_ranking, measure
 from tablewright.functions.strings import contains_text, full_name
 from tablewright.operators.joins import lookup_join
-from tablewright.operators.ordering import ascending, top_k, with_position
+from tablewright.operators.ordering import ascending, rank_report, top_k
 
 HALF_TIME_MINUTE = 45
 PENALTY_WORD = "penalty"
@@ -137,7 +137,7 @@ def penalty_ages(
 def heaviest_by_position(players: DataFrame) -> DataFrame:
     """The greatest weight in each playing position, heaviest first."""
     heaviest = players.groupBy("position").agg(F.max(measure("weight")).alias("max_weight"))
-    ranked = with_position(heaviest, [F.desc("max_weight"), *ascending("position")])
+    ranked = rank_report(heaviest, [F.desc("max_weight"), *ascending("position")])
     return ranked.withColumn("place", F.col("place").cast("int"))
 
 

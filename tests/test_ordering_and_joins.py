@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import joins
 from tablewright.operators.auto_join import auto_join
-from tablewright.operators.ordering import ascending, cumulative_counts, top_k, with_position
+from tablewright.operators.ordering import (
+    ascending,
+    cumulative_counts,
+    rank_report,
+    top_k,
+    with_position,
+)
 from tablewright.plans.football.schema import RELATIONSHIPS
 from tests.support import rows
 
@@ -41,6 +47,12 @@ def test_positions_are_consecutive_through_masses_of_equal_rows(fixed_partitions
     assert found == [(place, *row) for place, row in enumerate(expected, 1)]
 
 
+@pytest.mark.parametrize("size", [0, 5, 1500])
+def test_a_report_is_ranked_whole_however_long(spark, size):
+    ranked = rank_report(spark.range(size), [F.desc("id")])
+    assert rows(ranked) == [(place, size - place) for place in range(1, size + 1)]
+
+
 def test_positions_of_an_empty_table(frame):
     assert rows(with_position(frame("x int"), ascending("x"))) == []
 
