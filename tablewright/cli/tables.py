@@ -79,7 +79,7 @@ def _regress(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @COMMANDS.add("classify", *TABLE, OUTPUT, *TASK, *SPLIT, NEIGHBOURS)
 def _classify(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Compare neighbour, logistic and kernel classifiers of a 0/1 target on any table."""
+    """Train, evaluate and save three classifiers of a 0/1 target on any table."""
     return workbench.compare_classifiers(*_experiment(spark, args), args.output, args.neighbours)
 
 

@@ -1,7 +1,7 @@
 """Jobs for any table: profile it, clean it, and fit, compare and apply models."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from tablewright.ml.classifiers import fit_logistic, fit_rbf_svm
 from tablewright.ml.neighbours.models import fit_neighbours, mean_label, sweep_k
 from tablewright.ml.neighbours.search import with_neighbours
 from tablewright.ml.persistence import load_model, save_model
-from tablewright.ml.preprocessing import Preprocessor, TrainedModel, fit_preprocessor
+from tablewright.ml.preprocessing import Predictor, Preprocessor, TrainedModel, fit_preprocessor
 from tablewright.ml.regressors import RegressorSettings, fit_regressors, predict_all
 from tablewright.operators import cleaning, profiling
 from tablewright.operators.correlation import correlation_matrix
@@ -141,9 +141,6 @@ def compare_regressors(
     models = fit_regressors(train, algorithms, settings)
     outputs = {name: f"pred_{name}" for name in algorithms}
 
-    def save(name: str) -> None:
-        save_model(spark, TrainedModel((preprocessor,), models[name]), f"{output}/models/{name}")
-
     def evaluate() -> DataFrame:
         scored = materialise(predict_all(test, {outputs[n]: model for n, model in models.items()}))
         predictions = metrics.by_model(scored, outputs, "label")
@@ -154,7 +151,7 @@ def compare_regressors(
         )
         return scored
 
-    scored, _ = run_together(spark, evaluate, lambda: map_together(spark, save, algorithms))
+    scored, _ = run_together(spark, evaluate, lambda: _save(spark, preprocessor, models, output))
     return union_all([scored, train]).select(
         F.col("id").alias(experiment.key),
         F.col("label").alias(experiment.target),
@@ -197,7 +194,7 @@ def compare_classifiers(
 
     Returns the key, `label` and `is_test` of every row whose target is 0 or 1, with each model's
     probability of 1 on test rows. Writes the class balance, column profiles, and per model the
-    test metrics, confusion matrix, per-class report and ROC curve.
+    test metrics, confusion matrix, per-class report and ROC curve, and saves the models.
     """
     spark = table.sparkSession
     labelled = table.where(named(experiment.target).isin(0, 1))
@@ -207,17 +204,16 @@ def compare_classifiers(
         split = stratified_split(
             labelled, experiment.key, experiment.target, experiment.test_share, experiment.seed
         )
-        _, examples = experiment.prepare(split)
+        preprocessor, examples = experiment.prepare(split)
         train, test = examples.where("NOT is_test"), examples.where("is_test")
-        voted, logistic, svm = run_together(
+        logistic, svm = run_together(spark, lambda: fit_logistic(train), lambda: fit_rbf_svm(train))
+        models = {"knn": fit_neighbours(train, neighbours), "logistic": logistic, "svm": svm}
+        scored = materialise(predict_all(test, {outputs[n]: model for n, model in models.items()}))
+        run_together(
             spark,
-            lambda: materialise(fit_neighbours(train, neighbours).predict(test, outputs["knn"])),
-            lambda: fit_logistic(train),
-            lambda: fit_rbf_svm(train),
+            lambda: _write_classifier_reports(metrics.by_model(scored, outputs, "label"), output),
+            lambda: _save(spark, preprocessor, models, output),
         )
-        others = {outputs["logistic"]: logistic, outputs["svm"]: svm}
-        scored = materialise(predict_all(voted, others))
-        _write_classifier_reports(metrics.by_model(scored, outputs, "label"), output)
         return union_all([scored, train])
 
     rows, _ = run_together(
@@ -233,6 +229,13 @@ def score_table(table: DataFrame, model_folder: str, output: str = "prediction")
     return load_model(table.sparkSession, model_folder).predict(table, output)
 
 
+def _save(
+    spark: SparkSession, preprocessor: Preprocessor, models: Mapping[str, Predictor], output: str
+) -> None:
+    for name, model in models.items():
+        save_model(spark, TrainedModel((preprocessor,), model), f"{output}/models/{name}")
+
+
 def _column_profiles(table: DataFrame, name: str) -> dict[str, DataFrame]:
     profiles = {}
     if numeric_columns(table):

@@ -5,6 +5,7 @@ documents, so tasks open the files through Arrow's file systems instead.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,8 +15,8 @@ from tablewright.runtime.frames import local_frame
 from tablewright.runtime.sizing import shuffle_partitions
 from tablewright.runtime.storage import qualified_uri
 
+NAMES_PER_BATCH = 10_000
 FILES_PER_BATCH = 256
-LISTING = pa.schema([("folder", pa.string()), ("name", pa.string())])
 
 
 def read_text_files(spark: SparkSession, *folders: str) -> DataFrame:
@@ -37,8 +38,9 @@ def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in batch["folder"].to_pylist():
             system, path = fs.FileSystem.from_uri(folder)
             entries = system.get_file_info(fs.FileSelector(path))
-            names = [entry.base_name for entry in entries if entry.is_file]
-            yield pa.record_batch([[folder] * len(names), names], schema=LISTING)
+            files = (entry.base_name for entry in entries if entry.is_file)
+            for names in batched(files, NAMES_PER_BATCH):
+                yield pa.record_batch({"folder": [folder] * len(names), "name": names})
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
