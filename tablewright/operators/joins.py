@@ -43,12 +43,15 @@ def balanced_join(
 
     partners = partners.where(named(partner_key).isNotNull())
     on_left = _hot_keys(left if source is None else source, left_key)
-    on_right = _hot_keys(partners, partner_key) if right_may_be_hot else {}
+    on_right = _hot_keys(partners, partner_key) if right_may_be_hot else []
     hot = local_frame(
         left.sparkSession,
-        [(key, on_left.get(key, 1), on_right.get(key, 1)) for key in on_left | on_right],
+        [(key, parts, 1) for key, parts in on_left] + [(key, 1, parts) for key, parts in on_right],
         StructType([StructField("_hot_key", left.schema[left_key].dataType), *PART_COUNTS]),
     )
+    if on_left and on_right:
+        # Spark merges the two lists, because its idea of equal keys differs from Python's.
+        hot = hot.groupBy("_hot_key").max("_left_parts", "_right_parts").toDF(*hot.columns)
     joined = _salted(left, left_key, hot, "_left", "_right").join(
         _salted(partners, partner_key, hot, "_right", "_left"),
         matches & F.expr("_left_part = _right_meets AND _right_part = _left_meets"),
@@ -71,7 +74,7 @@ def lookup_join(
     return balanced_join(left, right, left_key, right_key, how, source, right_may_be_hot=False)
 
 
-def _hot_keys(df: DataFrame, key: str) -> dict[object, int]:
+def _hot_keys(df: DataFrame, key: str) -> list[tuple[object, int]]:
     """How many shuffle partitions each hot key would fill. Such keys are fewer than partitions."""
     partitions = shuffle_partitions(df.sparkSession)
     sampled = df.select(named(key).alias("key")).sample(SKEW_SAMPLE_SHARE, seed=0)
@@ -81,12 +84,8 @@ def _hot_keys(df: DataFrame, key: str) -> dict[object, int]:
         .orderBy(F.desc("is_total"), F.desc("rows"))
         .take(partitions)
     )
-    hot = {}
-    for value, rows, _ in largest[1:]:
-        parts = math.ceil(partitions * rows / largest[0].rows)
-        if parts > 1:
-            hot[tuple(value) if isinstance(value, list) else value] = parts
-    return hot
+    loads = ((value, partitions * rows / largest[0].rows) for value, rows, _ in largest[1:])
+    return [(value, math.ceil(load)) for value, load in loads if load > 1]
 
 
 def _salted(df: DataFrame, key: str, hot: DataFrame, own: str, other: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Neighbour search against brute force."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -9,6 +11,7 @@ from tablewright.ml.neighbours import search
 from tablewright.ml.neighbours.categorical import fit_category_neighbours
 from tablewright.ml.neighbours.cells import CellMap, PointBlock
 from tablewright.ml.neighbours.models import fit_neighbours, sweep_k
+from tablewright.ml.persistence import load_model, save_model
 from tests.brute_force import nearest_ids, pairwise_distances
 from tests.support import examples, rows
 
@@ -131,6 +134,14 @@ def test_category_neighbours_match_brute_force(frame, either_plan, count):
     assert found == pytest.approx({number: expected(request) for number, *request in asked})
 
 
+def test_category_neighbours_of_dates_can_be_saved(spark, frame, tmp_path):
+    first, second = date(2020, 1, 1), date(2020, 1, 2)
+    train = frame("day date, match string, y int", [(first, "m", 1), (second, "m", 2)])
+    save_model(spark, fit_category_neighbours(train, ["day"], "y", "match", k=1), str(tmp_path))
+    asked = frame("day date", [(None,), (second,)])
+    assert rows(load_model(spark, str(tmp_path)).predict(asked)) == [(None, 1), (second, 2)]
+
+
 def test_category_neighbours_without_training_rows(frame):
     model = fit_category_neighbours(frame("a string, match string, y int"), ["a"], "y", "match")
     assert rows(model.predict(frame("a string", [("x",), (None,)]))) == [(None, None), ("x", None)]

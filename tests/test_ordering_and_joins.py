@@ -78,14 +78,18 @@ def test_a_salted_join_equals_the_plain_one(frame, partitioned, lopsided, how, h
     assert rows(joined) == rows(left.join(right, "key", how))
 
 
-@pytest.mark.parametrize("key", ["k", "array(double(k))", "struct(k AS `a b`)"])
+@pytest.mark.parametrize(
+    "key", ["k", "IF(k = 0, double('NaN'), k)", "array(double(k))", "struct(k AS `a b`)"]
+)
 def test_a_key_of_any_type_may_be_hot_on_both_sides(spark, partitioned, monkeypatch, key):
     monkeypatch.setattr(joins, "SKEW_SAMPLE_SHARE", 1.0)
     table = spark.range(0, 300, 1, 5).selectExpr("IF(id % 2 = 0, 0, id) AS k", "id")
     left = table.selectExpr(f"{key} AS key", "id")
     right = left.where("id < 200").toDF("key", "other")
     joined = joins.balanced_join(left, right, "key", how="left")
-    assert rows(joined) == rows(left.join(right, "key", "left"))
+    plain = left.join(right, "key", "left")
+    comparable = ("string(key)", "id", "other")
+    assert rows(joined.selectExpr(*comparable)) == rows(plain.selectExpr(*comparable))
 
 
 def test_hot_and_null_keys_are_spread_over_tasks(frame, partitioned, fixed_partitions, lopsided):
