@@ -13,6 +13,8 @@ from tablewright.runtime.sizing import is_small, shuffle_partitions
 
 # Hot keys are spotted in this share of the rows; the join itself sees every row.
 SKEW_SAMPLE_SHARE = 0.01
+# A key that is sampled less often than this is too small to matter, whatever its share.
+MIN_HOT_SAMPLES = 5
 COPIES_PER_TASK = 100_000
 PART_COUNTS = [StructField(name, IntegerType()) for name in ("_left_parts", "_right_parts")]
 
@@ -29,8 +31,8 @@ def balanced_join(
     """An inner or left equi-join that shares the hot keys of either side among many tasks.
 
     A key that would overfill a shuffle partition is cut into as many parts as it needs, and its
-    rows on the other side are repeated for each part. Other keys are joined as they are, and
-    null keys never match. Without `right_key` the key has one name and appears once. Where
+    rows on the other side are repeated for each part. Without such a key this is a plain join.
+    Null keys never match. Without `right_key` the key has one name and appears once. Where
     `left` is costly to compute, name the table that its key comes from as `source`.
     """
     if how not in ("inner", "left"):
@@ -38,12 +40,16 @@ def balanced_join(
     partner_key = right_key or "_partner_key"
     partners = right.withColumnRenamed(right_key or left_key, partner_key)
     matches = named(left_key) == named(partner_key)
+    plain = left.join(partners, matches, how).drop("_partner_key")
     if is_small(partners) or (how == "inner" and is_small(left)):
-        return left.join(partners, matches, how).drop("_partner_key")
+        return plain
 
     partners = partners.where(named(partner_key).isNotNull())
     on_left = _hot_keys(left if source is None else source, left_key)
     on_right = _hot_keys(partners, partner_key) if right_may_be_hot else []
+    if not on_left and not on_right:
+        return plain
+
     hot = local_frame(
         left.sparkSession,
         [(key, parts, 1) for key, parts in on_left] + [(key, 1, parts) for key, parts in on_right],
@@ -52,8 +58,8 @@ def balanced_join(
     if on_left and on_right:
         # Spark merges the two lists, because its idea of equal keys differs from Python's.
         hot = hot.groupBy("_hot_key").max("_left_parts", "_right_parts").toDF(*hot.columns)
-    joined = _salted(left, left_key, hot, "_left", "_right").join(
-        _salted(partners, partner_key, hot, "_right", "_left"),
+    joined = _salted(left, left_key, hot, "_left", "_right", bool(on_left)).join(
+        _salted(partners, partner_key, hot, "_right", "_left", bool(on_right)),
         matches & F.expr("_left_part = _right_meets AND _right_part = _left_meets"),
         how,
     )
@@ -88,16 +94,24 @@ def _hot_keys(df: DataFrame, key: str) -> list[tuple[object, int]]:
     return [(value, math.ceil(load)) for value, load in loads if load > 1]
 
 
-def _salted(df: DataFrame, key: str, hot: DataFrame, own: str, other: str) -> DataFrame:
+def _salted(
+    df: DataFrame, key: str, hot: DataFrame, own: str, other: str, has_hot_keys: bool
+) -> DataFrame:
     """Give each row one of its key's `own` parts, and repeat it for all of the `other` side's.
 
-    A row's part follows from its partition, which also separates identical rows and is the
-    same when a task is retried.
+    A partition deals its hot rows out in turn, which also separates identical rows. They are
+    sorted by content first, so that a retried task deals them out as the lost one did.
     """
+    columns = [named(name) for name in df.columns]
     marked = df.join(F.broadcast(hot), named(key).eqNullSafe(F.col("_hot_key")), "left")
+    turn = F.lit(0)
+    if has_hot_keys:
+        content = (named(n).cast("string") if "map<" in kind else named(n) for n, kind in df.dtypes)
+        marked = marked.sortWithinPartitions(F.when(F.col(f"{own}_parts") > 1, F.xxhash64(*content)))
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
     return marked.select(
-        *map(named, df.columns),
-        F.expr(f"spark_partition_id() % coalesce({own}_parts, 1) AS {own}_part"),
+        *columns,
+        (turn % F.coalesce(f"{own}_parts", F.lit(1))).cast("int").alias(f"{own}_part"),
         F.expr(f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {own}_meets"),
         F.expr(f"coalesce({other}_parts, 1) > 1 AS {own}_repeated"),
     )
