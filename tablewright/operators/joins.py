@@ -99,19 +99,19 @@ def _salted(
 ) -> DataFrame:
     """Give each row one of its key's `own` parts, and repeat it for all of the `other` side's.
 
-    A partition deals its hot rows out in turn, which also separates identical rows. They are
+    A hot row's part follows from its position, which also separates identical rows. They are
     sorted by content first, so that a retried task deals them out as the lost one did.
     """
-    columns = [named(name) for name in df.columns]
     marked = df.join(F.broadcast(hot), named(key).eqNullSafe(F.col("_hot_key")), "left")
-    turn = F.lit(0)
+    parts, turn = F.coalesce(f"{own}_parts", F.lit(1)), F.lit(0)
     if has_hot_keys:
         content = (named(n).cast("string") if "map<" in kind else named(n) for n, kind in df.dtypes)
-        marked = marked.sortWithinPartitions(F.when(F.col(f"{own}_parts") > 1, F.xxhash64(*content)))
-        turn = F.monotonically_increasing_id() + F.spark_partition_id()
-    return marked.select(
-        *columns,
-        (turn % F.coalesce(f"{own}_parts", F.lit(1))).cast("int").alias(f"{own}_part"),
+        marked = marked.sortWithinPartitions(F.when(parts > 1, F.xxhash64(*content)))
+        turn = F.xxhash64(F.monotonically_increasing_id())
+    # The part is fixed in a step of its own, so that all repeats of a row share it.
+    return marked.withColumn(f"{own}_part", F.pmod(turn, parts).cast("int")).select(
+        *map(named, df.columns),
+        f"{own}_part",
         F.expr(f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {own}_meets"),
         F.expr(f"coalesce({other}_parts, 1) > 1 AS {own}_repeated"),
     )

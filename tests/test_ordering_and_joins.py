@@ -103,6 +103,13 @@ def test_hot_and_null_keys_are_spread_over_tasks(frame, partitioned, fixed_parti
     assert len(tasks(joins.balanced_join(single, lopsided, "key", how="left"), 0)) > 1
 
 
+def test_equal_hot_rows_of_one_partition_are_spread(spark, frame, partitioned, fixed_partitions):
+    by_key = spark.range(30_000).selectExpr("IF(id < 15000, 0, id) AS key").repartition(8, "key")
+    joined = joins.balanced_join(by_key, frame("key bigint, y int", [(0, 1)]), "key")
+    loads = Counter(task for _, task in joined.select("y", F.spark_partition_id()).collect())
+    assert loads.total() == 15_000 and max(loads.values()) <= 9_000
+
+
 def test_counts_turn_back_into_rows(frame, monkeypatch):
     monkeypatch.setattr(joins, "COPIES_PER_TASK", 10)
     counts = frame("x string, n bigint", [("a", 0), ("b", 10), (None, 35)])
