@@ -3,16 +3,20 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_materialised: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may fall back to a temporary folder.
+    Only a single-machine session may fall back to a temporary folder, which goes when it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -20,6 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder shared by all executors")
         folder = tempfile.mkdtemp(prefix="tablewright-")
+        _remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -38,9 +43,27 @@ def materialise(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark, "intermediate")
     df.write.parquet(path, partitionBy=partition_by)
+    _remove_at_exit(spark, path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _materialised[stored] = path
+    return stored
+
+
+def supersede(previous: DataFrame, df: DataFrame) -> DataFrame:
+    """`materialise` the next state of a loop, and free the last one if `materialise` made it.
+
+    Nothing that reads `previous` may be used afterwards.
+    """
+    stored = materialise(df)
+    if path := _materialised.pop(previous, None):
+        system, location = _locate(df.sparkSession, path)
+        system.delete(location, True)
+    return stored
+
+
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.deleteOnExit(location)
-    return spark.read.schema(df.schema).parquet(path)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -68,6 +91,15 @@ def list_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-len(pattern.split("/")) :]) for path in paths)
 
 
+def file_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files directly in a folder, fetched page by page where the file system can do that."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        if (entry := entries.next()).isFile():
+            yield entry.getPath().getName()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file; fails if the file is already there."""
     system, location = _locate(spark, path)
@@ -86,9 +118,3 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()
-
-
-def stored_bytes(spark: SparkSession, folder: str) -> int:
-    """Total size of the files under a folder."""
-    system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getLength()

@@ -1,9 +1,16 @@
 """Parquet tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.runtime.concurrency import map_together
-from tablewright.sources.versions import publish, resolve
+from tablewright.runtime.storage import exists, read_text, write_text
+from tablewright.sources.versions import current_version, publish, resolve
+
+# In a version that only adds rows: the names of the versions that hold the earlier ones.
+EXTENDS = "_extends"
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,7 +26,33 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
 
 def read_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """The current content of a table written by `write_parquet`, or any other Parquet path."""
-    return spark.read.parquet(resolve(spark, folder))
+    return spark.read.parquet(*version_parts(spark, resolve(spark, folder)))
+
+
+def version_parts(spark: SparkSession, version: str) -> list[str]:
+    """The folders that together hold a version's rows: those that it extends, and its own."""
+    listing = f"{version}/{EXTENDS}"
+    earlier = read_text(spark, listing).split() if exists(spark, listing) else []
+    return [*(f"{version.rpartition('/')[0]}/{name}" for name in earlier), version]
+
+
+def publish_with_notes(df: DataFrame, folder: str, notes: Mapping[str, str]) -> str:
+    """Publish rows and small text files, whose names start with '_', as one version."""
+
+    def write(path: str) -> None:
+        df.write.options(**WITHOUT_MARKER).parquet(path)
+        for name, text in notes.items():
+            write_text(df.sparkSession, f"{path}/{name}", text)
+
+    return publish(df.sparkSession, folder, write)
+
+
+def append_parquet(df: DataFrame, folder: str, notes: Mapping[str, str] | None = None) -> None:
+    """Publish the current content of `folder` plus `df`, without rewriting the stored rows."""
+    current = current_version(df.sparkSession, folder)
+    parts = version_parts(df.sparkSession, current) if current else []
+    listing = "\n".join(part.rpartition("/")[2] for part in parts)
+    publish_with_notes(df, folder, {EXTENDS: listing, **(notes or {})})
 
 
 def write_parquet(df: DataFrame, folder: str) -> DataFrame:

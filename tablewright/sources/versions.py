@@ -30,17 +30,12 @@ def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> s
     return path
 
 
-def current_version(spark: SparkSession, folder: str) -> str | None:
-    """Path of the newest complete version, or None if there is none."""
-    paths = (f"{folder}/{name}" for name in reversed(_versions(spark, folder)))
-    return next((path for path in paths if exists(spark, f"{path}/{MARKER}")), None)
-
-
-def current_versions(spark: SparkSession, parent: str) -> dict[str, str]:
-    """The current version of every output directly under `parent`, in name order."""
-    markers = list_matching(spark, parent, f"*/{VERSION_PATTERN}/{MARKER}")
-    found = (marker.split("/") for marker in markers)
-    return {name: f"{parent}/{name}/{version}" for name, version, _ in found}
+def current_version(spark: SparkSession, folder: str, holding: str = MARKER) -> str | None:
+    """Path of the newest complete version that has the file `holding`, or None if there is none."""
+    for name in reversed(_versions(spark, folder)):
+        if all(exists(spark, f"{folder}/{name}/{file}") for file in {MARKER, holding}):
+            return f"{folder}/{name}"
+    return None
 
 
 def resolve(spark: SparkSession, path: str) -> str:

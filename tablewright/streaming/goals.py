@@ -37,7 +37,8 @@ def tally_table(output: str) -> MergeTable:
 def load_goals(spark: SparkSession, inbox: Inbox, output: str) -> DataFrame:
     """Merge arriving goal files into a table keyed by `goal_id`, and return that table.
 
-    Arrival order, batch boundaries and restarts do not change the result.
+    Arrival order, batch boundaries and restarts do not change the result. Once the stream is
+    exhausted, the stored files hold one row per key.
     """
     table, quarantine = goal_table(output), goal_quarantine(output)
 
@@ -50,7 +51,7 @@ def load_goals(spark: SparkSession, inbox: Inbox, output: str) -> DataFrame:
         )
 
     inbox.process(spark, GOALS, handle, output)
-    return table.read(spark)
+    return table.consolidate(spark)
 
 
 def tally_team_goals(
@@ -68,7 +69,7 @@ def tally_team_goals(
         table.upsert(season_tallies(goals, seasons, teams), batch)
 
     inbox.process(spark, GOALS, handle, output)
-    return table.read(spark)
+    return table.consolidate(spark)
 
 
 def _merge_deliveries(rows: DataFrame) -> DataFrame:

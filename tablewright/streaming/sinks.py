@@ -1,78 +1,124 @@
 """Parquet tables that take each micro-batch exactly once.
 
-A batch is published under its number. After a restart Spark replays the last batch with the
-same number and the same rows, and a table that already has it does nothing.
+A batch is published under its number, with the list of the earlier parts that are still live.
+The next batch finds that list by name, so it never lists the table's history. After a restart
+Spark replays the last batch with the same number and rows, and a table that has it does nothing.
+
+Parts are merged like the digits of a counter: the batch that would make `PARTS_PER_LEVEL` parts
+of one level replaces them by one of the next. After n batches, both the live parts and the times
+that a row was rewritten are in the order of log n.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.runtime.frames import local_frame
-from tablewright.runtime.storage import stored_bytes
-from tablewright.sources.versions import current_version, current_versions, publish
+from tablewright.runtime.storage import exists, read_text
+from tablewright.sources.parquet import publish_with_notes
+from tablewright.sources.versions import current_version
+
+PARTS_PER_LEVEL = 8
+STATE = "_live.json"
+
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
-MIN_PENDING_BATCHES, MAX_PENDING_BATCHES = 4, 500
+class _Part(NamedTuple):
+    """A folder of rows, relative to the table's, and how many merges it stands for."""
+
+    path: str
+    level: int
 
 
 @dataclass(frozen=True)
-class AppendTable:
-    """A table that grows by whole batches."""
+class _BatchTable:
+    """Batches are numbered from 0 without gaps, as a stream numbers them."""
 
     folder: str
     schema: str
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as of the last complete batch."""
+        parts = self._parts_after(spark, self._last_batch(spark))
+        rows = self._rows_of(spark, parts)
+        return self._reduce(rows) if len(parts) > 1 else rows
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _add(self, rows: DataFrame, batch: int) -> None:
+        spark, level = rows.sparkSession, 0
+        if current_version(spark, self._batch_folder(batch)):
+            return
+        kept = live = self._parts_after(spark, batch - 1)
+        while sum(part.level == level for part in kept) >= PARTS_PER_LEVEL - 1:
+            kept, level = [part for part in kept if part.level > level], level + 1
+        self._publish(self._rows_of(spark, live[len(kept) :]).unionByName(rows), batch, kept, level)
+
+    def _publish(self, rows: DataFrame, batch: int, kept: list[_Part], level: int) -> None:
+        state = json.dumps({"kept": kept, "level": level})
+        publish_with_notes(self._reduce(rows), self._batch_folder(batch), {STATE: state})
+
+    def _parts_after(self, spark: SparkSession, batch: int) -> list[_Part]:
+        if batch < 0:
+            return []
+        version = current_version(spark, self._batch_folder(batch))
+        if version is None:
+            raise FileNotFoundError(f"{self.folder} lacks batch {batch} of its stream")
+        state = json.loads(read_text(spark, f"{version}/{STATE}"))
+        own = _Part(version.removeprefix(f"{self.folder}/"), state["level"])
+        return [*map(_Part._make, state["kept"]), own]
+
+    def _last_batch(self, spark: SparkSession) -> int:
+        """The last complete batch, or -1; found by doubling and halving a step, not by listing."""
+        last, step = -1, 1
+        while step:
+            if exists(spark, self._batch_folder(last + step)):
+                last, step = last + step, 2 * step
+            else:
+                step //= 2
+        return last if last < 0 or current_version(spark, self._batch_folder(last)) else last - 1
+
+    def _batch_folder(self, batch: int) -> str:
+        return f"{self.folder}/{batch:012d}"
+
+    def _rows_of(self, spark: SparkSession, parts: list[_Part]) -> DataFrame:
+        if not parts:
+            return local_frame(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(*(f"{self.folder}/{p.path}" for p in parts))
+
+
+class AppendTable(_BatchTable):
+    """A table that grows by whole batches."""
+
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch's rows, unless that batch is already in."""
-        folder = f"{self.folder}/{batch:012d}"
-        if current_version(rows.sparkSession, folder) is None:
-            publish(rows.sparkSession, folder, rows.write.parquet)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of all complete batches."""
-        return _read(spark, self.schema, list(current_versions(spark, self.folder).values()))
+        self._add(rows, batch)
 
 
 @dataclass(frozen=True)
-class MergeTable:
+class MergeTable(_BatchTable):
     """A keyed table. `merge` reduces rows to one per key, with the same result in any grouping.
 
-    A batch is stored as its own merged changes, so an upsert costs as much as the batch and
-    not the table. Once the changes outweigh the last snapshot, or grow too many to list
-    quickly, they are folded into a new one.
+    A batch is stored as its own merged changes, so an upsert costs as much as the batch and not
+    the table. Reading merges the parts.
     """
 
-    folder: str
-    schema: str
     merge: Callable[[DataFrame], DataFrame]
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Merge a batch's rows into the table, unless that batch is already in."""
-        spark, kind = rows.sparkSession, CHANGES
-        live = self._live_parts(spark)
-        if any(int(name.partition("-")[0]) >= batch for name in live):
-            return
-        if len(live) > MIN_PENDING_BATCHES:
-            base, *changes = (stored_bytes(spark, path) for path in live.values())
-            if sum(changes) >= base or len(changes) >= MAX_PENDING_BATCHES:
-                rows, kind = rows.unionByName(_read(spark, self.schema, [*live.values()])), SNAPSHOT
-        publish(spark, f"{self.folder}/{batch:012d}-{kind}", self.merge(rows).write.parquet)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """One row per key, as of the last complete batch."""
-        return self.merge(_read(spark, self.schema, [*self._live_parts(spark).values()]))
-
-    def _live_parts(self, spark: SparkSession) -> dict[str, str]:
-        """The last snapshot and the changes since."""
-        live = {}
-        for name, path in current_versions(spark, self.folder).items():
-            if name.endswith(SNAPSHOT):
-                live.clear()
-            live[name] = path
-        return live
-
-
-def _read(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths) if paths else local_frame(spark, [], schema)
+        self._add(rows, batch)
+
+    def consolidate(self, spark: SparkSession) -> DataFrame:
+        """Store the whole table in the last batch's folder, one row per key, and return it."""
+        batch = self._last_batch(spark)
+        parts = self._parts_after(spark, batch)
+        if len(parts) > 1:
+            self._publish(self._rows_of(spark, parts), batch, [], parts[0].level + 1)
+        return self.read(spark)
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows)

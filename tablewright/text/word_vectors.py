@@ -24,7 +24,7 @@ from tablewright.operators.blocks import by_block
 from tablewright.operators.ordering import top_k
 from tablewright.runtime.concurrency import map_together
 from tablewright.runtime.sizing import blocks_for, stable_blocks
-from tablewright.runtime.storage import materialise
+from tablewright.runtime.storage import materialise, supersede
 from tablewright.text.skipgram import train_tile
 from tablewright.text.words import word_counts
 
@@ -64,7 +64,7 @@ def learn_word_vectors(
     )
     rates = (1 - done / passes for done in range(passes))
     for stage, stage_rates in enumerate(batched(rates, PASSES_PER_STAGE)):
-        vectors = materialise(tiles.train(vectors, stage_rates, (seed, stage)))
+        vectors = supersede(vectors, tiles.train(vectors, stage_rates, (seed, stage)))
 
     both = F.zip_with(F.first("vector"), F.last("vector"), lambda a, b: ((a + b) / 2).cast("float"))
     return vocabulary.join(vectors.groupBy("id").agg(both.alias("vector")), "id").drop("id")

@@ -60,3 +60,11 @@ def test_concurrent_jobs_inherit_properties_but_do_not_share_them(spark):
 
     context.setLocalProperty("inherited", "yes")
     assert map_together(spark, job, "abc") == [("yes", "a"), ("yes", "b"), ("yes", "c")]
+
+
+def test_a_superseded_table_is_freed_only_if_it_was_an_intermediate(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    first = storage.supersede(own := spark.read.parquet(f"{tmp_path}/own"), own)
+    files = first.inputFiles()
+    assert storage.supersede(first, first.union(own)).count() == 6
+    assert own.count() == 3 and not any(storage.exists(spark, file) for file in files)

@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 from tablewright.ml.persistence import ModelNotFoundError
 from tablewright.plans.football.attendance import train_neighbour_model
 from tablewright.plans.football.schema import sheet_ddl
-from tablewright.streaming import goals
+from tablewright.runtime import storage
+from tablewright.sources import versions
+from tablewright.streaming import goals, sinks
 from tablewright.streaming.attendance import answer_requests
 from tablewright.streaming.inbox import Inbox
 from tablewright.streaming.sinks import AppendTable, MergeTable
@@ -68,6 +70,8 @@ def test_goals_are_merged_once(spark, inbox, deliver, crash_after_first_write, t
 
     deliver("goals", UNTIMED, ("g2", *[None] * 5))
     assert rows(job()) == [(*CORRECTED, 4), ("g2", *[None] * 5, 1)]
+    files = goals.goal_table(f"{tmp_path}/out").read(spark).inputFiles()
+    assert rows(spark.read.parquet(*files).select("goal_id")) == [("g1",), ("g2",)]
     assert rows(goals.goal_quarantine(f"{tmp_path}/out").read(spark)) == [NAMELESS]
 
 
@@ -104,6 +108,22 @@ def test_requests_are_answered_once(
     assert rows(answers) == [(None, 500), ("m4", 102), ("m4", 102)]
 
 
+def test_live_parts_stay_few_and_history_is_never_listed(spark, frame, tmp_path, monkeypatch):
+    def list_matching(spark, folder, pattern):
+        assert folder != str(tmp_path)
+        return storage.list_matching(spark, folder, pattern)
+
+    monkeypatch.setattr(versions, "list_matching", list_matching)
+    monkeypatch.setattr(sinks, "PARTS_PER_LEVEL", 3)
+    table, live = AppendTable(str(tmp_path), "n int"), []
+    for batch in range(11):
+        table.append(frame(table.schema, [(batch,)]), batch)
+        live.append(len({file.rpartition("/")[0] for file in table.read(spark).inputFiles()}))
+    (tmp_path / f"{11:012d}" / "v000001").mkdir(parents=True)
+    assert live == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3]
+    assert rows(table.read(spark)) == [(batch,) for batch in range(11)]
+
+
 def test_changes_are_folded_into_snapshots(spark, frame, tmp_path):
     table = goals.tally_table(str(tmp_path))
     assert rows(table.read(spark)) == []
