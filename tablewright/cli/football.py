@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.cli.commands import DATA, MODEL, OUTPUT, Arguments, CommandGroup, argument
-from tablewright.plans.football import attendance, exchange, reports, warehouse
+from tablewright.plans.football import attendance, exchange, goal_study, reports, warehouse
+from tablewright.plans.football.database_copy import copy_to_database
 from tablewright.sources.jdbc import Database
 from tablewright.sources.parquet import read_tables
 from tablewright.streaming.attendance import answer_requests
@@ -17,6 +18,7 @@ from tablewright.streaming.inbox import Inbox
 
 COMMANDS = CommandGroup()
 
+WORKBOOKS = argument("workbooks", help="folder of xlsx files")
 CSV_FOLDER = argument("csv_folder", help="folder with one CSV file or folder per table")
 AS_OF = argument("--as-of", type=date.fromisoformat, required=True, help="date for ages")
 PLAYER = argument("--player", default=reports.FEATURED_PLAYER, help="id of the featured player")
@@ -32,22 +34,33 @@ INBOX = (
 )
 
 
-@COMMANDS.add("convert-workbooks", argument("workbooks", help="folder of xlsx files"), OUTPUT)
+@COMMANDS.add("convert-workbooks", WORKBOOKS, OUTPUT)
 def _convert_workbooks(spark: SparkSession, args: Arguments) -> DataFrame:
     """Convert football workbooks into one CSV folder per sheet."""
     return exchange.convert_workbooks(spark, args.workbooks, args.output)
 
 
-@COMMANDS.add("load-warehouse", CSV_FOLDER, argument("warehouse"))
+@COMMANDS.add("profile-workbooks", WORKBOOKS, OUTPUT)
+def _profile_workbooks(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Enrich the goals of football workbooks, write them as CSV and profile every column."""
+    return goal_study.profile_workbook_goals(spark, args.workbooks, args.output)
+
+
+@COMMANDS.add(
+    "load-warehouse",
+    CSV_FOLDER,
+    argument("warehouse"),
+    argument("--delivery", help="name of this delivery; by default its folder"),
+)
 def _load_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Load the football sheets into checked tables; run it again to resume."""
-    return warehouse.load_warehouse(spark, args.csv_folder, args.warehouse)
+    """Add a delivery of football sheets to checked tables, once; run it again to resume."""
+    return warehouse.load_delivery(spark, args.csv_folder, args.warehouse, args.delivery)
 
 
 @COMMANDS.add("load-database", argument("warehouse"), *DATABASE)
 def _load_database(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Copy the warehouse into a relational database, parents first."""
-    return warehouse.copy_to_database(spark, args.warehouse, _database(args))
+    """Copy the warehouse into a relational database, parents first; run it again to resume."""
+    return copy_to_database(spark, args.warehouse, _database(args))
 
 
 @COMMANDS.add(

@@ -116,3 +116,9 @@ def sheet_ddl(name: str) -> str:
 def warehouse_types(name: str) -> dict[str, str]:
     """A sheet's columns with the types that they have in the warehouse."""
     return {column: STRICT_TYPES.get(column, kind) for column, kind in SHEETS[name].items()}
+
+
+def warehouse_ddl(name: str) -> str:
+    """A warehouse table's schema as DDL. Managers are led by the number that they are given."""
+    numbering = ["manager_id bigint"] if name == "managers" else []
+    return ", ".join([*numbering, *map(" ".join, warehouse_types(name).items())])

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.cli.main import main
-from tablewright.plans.football import exchange, questions, reports, warehouse
+from tablewright.plans.football import exchange, goal_study, questions, reports, warehouse
+from tablewright.plans.football.database_copy import copy_to_database
 from tablewright.plans.football.schema import GOAL_TABLES, SHEETS, sheet_ddl
 from tablewright.sources.csv_files import read_csv_text, write_csv
-from tablewright.sources.parquet import read_parquet, write_parquet, write_reports
+from tablewright.sources.jdbc import Database
+from tablewright.sources.parquet import append_parquet, read_parquet, write_reports
 from tests.support import data_dir, rows, run_sql
 from tests.workbook_files import text_rows, write_workbook
 
@@ -85,13 +87,13 @@ def test_workbooks_become_normalised_csv(spark, tmp_path):
 def test_a_stopped_load_resumes_without_loading_a_row_twice(
     spark, csv_folder, tmp_path, monkeypatch
 ):
-    def stop_at_goals(table, folder):
+    def stop_at_goals(table, folder, notes):
         if folder.endswith("tables/goals"):
             raise RuntimeError("stopped")
-        return write_parquet(table, folder)
+        append_parquet(table, folder, notes)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(warehouse, "write_parquet", stop_at_goals)
+        patch.setattr(warehouse, "append_parquet", stop_at_goals)
         warehouse.load_warehouse(spark, csv_folder, str(tmp_path))
     counts = warehouse.load_warehouse(spark, csv_folder, str(tmp_path))
     assert (counts.count(), outcomes(counts)) == (36, OUTCOMES)
@@ -107,17 +109,95 @@ def test_a_stopped_load_resumes_without_loading_a_row_twice(
     assert rows(managers) == [(1, "Ay"), (2, "Ay"), (3, "Zu"), (4, "Zu")]
 
 
-def test_the_warehouse_reaches_a_database_once(spark, league, csv_folder, database, tmp_path):
+def test_a_late_parent_gives_the_counts_of_a_fresh_load(spark, league, tmp_path):
+    csv_folder = f"{tmp_path}/csv"
+    for late in (False, True):
+        for name in (name for name in league if (name == "teams") == late):
+            write_csv(league[name], f"{csv_folder}/{name}")
+        counts = outcomes(warehouse.load_warehouse(spark, csv_folder, str(tmp_path)))
+        assert (counts == OUTCOMES) == late
+
+
+def test_a_further_delivery_is_added_once(spark, frame, csv_folder, tmp_path, monkeypatch):
+    further = {
+        "teams": [("B", "z", None), ("A", "Elsewhere", None)],
+        "managers": [("Al", "Ay", None, None, None)],
+        "goals": [("g3", "m1", "p3", 7, None, None), ("g4", "m2", None, 1, None, None)],
+    }
+    for name, cells in further.items():
+        write_csv(frame(sheet_ddl(name), cells), f"{tmp_path}/further/{name}")
     warehouse.load_warehouse(spark, csv_folder, str(tmp_path))
-    for _ in range(2):
-        sizes = dict(warehouse.copy_to_database(spark, str(tmp_path), database).collect())
-        assert sizes == {name: counts["loaded"] for name, counts in OUTCOMES.items()}
+
+    def stop_at_matches(table, folder, notes):
+        if folder.endswith("football_matches"):
+            raise RuntimeError("stopped")
+        append_parquet(table, folder, notes)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(warehouse, "append_parquet", stop_at_matches)
+        warehouse.load_delivery(spark, f"{tmp_path}/further", str(tmp_path))
+    for folder in (f"{tmp_path}/further", f"{tmp_path}/further", csv_folder):
+        assert outcomes(warehouse.load_delivery(spark, folder, str(tmp_path))) == OUTCOMES | {
+            "teams": {"loaded": 2, "duplicate": 1, "key_conflict": 2, "key_taken": 1},
+            "players": {"loaded": 3, "too_long": 1},
+            "managers": {"loaded": 5},
+            "football_matches": {"loaded": 2},
+            "goals": {"loaded": 3, "duplicate": 2, "key_conflict": 2, "null_key": 1},
+        }
+    managers = read_parquet(spark, f"{tmp_path}/tables/managers").select("manager_id", "last_name")
+    assert rows(managers) == [(1, "Ay"), (2, "Ay"), (3, "Zu"), (4, "Zu"), (5, "Ay")]
+    teams = read_parquet(spark, f"{tmp_path}/tables/teams")
+    assert rows(teams) == [("A", "Here", "Park"), ("B", "z", None)]
+
+
+def test_the_warehouse_reaches_a_database_once(
+    spark, frame, csv_folder, database, tmp_path, monkeypatch
+):
+    warehouse.load_warehouse(spark, csv_folder, str(tmp_path))
+    insert = Database.insert
+
+    def stop_inside_managers(self, table, name):
+        insert(self, table.limit(3), name)
+        if name == "managers":
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Database, "insert", stop_inside_managers)
+        copy_to_database(spark, str(tmp_path), database)
+    for missing in ({"managers": 1, "football_matches": 1, "goals": 1}, {}):
+        inserted = dict(copy_to_database(spark, str(tmp_path), database).collect())
+        assert inserted == dict.fromkeys(SHEETS, 0) | missing
+    for name in SHEETS:
+        stored = warehouse.stored_table(spark, str(tmp_path), name)
+        assert rows(database.read(spark, name)) == rows(stored)
     report = reports.database_report(spark, database, date(2024, 6, 30))
     assert ("penalty_age", 1, None, None, 23.0) in rows(report)
 
-    database.append(league["teams"], "teams")
-    with pytest.raises(ValueError, match="5 rows of teams, not 1"):
-        warehouse.copy_to_database(spark, str(tmp_path), database)
+    for goal, problem in {("g1", "m1"): "duplicate key", ("g9", "m9"): "foreign key"}.items():
+        with pytest.raises(Exception, match=problem):
+            database.append(frame("goal_id string, match_id string", [goal]), "goals")
+
+
+def test_an_absent_warehouse_table_is_skipped_with_a_warning(spark, database, tmp_path, caplog):
+    inserted = dict(copy_to_database(spark, str(tmp_path), database).collect())
+    assert inserted == dict.fromkeys(SHEETS, 0) and "The warehouse has no goals" in caplog.text
+
+
+def test_workbooks_are_enriched_and_profiled_by_one_command(spark, tmp_path):
+    books, output = tmp_path / "books", f"{tmp_path}/enriched"
+    books.mkdir()
+    sheets = {name: text_rows(SHEETS[name], *LEAGUE[name]) for name in GOAL_TABLES}
+    write_workbook(books / "a.xlsx", {"goals": sheets["goals"], "players": sheets["players"]})
+    with pytest.raises(ValueError, match="has a sheet football_matches"):
+        goal_study.profile_workbook_goals(spark, str(books), output)
+
+    write_workbook(books / "b.xlsx", {"matches": sheets["football_matches"]})
+    assert main(["profile-workbooks", str(books), output, "--save", f"{tmp_path}/profile"]) == 0
+    profile = {row[0]: row for row in read_parquet(spark, f"{tmp_path}/profile").collect()}
+    minutes, teams = profile["duration"], profile["team"]
+    assert len(profile) == 29 and (minutes.n, minutes.mean, minutes.median) == (5, 34, 10)
+    assert (teams.n, teams.distinct_values, teams.mode_value, teams.mean) == (5, 2, " A", None)
+    assert rows(read_csv_text(spark, output).groupBy("is_penalty").count()) == [("0", 1), ("1", 5)]
 
 
 def test_an_absent_csv_is_skipped_with_a_warning(spark, league, tmp_path, caplog):
