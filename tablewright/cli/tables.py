@@ -110,12 +110,16 @@ def _structure(spark: SparkSession, args: Arguments) -> DataFrame:
     argument("--normalise", action=argparse.BooleanOptionalAction, default=True),
     argument("--algorithms", nargs="+", choices=REGRESSORS, default=REGRESSORS),
     argument("--folds", type=int, default=10),
+    argument("--trees", type=int, default=RegressorSettings.trees, help="per ensemble"),
+    argument("--learning-rate", type=float, default=RegressorSettings.learning_rate),
 )
 def _automl(spark: SparkSession, args: Arguments) -> DataFrame:
     """Cross-validate regressors of categorical features, and save the best."""
     task = CategoryRegression(args.target, args.features, args.group, args.normalise)
-    table = _table(spark, args)
-    name, leaderboard = select_model(table, task, args.models, args.algorithms, args.folds)
+    settings = RegressorSettings(trees=args.trees, learning_rate=args.learning_rate)
+    name, leaderboard = select_model(
+        _table(spark, args), task, args.models, args.algorithms, args.folds, settings
+    )
     print(f"Saved the best model as {name}")
     return leaderboard
 

@@ -51,10 +51,15 @@ def forest_classifier(trees: int = 100, depth: int = 8, seed: int = 42, **settin
     )
 
 
-def tree_regressor(depth: int = 9, seed: int = 42) -> Estimator:
-    """One squared-error tree."""
+def tree_regressor(rows: float, depth: int = 9, leaf_rows: int = 5, seed: int = 42) -> Estimator:
+    """One squared-error tree, for examples that stand for so many `rows` in all.
+
+    A leaf needs `leaf_rows` of them. That is set as a share of the weight, so that a merged example
+    counts as its rows and not as one.
+    """
+    share = min((leaf_rows - 0.5) / max(rows, 1), 0.499)
     return DecisionTreeRegressor(
-        maxDepth=depth, maxBins=64, minInstancesPerNode=5, seed=seed, **MLLIB_COLUMNS
+        maxDepth=depth, maxBins=64, minWeightFractionPerNode=share, seed=seed, **MLLIB_COLUMNS
     )
 
 
@@ -87,8 +92,9 @@ def boosting_regressor(
 def merge_equal_examples(examples: DataFrame) -> DataFrame:
     """One example per feature vector, with its mean `label` and its number of `copies`.
 
-    A squared-error split is the same on these as on the rows themselves, and with categorical
-    features there are far fewer of them.
+    A split gains as much squared error on these, weighted, as on the rows themselves, and with
+    categorical features there are far fewer of them. They do not suit a learner that counts or
+    resamples its examples, such as a forest.
     """
     copies = F.col("copies") if "copies" in examples.columns else F.lit(1.0)
     mean = F.sum(F.col("label") * copies) / F.sum(copies)
