@@ -20,11 +20,11 @@ from tablewright.operators.joins import lookup_join
 from tablewright.operators.ordering import top_k_per_group
 from tablewright.operators.sampling import collect_sample
 from tablewright.runtime.concurrency import map_together
-from tablewright.runtime.sizing import blocks_for, broadcast_limit, spread, task_slots
+from tablewright.runtime.sizing import blocks_for, broadcast_limit, spread, stable_blocks
 from tablewright.runtime.storage import materialise
 
 NEIGHBOURS = "array<struct<rounded:double,id:bigint,distance:double,label:double>>"
-EXAMPLES_PER_CELL = 100_000
+MIN_EXAMPLES_PER_CELL, EXAMPLES_PER_CELL = 100, 100_000
 QUERIES_PER_TILE = 100_000
 QUERIES_PER_BATCH = 10_000
 SAMPLE_PER_CELL = 32
@@ -38,7 +38,8 @@ def with_neighbours(
 
     They come nearest first. Distances equal to nine decimals are ties, which go to the smaller
     id. The search is exact unless `slack` is given; then it skips more cells, and no neighbour
-    is more than 1 + slack times as far away as the true one (Arya et al., 1998).
+    is more than 1 + slack times as far away as the true one (Arya et al., 1998). What it finds
+    depends on the cells, so it always takes the partitioned plan, whose cells follow from the data.
     """
     label = F.col("label") if "label" in examples.columns else F.lit(0)
     examples = examples.select(
@@ -48,7 +49,7 @@ def with_neighbours(
     if not rows:
         return queries.withColumn("neighbours", F.array().cast(NEIGHBOURS))
 
-    if rows * (width + 2) * 8 > broadcast_limit(queries.sparkSession):
+    if slack or rows * (width + 2) * 8 > broadcast_limit(queries.sparkSession):
         # Of any number of equal vectors, only the k with the smallest ids can ever be chosen.
         contenders = top_k_per_group(examples, ["features"], [F.col("id")], k).drop("place")
         return _partitioned_search(queries, materialise(contenders), k, slack)
@@ -87,20 +88,20 @@ class _Searcher:
 
 def _partitioned_search(queries: DataFrame, examples: DataFrame, k: int, slack: float) -> DataFrame:
     rows = examples.count()
-    wanted = max(blocks_for(rows, EXAMPLES_PER_CELL), task_slots(queries.sparkSession))
+    wanted = stable_blocks(rows, MIN_EXAMPLES_PER_CELL, EXAMPLES_PER_CELL)
     cells = cut_into_cells(examples, rows, wanted)
     placed = materialise(with_cell(examples, cells))
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
 
     distinct = with_cell(queries.select("features").distinct(), cells)
     at_home = materialise(
-        _search_cells(distinct.withColumn("radius", F.lit(np.inf)), placed, k, slack)
+        search_cells(distinct.withColumn("radius", F.lit(np.inf)), placed, k, slack)
         .groupBy("features", "cell")
         .agg(nearest.alias("neighbours"))
     )
     radius = F.coalesce(F.get("neighbours", k - 1)["distance"], F.lit(np.inf))
     visits = _visits(at_home.select("features", "cell", radius.alias("radius")), cells, slack)
-    elsewhere = _search_cells(visits, placed, k, slack).where(F.size("neighbours") > 0)
+    elsewhere = search_cells(visits, placed, k, slack).where(F.size("neighbours") > 0)
 
     merged = at_home.union(elsewhere).groupBy("features").agg(nearest.alias("neighbours"))
     return lookup_join(queries, materialise(merged), "features")
@@ -108,9 +109,18 @@ def _partitioned_search(queries: DataFrame, examples: DataFrame, k: int, slack:
 
 def cut_into_cells(points: DataFrame, rows: int, wanted: int) -> CellMap:
     """About `wanted` cells that share the `rows` points evenly, cut from a bounded sample."""
+    return cell_map(sample_for_cells(points, rows, wanted))
+
+
+def sample_for_cells(points: DataFrame, rows: int, wanted: int) -> np.ndarray:
+    """The features of enough random points to cut `wanted` cells from."""
     size = min(wanted * SAMPLE_PER_CELL, MAX_SAMPLED_NUMBERS // max(feature_width(points), 1))
-    sample = collect_sample(points.select("id", "features"), "id", size, rows)
-    return CellMap(to_matrix(sample["features"]), SAMPLE_PER_CELL * 5 // 4, SAMPLE_PER_CELL // 4)
+    return to_matrix(collect_sample(points.select("id", "features"), "id", size, rows)["features"])
+
+
+def cell_map(sample: np.ndarray) -> CellMap:
+    """Cells that each hold about `SAMPLE_PER_CELL` of the sampled points."""
+    return CellMap(sample, SAMPLE_PER_CELL * 5 // 4, SAMPLE_PER_CELL // 4)
 
 
 def with_cell(points: DataFrame, cells: CellMap) -> DataFrame:
@@ -134,7 +144,7 @@ def _visits(queries: DataFrame, cells: CellMap, slack: float) -> DataFrame:
     return queries.mapInArrow(route, queries.schema)
 
 
-def _search_cells(queries: DataFrame, examples: DataFrame, k: int, slack: float) -> DataFrame:
+def search_cells(queries: DataFrame, examples: DataFrame, k: int, slack: float) -> DataFrame:
     """Each query's neighbours within its `cell`; a crowded cell is split on both sides."""
 
     def search(asking: pa.Table, block: pa.Table) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablewright.ml.neighbours import search
+from tablewright.ml.neighbours import projections, search
 from tablewright.ml.neighbours.categorical import fit_category_neighbours
 from tablewright.ml.neighbours.cells import CellMap, PointBlock
 from tablewright.ml.neighbours.models import fit_neighbours, sweep_k
@@ -78,6 +78,29 @@ def test_the_approximate_search_keeps_its_bound(spark, either_plan):
     assert (distances <= true[:, -1:] + 1e-12).mean() >= 0.9
 
 
+def test_the_approximate_search_does_not_depend_on_the_cluster(spark, request, monkeypatch):
+    random = np.random.default_rng(5)
+    points, queries = random.normal(size=(4000, 8)), random.normal(size=(300, 8))
+
+    def found(slots: int) -> list:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", slots)
+        tables = (examples(spark, table, parts=slots) for table in (queries, points))
+        return neighbour_ids(search.with_neighbours(*tables, 5, slack=2.0))
+
+    on_a_small_cluster = found(4)
+    request.getfixturevalue("partitioned")
+    assert found(16) == on_a_small_cluster != nearest_ids(queries, points, 5).tolist()
+
+
+def test_random_cuts_find_most_neighbours_in_many_dimensions(spark, monkeypatch):
+    monkeypatch.setattr(projections, "POINTS_PER_CELL", 100)
+    random = np.random.default_rng(8)
+    points = np.tanh(random.normal(size=(2000, 6)) @ random.normal(size=(6, 60)) / 3)
+    found = neighbour_ids(projections.with_nearby_points(examples(spark, points), 10, cuts=6))
+    shared = [len({*near} & {*true}) for near, true in zip(found, nearest_ids(points, points, 10))]
+    assert [near[0] for near in found] == list(range(2000)) and np.mean(shared) >= 9
+
+
 def test_a_tied_vote_goes_to_the_smaller_label(spark):
     train = examples(spark, [[0], [1], [2], [3], [4], [9]], [7, 3, 7, 3, 5, 7])
     voted = fit_neighbours(train, 5).vote(examples(spark, [[0], [9]]), "grade")
