@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numbers import indicator, measure, measure_sql
 from tablewright.functions.vectors import double_sql, with_features
 from tablewright.operators.cells import text_sql
-from tablewright.operators.encoding import level_counts
+from tablewright.operators.encoding import MAX_FLAG_LEVELS, level_counts
 from tablewright.operators.quantiles import ColumnSummary, summarise_columns
 from tablewright.runtime.concurrency import run_together
 
@@ -99,19 +99,20 @@ def fit_preprocessor(
     numeric: Sequence[str],
     categorical: Sequence[str] = (),
     coded: Sequence[str] = (),
+    max_levels: int = MAX_FLAG_LEVELS,
 ) -> Preprocessor:
     """Learn model features from training rows. A column without values gives none.
 
     `numeric` columns are median-filled and standardised. `categorical` columns are mode-filled
     and get one 0/1 flag per level. `coded` columns hold categories written as numbers: they are
     median-filled and get a standardised flag per level but the smallest. A level unseen in
-    training sets no flag.
+    training sets no flag. A column with more than `max_levels` levels raises ValueError.
     """
     coded_as_numbers = train.withColumns({name: measure(name) + 0.0 for name in coded})
     summaries, levels = run_together(
         train.sparkSession,
         lambda: summarise_columns(train, [*numeric, *coded], medians=True),
-        lambda: level_counts(coded_as_numbers, [*categorical, *coded]),
+        lambda: level_counts(coded_as_numbers, [*categorical, *coded], max_levels),
     )
     features = []
     for name in filter(summaries.get, numeric):

@@ -1,8 +1,8 @@
 """The numbers behind histograms, box plots and scatter plots of whole tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,10 +11,13 @@ from tablewright.functions.numbers import bin_index, measure, measure_sql
 from tablewright.operators.cells import ColumnSet, Tables
 from tablewright.operators.joins import join_on_groups
 from tablewright.operators.quantiles import quantile, ranked_values
-from tablewright.runtime.frames import local_frame
+from tablewright.runtime.frames import local_frame, union_all
+from tablewright.runtime.sizing import blocks_for
 
 # Integer columns with fewer distinct values than this get one bin per integer.
 UNIT_BIN_LEVELS = 20
+BINS_PER_TASK = 10_000_000
+AXES = "slot int, low double, high double, unit boolean, bins bigint"
 WHISKER_REACH = 1.5
 
 
@@ -35,32 +38,42 @@ def histograms(tables: Tables, bins: int = 30) -> DataFrame:
     def axis(found: Row) -> tuple:
         table, column = columns.entries[found.slot]
         if _has_few_integers(tables[table], column, found):
-            return found.slot, found.low, found.high + 1, int(found.high - found.low) + 1
+            return found.slot, found.low, found.high + 1, True, int(found.high - found.low) + 1
         margin = 0.5 if found.low == found.high else 0.0
-        return found.slot, found.low - margin, found.high + margin, bins
+        return found.slot, found.low - margin, found.high + margin, False, bins
 
-    axes = local_frame(
-        cells.sparkSession,
-        map(axis, ranges.collect()),
-        "slot int, low double, high double, bins int",
-    )
-    counted = cells.join(F.broadcast(axes), "slot").select(
-        "slot",
-        bin_index(*map(F.col, ("value", "low", "high", "bins"))).alias("bin"),
-        F.lit(1).alias("rows"),
-    )
-    every_bin = axes.selectExpr("slot", "explode(sequence(0, bins - 1)) AS bin", "0 AS rows")
-    counts = counted.union(every_bin).groupBy("slot", "bin").agg(F.sum("rows").alias("row_count"))
-    edged = counts.join(F.broadcast(axes), "slot").selectExpr(
+    spark, layouts = cells.sparkSession, list(map(axis, ranges.collect()))
+    axes = F.broadcast(local_frame(spark, layouts, AXES))
+    value, low = F.col("value"), F.col("low")
+    place = F.when(F.col("unit"), (value - low).cast("bigint"))
+    place = place.otherwise(bin_index(value, low, F.col("high"), F.lit(bins)))
+    # Few values or few bins: either way a column fills only a bounded number of them.
+    filled = cells.join(axes, "slot").groupBy("slot", place.alias("bin")).count()
+
+    every_bin = _every_bin(spark, {slot: size for slot, *_, size in layouts})
+    counted = every_bin.join(F.broadcast(filled), ["slot", "bin"], "left")
+    edged = counted.join(axes, "slot").selectExpr(
         "slot",
         "bin",
-        "low + bin * (high - low) / bins AS lower_edge",
-        "low + (bin + 1) * (high - low) / bins AS upper_edge",
-        "row_count",
+        "low + IF(unit, bin, bin * (high - low) / bins) AS lower_edge",
+        "low + IF(unit, bin + 1, (bin + 1) * (high - low) / bins) AS upper_edge",
+        "coalesce(count, 0) AS row_count",
     )
     return columns.label(edged, "inner")
 
 
+def _every_bin(spark: SparkSession, sizes: Mapping[int, int]) -> DataFrame:
+    """Each `slot` with every `bin` below its size, made by as many tasks as that takes."""
+    kind = "int" if max(sizes.values(), default=0) <= 2**31 else "bigint"
+
+    def of_size(size: int) -> DataFrame:
+        slots = F.lit([slot for slot in sizes if sizes[slot] == size]).cast("array<int>")
+        numbers = spark.range(size, numPartitions=blocks_for(size, BINS_PER_TASK))
+        return numbers.select(F.explode(slots).alias("slot"), F.col("id").cast(kind).alias("bin"))
+
+    return union_all(map(of_size, {0, *sizes.values()}))
+
+
 def _has_few_integers(df: DataFrame, column: str, found: Row) -> bool:
     """Counts distinct values exactly only when neither the range nor the sketch settles it."""
     if not isinstance(df.schema[column].dataType, T.IntegralType):

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import named, quoted, text_columns
 from tablewright.functions.numbers import indicator
 from tablewright.operators.cells import stack, text_sql
-from tablewright.operators.ordering import top_k_per_group
 from tablewright.operators.profiling import MAX_ENCODABLE_LEVELS, approx_distinct_profile
 from tablewright.runtime.frames import local_frame
 
@@ -22,30 +21,35 @@ def level_counts(
 ) -> dict[str, dict[str, int]]:
     """Rows per non-null level of each column, as text in sorted order.
 
-    Raises ValueError if a column has more than `max_levels`.
+    Raises ValueError if a column has more than `max_levels`. No more than the allowed number of
+    levels is ever fetched or sorted; beyond that, they are only counted.
     """
-    counts = _first_levels(df, columns, max_levels + 1)
-    if crowded := [name for name, levels in counts.items() if len(levels) > max_levels]:
+    if not columns:
+        return {}
+    tallies = stack(df, map(text_sql, columns)).dropna().groupBy("slot", "value").count()
+    counts = {name: {} for name in columns}
+    for slot, level, rows in sorted(tallies.take(len(columns) * max_levels + 1)):
+        counts[columns[slot]][level] = rows
+    if any(len(levels) > max_levels for levels in counts.values()):
+        sizes = sorted(tallies.groupBy("slot").count().collect())
+        crowded = (columns[slot] for slot, levels in sizes if levels > max_levels)
         raise ValueError(f"More than {max_levels} levels in {', '.join(crowded)}")
     return counts
 
 
-def _first_levels(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str, dict[str, int]]:
-    counts = {name: {} for name in columns}
-    if columns:
-        cells = stack(df, map(text_sql, columns)).dropna()
-        tallies = cells.groupBy("slot", "value").count()
-        first = top_k_per_group(tallies, ["slot"], [F.col("value")], limit)
-        for slot, level, rows, _ in sorted(first.collect()):
-            counts[columns[slot]][level] = rows
-    return counts
-
+def get_dummies(
+    df: DataFrame,
+    columns: Sequence[str],
+    drop_first: bool = False,
+    max_levels: int = MAX_FLAG_LEVELS,
+) -> DataFrame:
+    """Replace each column by one `<column>_<level>` flag per level; null sets no flag.
 
-def get_dummies(df: DataFrame, columns: Sequence[str], drop_first: bool = False) -> DataFrame:
-    """Replace each column by one `<column>_<level>` flag per level; null sets no flag."""
+    A column with more than `max_levels` levels is taken for a mistake, and raises ValueError.
+    """
     flags = [
         indicator(F.expr(text_sql(name)) == level).alias(f"{name}_{level}")
-        for name, levels in level_counts(df, columns).items()
+        for name, levels in level_counts(df, columns, max_levels).items()
         for level in list(levels)[int(drop_first) :]
     ]
     return df.select(*(named(name) for name in df.columns if name not in columns), *flags)

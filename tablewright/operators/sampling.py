@@ -8,6 +8,7 @@ histograms of the draws, and is then applied as a plain filter: nothing is sorte
 import math
 from collections.abc import Callable, Mapping
 from fractions import Fraction
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -74,12 +75,20 @@ def holdout_split(df: DataFrame, key: str, test_share: float = 0.2, seed: int =
 
 
 def stratified_split(
-    df: DataFrame, key: str, label: str, test_share: float = 0.2, seed: int = 42
+    df: DataFrame,
+    key: str,
+    label: str,
+    test_share: float = 0.2,
+    seed: int = 42,
+    max_classes: int = MAX_STRATA,
 ) -> DataFrame:
-    """Like `holdout_split`, keeping each class's share; `class_test_rows` is the class's quota."""
-    stratum = named(label)
-    chosen, sizes = _choose(df, key, seed, lambda s: proportional_quotas(s, test_share), stratum)
-    quota = _per_stratum(stratum, proportional_quotas(sizes, test_share))
+    """Like `holdout_split`, keeping each class's share; `class_test_rows` is the class's quota.
+
+    About a thousand counts are fetched per class, so more than `max_classes` raise ValueError.
+    """
+    stratum, quotas = named(label), partial(proportional_quotas, share=test_share)
+    chosen, sizes = _choose(df, key, seed, quotas, stratum, max_classes)
+    quota = _per_stratum(stratum, quotas(sizes))
     return df.withColumns({"is_test": chosen, "class_test_rows": quota})
 
 
@@ -108,7 +117,12 @@ def _test_size(rows: int, share: float) -> int:
 
 
 def _choose(
-    df: DataFrame, key: str, seed: int, quotas: Quotas, stratum: Column | None = None
+    df: DataFrame,
+    key: str,
+    seed: int,
+    quotas: Quotas,
+    stratum: Column | None = None,
+    max_strata: int = 1,
 ) -> tuple[Column, dict[object, int]]:
     """A predicate for the smallest draws of each stratum, and the strata's sizes.
 
@@ -117,7 +131,7 @@ def _choose(
     """
     stratum = F.lit(True) if stratum is None else stratum
     number, shift = draw(key, seed), DRAW_BITS - BITS_PER_PASS
-    counts = _prefix_counts(df, stratum, number, shift)
+    counts = _prefix_counts(df, stratum, number, shift, max_strata)
     sizes = {label: sum(prefixes.values()) for label, prefixes in counts.items()}
     wanted = {label: quota for label, quota in quotas(sizes).items() if quota > 0}
 
@@ -134,16 +148,18 @@ def _choose(
         if not undecided or shift == 0:
             return F.coalesce(leading <= cut_off, F.lit(False)), sizes
         shift = 0 if undecided <= 2**BITS_PER_PASS else max(0, shift - BITS_PER_PASS)
-        counts = _prefix_counts(df.where(leading == cut_off), stratum, number, shift)
+        counts = _prefix_counts(df.where(leading == cut_off), stratum, number, shift, max_strata)
 
 
-def _prefix_counts(df: DataFrame, stratum: Column, number: Column, shift: int) -> dict:
+def _prefix_counts(
+    df: DataFrame, stratum: Column, number: Column, shift: int, max_strata: int
+) -> dict:
     histogram = df.groupBy(stratum.alias("stratum"), F.shiftright(number, shift)).count()
     counts = {}
-    for label, prefix, rows in histogram.take(MAX_STRATA * 2**BITS_PER_PASS + 1):
+    for label, prefix, rows in histogram.take(max_strata * 2**BITS_PER_PASS + 1):
         counts.setdefault(label, {})[prefix] = rows
-    if len(counts) > MAX_STRATA:
-        raise ValueError(f"Cannot stratify by a column with more than {MAX_STRATA} classes")
+    if len(counts) > max_strata:
+        raise ValueError(f"Cannot stratify by a column with more than {max_strata} classes")
     return counts
 
 

@@ -4,6 +4,7 @@ Spark's file sources skip empty files and names that start with '_' or '.', whic
 documents, so tasks open the files through Arrow's file systems instead.
 """
 
+import os
 from collections.abc import Iterator
 from itertools import batched
 
@@ -11,36 +12,45 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.runtime.frames import local_frame
+from tablewright.runtime.frames import local_frame, union_all
 from tablewright.runtime.sizing import shuffle_partitions
-from tablewright.runtime.storage import qualified_uri
+from tablewright.runtime.storage import file_names, materialise, qualified_uri
 
-NAMES_PER_BATCH = 10_000
+MOUNTED_SCHEME = "file:"
+LISTING = "folder string, name string"
+PAGE_NAMES = 200_000
 FILES_PER_BATCH = 256
 
 
 def read_text_files(spark: SparkSession, *folders: str) -> DataFrame:
     """One row (`name`, `content`) per file directly in the folders, decoded as UTF-8.
 
-    Folders are listed in parallel; the names are then shuffled, so that the whole cluster
-    reads even a single folder.
+    A listing is streamed, never held whole. The names are then shuffled, so that the whole
+    cluster reads even a single folder.
     """
-    uris = local_frame(spark, [(qualified_uri(spark, f),) for f in folders], "folder string")
     return (
-        uris.mapInArrow(_list_files, "folder string, name string")
+        union_all(_listing(spark, folder) for folder in folders)
         .repartition(shuffle_partitions(spark), "name")
         .mapInArrow(_read_files, "name string, content string")
     )
 
 
-def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    uri = qualified_uri(spark, folder)
+    if uri.startswith(MOUNTED_SCHEME):
+        return local_frame(spark, [(uri,)], "folder string").mapInArrow(_scan_mounted, LISTING)
+    # Arrow lists a remote store only as a whole, so Hadoop's pages are stored one at a time.
+    files = ((uri, name) for name in file_names(spark, folder))
+    pages = (materialise(local_frame(spark, page, LISTING)) for page in batched(files, PAGE_NAMES))
+    return union_all([local_frame(spark, [], LISTING), *pages])
+
+
+def _scan_mounted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for folder in batch["folder"].to_pylist():
-            system, path = fs.FileSystem.from_uri(folder)
-            entries = system.get_file_info(fs.FileSelector(path))
-            files = (entry.base_name for entry in entries if entry.is_file)
-            for names in batched(files, NAMES_PER_BATCH):
-                yield pa.record_batch({"folder": [folder] * len(names), "name": names})
+            with os.scandir(fs.FileSystem.from_uri(folder)[1]) as entries:
+                for names in batched((e.name for e in entries if e.is_file()), PAGE_NAMES):
+                    yield pa.record_batch({"folder": [folder] * len(names), "name": names})
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

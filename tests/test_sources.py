@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from tablewright.sources import csv_files, json_lines
+from tablewright.operators.integrity import TableRules
+from tablewright.sources import csv_files, json_lines, text_files
 from tablewright.sources.parquet import read_parquet, write_parquet
-from tablewright.sources.text_files import read_text_files
 from tablewright.sources.versions import publish
 from tablewright.sources.workbooks import read_workbooks
 from tests.support import rows
@@ -89,6 +89,26 @@ def test_a_database_returns_every_row_once(spark, frame, database):
     assert rows(split) == rows(database.read(spark, "notes")) == rows(table)
 
 
+def test_database_ranges_are_balanced_and_nulls_stand_apart(spark, frame, database):
+    records = [(f"o'{n:03d}", n**5 if n < 300 else None) for n in range(330)]
+    table = frame("name string, n bigint", records)
+    database.create_if_absent(spark, "skewed", table.schema, TableRules(key=("name",)))
+    database.append(table, "skewed")
+    for column, sizes in {"n": [30, 100, 100, 100], "name": [110, 110, 110]}.items():
+        ranges = database.read(spark, "skewed", split_on=column)
+        tasks = ranges.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert [size for _, size in rows(tasks)] == sizes
+
+
+def test_a_remote_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "MOUNTED_SCHEME", "nothing:")
+    monkeypatch.setattr(text_files, "PAGE_NAMES", 2)
+    files = {f"_{number}.txt": "x" * number for number in range(5)}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    assert dict(text_files.read_text_files(spark, str(tmp_path)).collect()) == files
+
+
 def test_text_files_include_empty_and_hidden_ones(spark, tmp_path):
     folder = tmp_path / "my songs 100%"
     (folder / "nested").mkdir(parents=True)
@@ -96,7 +116,7 @@ def test_text_files_include_empty_and_hidden_ones(spark, tmp_path):
     files = {"_a.txt": "", ".b.txt": f"{BOM}x\r\ny", "50% +#* ё.gz": " z "}
     for name, text in files.items():
         (folder / name).write_bytes(text.encode())
-    assert dict(read_text_files(spark, str(folder)).collect()) == files
+    assert dict(text_files.read_text_files(spark, str(folder)).collect()) == files
 
 
 def test_sheets_are_gathered_by_header_across_workbooks(spark, tmp_path):
