@@ -14,6 +14,8 @@ from tablewright.runtime.frames import local_frame
 
 def data_dir(scale: str) -> str:
     """The folder of the sample tables at a scale such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

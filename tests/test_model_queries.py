@@ -7,7 +7,15 @@ import pytest
 from tablewright.ml.persistence import ModelNotFoundError, load_model
 from tablewright.plans.football import attendance, goal_study
 from tablewright.plans.football.sql import GOAL_ENRICHMENT
-from tablewright.plans.studies import cars, housing, passengers, wine_structure, wines, workbench
+from tablewright.plans.studies import (
+    cars,
+    housing,
+    passengers,
+    profiles,
+    wine_structure,
+    wines,
+    workbench,
+)
 from tablewright.plans.verses import corpus
 from tablewright.plans.verses import models as verse_models
 from tablewright.sources.parquet import read_parquet, read_table
@@ -81,6 +89,26 @@ def test_goal_hypotheses(run, folder, tmp_path):
     assert len(list(tmp_path.iterdir())) == 6
 
 
+def test_the_stratified_split_keeps_the_share_of_survivors(run, source):
+    found, labels = run(passengers.stratified_split), source("passengers")["survived"].dropna()
+    assert found["survived"].tolist() == labels.tolist() and is_a_fifth(found["is_test"])
+    for _, rows in found.groupby("survived"):
+        assert set(rows["class_test_rows"]) == {rows["is_test"].sum()}
+        assert abs(rows["is_test"].sum() - len(rows) * found["is_test"].mean()) < 1
+
+
+def test_sketched_profiles_stay_within_their_errors(run, source):
+    for name, row in run(profiles.approx_quantile_profile).iterrows():
+        values = source(name)[row["column_name"]].dropna()
+        first, last = (values < row["estimate"]).sum() + 1, (values <= row["estimate"]).sum()
+        wanted, error = len(values) * row["percent"] / 100, 0.001 * len(values) + 1
+        assert row["n"] == len(values) and first <= last and first - error <= wanted <= last + error
+    for name, row in run(profiles.approx_distinct_profile).iterrows():
+        values = source(name).reset_index()[row["column_name"]]
+        assert row["filled"] == values.count()
+        assert row["distinct_estimate"] == pytest.approx(values.nunique(), rel=0.05, abs=1)
+
+
 def test_horsepower_t_test(run, source):
     table = source("cars")
     samples = (table["horsepower"][(table["origin"] == "usa") == flag] for flag in (True, False))
@@ -236,8 +264,8 @@ def test_wine_projections(run, source):
     assert brute_force.trustworthiness(points, embedded) >= 0.95
 
 
-def test_the_projection_study(run, source):
-    found = run(wine_structure.projection_cluster_study)
+def test_the_projection_study(spark, run, source, tmp_path):
+    found = run(wine_structure.projection_cluster_study, str(tmp_path))
     screened = complete_wines(source, "wine_class")
     points = standardised(screened[screened.abs().max(axis=1) < 3])
     labels = source("wines")["wine_class"][points.index].to_numpy()
@@ -250,6 +278,14 @@ def test_the_projection_study(run, source):
         assert found.loc[kernel, "silhouette"] == pytest.approx(silhouette, abs=0.02)
         assert found.loc[kernel, "calinski_harabasz"] == pytest.approx(ratio, rel=0.02)
 
+    for method, reported in found["silhouette"].items():
+        placed = indexed(read_parquet(spark, f"{tmp_path}/placements/{method}").toPandas())
+        assert placed.index.equals(points.index) and (placed["wine_class"] == labels).all()
+        space = placed[["x", "y"]] if "x" in placed else points
+        groups = placed.get("cluster", placed["wine_class"])
+        silhouette = brute_force.silhouette_scores(space.to_numpy(), groups.to_numpy()).mean()
+        assert reported == pytest.approx(silhouette, abs=0.02)
+
 
 def test_attendance_trees(run):
     found = run(attendance.attendance_tree_regressors)
@@ -260,12 +296,15 @@ def test_attendance_trees(run):
         assert 0.6 <= r_squared(test["attendance"], test[name]) <= 0.97
 
 
-def test_the_selected_attendance_model_can_be_loaded_by_name(run, tmp_path):
+def test_the_selected_attendance_model_can_be_loaded_by_name(spark, run, tmp_path):
     board = run(attendance.attendance_automl, str(tmp_path)).sort_values("place")
     assert board["r2"].is_monotonic_decreasing and board["is_best"].tolist() == [True] + [False] * 6
     assert ((board["mae"] <= board["rmse"]) & (board["rmse"] ** 2 <= board["mse"])).all()
 
     (saved,) = tmp_path.iterdir()
+    folds = read_parquet(spark, f"{saved}/fold_scores").toPandas().groupby("model")
+    assert set(folds["fold"].nunique()) == {10}
+    np.testing.assert_allclose(folds["r2"].mean()[board.index], board["r2"])
     known = run(attendance.score_matches, str(tmp_path), saved.name).dropna(subset="attendance")
     best = board.iloc[0]
     assert best["n_rows"] == len(known) and 0.7 <= best["r2"] <= 0.97
