@@ -44,7 +44,7 @@ def with_membership(
 
 
 def probe(rows: DataFrame, listed: DataFrame, blocks: int) -> DataFrame:
-    """Add `possible`: whether a row's `key` passes a filter, of so many blocks, of the listed keys."""
+    """Add `possible`: whether a row's `key` passes the listed keys' filter of so many blocks."""
     block = F.pmod(F.xxhash64("key"), F.lit(blocks))
     bits = dict(zip(WORDS, map(_bit, range(len(WORDS)))))
     table = listed.groupBy(block.alias("block")).agg(*(F.bit_or(bits[w]).alias(w) for w in WORDS))

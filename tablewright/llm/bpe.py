@@ -63,7 +63,8 @@ class BytePairCodec:
         cuts = piece_offsets(data, offsets, self._kinds)
         pieces = cut_bytes(data, cuts).dictionary_encode()
         ids = self._encoder.encode(pieces.dictionary).take(pieces.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
+        text_starts = ids.offsets.take(np.searchsorted(cuts, offsets))
+        return pa.ListArray.from_arrays(text_starts, ids.values)
 
 
 def pack_ids(ids: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.blocks import by_block
 from tablewright.operators.joins import lookup_join
 from tablewright.runtime.sizing import blocks_for
-from tablewright.runtime.storage import materialise
+from tablewright.runtime.storage import materialise, supersede
 
 LINKS_PER_TASK = 500_000
 
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
             F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int").alias("block"),
         )
         stars = by_block(moved, "block", blocks).applyInArrow(_contract, edges.schema)
-        edges = materialise(stars.distinct())
+        edges = supersede(edges, stars.distinct())
     return edges
 
 

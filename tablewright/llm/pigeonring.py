@@ -107,7 +107,8 @@ def _small_buckets(fingerprints: DataFrame, distance: int, bucket_size: int) ->
         steps = {(mask, free) for mask in masks for _, free in Ring(mask, distance).openings()}
         finer = local_frame(spark, [tuple(map(_signed, s)) for s in steps], "free long, finer long")
         refiled = marked.where("count IS NOT NULL").join(F.broadcast(finer), "free")
-        pending = materialise(refiled.selectExpr("fingerprint", "start", "finer AS free").distinct())
+        refiled = refiled.selectExpr("fingerprint", "start", "finer AS free")
+        pending = materialise(refiled.distinct())
         masks = {free for _, free in steps}
 
 

@@ -60,8 +60,8 @@ class PrefixEncoder:
         data, offsets = flat_bytes(pieces)
         last, starts, ends = self.last_tokens(data, offsets), offsets[:-1], offsets[1:]
         # A piece that is a token stands for itself, even if no merge leads to that token.
-        whole = pc.index_in(pieces.cast(pa.binary()), self.vocabulary).fill_null(NO_TOKEN).to_numpy()
-        last[ends - 1] = np.where(whole == NO_TOKEN, last[ends - 1], whole)
+        whole = pc.index_in(pieces.cast(pa.binary()), self.vocabulary)
+        last[ends - 1] = whole.fill_null(pa.array(last[ends - 1])).to_numpy()
         chosen = np.zeros(len(data), bool)
         while len(ends):
             chosen[ends - 1] = True

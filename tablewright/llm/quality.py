@@ -86,8 +86,8 @@ def fit_positive_unlabelled(
     The prior is estimated from all rows of both. If either table is empty, nothing can be told
     apart and every score is 0.5.
     """
-    tables = (positives, unlabelled)
-    samples = map_together(positives.sparkSession, lambda df: _sample(df, max_training_rows), tables)
+    spark, tables = positives.sparkSession, (positives, unlabelled)
+    samples = map_together(spark, lambda df: _sample(df, max_training_rows), tables)
     if not all(map(len, samples)):
         return QualityModel((), 0.0)
 
@@ -112,8 +112,8 @@ def estimate_prior(ranker: QualityModel, positives: DataFrame, unlabelled: DataF
     """
 
     def rows_above(df: DataFrame) -> np.ndarray:
-        counts = np.zeros(SCORE_BINS + 1)
-        for place, rows in df.groupBy(F.floor(ranker.score("features") * SCORE_BINS)).count().collect():
+        counts, bins = np.zeros(SCORE_BINS + 1), F.floor(ranker.score("features") * SCORE_BINS)
+        for place, rows in df.groupBy(bins).count().collect():
             counts[place] = rows
         return counts[::-1].cumsum()
 

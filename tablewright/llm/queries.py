@@ -50,7 +50,7 @@ def balanced_mix(docs: DataFrame) -> DataFrame:
     """`mix_sources` by the documents' `n_chars`, with the share of oversized sources damped."""
     blocks = {"size": F.col("n_chars"), "block_size": BLOCK_CHARACTERS}
     quotas = damped_quotas(docs, **blocks)
-    return mix_sources(docs, quotas, slots=sum(quotas.values()), **blocks)
+    return mix_sources(docs, quotas, sum(quotas.values()), keys=("doc_id", "n_chars"), **blocks)
 
 
 def bpe_round_trip(
@@ -74,7 +74,7 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets of every document: counts by kind, a digest of the rules' spans, and all spans."""
+    """Every document's secrets: counts by kind, a digest of the rules' spans, and all spans."""
     docs = read_texts(spark, data_dir)
     model = fit_randomness_model(labelled_samples(docs))
     scanned = docs.select("doc_id", secret_spans("text", model).alias("found"))

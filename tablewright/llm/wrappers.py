@@ -7,32 +7,21 @@ whose markup declares them to be such are set aside beforehand.
 """
 
 import json
-from collections.abc import Container, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
+from tablewright.llm.articles import main_slot, running_text, text_lengths, without_furniture
 from tablewright.llm.batches import as_text, python_values
-from tablewright.llm.dom import HEADINGS, TEXT, Node, parse
+from tablewright.llm.dom import parse
 from tablewright.llm.rows import packed_row
 from tablewright.llm.tree_matching import align, outline_of
 from tablewright.llm.urls import url_host
 from tablewright.operators.joins import lookup_join
 from tablewright.runtime.storage import materialise
 
-# Elements, and words of an id, class or role, that declare something other than the article.
-FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header hidden masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
-    "social sponsor sponsored subscribe widget".split()
-)
-# Elements that can enclose an article, and those that are a piece of one.
-CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
-PROSE = HEADINGS | {TEXT, "blockquote", "p", "pre"}
 # The start of an element, with the first word of its class or id.
 LAYOUT_TOKEN = r"""<[a-zA-Z][a-zA-Z0-9]*(?: (?:class|id)=["']?[a-zA-Z]+)?"""
 
@@ -77,7 +66,8 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     hosted = pages.where("host IS NOT NULL")
     outlines = materialise(_outlines(hosted))
     observe = F.arrow_udf(_observe_all, "array<struct<node int, equal boolean, varying bigint>>")
-    seen = lookup_join(hosted, outlines, "host").select("host", F.inline(observe("html", "outline")))
+    aligned = lookup_join(hosted, outlines, "host")
+    seen = aligned.select("host", F.inline(observe("html", "outline")))
     nodes = seen.groupBy("host", "node").agg(
         F.count("*").alias("pages"),
         F.count_if("equal").alias("equal"),
@@ -101,7 +91,8 @@ def _outlines(pages: DataFrame) -> DataFrame:
 
 
 def _outline_all(pages: pa.Array) -> pa.Array:
-    return pa.array([json.dumps(outline_of(_body(p))) for p in python_values(pages)], pa.string())
+    roots = (without_furniture(parse(page)) for page in python_values(pages))
+    return pa.array([json.dumps(outline_of(root)) for root in roots], pa.string())
 
 
 def _observe_all(pages: pa.Array, outlines: pa.Array) -> pa.Array:
@@ -115,16 +106,16 @@ def _extract_all(pages: pa.Array, outlines: pa.Array, slots: pa.Array) -> pa.Arr
 
 def _observe(page: str, outline: str) -> list[tuple[int, bool, int]]:
     """What one page shows about the nodes of its host's outline."""
-    root = _body(page)
+    root = without_furniture(parse(page))
     partners = align(json.loads(outline), root)
-    varying = _text_lengths(root, {node for node, (_, equal) in partners.items() if equal})
-    if varying[root] <= WITNESS_VARIATION * _text_lengths(root)[root]:
+    varying = text_lengths(root, {node for node, (_, equal) in partners.items() if equal})
+    if varying[root] <= WITNESS_VARIATION * text_lengths(root)[root]:
         return []
     return [(number, equal, varying[node]) for node, (number, equal) in partners.items()]
 
 
 def _extract(page: str, outline: str | None, slots: str | None) -> str:
-    root = _body(page)
+    root = without_furniture(parse(page))
     by_number = {slot["node"]: slot for slot in json.loads(slots or "[]")}
     partners = align(json.loads(outline), root) if outline else {}
     slot_of = {node: by_number[n] for node, (n, _) in partners.items() if n in by_number}
@@ -133,66 +124,8 @@ def _extract(page: str, outline: str | None, slots: str | None) -> str:
         for node, slot in slot_of.items()
         if partners[node][1] and slot["equal"] >= CONSTANT_SHARE * slot["pages"]
     }
-    own = _text_lengths(root, witnesses)
+    own = text_lengths(root, witnesses)
     weight = own | {node: slot["varying"] for node, slot in slot_of.items() if own[node]}
-    article = _main_slot(root, weight)
+    article = main_slot(root, weight)
     needed = ARTICLE_WITNESSES if article.tag == "article" else 1
-    return " ".join(n.text for n in article.walk() if n.text and witnesses.get(n, 0) < needed)
-
-
-def _main_slot(root: Node, weight: Mapping[Node, float]) -> Node:
-    """The heaviest declared article; else the deepest container of most of the varying text."""
-    region = max(_tagged(root, "main"), key=weight.get, default=root)
-    article = max(_tagged(region, "article"), key=weight.get, default=None)
-    if article and (2 * weight[article] >= weight[region] or any(_tagged(article, "h1"))):
-        return article
-
-    def has_headline(node: Node) -> bool:
-        return any(weight[heading] for heading in _tagged(node, "h1"))
-
-    while containers := [child for child in region.children if child.tag in CONTAINERS]:
-        best = max(containers, key=weight.get)
-        left_behind = (other for other in region.children if other is not best and weight[other])
-        cuts_article = not has_headline(best) and any(
-            other.tag in PROSE or other.label == best.label or has_headline(other)
-            for other in left_behind
-        )
-        if cuts_article or 2 * weight[best] <= weight[region]:
-            break
-        region = best
-    return region
-
-
-def _body(page: str) -> Node:
-    """The page's tree without the elements that declare themselves furniture."""
-    root = parse(page)
-    lengths = _text_lengths(root)
-
-    def is_furniture(node: Node, in_article: bool) -> bool:
-        marks = FURNITURE_NAMES.intersection(node.names) | ({node.tag} & (FURNITURE_TAGS | {"form"}))
-        if not marks or (in_article and marks == {"header"}):
-            return False
-        # A form, or a class such as "has-sidebar", may just as well enclose the whole page.
-        encloses = 2 * lengths[node] > lengths[root] and any(_tagged(node, "h1", "main"))
-        return node.tag in FURNITURE_TAGS or not encloses
-
-    def prune(node: Node, in_article: bool) -> None:
-        node.children = [child for child in node.children if not is_furniture(child, in_article)]
-        for child in node.children:
-            prune(child, in_article or child.tag in ("article", "main"))
-
-    prune(root, False)
-    return root
-
-
-def _tagged(root: Node, *tags: str) -> Iterator[Node]:
-    return (node for node in root.walk() if node.tag in tags)
-
-
-def _text_lengths(root: Node, without: Container[Node] = ()) -> dict[Node, int]:
-    """For every node, the characters below it that are outside links and the leaves `without`."""
-    lengths = {}
-    for node in reversed(list(root.walk())):
-        own = 0 if node in without else node.unlinked_length
-        lengths[node] = own + sum(map(lengths.get, node.children))
-    return lengths
+    return " ".join(leaf.text for leaf in running_text(article) if witnesses.get(leaf, 0) < needed)

@@ -16,7 +16,7 @@ def jaccard(first: str, second: str) -> float:
 
 def test_the_collision_rate_is_the_weighted_similarity(frame, documents):
     texts = [doc["text"] for doc in documents[:80]]
-    pairs = [(a, a[: len(a) * (n % 5) // 4] + b[:200]) for n, (a, b) in enumerate(zip(texts, texts[1:]))]
+    pairs = [(a, a[: len(a) * (n % 5) // 4] + texts[n - 1][:200]) for n, a in enumerate(texts)]
     signed = frame("a string, b string", pairs).select(
         "a", "b", text_signature("a", 1024).alias("x"), text_signature("b", 1024).alias("y")
     )

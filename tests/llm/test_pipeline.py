@@ -74,7 +74,8 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, frame, folder, place,
     odd = [(key, text, None, None, None) for key, text in enumerate(ODD_TEXTS, 5000)]
     odd += [odd[4], odd[4], (None, None, None, None, None)]
     layout = f"{DOCS}, row int, position int, score int, identity int, token_ids int"
-    docs, stage = frame(layout, [(*doc, 1, 2, 3, 4, 5) for doc in odd]), corpus_pipeline.STAGES[place][1]
+    docs = frame(layout, [(*doc, 1, 2, 3, 4, 5) for doc in odd])
+    _, stage = corpus_pipeline.STAGES[place]
     result = stage(spark, docs, folder)
     assert len(result.collect()) == kept
     assert result.columns == docs.columns or stage is corpus_pipeline.encode

@@ -124,7 +124,8 @@ def test_an_empty_table(frame):
 
 def test_the_query_gives_the_plain_fingerprints(spark, documents):
     found = queries.near_duplicates(spark, data_dir("sf0.01")).drop("component_id")
-    assert rows(found) == sorted((d["doc_id"], f"{plain_simhash(d['text']):016x}") for d in documents)
+    expected = [(doc["doc_id"], f"{plain_simhash(doc['text']):016x}") for doc in documents]
+    assert rows(found) == sorted(expected)
 
 
 def test_the_query_gives_the_components_of_all_close_pairs(spark):

@@ -55,7 +55,7 @@ def test_the_longest_rule_decides_and_then_the_list(frame, either_plan):
         "http://listed.org/y": (None, "allow"),
         None: (None, "allow"),
     }
-    listed = ["http://listed.com/", "http://listed.com/x", *["http://listed.org/x"] * 2, None, "junk"]
+    listed = ["http://listed.com/", "http://listed.com/x", *["http://listed.org/x"] * 2, None, "?"]
     pages = frame("url string, verdict int, row int", [(url, 0, 7) for url in [*expected] * 2])
     judged = judge_urls(pages, frame("url string", zip(listed)), RULES).collect()
     assert {row.url: (row.rule, row.verdict) for row in judged} == expected

@@ -17,7 +17,8 @@ DECLARED = """<!DOCTYPE html><title>Site</title><style>p {{}}</style><body class
 </header><form><div class="page with-sidebar"><main><article><header><h1>{title}</h1></header>{body}
 <div class="ad">Buy {n}</div><script>let end = "</p>";</script><footer>Tags {n}</footer></article>
 <section id="comments"><article><p>{chatter}</p></article></section></main>
-<aside>Popular {n}</aside></div></form><form><label>Search {n}</label></form><footer>Legal</footer>"""
+<aside>Popular {n}</aside></div></form>
+<form><label>Search {n}</label></form><footer>Legal</footer>"""
 UNMARKED = """<div class="a"><div><a href="/{n}">Story {n}</a> <a href="/">Home</a></div></div>
 <div class="b"><p>{motto}</p></div><div class="c"><div class="d"><h2>{title}</h2>{body}
 <p>Tell your friends about us.</p></div><div class="e">Seen {n} times</div></div><p>{motto}</p>"""
@@ -74,16 +75,34 @@ def test_declared_furniture_goes(extract, count):
 def test_an_unmarked_template_is_learnt_from_the_host(extract, either_plan):
     pages, articles = zip(*site(UNMARKED, 9))
     assert extract([*pages, "<p>Not found</p>"]) == [*articles, "Not found"]
-    assert all("All the news" in text for text in extract(pages[:1]) + extract(pages[:2], url=None))
+    without_evidence = extract(pages[:1]) + extract(pages[:2], url=None)
+    assert all("Tell your friends" in text for text in without_evidence)
 
 
 def test_a_notice_inside_every_article_goes_but_a_frequent_line_stays(extract):
     stories = [f"Story {n} in its own words. " * 5 for n in range(12)]
     lines = ["Often said." if n % 2 == 0 else f"Line {n}." for n in range(12)]
-    pages = [f"<article><p>{a}<p>{b}<div>Follow us.</div></article>" for a, b in zip(lines, stories)]
+    pages = [f"<article><p>{a}<p>{b}<div>Follow us.</div>" for a, b in zip(lines, stories)]
     assert extract(pages) == [f"{line} {story.strip()}" for line, story in zip(lines, stories)]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div><h1>Title</h1><p>{a}</p><p>{b}</p></div><div><p>{talk}</p><p>{talk}</p></div>",
+        "<div class='with-sidebar'><div><h2>Title</h2><p>{a}<p>{b}</div><div>Also</div></div>",
+        "<ul><li><a href=/>Home</a> | <li><a href=/b>Blog</a></ul><h1>Title</h1><p>{a}<p>{b}",
+        "<section><h1>Title</h1><p>{a}</p></section><section><p>{b}</p></section>",
+        "<table><tr><td>Sponsors<td><h1>Title</h1>{a}<br>{b}<tr><td>Imprint</table>",
+        "<div><h1>Title</h1></div><div><p>{a}</p><p>{b}</p></div>",
+    ],
+    ids=["comments", "wrapper", "menu", "sections", "table", "split"],
+)
+def test_a_lone_page_is_judged_by_its_structure(extract, page):
+    parts = {"a": "The first part. " * 9 + "End.", "b": "The second.", "talk": "I say so. " * 12}
+    assert extract([page.format(**parts)]) == [f"Title {parts['a']} {parts['b']}"]
+
+
 def test_copies_do_not_turn_an_article_into_template(extract):
     story = "One story that was published again and again. " * 10
     pages = [f"<div><p>{story}</p><p>Edition {n // 3}</p></div>" for n in range(9)]
@@ -98,7 +117,7 @@ def test_long_pages_stay_whole(extract):
 
 def test_nulls_clashing_columns_and_an_empty_table(frame):
     layout = "url string, html string, text int, host int"
-    pages = [(None, None), ("http://a/", ""), ("http://a/", "bare  text"), (None, "<p>x"), (None, "<p>x")]
+    pages = [(None, None), ("http://a/", ""), ("http://a/", "bare  text"), *[(None, "<p>x")] * 2]
     found = extract_main_text(frame(layout, [(*page, 1, 2) for page in pages]))
     assert found.columns == ["url", "host", "text"]
     assert [row[1:] for row in rows(found)] == [(2, t) for t in ("", "x", "x", "", "bare text")]
