@@ -19,7 +19,7 @@ from tablewright.llm.rows import packed_row
 from tablewright.llm.secret_scan import redact_secrets
 from tablewright.llm.simhash import drop_near_duplicates
 from tablewright.runtime.session import build_session
-from tablewright.runtime.storage import materialise
+from tablewright.runtime.storage import supersede
 from tablewright.sources.parquet import read_table, write_parquet
 
 
@@ -70,7 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`; each one's result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs
 
 
