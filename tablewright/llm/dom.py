@@ -22,14 +22,15 @@ IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Elements whose content is never running text.
-UNREAD = "script|style|title|textarea|noscript|template|iframe|svg|select|button|video|audio|canvas"
-ATTRIBUTES = r"""(?:=\s*"[^"]*+"|=\s*'[^']*+'|=|[^>=]++)*+"""
+# Elements whose content is never running text. Code that is never closed runs to the page's end.
+CODE = ("script", "style")
+UNREAD = frozenset(
+    [*CODE, *"audio button canvas iframe noscript select svg template textarea title video".split()]
+)
 MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
-    rf"|(?P<unread>{UNREAD})(?=[\s>]){ATTRIBUTES}(?<!/)>.*?(?:</(?P=unread)\s*>|\Z)"
-    rf"|(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{ATTRIBUTES})>?)",
-    re.IGNORECASE | re.DOTALL | re.ASCII,
+    r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*+)"
+    r"""(?P<attributes>(?:=\s*"[^"]*+"|=\s*'[^']*+'|=|[^>=]++)*+)>?)""",
+    re.DOTALL | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Deeper elements hand their text to the one at this depth, so that recursion stays shallow.
@@ -61,12 +62,19 @@ class Node:
 
 def parse(page: str) -> Node:
     """The tree of a page. Leaves hold decoded, trimmed text with single spaces."""
-    builder, position = _TreeBuilder(), 0
-    for markup in MARKUP.finditer(page):
+    builder, position, never_closed = _TreeBuilder(), 0, set()
+    while markup := MARKUP.search(page, position):
         builder.add_text(page[position : markup.start()])
-        position = markup.end()
-        if markup["tag"]:
-            builder.add_tag(markup["tag"].lower(), bool(markup["closing"]), markup["attributes"])
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        if tag not in UNREAD:
+            builder.add_tag(tag, bool(markup["closing"]), markup["attributes"])
+        elif not (markup["closing"] or markup["attributes"].endswith("/") or tag in never_closed):
+            if end := re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, position):
+                position = end.end()
+            elif tag in CODE:
+                position = len(page)
+            else:
+                never_closed.add(tag)
     builder.add_text(page[position:])
     builder.end_block()
     return builder.open[0]

@@ -50,7 +50,7 @@ def extract(frame):
         ("<P>a<b>b</B>c<br>d<p>e &amp;amp;\n&#x41;&nbsp;&lt;p&gt;", ["abc d", "e &amp; A <p>"]),
         ("<ul><li>a<li>b</ul>1 < 2<!-- <p>x --> > 0", ["a", "b", "1 < 2 > 0"]),
         ("""<p title="a>b" x='>'>text</i></div><svg/> more<script>never closed""", ["text more"]),
-        ("<p>cut off <a hre", ["cut off"]),
+        ("<button>x</button><video><p>cut off <a hre", ["cut off"]),
         ("<div>" * 5000 + "deep &#" + "9" * 5000 + ";", ["deep \ufffd"]),
     ],
     ids=["inline", "implied ends", "attributes", "cut off", "absurd"],
