@@ -37,11 +37,12 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank every secret and measure the texts again; all documents stay."""
+    """Blank every secret and measure the changed texts again; all documents stay."""
     limit_batch_bytes(spark)
     model = fit_randomness_model(labelled_samples(docs))
-    redacted = docs.withColumn("text", redact_secrets("text", model))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    text = redact_secrets("text", model)
+    length = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("n_chars"))
+    return docs.withColumns({"text": text, "n_chars": length})
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
