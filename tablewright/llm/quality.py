@@ -10,8 +10,10 @@ Estimator", 2017).
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,13 @@ from tablewright.functions.columns import named
 from tablewright.functions.vectors import to_matrix
 from tablewright.llm.batches import as_column
 from tablewright.llm.text_statistics import text_statistics
+from tablewright.ml.neighbours.cells import CellMap
+from tablewright.operators.blocks import append_columns
+from tablewright.operators.sampling import collect_sample
 from tablewright.runtime.concurrency import map_together
 from tablewright.runtime.storage import materialise
 
-MAX_TRAINING_ROWS = 20_000
+CELLS, SAMPLE_PER_CELL = 5000, 4
 MIN_SCORE = 0.3
 PENALTY = 1e-3
 # Features that hardly vary are not magnified beyond this, or noise in short texts would decide.
@@ -56,7 +61,7 @@ def score_quality(
     trusted: DataFrame,
     key: str = "doc_id",
     text: str = "text",
-    max_training_rows: int = MAX_TRAINING_ROWS,
+    cells: int = CELLS,
 ) -> tuple[DataFrame, QualityModel]:
     """Each document's `key` and `score`, and the model learnt from the keys listed in `trusted`.
 
@@ -66,7 +71,7 @@ def score_quality(
     """
     rows = materialise(docs.select(named(key).alias("id"), text_statistics(text).alias("features")))
     positives = rows.join(trusted.select(named(key).alias("id")), "id", "left_semi")
-    model = fit_positive_unlabelled(materialise(positives), rows, max_training_rows)
+    model = fit_positive_unlabelled(materialise(positives), rows, cells)
     return rows.select(F.col("id").alias(key), model.score("features").alias("score")), model
 
 
@@ -78,30 +83,38 @@ def keep_good_documents(
 
 
 def fit_positive_unlabelled(
-    positives: DataFrame, unlabelled: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS
+    positives: DataFrame, unlabelled: DataFrame, cells: int = CELLS
 ) -> QualityModel:
     """Learn from two tables of `features`: trusted rows, and rows of the whole mixture.
 
-    The weights are fitted on a repeatable sample of at most `max_training_rows` of each table.
-    The prior is estimated from all rows of both. If either table is empty, nothing can be told
-    apart and every score is 0.5.
+    Every row of both counts in the risk and in the prior. One pass reduces each table to the size
+    and mean of its rows in about so many small `cells`, on which the descent then runs; only the
+    cells' borders come from a sample. If either table is empty, every score is 0.5.
     """
     spark, tables = positives.sparkSession, (positives, unlabelled)
-    samples = map_together(spark, lambda df: _sample(df, max_training_rows), tables)
-    if not all(map(len, samples)):
+    sample = _sample(unlabelled, cells * SAMPLE_PER_CELL)
+    if not len(sample) or positives.isEmpty():
         return QualityModel((), 0.0)
+    unit = np.maximum(sample.std(axis=0), MIN_SPREAD)
+    borders = CellMap(sample / unit, SAMPLE_PER_CELL + 1)
+
+    def locate(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array(borders.locate(to_matrix(batch["features"]) / unit))]
+
+    located = (append_columns(df.select("features"), locate, "cell int") for df in tables)
+    good, mixture = map_together(spark, lambda df: _Summary.of(df, len(unit)), located)
 
     def label_slopes(trusted: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return trusted - 1, mixed
 
-    prior = estimate_prior(QualityModel(*_minimise(label_slopes, *samples)), *tables)
+    prior = estimate_prior(QualityModel(*_minimise(label_slopes, good, mixture)), *tables)
 
     def risk_slopes(trusted: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if _loss_as_poor(mixed) >= prior * _loss_as_poor(trusted):
+        if mixture.loss_as_poor(mixed) >= prior * good.loss_as_poor(trusted):
             return np.full_like(trusted, -prior), mixed
         return prior * (trusted - 1), np.zeros_like(mixed)
 
-    return QualityModel(*_minimise(risk_slopes, *samples), prior)
+    return QualityModel(*_minimise(risk_slopes, good, mixture), prior)
 
 
 def estimate_prior(ranker: QualityModel, positives: DataFrame, unlabelled: DataFrame) -> float:
@@ -124,26 +137,39 @@ def estimate_prior(ranker: QualityModel, positives: DataFrame, unlabelled: DataF
 
 
 def _sample(df: DataFrame, rows: int) -> np.ndarray:
-    """The features of the rows with the smallest hashes; tasks pass on about that many in all."""
-    drawn = df.select("features", F.xxhash64(*map(named, df.columns)).alias("draw"))
-    thinned = drawn.where(F.col("draw") % max(1, df.count() // (2 * rows)) == 0)
-    return to_matrix(thinned.orderBy("draw").limit(rows).toArrow()["features"])
+    keyed = df.select("features", F.xxhash64(*map(named, df.columns)).alias("key"))
+    return to_matrix(collect_sample(keyed, "key", rows, df.count())["features"])
+
+
+class _Summary(NamedTuple):
+    """A table as the `means` of its cells, and the `shares` of its rows in them."""
+
+    means: np.ndarray
+    shares: np.ndarray
 
+    @classmethod
+    def of(cls, located: DataFrame, width: int) -> "_Summary":
+        # Decimal sums are exact, so the model does not depend on the order of the rows.
+        sums = (F.sum(F.col("features")[n].cast("decimal(18, 8)")) for n in range(width))
+        totals = F.array(*sums).cast("array<double>").alias("totals")
+        found = located.groupBy("cell").agg(F.count("*").alias("rows"), totals).toArrow()
+        found = found.sort_by("cell")
+        rows = found["rows"].to_numpy()
+        return cls(to_matrix(found["totals"]) / rows[:, None], rows / rows.sum())
 
-def _loss_as_poor(scores: np.ndarray) -> float:
-    return -np.log(np.maximum(1 - scores, 1e-300)).mean()
+    def loss_as_poor(self, scores: np.ndarray) -> float:
+        return -self.shares @ np.log(np.maximum(1 - scores, 1e-300))
 
 
-def _minimise(
-    slopes: Slopes, trusted: np.ndarray, mixed: np.ndarray
-) -> tuple[tuple[float, ...], float]:
+def _minimise(slopes: Slopes, good: _Summary, mixture: _Summary) -> tuple[tuple[float, ...], float]:
     """Weights and bias by Adam with a falling step, on standardised features."""
-    centre, spread = mixed.mean(axis=0), np.maximum(mixed.std(axis=0), MIN_SPREAD)
-    designs = [np.c_[(rows - centre) / spread, np.ones(len(rows))] for rows in (trusted, mixed)]
+    sides, centre = (good, mixture), mixture.shares @ mixture.means
+    spread = np.maximum(np.sqrt(mixture.shares @ (mixture.means - centre) ** 2), MIN_SPREAD)
+    designs = [np.c_[(means - centre) / spread, np.ones(len(means))] for means, _ in sides]
     weights, velocity, energy = np.zeros((3, len(centre) + 1))
     for step in range(1, STEPS + 1):
         found = slopes(*(0.5 + 0.5 * np.tanh(design @ weights / 2) for design in designs))
-        gradient = sum(slope @ design / len(design) for slope, design in zip(found, designs))
+        gradient = sum((slope * side.shares) @ x for slope, side, x in zip(found, sides, designs))
         gradient[:-1] += PENALTY * weights[:-1]
         velocity = 0.9 * velocity + 0.1 * gradient
         energy = 0.99 * energy + 0.01 * gradient**2
