@@ -1,6 +1,6 @@
 """Byte-level BPE as column functions: encoding, decoding, and re-encoding after an edit."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +30,7 @@ class BytePairCodec:
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for; null if the list or an id is null or unknown."""
         vocabulary = self._encoder.vocabulary
-
-        def decode(lists: pa.Array) -> pa.Array:
-            return _decode(vocabulary, lists)
-
-        return F.arrow_udf(decode, "binary")(as_column(ids))
+        return _over_ids(lambda lists: _decode(vocabulary, lists), ids)
 
     def reencode(self, ids: Column | str, text: Column | str) -> Column:
         """`encode(text)`, given the `ids` of an earlier version of that text.
@@ -75,7 +71,15 @@ def pack_ids(ids: Column | str) -> Column:
         sizes = lists.value_lengths().fill_null(0).to_numpy()
         return cut_bytes(data, 4 * np.r_[0, sizes.cumsum()]).cast(pa.binary())
 
-    return F.arrow_udf(pack, "binary")(as_column(ids))
+    return _over_ids(pack, ids)
+
+
+def _over_ids(compute: Callable[[pa.Array], pa.Array], ids: Column | str) -> Column:
+    # Spark would fuse a plain function with the encoder, and encode again for each use of the ids.
+    def compute_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(compute, batches)
+
+    return F.arrow_udf(compute_each, "binary")(as_column(ids))
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:

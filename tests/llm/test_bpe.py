@@ -114,3 +114,8 @@ def test_the_query_digests_ids_and_decoded_bytes(spark, documents):
 
     found = queries.bpe_round_trip(spark, data_dir("sf0.01"))
     assert rows(found) == sorted(map(expected, documents))
+
+
+def test_ids_that_are_used_several_times_are_encoded_once(spark, capsys):
+    queries.bpe_round_trip(spark, data_dir("sf0.001")).explain()
+    assert capsys.readouterr().out.count("compute_in_slices(") == 1
