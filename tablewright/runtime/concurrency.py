@@ -1,6 +1,6 @@
 """Submitting independent Spark jobs side by side, so that none leaves the cluster idle."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -17,6 +17,19 @@ def map_together(spark: SparkSession, action: Callable, items: Iterable) -> list
         return [call.result() for call in calls]
 
 
+def map_dependent(spark: SparkSession, action: Callable, items: Iterable[Hashable]) -> list:
+    """`map_together`, where `action` also gets a function that awaits an earlier item's result."""
+    calls = {}
+
+    def result_of(earlier: Hashable) -> object:
+        return calls[earlier].result()
+
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        for item in items:
+            calls[item] = pool.submit(inheritable_thread_target(spark)(action), item, result_of)
+        return list(map(result_of, calls))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run the actions concurrently and return their results in order."""
     return map_together(spark, lambda action: action(), actions)

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tablewright.operators.integrity import TableRules
-from tablewright.sources import csv_files, json_lines, text_files
+from tablewright.sources import csv_files, json_lines, parquet, text_files
 from tablewright.sources.parquet import read_parquet, write_parquet
 from tablewright.sources.versions import publish
 from tablewright.sources.workbooks import read_workbooks
@@ -80,6 +80,18 @@ def test_a_rerun_replaces_the_output_and_a_failed_one_does_not(spark, frame, tmp
     assert rows(read_parquet(spark, folder)) == [(2,)]
 
 
+def test_an_addition_counts_only_once_its_notes_are_written(spark, frame, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    parquet.append_parquet(frame("n int", [(1,)]), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(parquet, "write_text", stop)
+        parquet.append_parquet(frame("n int", [(2,)]), str(tmp_path))
+    parquet.append_parquet(frame("n int", [(3,)]), str(tmp_path))
+    assert rows(read_parquet(spark, str(tmp_path))) == [(1,), (3,)]
+
+
 def test_a_database_returns_every_row_once(spark, frame, database):
     texts = [*AWKWARD, "long " * 10_000, "", None]
     table = frame("t string, n int", [(t, n % 4 or None) for n, t in enumerate(texts)] * 2)
