@@ -90,7 +90,8 @@ def _hot_keys(df: DataFrame, key: str) -> list[tuple[object, int]]:
         .orderBy(F.desc("is_total"), F.desc("rows"))
         .take(partitions)
     )
-    loads = ((value, partitions * rows / largest[0].rows) for value, rows, _ in largest[1:])
+    frequent = (row for row in largest[1:] if row.rows >= MIN_HOT_SAMPLES)
+    loads = ((value, partitions * rows / largest[0].rows) for value, rows, _ in frequent)
     return [(value, math.ceil(load)) for value, load in loads if load > 1]
 
 
