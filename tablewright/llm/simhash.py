@@ -102,5 +102,7 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(texts, "identity", "text", shingle_words, max_distance)
     leaders = groups.where("identity = component_id").select("identity").distinct()
     copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    single = docs.select(identity, packed_row(docs, [])).withColumn("copy", copy).where("copy = 1")
+    # With exactly the type of the stored identities, the join reuses the window's partitions.
+    rows = docs.select(identity.cast(leaders.dtypes[0][1]), packed_row(docs, []))
+    single = rows.toDF("identity", "row").withColumn("copy", copy).where("copy = 1")
     return single.join(leaders, "identity").select("row.*")

@@ -134,3 +134,8 @@ def test_the_query_gives_the_components_of_all_close_pairs(spark):
     near = [(first[a], first[b]) for a, b in close_pairs(first, 2)]
     expected = smallest_reachable([key for key, _, _ in found], links + near)
     assert near and {key: component for key, _, component in found} == expected
+
+
+def test_texts_are_shuffled_only_once_to_drop_the_copies(spark, partitioned, capsys):
+    drop_near_duplicates(queries.read_texts(spark, data_dir("sf0.001"))).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput.*row#", capsys.readouterr().out)) == 1
