@@ -32,6 +32,19 @@ class BytePairCodec:
         vocabulary = self._encoder.vocabulary
         return _over_ids(lambda lists: _decode(vocabulary, lists), ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the text's packed `ids`, and of the bytes `decoded` from them as a check.
+
+        It needs one Python worker per task, where `encode` followed by `decode` needs two.
+        """
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self._encode(texts)
+            parts = [_pack(ids), _decode(self._encoder.vocabulary, ids)]
+            return pa.StructArray.from_arrays(parts, ["ids", "decoded"])
+
+        return over_texts(there_and_back, text, "ids binary, decoded binary")
+
     def reencode(self, ids: Column | str, text: Column | str) -> Column:
         """`encode(text)`, given the `ids` of an earlier version of that text.
 
@@ -65,13 +78,7 @@ class BytePairCodec:
 
 def pack_ids(ids: Column | str) -> Column:
     """Ids as little-endian 32-bit integers, as training loaders read them; null gives no bytes."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        data = lists.flatten().to_numpy().astype("<u4").view(np.uint8)
-        sizes = lists.value_lengths().fill_null(0).to_numpy()
-        return cut_bytes(data, 4 * np.r_[0, sizes.cumsum()]).cast(pa.binary())
-
-    return _over_ids(pack, ids)
+    return _over_ids(_pack, ids)
 
 
 def _over_ids(compute: Callable[[pa.Array], pa.Array], ids: Column | str) -> Column:
@@ -101,6 +108,12 @@ def _unchanged_ends(old: bytes, new: bytes) -> tuple[int, int]:
     return np.flatnonzero(head).max(initial=0), np.flatnonzero(tail).max(initial=0)
 
 
+def _pack(lists: pa.Array) -> pa.Array:
+    data = lists.flatten().to_numpy().astype("<u4").view(np.uint8)
+    sizes = lists.value_lengths().fill_null(0).to_numpy()
+    return cut_bytes(data, 4 * np.r_[0, sizes.cumsum()]).cast(pa.binary())
+
+
 def _decode(tokens: pa.Array, lists: pa.Array) -> pa.Array:
     ids = lists.flatten().fill_null(NO_TOKEN).to_numpy()
     pieces = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import limit_batch_bytes
-from tablewright.llm.bpe import BytePairCodec, pack_ids
+from tablewright.llm.bpe import BytePairCodec
 from tablewright.llm.mixing import damped_quotas, mix_sources
 from tablewright.llm.quality import MIN_SCORE, score_quality
 from tablewright.llm.randomness import fit_randomness_model, labelled_samples
@@ -58,12 +58,12 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and bytes."""
     codec = default_codec(tokenizer_dir)
-    encoded = read_texts(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
+    encoded = read_texts(spark, data_dir).select("doc_id", codec.round_trip("text").alias("trip"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(pack_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.expr("length(trip.ids) div 4").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

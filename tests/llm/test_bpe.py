@@ -117,5 +117,9 @@ def test_the_query_digests_ids_and_decoded_bytes(spark, documents):
 
 
 def test_ids_that_are_used_several_times_are_encoded_once(spark, capsys):
-    queries.bpe_round_trip(spark, data_dir("sf0.001")).explain()
-    assert capsys.readouterr().out.count("compute_in_slices(") == 1
+    folder = data_dir("sf0.001")
+    encoded = queries.read_texts(spark, folder).select(CODEC.encode("text").alias("ids"))
+    in_steps = encoded.select("ids", pack_ids("ids"), CODEC.decode("ids"))
+    for table in (in_steps, queries.bpe_round_trip(spark, folder)):
+        table.explain()
+        assert capsys.readouterr().out.count("compute_in_slices(") == 1
