@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tablewright.llm.batches import cut_bytes
+
 # The split pattern of the 50k rank files. `piece_offsets` finds its matches with array operations.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -15,7 +17,8 @@ OTHER, LETTER, NUMBER, BLANK = range(4)
 def character_kinds() -> np.ndarray:
     """The kind of every code point."""
     codes = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1]
-    characters = pa.array(list(codes.astype("<u4").tobytes().decode("utf-32-le")))
+    data = np.frombuffer(codes.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
+    characters = cut_bytes(data, _character_offsets(data)).cast(pa.large_string())
     kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
     tests = {LETTER: pc.utf8_is_alpha, NUMBER: pc.utf8_is_numeric, BLANK: pc.utf8_is_space}
     for kind, test in tests.items():
@@ -28,7 +31,7 @@ def character_kinds() -> np.ndarray:
 def piece_offsets(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """Refine the byte offsets of UTF-8 texts to those of their matches of `SPLIT_PATTERN`."""
     codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
-    places = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+    places = _character_offsets(data)
     new_text = np.zeros(len(places), bool)
     new_text[np.searchsorted(places, offsets)] = True
 
@@ -47,3 +50,7 @@ def piece_offsets(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> n
             found = found[codes[found + step] == ord(letter)]
         starts[found + 1], starts[found + 1 + len(ending)] = False, True
     return places[starts]
+
+
+def _character_offsets(data: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
