@@ -45,8 +45,8 @@ def balanced_join(
         return plain
 
     partners = partners.where(named(partner_key).isNotNull())
-    on_left = _hot_keys(left if source is None else source, left_key)
-    on_right = _hot_keys(partners, partner_key) if right_may_be_hot else []
+    on_left = hot_keys(left if source is None else source, left_key)
+    on_right = hot_keys(partners, partner_key) if right_may_be_hot else []
     if not on_left and not on_right:
         return plain
 
@@ -80,7 +80,7 @@ def lookup_join(
     return balanced_join(left, right, left_key, right_key, how, source, right_may_be_hot=False)
 
 
-def _hot_keys(df: DataFrame, key: str) -> list[tuple[object, int]]:
+def hot_keys(df: DataFrame, key: str) -> list[tuple[object, int]]:
     """How many shuffle partitions each hot key would fill. Such keys are fewer than partitions."""
     partitions = shuffle_partitions(df.sparkSession)
     sampled = df.select(named(key).alias("key")).sample(SKEW_SAMPLE_SHARE, seed=0)
