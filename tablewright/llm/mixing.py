@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.llm.rows import packed_row
-from tablewright.runtime.sizing import shuffle_partitions
+from tablewright.runtime.sizing import blocks_for, shuffle_partitions
 
 RESOLUTION = 5000
 NAMED_SOURCES = 500
@@ -42,7 +42,8 @@ def mix_sources(
     by default, or if that is null or less, it has one. The result has a row for each block that a
     document reaches into. These columns are added, replacing any of the same name:
 
-    - `weight`: the source's share, rounded to about one part in `resolution`, and at least that;
+    - `weight`: the source's share. Whole weights that reduce to a sum within `resolution` are
+      kept exactly; others are rounded to about one part in `resolution`, and are at least that;
     - `block`, and the document's units from `start` up to `end` that lie in it;
     - the block's `release`, `deadline` and `slot`, and the `position` of `start` in the stream;
     - `in_mix`: whether the slot is among the first `slots`. By default the mix ends at the first
@@ -106,34 +107,47 @@ def damped_quotas(
     size: Column | None = None,
     block_size: int = 1,
     named_sources: int = NAMED_SOURCES,
+    resolution: int = RESOLUTION,
 ) -> dict[str | None, int]:
     """Blocks to take from each source so that none dominates: weights whose sum is a mix's length.
 
-    The typical size is the geometric mean, over all blocks, of the size of their source. Sources
+    The typical size is the geometric mean, over all units, of the size of their source. Sources
     up to it are taken whole; a source r times as large gets r ** `exponent` times as much. Null
-    sources and those beyond the `named_sources` largest are pooled under None.
+    sources and those beyond the `named_sources` largest are pooled under None, and taken whole.
+
+    Quotas are rounded up to a common step, so that a mix of this `resolution` follows them
+    exactly. However long it is, no source then gets less than it is due.
     """
+    if named_sources + 1 >= resolution:
+        raise ValueError("The resolution must exceed the number of sources")
     units = docs.select(named(source).cast("string").alias("name"), _units(size).alias("units"))
-    sums = units.rollup("name").agg(F.sum("units").alias("units"), F.grouping("name").alias("all"))
+    sources = units.groupBy("name").agg(F.sum("units").alias("n"))
+    sums = sources.rollup("name").agg(
+        F.sum("n").alias("units"),
+        F.expr(f"exp(sum(n * ln(ceil(n / {block_size}))) / sum(n))").alias("typical"),
+        F.grouping("name").alias("all"),
+    )
     listed = sums.where("all = 1 OR name IS NOT NULL")
     largest = listed.orderBy(F.desc("all"), F.desc("units"), "name").take(named_sources + 1)
     if not largest:
         return {None: 1}
-    sizes = {row.name: row.units for row in largest[1:]}
-    sizes[None] = largest[0].units - sum(sizes.values())
-    blocks = {name: math.ceil(total / block_size) for name, total in sizes.items() if total}
-    typical = math.exp(sum(n * math.log(n) for n in blocks.values()) / sum(blocks.values()))
-    return {name: min(n, round(typical * (n / typical) ** exponent)) for name, n in blocks.items()}
+    typical = largest[0].typical
+    blocks = {row.name: blocks_for(row.units, block_size) for row in largest[1:]}
+    due = {name: min(n, round(typical * (n / typical) ** exponent)) for name, n in blocks.items()}
+    if pooled := largest[0].units - sum(row.units for row in largest[1:]):
+        due[None] = blocks_for(pooled, block_size)
+    step = blocks_for(sum(due.values()), resolution - len(due))
+    return {name: step * blocks_for(quota, step) for name, quota in due.items()}
 
 
 def _tickets(weights: Mapping[str | None, float], resolution: int) -> dict[str | None, int]:
-    """Each source's slots per period, in name order. Small whole weights are kept exactly."""
+    """Each source's slots per period, in name order. Ratios of small whole numbers stay exact."""
     if not all(0 <= weight < math.inf for weight in weights.values()) or not any(weights.values()):
         raise ValueError("Weights must be finite and not negative, and one must be positive")
     names = sorted(filter(weights.get, weights), key=lambda name: (name is None, name))
-    total = sum(weights.values())
-    exact = total <= resolution and all(weight == int(weight) for weight in weights.values())
-    counts = [max(1, round(weights[n] * (1 if exact else resolution / total))) for n in names]
+    total, counts = sum(weights.values()), [int(weights[name]) for name in names]
+    if counts != [weights[name] for name in names] or total > resolution * math.gcd(*counts):
+        counts = [max(1, round(weights[name] * resolution / total)) for name in names]
     return {name: count // math.gcd(*counts) for name, count in zip(names, counts)}
 
 
