@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.llm.rows import packed_row
+from tablewright.operators.joins import hot_keys
 from tablewright.runtime.sizing import blocks_for, shuffle_partitions
+from tablewright.runtime.storage import materialise
 
 RESOLUTION = 5000
 NAMED_SOURCES = 500
 BUCKETS_PER_PARTITION = 8
+BUCKET = ["stream", "floor", "part"]
 OUTPUTS = ("weight", "block", "start", "end", "release", "deadline", "slot", "position", "in_mix")
 
 
@@ -50,27 +53,27 @@ def mix_sources(
       slot that its source cannot fill; in a longer one, such slots stay empty.
 
     Null and unlisted sources share the weight under the key None. Without a positive weight a
-    document has one row, of nulls, outside the mix. Repeated rows are documents of their own and
-    lie side by side. An empty table gives no rows.
+    document has one row, of nulls, outside the mix. Rows with equal keys are documents of their own
+    and lie side by side, in no set order. An empty table gives no rows.
 
-    Offsets are summed within hash ranges of each source, so a dominant source fills many tasks.
+    Offsets are summed within hash ranges of each source, so a dominant source fills many tasks,
+    and so does a key that a large share of the rows repeat.
     """
     tickets = _tickets(weights, resolution)
     period = sum(tickets.values())
     draw = F.xxhash64(F.lit(seed), *map(named, keys))
-    range_bits = (BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession)).bit_length()
     rows = docs.select(
         packed_row(docs, OUTPUTS),
         _stream(named(source).cast("string"), [*tickets, *weights]).alias("stream"),
         draw.alias("draw"),
-        F.shiftright(draw, 64 - range_bits).alias("bucket"),
         _units(size).alias("units"),
     )
-    buckets = rows.groupBy("stream", "bucket").agg(F.sum("units").alias("units"))
-    carried = buckets.select("stream", "bucket", _units_before(["stream"], "bucket").alias("base"))
-    placed = rows.join(carried, ["stream", "bucket"]).withColumns(
+    rows = _in_buckets(rows)
+    buckets = rows.groupBy(BUCKET).agg(F.sum("units").alias("units"))
+    carried = buckets.select(*BUCKET, _units_before(["stream"], "floor", "part").alias("base"))
+    placed = rows.join(carried, BUCKET).withColumns(
         {
-            "offset": F.col("base") + _units_before(["stream", "bucket"], "draw"),
+            "offset": F.col("base") + _units_before(BUCKET, "draw"),
             "tickets": F.get(_constant(list(tickets.values()), "array<bigint>"), F.col("stream")),
         }
     )
@@ -140,6 +143,23 @@ def damped_quotas(
     return {name: step * blocks_for(quota, step) for name, quota in due.items()}
 
 
+def _in_buckets(rows: DataFrame) -> DataFrame:
+    """Add `floor` and `part`, which cut the order of `draw` into stretches that fit a task.
+
+    A hot draw opens a range of its own, and its rows are dealt to parts that precede the rest of
+    that range. They are stored, so that every pass and every retried task sees the same deal.
+    """
+    draw, count = F.col("draw"), BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    floor = draw.bitwiseAND(-1 << 64 - count.bit_length())
+    if not (hot := [value for value, _ in hot_keys(rows, "draw")]):
+        return rows.withColumns({"floor": floor, "part": F.lit(0)})
+    passed = F.filter(_constant(hot, "array<bigint>"), lambda value: value <= draw)
+    ranged = rows.withColumn("floor", F.greatest(floor, F.array_max(passed)))
+    part = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(count))
+    dealt = materialise(ranged.where(draw.isin(hot)).withColumn("part", part))
+    return dealt.union(ranged.where(~draw.isin(hot)).withColumn("part", F.lit(count)))
+
+
 def _tickets(weights: Mapping[str | None, float], resolution: int) -> dict[str | None, int]:
     """Each source's slots per period, in name order. Ratios of small whole numbers stay exact."""
     if not all(0 <= weight < math.inf for weight in weights.values()) or not any(weights.values()):
@@ -206,8 +226,8 @@ def _units(size: Column | None) -> Column:
     return one if size is None else F.greatest(size.cast("bigint"), one)
 
 
-def _units_before(within: list[str], order: str) -> Column:
-    so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+def _units_before(within: list[str], *order: str) -> Column:
+    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("units").over(so_far) - F.col("units")
 
 
