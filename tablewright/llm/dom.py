@@ -2,6 +2,7 @@
 
 import html
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -39,14 +40,30 @@ MAX_DEPTH = 100
 
 @dataclass(eq=False)
 class Node:
-    """A block element, or a leaf of text. `names` are the words of its id, class and role."""
+    """A block element, or a leaf of text with a checksum of it as `digest`.
+
+    `names` are the words of an element's id, class and role.
+    """
 
     tag: str
     names: tuple[str, ...] = ()
     children: list["Node"] = field(default_factory=list)
     text: str = ""
+    digest: int = 0
     unlinked_length: int = 0
 
+    @classmethod
+    def from_skeleton(cls, skeleton: list) -> "Node":
+        """The inverse of `skeleton`; its leaves have no text."""
+        label, digest, length, children = skeleton
+        tag, *names = label.split()
+        return cls(tag, tuple(names), list(map(cls.from_skeleton, children)), "", digest, length)
+
+    def skeleton(self) -> list:
+        """All of the tree but its text, as plain lists that travel as JSON."""
+        children = [child.skeleton() for child in self.children]
+        return [self.label, self.digest, self.unlinked_length, children]
+
     @property
     def label(self) -> str:
         """What two nodes must share to play the same part in two pages."""
@@ -91,7 +108,9 @@ class _TreeBuilder:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.open[-1].children.append(Node(TEXT, text=text, unlinked_length=self.unlinked))
+            digest = zlib.crc32(text.encode())
+            leaf = Node(TEXT, text=text, digest=digest, unlinked_length=self.unlinked)
+            self.open[-1].children.append(leaf)
         self.parts, self.unlinked = [], 0
 
     def add_tag(self, tag: str, closing: bool, attributes: str) -> None:

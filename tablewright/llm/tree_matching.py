@@ -1,11 +1,10 @@
 """Aligning a page with another page's outline by simple tree matching (Yang, 1991)."""
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import count
 
-from tablewright.llm.dom import Node
+from tablewright.llm.dom import TEXT, Node
 
 # Siblings of one label repeat one pattern, so an outline keeps this many at each end.
 REPEATS_KEPT = 8
@@ -14,13 +13,8 @@ REPEATS_KEPT = 8
 Outline = list
 
 
-def text_digest(node: Node) -> int:
-    """A checksum of a leaf's text, and 0 for an element."""
-    return zlib.crc32(node.text.encode())
-
-
 def outline_of(node: Node, numbers: Iterator[int] | None = None) -> Outline:
-    """The shape of a tree without its text."""
+    """The shape of a tree, with numbered nodes and long runs of alike siblings shortened."""
     numbers = numbers or count()
     number, children = next(numbers), []
     totals, seen = Counter(child.label for child in node.children), Counter()
@@ -28,7 +22,7 @@ def outline_of(node: Node, numbers: Iterator[int] | None = None) -> Outline:
         seen[child.label] += 1
         if min(seen[child.label], totals[child.label] - seen[child.label] + 1) <= REPEATS_KEPT:
             children.append(outline_of(child, numbers))
-    return [number, node.label, text_digest(node), children]
+    return [number, node.label, node.digest, children]
 
 
 def align(outline: Outline, root: Node) -> dict[Node, tuple[int, bool]]:
@@ -39,7 +33,7 @@ def align(outline: Outline, root: Node) -> dict[Node, tuple[int, bool]]:
 def _match(outline: Outline, node: Node) -> tuple[int, list]:
     """The heaviest top-down, order-keeping matching; a pair weighs 1, with equal text 2."""
     number, _, digest, patterns = outline
-    equal = bool(node.text) and digest == text_digest(node)
+    equal = node.tag == TEXT and digest == node.digest
     pairs = [(node, number, equal)]
     if not patterns:
         return 1 + equal, pairs

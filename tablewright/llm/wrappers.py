@@ -7,6 +7,7 @@ whose markup declares them to be such are set aside beforehand.
 """
 
 import json
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,16 +15,16 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.llm.articles import main_slot, running_text, text_lengths, without_furniture
-from tablewright.llm.batches import as_text, python_values
-from tablewright.llm.dom import parse
+from tablewright.llm.batches import as_text, over_texts, python_values
+from tablewright.llm.dom import Node, parse
 from tablewright.llm.rows import packed_row
 from tablewright.llm.tree_matching import align, outline_of
 from tablewright.llm.urls import url_host
 from tablewright.operators.joins import lookup_join
 from tablewright.runtime.storage import materialise
 
-# The start of an element, with the first word of its class or id.
-LAYOUT_TOKEN = r"""<[a-zA-Z][a-zA-Z0-9]*(?: (?:class|id)=["']?[a-zA-Z]+)?"""
+# The only strings in a skeleton are the labels of its nodes.
+LABEL = '"[^"]*"'
 
 # A page with less of its text differing from the outline's is a copy, and proves nothing.
 WITNESS_VARIATION = 0.2
@@ -43,7 +44,9 @@ def extract_main_text(
     as it goes. A page without a host, or alone on it, is judged by its own structure. Repeated
     pages get equal texts, and copies of a page never turn its article into template.
 
-    Only counts per node are shuffled by host, so a host of any size is spread over all tasks.
+    Templates are learnt from the pages' skeletons, which hold no text. The HTML itself is shuffled
+    at most once, if the hosts are too many to broadcast their wrappers, and a host of any size is
+    spread over many tasks.
     """
     documents = pages.select(
         packed_row(pages, [html, output]),
@@ -63,11 +66,13 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     A slot says on how many `pages` the node was found, on how many its text was `equal` to the
     outline's, and the mean length of the `varying` text below it.
     """
-    hosted = pages.where("host IS NOT NULL")
-    outlines = materialise(_outlines(hosted))
+    hosted = pages.where("host IS NOT NULL AND contains(html, '<')")
+    skeleton = over_texts(_skeleton_all, "html", "string").alias("skeleton")
+    skeletons = materialise(hosted.select("host", skeleton))
+    outlines = materialise(_outlines(skeletons))
     observe = F.arrow_udf(_observe_all, "array<struct<node int, equal boolean, varying bigint>>")
-    aligned = lookup_join(hosted, outlines, "host")
-    seen = aligned.select("host", F.inline(observe("html", "outline")))
+    aligned = lookup_join(skeletons, outlines, "host")
+    seen = aligned.select("host", F.inline(observe("skeleton", "outline")))
     nodes = seen.groupBy("host", "node").agg(
         F.count("*").alias("pages"),
         F.count_if("equal").alias("equal"),
@@ -78,25 +83,32 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     return materialise(outlines.join(slots, "host"))
 
 
-def _outlines(pages: DataFrame) -> DataFrame:
-    """Per host, the outline of the shortest page with the commonest set of elements."""
-    elements = F.array_distinct(F.regexp_extract_all("html", F.lit(LAYOUT_TOKEN), 0))
-    layouts = (
-        pages.where("contains(html, '<')")
-        .groupBy("host", F.xxhash64(F.sort_array(elements)).alias("layout"))
-        .agg(F.count("*").alias("pages"), F.expr("min((octet_length(html), html)).html AS html"))
+def _outlines(skeletons: DataFrame) -> DataFrame:
+    """Per host, the outline of the smallest skeleton with the commonest set of labels."""
+    labels = F.array_distinct(F.regexp_extract_all("skeleton", F.lit(LABEL), 0))
+    layouts = skeletons.groupBy("host", F.xxhash64(F.sort_array(labels)).alias("layout")).agg(
+        F.count("*").alias("pages"),
+        F.expr("min((octet_length(skeleton), skeleton)).skeleton AS skeleton"),
     )
-    typical = layouts.groupBy("host").agg(F.expr("max_by(html, (pages, layout)) AS html"))
-    return typical.select("host", F.arrow_udf(_outline_all, "string")("html").alias("outline"))
+    typical = layouts.groupBy("host").agg(F.expr("max_by(skeleton, (pages, layout)) AS skeleton"))
+    return typical.select("host", over_texts(_outline_all, "skeleton", "string").alias("outline"))
 
 
-def _outline_all(pages: pa.Array) -> pa.Array:
+def _skeleton_all(pages: pa.Array) -> pa.Array:
     roots = (without_furniture(parse(page)) for page in python_values(pages))
-    return pa.array([json.dumps(outline_of(root)) for root in roots], pa.string())
+    return pa.array([json.dumps(root.skeleton()) for root in roots], pa.string())
+
+
+def _trees(skeletons: pa.Array) -> Iterator[Node]:
+    return (Node.from_skeleton(json.loads(skeleton)) for skeleton in python_values(skeletons))
 
 
-def _observe_all(pages: pa.Array, outlines: pa.Array) -> pa.Array:
-    found = map(_observe, python_values(pages), python_values(outlines))
+def _outline_all(skeletons: pa.Array) -> pa.Array:
+    return pa.array([json.dumps(outline_of(root)) for root in _trees(skeletons)], pa.string())
+
+
+def _observe_all(skeletons: pa.Array, outlines: pa.Array) -> pa.Array:
+    found = map(_observe, _trees(skeletons), python_values(outlines))
     return pa.array(found, pa.list_(OBSERVATION))
 
 
@@ -104,9 +116,8 @@ def _extract_all(pages: pa.Array, outlines: pa.Array, slots: pa.Array) -> pa.Arr
     return pa.array(map(_extract, *map(python_values, (pages, outlines, slots))), pa.string())
 
 
-def _observe(page: str, outline: str) -> list[tuple[int, bool, int]]:
+def _observe(root: Node, outline: str) -> list[tuple[int, bool, int]]:
     """What one page shows about the nodes of its host's outline."""
-    root = without_furniture(parse(page))
     partners = align(json.loads(outline), root)
     varying = text_lengths(root, {node for node, (_, equal) in partners.items() if equal})
     if varying[root] <= WITNESS_VARIATION * text_lengths(root)[root]:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tablewright.llm import queries
-from tablewright.llm.dom import parse
+from tablewright.llm.dom import Node, parse
 from tablewright.llm.tree_matching import align, outline_of
 from tablewright.llm.wrappers import extract_main_text
 from tests.support import data_dir, rows
@@ -66,6 +66,15 @@ def test_tree_matching_keeps_order_and_prefers_equal_text():
     assert leaves == {"x": False, "y": False, "end": True}
 
 
+def test_a_skeleton_holds_no_text_and_aligns_like_its_page():
+    first, second = (parse(page) for page, _ in site(UNMARKED, 2))
+    outline, skeleton = outline_of(first), second.skeleton()
+    partners = (align(outline, root).values() for root in (second, Node.from_skeleton(skeleton)))
+    by_page, by_skeleton = map(list, partners)
+    assert by_page == by_skeleton and any(equal for _, equal in by_page)
+    assert "Sentence" not in str(skeleton)
+
+
 @pytest.mark.parametrize("count", [1, 9])
 def test_declared_furniture_goes(extract, count):
     pages, articles = zip(*site(DECLARED, count))
