@@ -1,22 +1,36 @@
 """Which part of a page's tree is the article, by its markup and by where its varying text lies."""
 
+import re
 from collections.abc import Container, Iterator, Mapping
+from itertools import pairwise
 
 from tablewright.llm.dom import HEADINGS, TEXT, Node
 
 # Elements, and words of an id, class or role, that declare something other than the article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header hidden masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
-    "social sponsor sponsored subscribe widget".split()
+FURNITURE_WORDS = (
+    "ad|ads|adsbygoogle|advert|advertisement|advertising|adverts|alert|aside|banner|breadcrumb|"
+    "breadcrumbs|comment|comments|complementary|consent|contentinfo|cookie|cookies|copyright|"
+    "disqus|foot|footer|gdpr|header|hidden|masthead|menu|modal|nav|navigation|newsletter|notice|"
+    "pager|pagination|popup|promo|related|replies|respond|share|sharing|sidebar|signup|social|"
+    "sponsor|sponsored|subscribe|toolbar|topbar|widget"
 )
-# Beside one of these, as in "has-sidebar", such a word may describe the page and not the element.
+# Such a word may be run together with a place, a shape or a number: "topnav", "commentList2".
+PLACES = "bottom|global|left|main|page|primary|reader|right|side|site|top|user"
+SHAPES = "area|banner|bar|block|box|container|form|links|list|notice|panel|section|slot|unit|wrap"
+FURNITURE_NAME = re.compile(rf"\b(?:{PLACES})?({FURNITURE_WORDS})(?:{SHAPES})?\d{{0,3}}\b")
+# A heading over readers' comments, with or without a count, in English, French, German or Spanish.
+COMMENTS_HEADING = re.compile(
+    r"(\d+ )?(readers?['’]? |user )?"
+    r"(comments?|replies|responses|commentaires?|kommentare?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
+# Beside one of these, as in "has-sidebar", a name may describe the page and not the element.
 QUALIFIERS = frozenset("has layout no with without".split())
 # Elements that can enclose an article, and those that are a piece of one.
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 PROSE = HEADINGS | {TEXT, "blockquote", "p", "pre"}
+SUBHEADINGS = HEADINGS - {"h1"}
 # What looks like a whole article is taken for it from this share of the varying text.
 ARTICLE_SHARE = 0.2
 
@@ -31,29 +45,58 @@ def text_lengths(root: Node, without: Container[Node] = ()) -> dict[Node, int]:
 
 
 def without_furniture(root: Node) -> Node:
-    """Remove the elements that declare themselves menus, adverts, comments and the like."""
-
-    def is_furniture(node: Node, in_article: bool) -> bool:
-        marks = FURNITURE_NAMES.intersection(node.names) | FURNITURE_TAGS.intersection([node.tag])
-        if not marks or (in_article and marks == {"header"}):
-            return False
-        # A form, or an element with a misleading class, may just as well enclose the whole page.
-        doubtful = QUALIFIERS.intersection(node.names) or any(_tagged(node, "h1", "main"))
-        if not doubtful or node.tag not in CONTAINERS:
-            return True
-        return 2 * lengths[node] <= lengths[root]
+    """Remove the elements that declare themselves menus, adverts, comments and the like.
+
+    A form, or an element with a misleading class, may just as well enclose the article. It stays
+    if it holds most of the text that is left once all undoubted furniture has gone.
+    """
+    doubtful: list[tuple[Node, Node]] = []
 
     def prune(node: Node, in_article: bool) -> None:
-        node.children = [c for c in node.children if c.text or not is_furniture(c, in_article)]
-        for child in node.children:
+        children, node.children = _before_comments(node), []
+        for child in children:
+            if _declares_furniture(child, in_article):
+                if not _may_enclose_article(child):
+                    continue
+                doubtful.append((node, child))
+            node.children.append(child)
             if child.children:
                 prune(child, in_article or child.tag in ("article", "main"))
 
-    lengths = text_lengths(root)
     prune(root, False)
+    if doubtful:
+        lengths = text_lengths(root)
+        minor = {child for _, child in doubtful if 2 * lengths[child] <= lengths[root]}
+        for parent in {parent for parent, _ in doubtful}:
+            parent.children = [child for child in parent.children if child not in minor]
     return root
 
 
+def _declares_furniture(node: Node, in_article: bool) -> bool:
+    if not node.names and node.tag not in FURNITURE_TAGS:
+        return False
+    marks = FURNITURE_TAGS.intersection([node.tag]).union(FURNITURE_NAME.findall(node.label))
+    return bool(marks - {"header"} if in_article else marks)
+
+
+def _may_enclose_article(node: Node) -> bool:
+    qualified = not QUALIFIERS.isdisjoint(node.names)
+    return node.tag in CONTAINERS and (qualified or any(_tagged(node, "h1", "main")))
+
+
+def _before_comments(node: Node) -> list[Node]:
+    """The children up to a heading that opens a box of comments, or stands over a list of them.
+
+    Over plain paragraphs in the flow of an article, the same heading is one of its own.
+    """
+    for place, (heading, following) in enumerate(pairwise(node.children)):
+        if heading.tag in SUBHEADINGS and heading.children:
+            set_apart = following.tag not in PROSE or (place == 0 and node.tag == "div")
+            if set_apart and COMMENTS_HEADING.fullmatch(heading.children[0].text):
+                return node.children[:place]
+    return node.children
+
+
 def main_slot(root: Node, weight: Mapping[Node, float]) -> Node:
     """The declared article; else the deepest container that holds the article whole.
 

@@ -150,7 +150,10 @@ def _decoded(source: str) -> str:
 
 def _names(attributes: str) -> tuple[str, ...]:
     values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
-    words = re.findall("[a-z]+", " ".join(values.get(name, "") for name in ("id", "class", "role")))
+    # Numbers tell classes apart, as in "col1"; in an id, or standing alone, they count instances.
+    named = re.findall(r"(?<![a-z0-9])([a-z]+)[0-9]*(?![a-z0-9])", values.get("id", ""))
+    styled = re.findall("[a-z0-9]+", f"{values.get('class', '')} {values.get('role', '')}")
+    words = [word for word in (*named, *styled) if not word.isdigit()]
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         words.append("hidden")
     return tuple(sorted(set(words)))

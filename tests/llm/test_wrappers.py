@@ -112,6 +112,30 @@ def test_a_lone_page_is_judged_by_its_structure(extract, page):
     assert extract([page.format(**parts)]) == [f"Title {parts['a']} {parts['b']}"]
 
 
+PAGES_WITH_UNUSUAL_NAMES = {
+    "run together": "<div id=topNav>Home</div><article>{story}<div class=adSlot2>Buy</div>"
+    "<ol class=commentlist><li>{talk}</ol></article>",
+    "numbered": "<div class=c1>Weather</div><div class=c2>{story}</div><div class=c3>Quiz</div>",
+    "hashed": "<article><h1>Title</h1><div class=f3ad91 id=x7ad2><p>{a}<p>{b}</div></article>",
+    "misleading": "<div class=has-comments>{story}</div><div id=comments><p>{talk}<p>{talk}</div>",
+    "headed list": "<div>{story}<h3>2 Comments</h3><div><p>{talk}</div><div><p>{talk}</div></div>",
+    "headed box": "<article>{story}<div><h2>Kommentare (1)</h2><p>{talk}</div></article>",
+}
+
+
+def test_furniture_is_told_from_the_article_under_unusual_names(extract):
+    parts = {"a": "The first part. " * 9 + "End.", "b": "The second.", "talk": "I say so. " * 12}
+    story = "<h1>Title</h1><p>{a}</p><p>{b}</p>".format(**parts)
+    pages = [page.format(story=story, **parts) for page in PAGES_WITH_UNUSUAL_NAMES.values()]
+    found = dict(zip(PAGES_WITH_UNUSUAL_NAMES, extract(pages, url=None)))
+    assert found == dict.fromkeys(PAGES_WITH_UNUSUAL_NAMES, "Title {a} {b}".format(**parts))
+
+
+def test_an_article_keeps_its_own_section_about_comments(extract):
+    page = "<article><h1>Syntax</h1><section><h2>Comments</h2><p>They start with #.</section>"
+    assert extract([page]) == ["Syntax Comments They start with #."]
+
+
 def test_copies_do_not_turn_an_article_into_template(extract):
     story = "One story that was published again and again. " * 10
     pages = [f"<div><p>{story}</p><p>Edition {n // 3}</p></div>" for n in range(9)]
