@@ -17,6 +17,17 @@ def named(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all columns, to order tied rows alike in every run and in every retried task."""
+    # Spark refuses to hash maps and variants, so those go in as text.
+    return F.xxhash64(
+        *(
+            named(name).cast("string") if "map<" in kind or "variant" in kind else named(name)
+            for name, kind in df.dtypes
+        )
+    )
+
+
 def columns_of_type(df: DataFrame, *types: type) -> list[str]:
     """Names of the columns that have one of the given types, in table order."""
     return [field.name for field in df.schema if isinstance(field.dataType, types)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tablewright.functions.columns import named
+from tablewright.functions.columns import named, row_hash
 from tablewright.runtime.frames import local_frame, union_all
 from tablewright.runtime.sizing import is_small, shuffle_partitions
 
@@ -106,8 +106,7 @@ def _salted(
     marked = df.join(F.broadcast(hot), named(key).eqNullSafe(F.col("_hot_key")), "left")
     parts, turn = F.coalesce(f"{own}_parts", F.lit(1)), F.lit(0)
     if has_hot_keys:
-        content = (named(n).cast("string") if "map<" in kind else named(n) for n, kind in df.dtypes)
-        marked = marked.sortWithinPartitions(F.when(parts > 1, F.xxhash64(*content)))
+        marked = marked.sortWithinPartitions(F.when(parts > 1, row_hash(df)))
         turn = F.xxhash64(F.monotonically_increasing_id())
     # The part is fixed in a step of its own, so that all repeats of a row share it.
     return marked.withColumn(f"{own}_part", F.pmod(turn, parts).cast("int")).select(
