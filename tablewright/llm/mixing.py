@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import named
+from tablewright.functions.columns import named, row_hash
 from tablewright.llm.rows import packed_row
 from tablewright.operators.joins import hot_keys
 from tablewright.runtime.sizing import blocks_for, shuffle_partitions
@@ -54,7 +54,7 @@ def mix_sources(
 
     Null and unlisted sources share the weight under the key None. Without a positive weight a
     document has one row, of nulls, outside the mix. Rows with equal keys are documents of their own
-    and lie side by side, in no set order. An empty table gives no rows.
+    and lie side by side, in an order that a retried task repeats. An empty table gives no rows.
 
     Offsets are summed within hash ranges of each source, so a dominant source fills many tasks,
     and so does a key that a large share of the rows repeat.
@@ -66,6 +66,7 @@ def mix_sources(
         packed_row(docs, OUTPUTS),
         _stream(named(source).cast("string"), [*tickets, *weights]).alias("stream"),
         draw.alias("draw"),
+        row_hash(docs).alias("tie"),
         _units(size).alias("units"),
     )
     rows = _in_buckets(rows)
@@ -73,7 +74,7 @@ def mix_sources(
     carried = buckets.select(*BUCKET, _units_before(["stream"], "floor", "part").alias("base"))
     placed = rows.join(carried, BUCKET).withColumns(
         {
-            "offset": F.col("base") + _units_before(BUCKET, "draw"),
+            "offset": F.col("base") + _units_before(BUCKET, "draw", "tie"),
             "tickets": F.get(_constant(list(tickets.values()), "array<bigint>"), F.col("stream")),
         }
     )
