@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import named
+from tablewright.functions.columns import named, row_hash
 from tablewright.llm.batches import as_text, over_texts, python_values
 from tablewright.llm.components import connected_components
 from tablewright.llm.pigeonring import BITS, hamming_links
@@ -91,7 +91,8 @@ def drop_near_duplicates(
     """Exactly one row of each group of `near_duplicate_groups`, with all its columns.
 
     The smallest key stays, null counting as largest. Keys need not be unique: different texts
-    under one key are different documents, and of repeated rows one stays.
+    under one key are different documents. Of rows that share key and text one stays, and always
+    the same one. An empty table gives no rows.
     """
     identity = F.struct(
         named(key).isNull().alias("unnamed"),
@@ -101,8 +102,8 @@ def drop_near_duplicates(
     texts = docs.select(identity, named(text).alias("text"))
     groups = near_duplicate_groups(texts, "identity", "text", shingle_words, max_distance)
     leaders = groups.where("identity = component_id").select("identity").distinct()
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+    copy = F.row_number().over(Window.partitionBy("identity").orderBy("tie"))
     # With exactly the type of the stored identities, the join reuses the window's partitions.
-    rows = docs.select(identity.cast(leaders.dtypes[0][1]), packed_row(docs, []))
-    single = rows.toDF("identity", "row").withColumn("copy", copy).where("copy = 1")
+    rows = docs.select(identity.cast(leaders.dtypes[0][1]), row_hash(docs), packed_row(docs, []))
+    single = rows.toDF("identity", "tie", "row").withColumn("copy", copy).where("copy = 1")
     return single.join(leaders, "identity").select("row.*")

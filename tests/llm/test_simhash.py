@@ -117,6 +117,13 @@ def test_near_copies_go_and_different_texts_under_one_key_stay(frame):
     assert rows(drop_near_duplicates(table)) == [near[1], (5, "another thing"), (5, "one thing")]
 
 
+def test_the_same_of_several_rows_with_one_key_and_text_stays_in_any_order(frame):
+    docs = [(1, "the same words", f"source {number}") for number in range(9)]
+    tables = (frame("doc_id int, text string, source string", d) for d in (docs, docs[::-1]))
+    first, second = (rows(drop_near_duplicates(table)) for table in tables)
+    assert first == second and len(first) == 1
+
+
 def test_an_empty_table(frame):
     empty = frame("doc_id bigint, text string")
     assert rows(near_duplicate_groups(empty)) == rows(drop_near_duplicates(empty)) == []
