@@ -17,24 +17,25 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """Each linked `node` with the smallest node of its component as `root`; roots have no row.
 
     `links` has two integer columns; null, repeated and self-links mean nothing. Links always
-    point to the smaller node. A pass moves each link on to its target's own smallest target, then
-    contracts blocks of about `links_per_task` links into stars. These are the large and small
-    star steps of Kiveris et al. (2014), and the passes grow with the logarithm of the longest
-    path. Blocks go by the larger node, so the centre of a huge star is shared among all tasks.
+    point to the smaller node. Blocks of about `links_per_task` links are contracted into stars.
+    While stars of different blocks still meet, each link moves on to its target's own smallest
+    target, and the blocks are contracted again. These are the small and large star steps of
+    Kiveris et al. (2014), and the passes grow with the logarithm of the longest path. Blocks go by
+    the larger node, so the centre of a huge star is shared among all tasks.
     """
     directed = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = materialise(directed.where("node != root").distinct())
-    while not _are_stars(edges):
+    moved = edges = materialise(directed.where("node != root").distinct())
+    while True:
         blocks = blocks_for(edges.count(), links_per_task)
+        dealt = moved.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int"))
+        stars = by_block(dealt, "block", blocks).applyInArrow(_contract, edges.schema)
+        edges = supersede(edges, stars.distinct())
+        if _are_stars(edges):
+            return edges
         targets = edges.groupBy("node").agg(F.min("root")).toDF("root", "beyond")
         moved = lookup_join(edges, targets, "root", how="left").select(
-            "node",
-            F.coalesce("beyond", "root").alias("root"),
-            F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int").alias("block"),
+            "node", F.coalesce("beyond", "root").alias("root")
         )
-        stars = by_block(moved, "block", blocks).applyInArrow(_contract, edges.schema)
-        edges = supersede(edges, stars.distinct())
-    return edges
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -69,13 +69,8 @@ def near_duplicate_groups(
     prints = materialise(
         docs.select(named(key).alias("id"), simhash(text, shingle_words).alias("fingerprint"))
     )
-    distinct = materialise(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    roots = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "root")
-    rooted = distinct.join(roots, "fingerprint", "left").selectExpr(
-        "fingerprint", "first_id", "coalesce(root, fingerprint) AS root"
-    )
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = lookup_join(rooted.drop("first_id"), names, "root").drop("root")
+    rooted = _rooted_fingerprints(prints, max_distance)
+    groups = lookup_join(rooted.drop("first_id"), _group_names(rooted), "root").drop("root")
     return lookup_join(prints, groups, "fingerprint").select(
         F.col("id").alias(key), "fingerprint", "component_id"
     )
@@ -98,12 +93,25 @@ def drop_near_duplicates(
         named(key).isNull().alias("unnamed"),
         named(key).alias("key"),
         F.xxhash64(as_text(text)).alias("content"),
-    ).alias("identity")
-    texts = docs.select(identity, named(text).alias("text"))
-    groups = near_duplicate_groups(texts, "identity", "text", shingle_words, max_distance)
-    leaders = groups.where("identity = component_id").select("identity").distinct()
+    )
+    prints = docs.select(identity.alias("id"), simhash(text, shingle_words).alias("fingerprint"))
+    names = _group_names(_rooted_fingerprints(prints, max_distance))
+    leaders = names.select(F.col("component_id").alias("identity"))
     copy = F.row_number().over(Window.partitionBy("identity").orderBy("tie"))
     # With exactly the type of the stored identities, the join reuses the window's partitions.
     rows = docs.select(identity.cast(leaders.dtypes[0][1]), row_hash(docs), packed_row(docs, []))
     single = rows.toDF("identity", "tie", "row").withColumn("copy", copy).where("copy = 1")
     return single.join(leaders, "identity").select("row.*")
+
+
+def _rooted_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct `fingerprint` with its `first_id`, and the `root` of its group."""
+    distinct = materialise(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
+    roots = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "root")
+    return distinct.join(roots, "fingerprint", "left").selectExpr(
+        "fingerprint", "first_id", "coalesce(root, fingerprint) AS root"
+    )
+
+
+def _group_names(rooted: DataFrame) -> DataFrame:
+    return rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
