@@ -31,8 +31,8 @@ QUALIFIERS = frozenset("has layout no with without".split())
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 PROSE = HEADINGS | {TEXT, "blockquote", "p", "pre"}
 SUBHEADINGS = HEADINGS - {"h1"}
-# What looks like a whole article is taken for it from this share of the varying text.
-ARTICLE_SHARE = 0.2
+# A headline and two more blocks are taken for a whole article from this share of the varying text.
+ARTICLE_BLOCKS, ARTICLE_SHARE = 3, 0.2
 
 
 def text_lengths(root: Node, without: Container[Node] = ()) -> dict[Node, int]:
@@ -118,8 +118,8 @@ def _narrower(region: Node, headline: Node | None, weight: Mapping[Node, float])
     """The child that holds the article, unless part of the article would be left outside it."""
 
     def is_whole_article(node: Node) -> bool:
-        paragraphs = sum(weight[paragraph] > 0 for paragraph in _tagged(node, "p"))
-        substantial = paragraphs > 1 and weight[node] >= ARTICLE_SHARE * weight[region]
+        blocks = sum(weight[leaf] > 0 for leaf in _tagged(node, TEXT))
+        substantial = blocks >= ARTICLE_BLOCKS and weight[node] >= ARTICLE_SHARE * weight[region]
         return substantial and headline in node.walk()
 
     containers = [child for child in region.children if child.tag in CONTAINERS]

@@ -118,6 +118,8 @@ PAGES_WITH_UNUSUAL_NAMES = {
     "numbered": "<div class=c1>Weather</div><div class=c2>{story}</div><div class=c3>Quiz</div>",
     "hashed": "<article><h1>Title</h1><div class=f3ad91 id=x7ad2><p>{a}<p>{b}</div></article>",
     "misleading": "<div class=has-comments>{story}</div><div id=comments><p>{talk}<p>{talk}</div>",
+    "no paragraphs": "<div class=a><h1>Title</h1><div>{a}</div><div>{b}</div></div>"
+    "<div class=b><div>{talk}</div><div>{talk}</div></div>",
     "headed list": "<div>{story}<h3>2 Comments</h3><div><p>{talk}</div><div><p>{talk}</div></div>",
     "headed box": "<article>{story}<div><h2>Kommentare (1)</h2><p>{talk}</div></article>",
 }
