@@ -1,56 +1,145 @@
-"""Aligning a page with another page's outline by simple tree matching (Yang, 1991)."""
+"""Aligning a page with another page's outline by simple tree matching (Yang, 1991).
 
-from collections import Counter
-from collections.abc import Iterator
-from itertools import count
+The matching is the heaviest that works top-down and keeps order; a pair weighs 1, with equal
+text 2. Every sibling takes part. Long runs stay affordable because subtrees that differ only in
+text which the other page lacks weigh the same against any partner, and are weighed once.
+"""
 
-from tablewright.llm.dom import TEXT, Node
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, count, islice
+
+import numpy as np
 
-# Siblings of one label repeat one pattern, so an outline keeps this many at each end.
-REPEATS_KEPT = 8
+from tablewright.llm.batches import Memo
+from tablewright.llm.dom import TEXT, Node
 
 # A node's number, label, text digest and children; plain lists, so that it travels as JSON.
 Outline = list
 
 
+@dataclass(eq=False, slots=True)
+class _Kind:
+    """Subtrees that match alike. `most` is their weight against each other.
+
+    `digests` are those of their texts that both pages have, and `bare` is the kind without them.
+    """
+
+    label: str
+    children: tuple["_Kind", ...]
+    most: int
+    digests: frozenset[int]
+    bare: "_Kind | None"
+
+
 def outline_of(node: Node, numbers: Iterator[int] | None = None) -> Outline:
-    """The shape of a tree, with numbered nodes and long runs of alike siblings shortened."""
+    """The shape of a whole tree, with numbered nodes."""
     numbers = numbers or count()
-    number, children = next(numbers), []
-    totals, seen = Counter(child.label for child in node.children), Counter()
-    for child in node.children:
-        seen[child.label] += 1
-        if min(seen[child.label], totals[child.label] - seen[child.label] + 1) <= REPEATS_KEPT:
-            children.append(outline_of(child, numbers))
+    number = next(numbers)
+    children = [outline_of(child, numbers) for child in node.children]
     return [number, node.label, node.digest, children]
 
 
 def align(outline: Outline, root: Node) -> dict[Node, tuple[int, bool]]:
     """For each matched node of the page, its partner's number and whether their texts are equal."""
-    return {node: (number, equal) for node, number, equal in _match(outline, root)[1]}
-
-
-def _match(outline: Outline, node: Node) -> tuple[int, list]:
-    """The heaviest top-down, order-keeping matching; a pair weighs 1, with equal text 2."""
-    number, _, digest, patterns = outline
-    equal = node.tag == TEXT and digest == node.digest
-    pairs = [(node, number, equal)]
-    if not patterns:
-        return 1 + equal, pairs
-
-    # Cell j holds the best weight against the first j patterns, and a linked list of its pairs.
-    cells = [(0, None)] * (len(patterns) + 1)
-    for child in node.children:
-        above, cells, label = cells, cells[:1], child.label
-        for place, pattern in enumerate(patterns):
-            best = above[place + 1] if above[place + 1][0] >= cells[place][0] else cells[place]
-            if pattern[1] == label:
-                weight, below = _match(pattern, child)
-                if above[place][0] + weight > best[0]:
-                    best = above[place][0] + weight, (below, above[place][1])
-            cells.append(best)
-    weight, chosen = cells[-1]
-    while chosen:
-        below, chosen = chosen
-        pairs += below
-    return weight + 1, pairs
+    matcher = _Matcher({node.digest for node in root.walk()}.intersection(_digests(outline)))
+    partners, waiting = {}, [(outline, matcher.kind(outline), root, matcher.kind(outline_of(root)))]
+    while waiting:
+        (number, _, digest, patterns), left, node, right = waiting.pop()
+        partners[node] = number, node.tag == TEXT and digest == node.digest
+        for i, j in matcher.pairs(left.children, right.children):
+            waiting.append((patterns[i], left.children[i], node.children[j], right.children[j]))
+    return partners
+
+
+def _digests(outline: Outline) -> Iterator[int]:
+    waiting = [outline]
+    while waiting:
+        _, label, digest, children = waiting.pop()
+        waiting += children
+        if label == TEXT:
+            yield digest
+
+
+class _Matcher:
+    """The kinds of subtree in two pages that have the `shared` digests in common."""
+
+    def __init__(self, shared: set[int]):
+        self._shared, self._kinds, self._weights = shared, {}, Memo(self._weigh)
+
+    def kind(self, outline: Outline) -> _Kind:
+        _, label, digest, children = outline
+        own = (digest,) if label == TEXT and digest in self._shared else ()
+        return self._intern(label, own, tuple(map(self.kind, children)))
+
+    def pairs(self, left: Sequence[_Kind], right: Sequence[_Kind]) -> list[tuple[int, int]]:
+        """The places of matched siblings. Equal kinds at either end can find no better partner."""
+        head, tail, shorter = 0, 0, min(len(left), len(right))
+        while head < shorter and left[head] is right[head]:
+            head += 1
+        while head + tail < shorter and left[-1 - tail] is right[-1 - tail]:
+            tail += 1
+        found = [(place, place) for place in range(head)]
+        if head + tail < shorter:
+            middles = left[head : len(left) - tail], right[head : len(right) - tail]
+            found += [(head + i, head + j) for i, j in self._heaviest(*middles)]
+        return found + [(len(left) - back, len(right) - back) for back in range(1, tail + 1)]
+
+    def _intern(self, label: str, own: tuple[int, ...], children: tuple[_Kind, ...]) -> _Kind:
+        if (key := (label, own, children)) not in self._kinds:
+            digests, bare = frozenset(own).union(*[child.digests for child in children]), None
+            if digests:
+                bare = self._intern(label, (), tuple(child.bare or child for child in children))
+            most = 1 + len(own) + sum(child.most for child in children)
+            self._kinds[key] = _Kind(label, children, most, digests, bare)
+        return self._kinds[key]
+
+    def _weigh(self, pair: tuple[_Kind, _Kind]) -> int:
+        left, right = pair
+        if left is right:
+            return left.most
+        if left.label != right.label:
+            return 0
+        matched = self.pairs(left.children, right.children)
+        return 1 + sum(self._weights[left.children[i], right.children[j]] for i, j in matched)
+
+    def _heaviest(self, left: Sequence[_Kind], right: Sequence[_Kind]) -> Iterator[tuple[int, int]]:
+        """Row j of the table holds the best weights of `right[:j]` against each start of `left`.
+
+        Only every so many rows are stored; those between are worked out again on the way back.
+        """
+        weights_of, stride = self._weights_against(left), max(64, math.isqrt(len(right)))
+
+        def advance(above: np.ndarray, kind: _Kind) -> np.ndarray:
+            row = above.copy()
+            np.maximum(above[1:], above[:-1] + weights_of(kind), out=row[1:])
+            return np.maximum.accumulate(row)
+
+        starts, place = range(0, len(right), stride), len(left)
+        table = accumulate(right[: starts[-1]], advance, initial=np.zeros(place + 1, np.int64))
+        for start, stored in reversed(list(zip(starts, islice(table, 0, None, stride)))):
+            rows = list(accumulate(right[start : start + stride], advance, initial=stored))
+            for j in reversed(range(len(rows) - 1)):
+                if (best := rows[j + 1][place]) > rows[j][place]:
+                    place = int(rows[j + 1].searchsorted(best)) - 1
+                    yield place, start + j
+
+    def _weights_against(self, siblings: Sequence[_Kind]) -> Callable[[_Kind], np.ndarray]:
+        """A kind's weight against each sibling; without a common text, their shapes decide it."""
+        kinds, shapes, holders = {}, {}, defaultdict(list)
+        kind_at = np.array([kinds.setdefault(kind, len(kinds)) for kind in siblings])
+        shape_of = np.array([shapes.setdefault(kind.bare or kind, len(shapes)) for kind in kinds])
+        for kind in kinds:
+            for digest in kind.digests:
+                holders[digest].append(kind)
+
+        def weights_of(kind: _Kind) -> np.ndarray:
+            by_shape = [self._weights[shape, kind.bare or kind] for shape in shapes]
+            found = np.array(by_shape)[shape_of]
+            for other in {other for digest in kind.digests for other in holders[digest]}:
+                found[kinds[other]] = self._weights[other, kind]
+            return found[kind_at]
+
+        return weights_of

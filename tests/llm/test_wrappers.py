@@ -1,6 +1,7 @@
 """Main-text extraction on sample pages, and on sites that are made up for the tests."""
 
 import html
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -150,6 +151,39 @@ def test_long_pages_stay_whole(extract):
     assert extract(pages) == [" ".join(lines) for lines in articles]
 
 
+@pytest.mark.parametrize(("tag", "copies"), [("div", 1), ("article", 9)])
+def test_a_long_page_and_its_copies_keep_both_ends(extract, tag, copies):
+    lines = [f"Paragraph {n} of a long story." for n in range(40)]
+    page = f"<{tag}><h1>Title</h1><p>{'<p>'.join(lines)}</{tag}>"
+    assert extract([page] * copies) == [" ".join(["Title", *lines])] * copies
+
+
+def heaviest_matching(left, right):
+    """The weight of simple tree matching, cell by cell."""
+    if left.label != right.label:
+        return 0
+    cells = [0] * (len(left.children) + 1)
+    for child in right.children:
+        above, cells = cells, [0]
+        for n, other in enumerate(left.children):
+            cells.append(max(cells[n], above[n + 1], above[n] + heaviest_matching(other, child)))
+    return 1 + bool(left.text and left.text == right.text) + cells[-1]
+
+
+@pytest.mark.parametrize("length", [6, 30, 200])
+def test_the_matching_is_the_heaviest_over_all_siblings(length):
+    draw = random.Random(length)
+    blocks = ["<p>{}</p>", "<h2>{}</h2>", "<div><p>{}<p>{}</div>", "<div>{}<ul><li>{}</ul></div>"]
+
+    def page():
+        chosen = draw.choices(blocks, k=draw.randint(length // 2, length))
+        return parse("".join(block.format(*draw.choices(range(length), k=2)) for block in chosen))
+
+    for left, right in ((page(), page()) for _ in range(15)):
+        weight = sum(1 + equal for _, equal in align(outline_of(left), right).values())
+        assert weight == heaviest_matching(left, right)
+
+
 def test_nulls_clashing_columns_and_an_empty_table(frame):
     layout = "url string, html string, text int, host int"
     pages = [(None, None), ("http://a/", ""), ("http://a/", "bare  text"), *[(None, "<p>x")] * 2]
