@@ -1,16 +1,20 @@
-"""The main text of web pages, by inducing each host's template from all of its pages.
+"""The main text of web pages, by inducing each host's templates from all of its pages.
 
 One page per host serves as the outline that the others are aligned with. Counting over these
 alignments shows which nodes are constant, and so template, and how much varying text each slot
 holds. The article is the slot with most of it. Menus, adverts and comments vary too, so nodes
 whose markup declares them to be such are set aside beforehand.
+
+A page's route is the chain of containers around what its own structure suggests is the article.
+Pages whose route the host's outline lacks have another template, and each such route gets a further
+wrapper, induced in the same way from the pages that take it.
 """
 
 import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
@@ -18,7 +22,7 @@ from tablewright.llm.articles import main_slot, running_text, text_lengths, with
 from tablewright.llm.batches import as_text, over_texts, python_values
 from tablewright.llm.dom import Node, parse
 from tablewright.llm.rows import packed_row
-from tablewright.llm.tree_matching import align, outline_of
+from tablewright.llm.tree_matching import Outline, align, outline_of
 from tablewright.llm.urls import url_host
 from tablewright.operators.joins import lookup_join
 from tablewright.runtime.storage import materialise
@@ -31,6 +35,7 @@ WITNESS_VARIATION = 0.2
 CONSTANT_SHARE = 0.8
 # Inside a declared article, this many witnesses must agree before text counts as template.
 ARTICLE_WITNESSES = 4
+SHAPE = pa.struct({"skeleton": pa.string(), "route": pa.string()})
 OBSERVATION = pa.struct({"node": pa.int32(), "equal": pa.bool_(), "varying": pa.int64()})
 
 
@@ -53,50 +58,122 @@ def extract_main_text(
         F.nullif(url_host(named(url)), F.lit("")).alias("host"),
         as_text(html).alias("html"),
     )
-    wrappers = induce_wrappers(documents.select("host", "html"))
+    skeletons = _skeletons(documents)
+    wrappers, key = induce_wrappers(skeletons)
+    if key == "template":
+        route = over_texts(_route_all, "html", "string")
+        documents = documents.withColumn("template", _template(route))
     extract = F.arrow_udf(_extract_all, "string")
-    return lookup_join(documents, wrappers, "host", how="left").select(
-        "row.*", extract("html", "outline", "slots").alias(output)
+    return lookup_join(documents, wrappers, key, how="left").select(
+        "row.*", extract("html", "wrappers").alias(output)
     )
 
 
-def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """From `host` and `html`, each host's `outline` and the `slots` of its nodes, both as JSON.
+def induce_wrappers(skeletons: DataFrame) -> tuple[DataFrame, str]:
+    """The `wrappers` that apply to pages, as a JSON list, and the column to look them up by.
+
+    That is `host` if one outline serves each host. Otherwise it is `template`, and the host's
+    wrapper is followed by that of the route, if it has one.
+    """
+    outlines = _outlines(skeletons, "host")
+    common = _wrappers(skeletons, outlines, "host")
+    templates = skeletons.select("host", "route", "template").distinct()
+    lacks_route = F.arrow_udf(_lacks_route_all, "boolean")("outline", "route")
+    apart = materialise(
+        lookup_join(templates, outlines, "host").where(lacks_route).select("template")
+    )
+
+    def listed(*columns: str) -> Column:
+        return F.concat(F.lit("["), F.concat_ws(",", *columns), F.lit("]")).alias("wrappers")
+
+    if apart.isEmpty():
+        return materialise(common.select("host", listed("wrapper"))), "host"
+    others = materialise(lookup_join(skeletons, apart, "template"))
+    further = _wrappers(others, _outlines(others, "template"), "template")
+    both = lookup_join(templates, materialise(common), "host", how="left").join(
+        further.withColumnRenamed("wrapper", "own"), "template", "left"
+    )
+    return materialise(both.select("template", listed("wrapper", "own"))), "template"
+
+
+def _skeletons(pages: DataFrame) -> DataFrame:
+    """The `host`, `skeleton`, `route` and `template` of the pages that have a host and markup."""
+    hosted = pages.where("host IS NOT NULL AND contains(html, '<')")
+    shape = over_texts(_skeleton_all, "html", "struct<skeleton string, route string>")
+    shapes = hosted.select("host", shape.alias("shape")).select("host", "shape.*")
+    return materialise(shapes.withColumn("template", _template(F.col("route"))))
+
+
+def _template(route: Column) -> Column:
+    return F.concat("host", F.md5(route))
+
+
+def _wrappers(skeletons: DataFrame, outlines: DataFrame, key: str) -> DataFrame:
+    """Per `key`, the `wrapper`: its outline and the slots of the outline's nodes, as a JSON pair.
 
     A slot says on how many `pages` the node was found, on how many its text was `equal` to the
     outline's, and the mean length of the `varying` text below it.
     """
-    hosted = pages.where("host IS NOT NULL AND contains(html, '<')")
-    skeleton = over_texts(_skeleton_all, "html", "string").alias("skeleton")
-    skeletons = materialise(hosted.select("host", skeleton))
-    outlines = materialise(_outlines(skeletons))
     observe = F.arrow_udf(_observe_all, "array<struct<node int, equal boolean, varying bigint>>")
-    aligned = lookup_join(skeletons, outlines, "host")
-    seen = aligned.select("host", F.inline(observe("skeleton", "outline")))
-    nodes = seen.groupBy("host", "node").agg(
+    aligned = lookup_join(skeletons.select(key, "skeleton"), outlines, key)
+    seen = aligned.select(key, F.inline(observe("skeleton", "outline")))
+    nodes = seen.groupBy(key, "node").agg(
         F.count("*").alias("pages"),
         F.count_if("equal").alias("equal"),
         (F.sum("varying") / F.count("*")).alias("varying"),
     )
     slot = F.struct("node", "pages", "equal", "varying")
-    slots = nodes.groupBy("host").agg(F.to_json(F.collect_list(slot)).alias("slots"))
-    return materialise(outlines.join(slots, "host"))
+    slots = nodes.groupBy(key).agg(F.to_json(F.collect_list(slot)).alias("slots"))
+    wrapper = "concat('[', outline, ',', slots, ']') AS wrapper"
+    return outlines.join(slots, key).selectExpr(key, wrapper)
 
 
-def _outlines(skeletons: DataFrame) -> DataFrame:
-    """Per host, the outline of the smallest skeleton with the commonest set of labels."""
+def _outlines(skeletons: DataFrame, key: str) -> DataFrame:
+    """Per `key`, the outline of the smallest skeleton with the commonest set of labels."""
     labels = F.array_distinct(F.regexp_extract_all("skeleton", F.lit(LABEL), 0))
-    layouts = skeletons.groupBy("host", F.xxhash64(F.sort_array(labels)).alias("layout")).agg(
+    layouts = skeletons.groupBy(key, F.xxhash64(F.sort_array(labels)).alias("layout")).agg(
         F.count("*").alias("pages"),
         F.expr("min((octet_length(skeleton), skeleton)).skeleton AS skeleton"),
     )
-    typical = layouts.groupBy("host").agg(F.expr("max_by(skeleton, (pages, layout)) AS skeleton"))
-    return typical.select("host", over_texts(_outline_all, "skeleton", "string").alias("outline"))
+    typical = layouts.groupBy(key).agg(F.expr("max_by(skeleton, (pages, layout)) AS skeleton"))
+    outline = over_texts(_outline_all, "skeleton", "string")
+    return materialise(typical.select(key, outline.alias("outline")))
+
+
+def _roots(pages: pa.Array) -> Iterator[Node]:
+    return (without_furniture(parse(page)) for page in python_values(pages))
 
 
 def _skeleton_all(pages: pa.Array) -> pa.Array:
-    roots = (without_furniture(parse(page)) for page in python_values(pages))
-    return pa.array([json.dumps(root.skeleton()) for root in roots], pa.string())
+    return pa.array([(json.dumps(root.skeleton()), _route(root)) for root in _roots(pages)], SHAPE)
+
+
+def _route_all(pages: pa.Array) -> pa.Array:
+    return pa.array(map(_route, _roots(pages)), pa.string())
+
+
+def _route(root: Node) -> str:
+    """The labels down to the likely article, or the longest block of a flat page, as JSON."""
+    lengths = text_lengths(root)
+    node, labels = main_slot(root, lengths), []
+    if node is root:
+        node = max(root.children, key=lengths.get, default=root)
+    parents = {child: parent for parent in lengths for child in parent.children}
+    while node is not root:
+        labels.append(node.label)
+        node = parents[node]
+    return json.dumps(labels[::-1])
+
+
+def _lacks_route_all(outlines: pa.Array, routes: pa.Array) -> pa.Array:
+    pairs = zip(python_values(outlines), python_values(routes))
+    return pa.array([not _has_route(*map(json.loads, pair)) for pair in pairs], pa.bool_())
+
+
+def _has_route(outline: Outline, route: list[str]) -> bool:
+    return not route or any(
+        child[1] == route[0] and _has_route(child, route[1:]) for child in outline[-1]
+    )
 
 
 def _trees(skeletons: pa.Array) -> Iterator[Node]:
@@ -112,12 +189,12 @@ def _observe_all(skeletons: pa.Array, outlines: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(OBSERVATION))
 
 
-def _extract_all(pages: pa.Array, outlines: pa.Array, slots: pa.Array) -> pa.Array:
-    return pa.array(map(_extract, *map(python_values, (pages, outlines, slots))), pa.string())
+def _extract_all(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
+    return pa.array(map(_extract, _roots(pages), python_values(wrappers)), pa.string())
 
 
 def _observe(root: Node, outline: str) -> list[tuple[int, bool, int]]:
-    """What one page shows about the nodes of its host's outline."""
+    """What one page shows about the nodes of an outline."""
     partners = align(json.loads(outline), root)
     varying = text_lengths(root, {node for node, (_, equal) in partners.items() if equal})
     if varying[root] <= WITNESS_VARIATION * text_lengths(root)[root]:
@@ -125,16 +202,15 @@ def _observe(root: Node, outline: str) -> list[tuple[int, bool, int]]:
     return [(number, equal, varying[node]) for node, (number, equal) in partners.items()]
 
 
-def _extract(page: str, outline: str | None, slots: str | None) -> str:
-    root = without_furniture(parse(page))
-    by_number = {slot["node"]: slot for slot in json.loads(slots or "[]")}
-    partners = align(json.loads(outline), root) if outline else {}
-    slot_of = {node: by_number[n] for node, (n, _) in partners.items() if n in by_number}
-    witnesses = {
-        node: slot["equal"]
-        for node, slot in slot_of.items()
-        if partners[node][1] and slot["equal"] >= CONSTANT_SHARE * slot["pages"]
-    }
+def _extract(root: Node, wrappers: str | None) -> str:
+    slot_of, witnesses = {}, {}
+    for outline, slots in json.loads(wrappers or "[]"):
+        by_number = {slot["node"]: slot for slot in slots}
+        for node, (number, equal) in align(outline, root).items():
+            if slot := by_number.get(number):
+                slot_of[node] = slot
+                if equal and slot["equal"] >= CONSTANT_SHARE * slot["pages"]:
+                    witnesses[node] = max(slot["equal"], witnesses.get(node, 0))
     own = text_lengths(root, witnesses)
     weight = own | {node: slot["varying"] for node, slot in slot_of.items() if own[node]}
     article = main_slot(root, weight)

@@ -89,6 +89,17 @@ def test_an_unmarked_template_is_learnt_from_the_host(extract, either_plan):
     assert all("Tell your friends" in text for text in without_evidence)
 
 
+@pytest.mark.parametrize("around", ["{}", "<div id=page>{}</div>"], ids=["bare", "wrapped"])
+def test_every_template_of_a_host_is_learnt(extract, either_plan, around):
+    blog = "<section class=blog><h1>{title}</h1>{body}<p>Thanks for reading.</p></section>"
+    shop = "<div class=shop><h1>{title}</h1><p>Prices may change.</p>{body}</div>"
+    counts = {UNMARKED: 9, blog: 5, shop: 3}
+    sites = (site(around.format(template), count) for template, count in counts.items())
+    pages, articles = zip(*(page for found in sites for page in found))
+    quoting = around.format(blog).format(title="Odd", body="<blockquote>One quote.</blockquote>")
+    assert extract([*pages, quoting]) == [*articles, "Odd One quote."]
+
+
 def test_a_notice_inside_every_article_goes_but_a_frequent_line_stays(extract):
     stories = [f"Story {n} in its own words. " * 5 for n in range(12)]
     lines = ["Often said." if n % 2 == 0 else f"Line {n}." for n in range(12)]
