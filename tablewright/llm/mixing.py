@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named, row_hash
+from tablewright.llm.pfair import deadline, one_period, release
 from tablewright.llm.rows import packed_row
 from tablewright.operators.joins import hot_keys
-from tablewright.runtime.sizing import blocks_for, shuffle_partitions
+from tablewright.runtime.sizing import blocks_for, is_small, shuffle_partitions
 from tablewright.runtime.storage import materialise
 
 RESOLUTION = 5000
@@ -81,8 +82,11 @@ def mix_sources(
     reached = F.expr(f"sequence(offset div {block_size}, (offset + units - 1) div {block_size})")
     parts = placed.withColumn("block", F.explode_outer(F.when(F.col("tickets") > 0, reached)))
 
-    # One row per slot of the period, so its size is bounded by the parameters.
-    order = F.broadcast(_one_period(docs.sparkSession, list(tickets.values())))
+    order = one_period(docs.sparkSession, [(count, 1) for count in tickets.values()])
+    order = materialise(order.withColumnRenamed("group", "stream"))
+    # A short period has too few turns to spread the rows over the tasks of a shuffled join.
+    if period <= RESOLUTION or is_small(order):
+        order = F.broadcast(order)
     if slots is None:
         slots = _first_empty_slot(buckets, order, list(tickets.values()), block_size)
     scheduled = parts.withColumn("turn", F.expr("block % tickets")).join(
@@ -96,8 +100,8 @@ def mix_sources(
         "block",
         F.when(lead.isNotNull(), F.greatest(-lead, F.lit(0))).alias("start"),
         F.when(lead.isNotNull(), F.least(block_size - lead, "units")).alias("end"),
-        _release(F.col("block"), F.col("tickets"), period).alias("release"),
-        _deadline(F.col("block"), F.col("tickets"), period).alias("deadline"),
+        release(F.col("block"), F.col("tickets"), period).alias("release"),
+        deadline(F.col("block"), F.col("tickets"), period).alias("deadline"),
         slot.alias("slot"),
         (slot * block_size + F.greatest(lead, F.lit(0))).alias("position"),
         F.coalesce(slot < slots, F.lit(False)).alias("in_mix"),
@@ -111,19 +115,13 @@ def damped_quotas(
     size: Column | None = None,
     block_size: int = 1,
     named_sources: int = NAMED_SOURCES,
-    resolution: int = RESOLUTION,
 ) -> dict[str | None, int]:
     """Blocks to take from each source so that none dominates: weights whose sum is a mix's length.
 
     The typical size is the geometric mean, over all units, of the size of their source. Sources
     up to it are taken whole; a source r times as large gets r ** `exponent` times as much. Null
     sources and those beyond the `named_sources` largest are pooled under None, and taken whole.
-
-    Quotas are rounded up to a common step, so that a mix of this `resolution` follows them
-    exactly. However long it is, no source then gets less than it is due.
     """
-    if named_sources + 1 >= resolution:
-        raise ValueError("The resolution must exceed the number of sources")
     units = docs.select(named(source).cast("string").alias("name"), _units(size).alias("units"))
     sources = units.groupBy("name").agg(F.sum("units").alias("n"))
     sums = sources.rollup("name").agg(
@@ -140,8 +138,7 @@ def damped_quotas(
     due = {name: min(n, round(typical * (n / typical) ** exponent)) for name, n in blocks.items()}
     if pooled := largest[0].units - sum(row.units for row in largest[1:]):
         due[None] = blocks_for(pooled, block_size)
-    step = blocks_for(sum(due.values()), resolution - len(due))
-    return {name: step * blocks_for(quota, step) for name, quota in due.items()}
+    return due
 
 
 def _in_buckets(rows: DataFrame) -> DataFrame:
@@ -172,32 +169,6 @@ def _tickets(weights: Mapping[str | None, float], resolution: int) -> dict[str |
     return {name: count // math.gcd(*counts) for name, count in zip(names, counts)}
 
 
-def _one_period(spark: SparkSession, tickets: list[int]) -> DataFrame:
-    """The `phase` in the period at which each `stream` has each `turn`; ties go by name."""
-    period, shares = sum(tickets), _constant(tickets, "array<bigint>")
-
-    def fill(state: Column, slot: Column) -> Column:
-        def offer(turn: Column, stream: Column) -> Column:
-            due = _deadline(turn, shares[stream], period)
-            block = F.struct(due.alias("deadline"), stream.alias("stream"), turn.alias("turn"))
-            return F.when(_release(turn, shares[stream], period) <= slot, block)
-
-        def serve(block: Column) -> Column:
-            turns = F.transform(state.turns, lambda n, at: n + (at == block.stream).cast("int"))
-            return F.struct(turns.alias("turns"), F.array_append(state.done, block).alias("done"))
-
-        earliest = F.array_min(F.transform(state.turns, offer))
-        return F.transform(F.array(earliest), serve)[0]
-
-    idle = _constant(
-        {"turns": [0] * len(tickets), "done": []},
-        "turns array<bigint>, done array<struct<deadline bigint, stream int, turn bigint>>",
-    )
-    blocks = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), idle, fill).done
-    numbered = spark.range(1, numPartitions=1).select(F.posexplode(blocks).alias("phase", "block"))
-    return numbered.select("block.stream", "block.turn", "phase")
-
-
 def _first_empty_slot(
     buckets: DataFrame, order: DataFrame, tickets: list[int], block_size: int
 ) -> int:
@@ -208,14 +179,6 @@ def _first_empty_slot(
     return empty.selectExpr(f"min(blocks div tickets * {sum(tickets)} + phase)").first()[0]
 
 
-def _release(block: Column, tickets: Column, period: int) -> Column:
-    return F.call_function("div", block * period, tickets)
-
-
-def _deadline(block: Column, tickets: Column, period: int) -> Column:
-    return F.call_function("div", (block + 1) * period + tickets - 1, tickets)
-
-
 def _stream(source: Column, names: list[str | None]) -> Column:
     """The source's first place in `names`; for unlisted sources that of None, or else -1."""
     place = F.array_position(_constant(names, "array<string>"), source).cast("int")

@@ -50,7 +50,8 @@ def balanced_mix(docs: DataFrame) -> DataFrame:
     """`mix_sources` by the documents' `n_chars`, with the share of oversized sources damped."""
     blocks = {"size": F.col("n_chars"), "block_size": BLOCK_CHARACTERS}
     quotas = damped_quotas(docs, **blocks)
-    return mix_sources(docs, quotas, sum(quotas.values()), keys=("doc_id", "n_chars"), **blocks)
+    slots = sum(quotas.values())
+    return mix_sources(docs, quotas, slots, keys=("doc_id", "n_chars"), resolution=slots, **blocks)
 
 
 def bpe_round_trip(
