@@ -11,26 +11,27 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named, row_hash
 from tablewright.llm.pfair import deadline, one_period, release
 from tablewright.llm.rows import packed_row
 from tablewright.operators.joins import hot_keys
-from tablewright.runtime.sizing import blocks_for, is_small, shuffle_partitions
+from tablewright.runtime.frames import local_frame
+from tablewright.runtime.sizing import is_small, shuffle_partitions
 from tablewright.runtime.storage import materialise
 
 RESOLUTION = 5000
-NAMED_SOURCES = 500
 BUCKETS_PER_PARTITION = 8
 BUCKET = ["stream", "floor", "part"]
+STREAMS = "stream int, tickets bigint, group int, members bigint, member bigint"
 OUTPUTS = ("weight", "block", "start", "end", "release", "deadline", "slot", "position", "in_mix")
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float],
+    weights: Mapping[str | None, float] | DataFrame,
     slots: int | None = None,
     source: str = "source",
     keys: Sequence[str] = ("doc_id",),
@@ -57,15 +58,25 @@ def mix_sources(
     document has one row, of nulls, outside the mix. Rows with equal keys are documents of their own
     and lie side by side, in an order that a retried task repeats. An empty table gives no rows.
 
+    `weights` may also be a table with one row per `source` and its whole `quota`, as `quota_table`
+    gives. It may list any number of sources, null is one like any other, and nothing is rounded.
+
     Offsets are summed within hash ranges of each source, so a dominant source fills many tasks,
     and so does a key that a large share of the rows repeat.
     """
-    tickets = _tickets(weights, resolution)
-    period = sum(tickets.values())
+    name = named(source).cast("string")
+    if isinstance(weights, DataFrame):
+        stream, (streams, groups) = _source_key(name), _grouped_streams(weights)
+    else:
+        tickets = _tickets(weights, resolution)
+        stream, groups = _stream(name, [*tickets, *weights]), [(n, 1) for n in tickets.values()]
+        listed = [(place, n, place, 1, 0) for place, n in enumerate(tickets.values())]
+        streams = local_frame(docs.sparkSession, listed, STREAMS)
+    period = sum(count * members for count, members in groups)
     draw = F.xxhash64(F.lit(seed), *map(named, keys))
     rows = docs.select(
         packed_row(docs, OUTPUTS),
-        _stream(named(source).cast("string"), [*tickets, *weights]).alias("stream"),
+        stream.alias("stream"),
         draw.alias("draw"),
         row_hash(docs).alias("tie"),
         _units(size).alias("units"),
@@ -73,25 +84,20 @@ def mix_sources(
     rows = _in_buckets(rows)
     buckets = rows.groupBy(BUCKET).agg(F.sum("units").alias("units"))
     carried = buckets.select(*BUCKET, _units_before(["stream"], "floor", "part").alias("base"))
-    placed = rows.join(carried, BUCKET).withColumns(
-        {
-            "offset": F.col("base") + _units_before(BUCKET, "draw", "tie"),
-            "tickets": F.get(_constant(list(tickets.values()), "array<bigint>"), F.col("stream")),
-        }
+    placed = rows.join(carried.join(streams, "stream", "left"), BUCKET).withColumn(
+        "offset", F.col("base") + _units_before(BUCKET, "draw", "tie")
     )
     reached = F.expr(f"sequence(offset div {block_size}, (offset + units - 1) div {block_size})")
     parts = placed.withColumn("block", F.explode_outer(F.when(F.col("tickets") > 0, reached)))
 
-    order = one_period(docs.sparkSession, [(count, 1) for count in tickets.values()])
-    order = materialise(order.withColumnRenamed("group", "stream"))
+    order = materialise(one_period(docs.sparkSession, groups))
     # A short period has too few turns to spread the rows over the tasks of a shuffled join.
     if period <= RESOLUTION or is_small(order):
         order = F.broadcast(order)
     if slots is None:
-        slots = _first_empty_slot(buckets, order, list(tickets.values()), block_size)
-    scheduled = parts.withColumn("turn", F.expr("block % tickets")).join(
-        order, ["stream", "turn"], "left"
-    )
+        stock = buckets.groupBy("stream").agg(F.ceil(F.sum("units") / block_size).alias("block"))
+        slots = _first_empty_slot(stock, streams, order, period)
+    scheduled = _with_phase(parts, order)
     slot = F.expr(f"block div tickets * {period} + phase")
     lead = F.col("offset") - F.col("block") * block_size
     return scheduled.select(
@@ -108,37 +114,66 @@ def mix_sources(
     )
 
 
+def quota_table(
+    docs: DataFrame,
+    exponent: float = 0.5,
+    source: str = "source",
+    size: Column | None = None,
+    block_size: int = 1,
+) -> DataFrame:
+    """The `quota` of blocks to take from each `source` so that none dominates.
+
+    The typical size is the geometric mean, over all units, of the size of their source. Sources
+    up to it are taken whole; a source r times as large gets r ** `exponent` times as much. Null is
+    a source like any other. The quotas are weights whose sum is the length of the mix.
+    """
+    units = docs.select(named(source).cast("string").alias("source"), _units(size).alias("units"))
+    sources = materialise(units.groupBy("source").agg(F.sum("units").alias("units")))
+    blocks = F.expr(f"(units + {block_size - 1}) div {block_size}")
+    mean = F.exp(F.sum(F.col("units") * F.ln(blocks)) / F.sum("units"))
+    typical = sources.agg(mean).first()[0] or 1.0
+    damped = F.rint(typical * (blocks / typical) ** exponent).cast("bigint")
+    return sources.select("source", F.least(blocks, damped).alias("quota"))
+
+
 def damped_quotas(
     docs: DataFrame,
     exponent: float = 0.5,
     source: str = "source",
     size: Column | None = None,
     block_size: int = 1,
-    named_sources: int = NAMED_SOURCES,
+    named_sources: int | None = None,
 ) -> dict[str | None, int]:
-    """Blocks to take from each source so that none dominates: weights whose sum is a mix's length.
+    """`quota_table` as a dictionary, for weights that are to be read or adjusted by hand.
 
-    The typical size is the geometric mean, over all units, of the size of their source. Sources
-    up to it are taken whole; a source r times as large gets r ** `exponent` times as much. Null
-    sources and those beyond the `named_sources` largest are pooled under None, and taken whole.
+    With `named_sources`, only so many of the largest are listed; the rest are added up under None.
     """
-    units = docs.select(named(source).cast("string").alias("name"), _units(size).alias("units"))
-    sources = units.groupBy("name").agg(F.sum("units").alias("n"))
-    sums = sources.rollup("name").agg(
-        F.sum("n").alias("units"),
-        F.expr(f"exp(sum(n * ln(ceil(n / {block_size}))) / sum(n))").alias("typical"),
-        F.grouping("name").alias("all"),
+    quotas = quota_table(docs, exponent, source, size, block_size)
+    listed = quotas.where("source IS NOT NULL").orderBy(F.desc("quota"), "source")
+    due = dict(listed.collect() if named_sources is None else listed.take(named_sources))
+    rest = (quotas.agg(F.sum("quota")).first()[0] or 1) - sum(due.values())
+    return due | {None: rest} if rest else due
+
+
+def _grouped_streams(quotas: DataFrame) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """The `STREAMS` of a table of quotas, and the tickets and size of each group of equal ones.
+
+    Members are numbered within hash ranges, so that a group of any size fills many tasks.
+    """
+    tickets, draw = F.col("quota").cast("bigint"), F.xxhash64("stream")
+    streams = quotas.where(tickets > 0).select(
+        _source_key(F.col("source").cast("string")).alias("stream"), tickets.alias("tickets")
     )
-    listed = sums.where("all = 1 OR name IS NOT NULL")
-    largest = listed.orderBy(F.desc("all"), F.desc("units"), "name").take(named_sources + 1)
-    if not largest:
-        return {None: 1}
-    typical = largest[0].typical
-    blocks = {row.name: blocks_for(row.units, block_size) for row in largest[1:]}
-    due = {name: min(n, round(typical * (n / typical) ** exponent)) for name, n in blocks.items()}
-    if pooled := largest[0].units - sum(row.units for row in largest[1:]):
-        due[None] = blocks_for(pooled, block_size)
-    return due
+    groups = sorted(map(tuple, streams.groupBy("tickets").count().collect())) or [(1, 1)]
+    listed = [(count, place, members) for place, (count, members) in enumerate(groups)]
+    sizes = local_frame(quotas.sparkSession, listed, "tickets bigint, group int, members bigint")
+    ranged = streams.withColumns({"draw": draw, "floor": F.shiftright(draw, 54), "units": F.lit(1)})
+    ranges = ranged.groupBy("tickets", "floor").agg(F.sum("units").alias("units"))
+    carried = ranges.select("tickets", "floor", _units_before(["tickets"], "floor").alias("base"))
+    member = F.col("base") + _units_before(["tickets", "floor"], "draw", "stream")
+    numbered = ranged.join(carried, ["tickets", "floor"]).withColumn("member", member)
+    grouped = numbered.join(F.broadcast(sizes), "tickets")
+    return materialise(grouped.select("stream", "tickets", "group", "members", "member")), groups
 
 
 def _in_buckets(rows: DataFrame) -> DataFrame:
@@ -169,14 +204,19 @@ def _tickets(weights: Mapping[str | None, float], resolution: int) -> dict[str |
     return {name: count // math.gcd(*counts) for name, count in zip(names, counts)}
 
 
-def _first_empty_slot(
-    buckets: DataFrame, order: DataFrame, tickets: list[int], block_size: int
-) -> int:
-    stock = buckets.groupBy("stream").agg(F.ceil(F.sum("units") / block_size).alias("blocks"))
-    slots = order.join(stock, "stream", "left").fillna(0, "blocks")
-    slots = slots.withColumn("tickets", _constant(tickets, "array<bigint>")[F.col("stream")])
-    empty = slots.where("turn = blocks % tickets")
-    return empty.selectExpr(f"min(blocks div tickets * {sum(tickets)} + phase)").first()[0]
+def _with_phase(blocks: DataFrame, order: DataFrame) -> DataFrame:
+    turn = F.expr("block % tickets * members + member")
+    return blocks.withColumn("turn", turn).join(order, ["group", "turn"], "left")
+
+
+def _first_empty_slot(stock: DataFrame, streams: DataFrame, order: DataFrame, period: int) -> int:
+    lacking = _with_phase(streams.join(stock, "stream", "left").fillna(0, "block"), order)
+    return lacking.selectExpr(f"min(block div tickets * {period} + phase)").first()[0] or 0
+
+
+def _source_key(source: Column) -> Column:
+    """A join key that is never null, and tells a null source from an empty name."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
 
 
 def _stream(source: Column, names: list[str | None]) -> Column:

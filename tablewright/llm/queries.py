@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.batches import limit_batch_bytes
 from tablewright.llm.bpe import BytePairCodec
-from tablewright.llm.mixing import damped_quotas, mix_sources
+from tablewright.llm.mixing import mix_sources, quota_table
 from tablewright.llm.quality import MIN_SCORE, score_quality
 from tablewright.llm.randomness import fit_randomness_model, labelled_samples
 from tablewright.llm.search import quantise, top_k_search
@@ -49,9 +49,9 @@ def default_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
 def balanced_mix(docs: DataFrame) -> DataFrame:
     """`mix_sources` by the documents' `n_chars`, with the share of oversized sources damped."""
     blocks = {"size": F.col("n_chars"), "block_size": BLOCK_CHARACTERS}
-    quotas = damped_quotas(docs, **blocks)
-    slots = sum(quotas.values())
-    return mix_sources(docs, quotas, slots, keys=("doc_id", "n_chars"), resolution=slots, **blocks)
+    quotas = quota_table(docs, **blocks)
+    slots = quotas.agg(F.sum("quota")).first()[0] or 0
+    return mix_sources(docs, quotas, slots, keys=("doc_id", "n_chars"), **blocks)
 
 
 def bpe_round_trip(
