@@ -19,13 +19,21 @@ def named(name: str) -> Column:
 
 def row_hash(df: DataFrame) -> Column:
     """A hash of all columns, to order tied rows alike in every run and in every retried task."""
-    # Spark refuses to hash maps and variants, so those go in as text.
-    return F.xxhash64(
-        *(
-            named(name).cast("string") if "map<" in kind or "variant" in kind else named(name)
-            for name, kind in df.dtypes
-        )
-    )
+    return F.xxhash64(*_hashable(df))
+
+
+def row_digest(df: DataFrame) -> Column:
+    """128 bits, as `high` and `low`, that stand for a row's whole content, nulls included."""
+    cells = [*(named(name).isNull() for name in df.columns), *_hashable(df)]
+    return F.struct(*(F.xxhash64(F.lit(half), *cells).alias(half) for half in ("high", "low")))
+
+
+def _hashable(df: DataFrame) -> list[Column]:
+    """Spark refuses to hash maps and variants, so those go in as text."""
+    return [
+        named(name).cast("string") if "map<" in kind or "variant" in kind else named(name)
+        for name, kind in df.dtypes
+    ]
 
 
 def columns_of_type(df: DataFrame, *types: type) -> list[str]:
