@@ -50,13 +50,19 @@ def _profile_workbooks(spark: SparkSession, args: Arguments) -> DataFrame:
     "load-warehouse",
     CSV_FOLDER,
     argument("warehouse"),
-    argument("--delivery", help="name of this delivery; by default its folder"),
+    argument("--delivery", help="name of this delivery; by default a digest of its content"),
 )
 def _load_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add a delivery of football sheets to checked tables, once; run it again to resume."""
     return warehouse.load_delivery(spark, args.csv_folder, args.warehouse, args.delivery)
 
 
+@COMMANDS.add("list-deliveries", argument("warehouse"))
+def _list_deliveries(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the sheets of every delivery, and show which a stopped load has yet to add."""
+    return warehouse.delivered_sheets(spark, args.warehouse)
+
+
 @COMMANDS.add("load-database", argument("warehouse"), *DATABASE)
 def _load_database(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy the warehouse into a relational database, parents first; run it again to resume."""

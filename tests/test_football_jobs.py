@@ -150,6 +150,41 @@ def test_a_further_delivery_is_added_once(spark, frame, csv_folder, tmp_path, mo
     assert rows(teams) == [("A", "Here", "Park"), ("B", "z", None)]
 
 
+def test_the_same_sheets_from_another_folder_only_finish_a_stopped_load(
+    spark, league, csv_folder, tmp_path, monkeypatch
+):
+    def stop_at_goals(table, folder, notes):
+        if folder.endswith("tables/goals"):
+            raise RuntimeError("stopped")
+        append_parquet(table, folder, notes)
+
+    def waiting():
+        sheets = warehouse.delivered_sheets(spark, str(tmp_path)).collect()
+        assert [sheet.delivery for sheet in sheets] == [1] * len(SHEETS)
+        return {sheet.table_name: sheet.row_count for sheet in sheets if not sheet.is_added}
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(warehouse, "append_parquet", stop_at_goals)
+        warehouse.load_warehouse(spark, csv_folder, str(tmp_path))
+    assert waiting() == {"goals": 6}
+    for files in (2, 3):
+        for name, table in league.items():
+            write_csv(table.repartition(files), f"{tmp_path}/copy{files}/{name}")
+        counts = warehouse.load_delivery(spark, f"{tmp_path}/copy{files}", str(tmp_path))
+        assert outcomes(counts) == OUTCOMES and waiting() == {}
+        assert len(list(tmp_path.glob("tables/*/v*"))) == len(SHEETS)
+
+
+def test_an_equal_managers_sheet_of_another_delivery_is_added(spark, frame, league, tmp_path):
+    for number, team in enumerate(["A", "C"]):
+        write_csv(frame(sheet_ddl("teams"), [(team, None, None)] * 2), f"{tmp_path}/{number}/teams")
+        write_csv(league["managers"], f"{tmp_path}/{number}/managers")
+        counts = warehouse.load_delivery(spark, f"{tmp_path}/{number}", str(tmp_path))
+    assert outcomes(counts) == {"teams": {"loaded": 2, "duplicate": 2}, "managers": {"loaded": 8}}
+    written_last = read_parquet(spark, f"{tmp_path}/quarantine/teams")
+    assert rows(written_last) == [("C", None, None, "duplicate")]
+
+
 def test_the_warehouse_reaches_a_database_once(
     spark, frame, csv_folder, database, tmp_path, monkeypatch
 ):
