@@ -1,14 +1,12 @@
-"""Decision trees, random forests and gradient boosting, on MLlib."""
+"""Random forests for dense features, on MLlib."""
 
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tablewright.functions.vectors import feature_width
 from tablewright.ml.classifiers import Untrained
@@ -30,7 +28,7 @@ class MLlibPredictor:
 
     def predict(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the prediction."""
-        scored = self.model.transform(df.withColumn("_vector", _as_vector(df)))
+        scored = self.model.transform(df.withColumn("_vector", _as_vector()))
         value = F.col("_prediction")
         if "_probability" in scored.columns:
             value = F.coalesce(F.get(vector_to_array(F.col("_probability")), 1), F.lit(0.0))
@@ -51,59 +49,8 @@ def forest_classifier(trees: int = 100, depth: int = 8, seed: int = 42, **settin
     )
 
 
-def tree_regressor(rows: float, depth: int = 9, leaf_rows: int = 5, seed: int = 42) -> Estimator:
-    """One squared-error tree, for examples that stand for so many `rows` in all.
-
-    A leaf needs `leaf_rows` of them. That is set as a share of the weight, so that a merged example
-    counts as its rows and not as one.
-    """
-    share = min((leaf_rows - 0.5) / max(rows, 1), 0.499)
-    return DecisionTreeRegressor(
-        maxDepth=depth, maxBins=64, minWeightFractionPerNode=share, seed=seed, **MLLIB_COLUMNS
-    )
-
-
-def forest_regressor(trees: int = 100, depth: int = 7, seed: int = 42) -> Estimator:
-    """Bagged squared-error trees that consider every feature at each split."""
-    return RandomForestRegressor(
-        numTrees=trees,
-        maxDepth=depth,
-        minInstancesPerNode=3,
-        featureSubsetStrategy="all",
-        seed=seed,
-        **MLLIB_COLUMNS,
-    )
-
-
-def boosting_regressor(
-    trees: int = 100, depth: int = 2, learning_rate: float = 0.1, seed: int = 42
-) -> Estimator:
-    """Gradient-boosted squared-error trees. Each level of each tree is one Spark job."""
-    return GBTRegressor(
-        maxIter=trees,
-        maxDepth=depth,
-        maxBins=64,
-        stepSize=learning_rate,
-        seed=seed,
-        **MLLIB_COLUMNS,
-    )
-
-
-def merge_equal_examples(examples: DataFrame) -> DataFrame:
-    """One example per feature vector, with its mean `label` and its number of `copies`.
-
-    A split gains as much squared error on these, weighted, as on the rows themselves, and with
-    categorical features there are far fewer of them. They do not suit a learner that counts or
-    resamples its examples, such as a forest.
-    """
-    copies = F.col("copies") if "copies" in examples.columns else F.lit(1.0)
-    mean = F.sum(F.col("label") * copies) / F.sum(copies)
-    merged = examples.groupBy("features").agg(mean.alias("label"), F.sum(copies).alias("copies"))
-    return merged.withColumn("id", F.xxhash64("features"))
-
-
 def fit_mllib(estimator: Estimator, examples: DataFrame) -> MLlibPredictor | Untrained:
-    """Fit an estimator that uses `MLLIB_COLUMNS`, weighting examples by any `copies`.
+    """Fit an estimator that uses `MLLIB_COLUMNS`.
 
     Bootstrap draws follow partitions and row order, so the rows are first laid out by id. The
     model then depends neither on the input's files nor on which tasks were retried.
@@ -115,18 +62,15 @@ def fit_mllib(estimator: Estimator, examples: DataFrame) -> MLlibPredictor | Unt
     at_a_time = estimator.getNumTrees() if estimator.hasParam("numTrees") else 1
     most = min(MAX_ROWS_PER_TASK, MAX_VALUES_PER_TASK // max(feature_width(examples), 1))
     tasks = stable_blocks(rows, blocks_for(MIN_TREE_ROWS_PER_TASK, at_a_time), most)
-    weights = {estimator.weightCol: "copies"} if "copies" in examples.columns else {}
     laid_out = (
         examples.repartition(tasks, "id")
         .sortWithinPartitions("id")
-        .select(_as_vector(examples).alias("_vector"), "label", *weights.values())
+        .select(_as_vector().alias("_vector"), "label")
     )
     with cached(laid_out):
-        return MLlibPredictor(estimator.fit(laid_out, weights))
+        return MLlibPredictor(estimator.fit(laid_out))
 
 
-def _as_vector(df: DataFrame) -> Column:
+def _as_vector() -> Column:
     """`features` as MLlib's type. MLlib needs at least one, so a constant stands in for none."""
-    if not isinstance(df.schema["features"].dataType, ArrayType):
-        return F.col("features")
     return array_to_vector(F.expr("IF(size(features) > 0, features, array(0D))"))
