@@ -6,9 +6,13 @@ from tablewright.cli.commands import FORMAT, OUTPUT, READERS, Arguments, Command
 from tablewright.operators.joins import union_labelled
 from tablewright.operators.ordering import ascending, with_position
 from tablewright.plans.verses.corpus import collect_songs
-from tablewright.plans.verses.workbench import analyse_corpus, compare_text_classifiers
+from tablewright.plans.verses.workbench import (
+    analyse_corpus,
+    compare_text_classifiers,
+    publish_word_cloud,
+)
 from tablewright.sources.parquet import read_parquet, write_parquet
-from tablewright.text import words
+from tablewright.text import phrases, words
 
 COMMANDS = CommandGroup()
 
@@ -38,6 +42,20 @@ def _analyse_texts(spark: SparkSession, args: Arguments) -> DataFrame:
     return analyse_corpus(sentences, args.output, args.probe)
 
 
+@COMMANDS.add(
+    "word-cloud",
+    argument("collections", nargs="+", metavar="collection"),
+    OUTPUT,
+    FORMAT,
+    *LANGUAGE,
+    argument("--terms", type=int, default=phrases.CLOUD_TERMS, help="size of the cloud"),
+)
+def _word_cloud(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Find the collections' two-word phrases, and weigh them and the words for a word cloud."""
+    sentences = words.word_lists(_documents(spark, args), _lexicon(spark, args), args.letters)
+    return publish_word_cloud(sentences, args.output, args.terms)
+
+
 @COMMANDS.add(
     "classify-texts",
     argument("collections", nargs=2, metavar="collection", help="labelled 0 and 1"),

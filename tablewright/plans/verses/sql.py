@@ -32,6 +32,28 @@ WORD_FREQUENCIES = placed(
     15,
 )
 
+WORD_CLOUD_PHRASES = f"""
+    WITH spoken AS MATERIALIZED (
+             SELECT word, lead(word) OVER (PARTITION BY verse_id ORDER BY position) AS successor
+             FROM ({WORDS})),
+         counts AS (SELECT word, count(*) AS n, sum(count(*)) OVER () AS total
+                    FROM spoken GROUP BY word),
+         pairs AS (SELECT s.word, successor, count(*) AS k,
+                          l.n::DOUBLE AS a, r.n::DOUBLE AS b, l.total::DOUBLE AS t
+                   FROM spoken AS s JOIN counts AS l ON l.word = s.word
+                   JOIN counts AS r ON r.word = successor GROUP BY ALL),
+         cells AS (SELECT word, successor, k, unnest([k, a - k, b - k, t - a - b + k]) AS cell,
+                          unnest([a * b, a * (t - b), (t - a) * b, (t - a) * (t - b)]) / t AS due
+                   FROM pairs),
+         phrases AS (SELECT word, successor, k,
+                            2 * sum(IF(least(cell, due) > 0, cell * ln(cell / due), 0)) AS score
+                     FROM cells GROUP BY ALL HAVING min(cell) >= 0 AND score > 30),
+         taken AS (SELECT unnest([word, successor]) AS word, k FROM phrases)
+    SELECT word || ' ' || successor AS term, k AS occurrences, score, k AS weight FROM phrases
+    UNION ALL
+    SELECT word, n, NULL, greatest(n - coalesce(sum(k), 0), 0)::BIGINT
+    FROM counts LEFT JOIN taken USING (word) GROUP BY word, n"""
+
 TFIDF_WEIGHTS = f"SELECT verse_id, term, term_count, doc_count, weight FROM ({_weights()})"
 
 
