@@ -4,7 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tablewright.functions.vectors import to_matrix
+from tablewright.ml.neighbours.graph import neighbour_graph
 from tablewright.ml.persistence import ModelNotFoundError, load_model
+from tablewright.ml.tsne import embedding
 from tablewright.plans.football import attendance, goal_study
 from tablewright.plans.football.sql import GOAL_ENRICHMENT
 from tablewright.plans.studies import (
@@ -348,3 +351,31 @@ def test_the_word_map_keeps_related_words_together(run):
     directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     plane = run(verse_models.word_map)[["x", "y"]].to_numpy()
     assert brute_force.trustworthiness(directions, plane) >= 0.9
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_graph_under_the_word_map_holds_the_true_neighbours(spark, monkeypatch, scale):
+    graphs = []
+
+    def recorded(*settings):
+        graphs.append(neighbour_graph(*settings))
+        return graphs[-1]
+
+    monkeypatch.setattr(embedding, "neighbour_graph", recorded)
+    verse_models.word_map(spark, data_dir(scale))
+    found = graphs[0].points.selectExpr("id", "features AS x", "neighbours.id AS near").toArrow()
+    points, near, ids = to_matrix(found["x"]), to_matrix(found["near"]), found["id"].to_numpy()
+    true = ids[np.argpartition(-points @ points.T, near.shape[1])[:, : near.shape[1]]]
+    assert near.shape[1] == 91 and np.mean(list(map(np.isin, true, near))) >= 0.9
+
+
+def test_the_thesaurus_lists_the_closest_words(spark):
+    folder = data_dir("sf0.001")
+    vectors = verse_models.word_vectors(spark, folder).toPandas().set_index("word")["vector"]
+    directions = np.stack(vectors) / np.linalg.norm(np.stack(vectors), axis=1, keepdims=True)
+    cosines = directions @ directions.T - 2 * np.eye(len(vectors))
+    found = verse_models.word_neighbours(spark, folder).toPandas()
+    own, other = (vectors.index.get_indexer(found[name]) for name in ("word", "neighbour"))
+    assert len(found) == 10 * len(vectors)
+    for expected in (cosines[own, other], np.sort(cosines)[own, -found["place"]]):
+        np.testing.assert_allclose(found["similarity"], expected, atol=1e-5)

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablewright.ml.neighbours import projections, search
+from tablewright.ml.neighbours import graph, projections, search
 from tablewright.ml.neighbours.categorical import fit_category_neighbours
 from tablewright.ml.neighbours.cells import CellMap, PointBlock
 from tablewright.ml.neighbours.models import fit_neighbours, sweep_k
@@ -101,6 +101,28 @@ def test_random_cuts_find_most_neighbours_in_many_dimensions(spark, monkeypatch)
     assert [near[0] for near in found] == list(range(2000)) and np.mean(shared) >= 9
 
 
+def found_share(found, points, k):
+    pairs = zip(neighbour_ids(found.points), nearest_ids(points, points, k), strict=True)
+    return np.mean([len({*near} & {*true}) for near, true in pairs]) / k
+
+
+def test_a_poor_graph_is_refined_until_its_recall_suffices(spark, monkeypatch, either_plan):
+    monkeypatch.setattr(projections, "POINTS_PER_CELL", 150)
+    points = np.random.default_rng(9).normal(size=(1500, 24))
+    found = graph.neighbour_graph(examples(spark, points), 10, recall=0.95)
+    share = found_share(found, points, 10)
+    assert found.refinements > 0 and share >= 0.95
+    assert found.recall == pytest.approx(share, abs=0.02)
+
+
+@pytest.mark.parametrize("recall", [0.99, 1])
+def test_the_graph_is_exact_on_request_or_when_refinement_falls_short(spark, monkeypatch, recall):
+    monkeypatch.setattr(projections, "POINTS_PER_CELL", 50)
+    monkeypatch.setattr(graph, "MAX_REFINEMENTS", 0)
+    points = np.random.default_rng(10).normal(size=(200, 24))
+    assert found_share(graph.neighbour_graph(examples(spark, points), 10, recall), points, 10) == 1
+
+
 def test_a_tied_vote_goes_to_the_smaller_label(spark):
     train = examples(spark, [[0], [1], [2], [3], [4], [9]], [7, 3, 7, 3, 5, 7])
     voted = fit_neighbours(train, 5).vote(examples(spark, [[0], [9]]), "grade")
