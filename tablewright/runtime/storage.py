@@ -3,7 +3,6 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,15 +90,6 @@ def list_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-len(pattern.split("/")) :]) for path in paths)
 
 
-def file_names(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The files directly in a folder, fetched page by page where the file system can do that."""
-    system, location = _locate(spark, folder)
-    entries = system.listStatusIterator(location)
-    while entries.hasNext():
-        if (entry := entries.next()).isFile():
-            yield entry.getPath().getName()
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file; fails if the file is already there."""
     system, location = _locate(spark, path)

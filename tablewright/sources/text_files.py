@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.runtime.frames import local_frame, union_all
+from tablewright.runtime.frames import local_frame
 from tablewright.runtime.sizing import shuffle_partitions
-from tablewright.runtime.storage import file_names, materialise, qualified_uri
+from tablewright.runtime.storage import qualified_uri
 
 MOUNTED_SCHEME = "file:"
 LISTING = "folder string, name string"
@@ -25,32 +25,35 @@ FILES_PER_BATCH = 256
 def read_text_files(spark: SparkSession, *folders: str) -> DataFrame:
     """One row (`name`, `content`) per file directly in the folders, decoded as UTF-8.
 
-    A listing is streamed, never held whole. The names are then shuffled, so that the whole
-    cluster reads even a single folder.
+    Each folder is listed by a task of its own, and the names are then shuffled, so that the whole
+    cluster reads even a single folder. A mounted folder's listing is streamed. A remote store
+    answers with all names of a folder at once, so spread tens of millions over several.
     """
+    uris = [(number, qualified_uri(spark, folder)) for number, folder in enumerate(folders)]
     return (
-        union_all(_listing(spark, folder) for folder in folders)
+        local_frame(spark, uris, "number int, folder string")
+        .repartitionById(max(len(uris), 1), "number")
+        .mapInArrow(_list_files, LISTING)
         .repartition(shuffle_partitions(spark), "name")
         .mapInArrow(_read_files, "name string, content string")
     )
 
 
-def _listing(spark: SparkSession, folder: str) -> DataFrame:
-    uri = qualified_uri(spark, folder)
-    if uri.startswith(MOUNTED_SCHEME):
-        return local_frame(spark, [(uri,)], "folder string").mapInArrow(_scan_mounted, LISTING)
-    # Arrow lists a remote store only as a whole, so Hadoop's pages are stored one at a time.
-    files = ((uri, name) for name in file_names(spark, folder))
-    pages = (materialise(local_frame(spark, page, LISTING)) for page in batched(files, PAGE_NAMES))
-    return union_all([local_frame(spark, [], LISTING), *pages])
-
-
-def _scan_mounted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for folder in batch["folder"].to_pylist():
-            with os.scandir(fs.FileSystem.from_uri(folder)[1]) as entries:
-                for names in batched((e.name for e in entries if e.is_file()), PAGE_NAMES):
-                    yield pa.record_batch({"folder": [folder] * len(names), "name": names})
+            for names in batched(_file_names(folder), PAGE_NAMES):
+                yield pa.record_batch({"folder": [folder] * len(names), "name": names})
+
+
+def _file_names(folder: str) -> Iterator[str]:
+    system, path = fs.FileSystem.from_uri(folder)
+    if folder.startswith(MOUNTED_SCHEME):
+        with os.scandir(path) as entries:
+            yield from (entry.name for entry in entries if entry.is_file())
+    else:
+        entries = system.get_file_info(fs.FileSelector(path))
+        yield from (entry.base_name for entry in entries if entry.is_file)
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

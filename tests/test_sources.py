@@ -112,13 +112,26 @@ def test_database_ranges_are_balanced_and_nulls_stand_apart(spark, frame, databa
         assert [size for _, size in rows(tasks)] == sizes
 
 
-def test_a_remote_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("hot", [-1, 150, 999, None])
+def test_a_hot_value_is_split_on_the_next_column(spark, frame, database, hot):
+    records = [(n if n < 300 else hot, n if n % 50 else None) for n in range(900)]
+    table = frame("minute int, goal int", records)
+    database.append(table, "goals")
+    found = database.read(spark, "goals", split_on=["minute", "goal"])
+    tasks = found.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert rows(found) == rows(table) and max(size for _, size in rows(tasks)) <= 300
+
+
+def test_a_remote_folder_is_listed_by_a_task_page_by_page(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(text_files, "MOUNTED_SCHEME", "nothing:")
     monkeypatch.setattr(text_files, "PAGE_NAMES", 2)
     files = {f"_{number}.txt": "x" * number for number in range(5)}
+    # The files appear only after the table is defined, so nothing can have listed them beforehand.
+    table = text_files.read_text_files(spark, str(tmp_path))
+    (tmp_path / "nested").mkdir()
     for name, text in files.items():
         (tmp_path / name).write_text(text)
-    assert dict(text_files.read_text_files(spark, str(tmp_path)).collect()) == files
+    assert dict(table.collect()) == files
 
 
 def test_text_files_include_empty_and_hidden_ones(spark, tmp_path):
