@@ -1,11 +1,15 @@
 """Ready-made queries on tiny tables, made up for the tests, with results worked out by hand."""
 
+import math
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tablewright.plans.football import audits, rankings, squads
+from tablewright.plans.football import attendance, audits, rankings, squads
 from tablewright.plans.football.schema import SHEETS, sheet_ddl
 from tablewright.plans.studies import housing, profiles
+from tablewright.plans.verses import corpus
 from tests.support import rows
 
 
@@ -97,3 +101,48 @@ def test_housing_correlations(spark, frame, tmp_path):
         (4, "nox", None, 0.5),
         (5, "crim", None, -1.0),
     ]
+
+
+def test_goals_fall_into_halves_at_minute_45(run):
+    goals = ["match_id duration", *(("m1", m) for m in (1, 45, 46, None)), ("m2", 120), (None, 3)]
+    assert rows(run(rankings.goals_per_half, goals=goals)) == [("m1", 2, 1, 1), ("m2", 0, 1, 0)]
+
+
+def test_errors_of_the_capacity_forecast_are_binned(run):
+    stadiums = ["name capacity", ("Park", 10), ("Park", 300)]
+    crowds = [("Park", 0), ("Park", 9), ("Park", 10), ("Park", 300), ("Park", None), ("Else", 5)]
+    matches = ["stadium attendance", *crowds]
+    bins = run(attendance.residual_histogram, stadiums=stadiums, football_matches=matches)
+    assert [count for _, count in rows(bins.select("bin", "row_count"))] == [2, 1, *[0] * 27, 1]
+
+
+def write_tables(folder, **tables):
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_class_shares_leave_out_unlabelled_rows(spark, tmp_path):
+    folder = write_tables(
+        tmp_path, passengers={"survived": [0, 0, 0, 1, None]}, wines={"quality": [5, 6, None]}
+    )
+    assert rows(profiles.class_balance(spark, folder)) == [
+        ("good_wine", 0, 1, 50),
+        ("good_wine", 1, 1, 50),
+        ("survived", 0, 3, 75),
+        ("survived", 1, 1, 25),
+    ]
+
+
+def test_commonest_words_and_heaviest_terms(spark, tmp_path):
+    texts = ["Моря и море, лес", "я я я лес", None]
+    lexicon = {"form": ["моря", "и"], "lemma": ["море", "и"], "is_stop": [False, True]}
+    verses = {"verse_id": [1, 2, 3], "kind": ["song", "poem", "poem"], "text": texts}
+    folder = write_tables(tmp_path, verses=verses, lexicon=lexicon)
+    commonest = corpus.word_frequencies(spark, folder)
+    assert rows(commonest) == [(1, "я", 3), (2, "лес", 2), (3, "море", 2)]
+    sea, wood = 2 * (math.log(4 / 2) + 1), math.log(4 / 3) + 1
+    assert rows(corpus.corpus_top_terms(spark, folder)) == [
+        (1, "лес", pytest.approx(1 + wood / math.hypot(sea, wood)), 2, 2),
+        (2, "море", pytest.approx(sea / math.hypot(sea, wood)), 1, 2),
+    ]
