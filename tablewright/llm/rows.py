@@ -1,13 +1,67 @@
-"""Carrying a caller's columns through an operator, out of the way of its working columns."""
+"""Carrying a caller's columns through an operator, or past it while it works on narrow rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import named
+from tablewright.functions.columns import named, row_digest
+from tablewright.operators.joins import lookup_join
+from tablewright.runtime.frames import local_frame
+from tablewright.runtime.sizing import is_small
+from tablewright.runtime.storage import materialise
 
 
 def packed_row(df: DataFrame, outputs: Sequence[str]) -> Column:
     """The columns that `outputs` will not replace, as the struct `row`; `row.*` restores them."""
     return F.struct(*map(named, df.drop(*outputs).columns)).alias("row")
+
+
+def row_identity(df: DataFrame) -> Column:
+    """The column `identity`, which only identical rows share, whatever their keys."""
+    return row_digest(df).alias("identity")
+
+
+def fetch_rows(
+    docs: DataFrame, identities: DataFrame, chosen: DataFrame, outputs: Sequence[str] = ()
+) -> DataFrame:
+    """Each row of the stored table `chosen`, with the `packed_row` of `docs` of that `identity`.
+
+    `identities` has the `row_identity` of every row of `docs`. It shows which rows are repeated,
+    so that the join cannot multiply them. `docs` is shuffled once, unless `chosen` is small.
+    """
+    repeated = materialise(identities.groupBy("identity").count().where("count > 1").drop("count"))
+    # With exactly the stored type, the join reuses the partitions in which repeats were removed.
+    identity = row_digest(docs).cast(chosen.schema["identity"].dataType).alias("identity")
+    rows = docs.select(identity, packed_row(docs, outputs))
+    if not repeated.isEmpty():
+        rows = _without_repeats(rows, repeated)
+    return lookup_join(chosen, rows, "identity")
+
+
+def _without_repeats(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    if not is_small(repeated):
+        return rows.dropDuplicates(["identity"])
+    single, copies = (rows.join(repeated, "identity", how) for how in ("anti", "semi"))
+    return single.union(copies.dropDuplicates(["identity"]))
+
+
+def with_stored_position(df: DataFrame) -> DataFrame:
+    """Each `packed_row` of a Parquet table, with its `position` from 0 in the order of writing.
+
+    Spark reads files in any order, so this goes by their names and the rows' places in them. Any
+    other table is stored first. One count per file is collected, beside Spark's own list of them.
+    """
+    try:
+        metadata = df.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_stored_position(materialise(df))
+    rows = df.select(packed_row(df, []), metadata.file_path, metadata.row_index)
+    rows = rows.toDF("row", "file", "index").withColumn("file_hash", F.xxhash64("file"))
+    sizes = rows.groupBy("file", "file_hash").agg(F.expr("max(index) + 1 AS size")).collect()
+    sizes.sort(key=lambda found: (len(found.file), found.file))
+    firsts = zip((found.file_hash for found in sizes), accumulate([0, *(f.size for f in sizes)]))
+    starts = local_frame(df.sparkSession, firsts, "file_hash bigint, first bigint")
+    return lookup_join(rows, starts, "file_hash").selectExpr("row", "first + index AS position")
