@@ -18,3 +18,43 @@ SELECT query_id,
 FROM scores
 QUALIFY rank <= 10
 """
+
+
+def _assigned(step: int) -> str:
+    return f"""assigned{step} AS (
+    SELECT vec_id, v, cluster,
+           list_sum(list_transform(list_zip(v, c), lambda p: (p[1] - p[2]) * (p[1] - p[2])))
+               AS distance
+    FROM vectors, centroids{step}
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+
+
+def _moved(step: int) -> str:
+    return f"""{_assigned(step)}, centroids{step + 1} AS (
+    SELECT cluster, coalesce(moved, c) AS c
+    FROM centroids{step} LEFT JOIN (
+        SELECT cluster, list(mean ORDER BY slot) AS moved
+        FROM (SELECT cluster, slot, floor(sum(x) / count(*))::BIGINT AS mean
+              FROM (SELECT cluster, unnest(v) AS x, generate_subscripts(v, 1) AS slot
+                    FROM assigned{step})
+              GROUP BY cluster, slot)
+        GROUP BY cluster) USING (cluster)
+)"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)::BIGINT) AS v
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+), centroids0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INT AS cluster, v AS c
+    FROM vectors QUALIFY cluster < 16
+), {", ".join(map(_moved, range(3)))}, {_assigned(3)}
+SELECT vec_id, cluster, distance::BIGINT AS distance,
+       sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+       sum(distance) OVER ()::BIGINT AS inertia,
+       sha256(array_to_string(c, ',')) AS centroid_sha256
+FROM assigned3 JOIN centroids3 USING (cluster)
+"""
