@@ -3,29 +3,31 @@
 Block j (from 0) of a source with weight w is released at slot floor(j / w) and is due by slot
 ceil((j + 1) / w). Each slot goes to the released block with the earliest deadline. After any
 number t of slots, every source has then had more than w * t - 1 and fewer than w * t + 1 of them
-(Baruah et al., "Proportionate Progress", 1996). With rational weights the order repeats, so one
-period is worked out and every block finds its slot by arithmetic.
+(Baruah et al., "Proportionate Progress", 1996). With rational weights the order repeats, so at
+most one period is worked out and every block finds its slot by arithmetic.
 """
 
 import json
 import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named, row_hash
-from tablewright.llm.pfair import deadline, one_period, release
-from tablewright.llm.rows import packed_row
+from tablewright.llm.pfair import deadline, release, schedule
+from tablewright.llm.rows import fetch_rows, packed_row
 from tablewright.operators.joins import hot_keys
 from tablewright.runtime.frames import local_frame
-from tablewright.runtime.sizing import is_small, shuffle_partitions
+from tablewright.runtime.sizing import blocks_for, is_small, shuffle_partitions
 from tablewright.runtime.storage import materialise
 
-RESOLUTION = 5000
+# The longest period that 64-bit slots can count.
+RESOLUTION = 10**18
+BROADCAST_SLOTS = 5000
 BUCKETS_PER_PARTITION = 8
 BUCKET = ["stream", "floor", "part"]
-STREAMS = "stream int, tickets bigint, group int, members bigint, member bigint"
 OUTPUTS = ("weight", "block", "start", "end", "release", "deadline", "slot", "position", "in_mix")
 
 
@@ -47,32 +49,34 @@ def mix_sources(
     by default, or if that is null or less, it has one. The result has a row for each block that a
     document reaches into. These columns are added, replacing any of the same name:
 
-    - `weight`: the source's share. Whole weights that reduce to a sum within `resolution` are
-      kept exactly; others are rounded to about one part in `resolution`, and are at least that;
+    - `weight`: the source's share, exactly. Only a ratio that takes more than `resolution` parts to
+      state, by default 10^18, is rounded to so many;
     - `block`, and the document's units from `start` up to `end` that lie in it;
     - the block's `release`, `deadline` and `slot`, and the `position` of `start` in the stream;
     - `in_mix`: whether the slot is among the first `slots`. By default the mix ends at the first
-      slot that its source cannot fill; in a longer one, such slots stay empty.
+      slot that its source cannot fill; in a longer one, such slots stay empty. If the mix ends
+      before the order repeats, blocks beyond its end may have no slot.
 
     Null and unlisted sources share the weight under the key None. Without a positive weight a
     document has one row, of nulls, outside the mix. Rows with equal keys are documents of their own
     and lie side by side, in an order that a retried task repeats. An empty table gives no rows.
 
     `weights` may also be a table with one row per `source` and its whole `quota`, as `quota_table`
-    gives. It may list any number of sources, null is one like any other, and nothing is rounded.
+    gives. It may list any number of sources, and null is one like any other.
 
     Offsets are summed within hash ranges of each source, so a dominant source fills many tasks,
     and so does a key that a large share of the rows repeat.
     """
     name = named(source).cast("string")
     if isinstance(weights, DataFrame):
-        stream, (streams, groups) = _source_key(name), _grouped_streams(weights)
+        stream, streams = _source_key(name), _streams(weights)
+        ties = [F.col("tickets"), F.xxhash64("stream"), F.col("stream")]
+        period = streams.agg(F.sum("tickets")).first()[0] or 1
     else:
         tickets = _tickets(weights, resolution)
-        stream, groups = _stream(name, [*tickets, *weights]), [(n, 1) for n in tickets.values()]
-        listed = [(place, n, place, 1, 0) for place, n in enumerate(tickets.values())]
-        streams = local_frame(docs.sparkSession, listed, STREAMS)
-    period = sum(count * members for count, members in groups)
+        stream, ties = _stream(name, [*tickets, *weights]), [F.col("stream")]
+        listed, period = enumerate(tickets.values()), sum(tickets.values())
+        streams = local_frame(docs.sparkSession, listed, "stream int, tickets bigint")
     draw = F.xxhash64(F.lit(seed), *map(named, keys))
     rows = docs.select(
         packed_row(docs, OUTPUTS),
@@ -90,15 +94,17 @@ def mix_sources(
     reached = F.expr(f"sequence(offset div {block_size}, (offset + units - 1) div {block_size})")
     parts = placed.withColumn("block", F.explode_outer(F.when(F.col("tickets") > 0, reached)))
 
-    order = materialise(one_period(docs.sparkSession, groups))
-    # A short period has too few turns to spread the rows over the tasks of a shuffled join.
-    if period <= RESOLUTION or is_small(order):
+    stock = buckets.groupBy("stream").agg(F.ceil(F.sum("units") / block_size).alias("block"))
+    longest = 1 + (stock.agg(F.sum("block")).first()[0] or 0) if slots is None else max(slots, 1)
+    order = materialise(schedule(streams, period, min(period, longest), ties))
+    # A short order has too few turns to spread the rows over the tasks of a shuffled join.
+    if min(period, longest) <= BROADCAST_SLOTS or is_small(order):
         order = F.broadcast(order)
+    slot = F.expr(f"try_add(try_multiply(block div tickets, {period}), phase)")
     if slots is None:
-        stock = buckets.groupBy("stream").agg(F.ceil(F.sum("units") / block_size).alias("block"))
-        slots = _first_empty_slot(stock, streams, order, period)
+        lacking = streams.join(stock, "stream", "left").fillna(0, "block")
+        slots = _with_phase(lacking, order).agg(F.min(slot)).first()[0] or 0
     scheduled = _with_phase(parts, order)
-    slot = F.expr(f"block div tickets * {period} + phase")
     lead = F.col("offset") - F.col("block") * block_size
     return scheduled.select(
         "row.*",
@@ -114,6 +120,21 @@ def mix_sources(
     )
 
 
+def in_mixed_order(docs: DataFrame, sizes: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The rows of `docs` that start inside a mix, unchanged and sorted by their position in it.
+
+    `sizes` is a narrow, stored table with the `row_identity` of every row, and `mixed` is what
+    `mix_sources` made of it. The documents are shuffled once to be sorted, and once more to meet
+    their positions if those are too many to broadcast.
+    """
+    starts = materialise(mixed.where("in_mix AND start = 0").select("identity", "position"))
+    tasks = shuffle_partitions(docs.sparkSession)
+    stretch = blocks_for(1 + (starts.agg(F.max("position")).first()[0] or 0), tasks)
+    placed = fetch_rows(docs, sizes, starts)
+    in_stretches = placed.repartitionById(tasks, F.expr(f"int(position div {stretch})"))
+    return in_stretches.sortWithinPartitions("position").select("row.*")
+
+
 def quota_table(
     docs: DataFrame,
     exponent: float = 0.5,
@@ -155,25 +176,10 @@ def damped_quotas(
     return due | {None: rest} if rest else due
 
 
-def _grouped_streams(quotas: DataFrame) -> tuple[DataFrame, list[tuple[int, int]]]:
-    """The `STREAMS` of a table of quotas, and the tickets and size of each group of equal ones.
-
-    Members are numbered within hash ranges, so that a group of any size fills many tasks.
-    """
-    tickets, draw = F.col("quota").cast("bigint"), F.xxhash64("stream")
-    streams = quotas.where(tickets > 0).select(
-        _source_key(F.col("source").cast("string")).alias("stream"), tickets.alias("tickets")
-    )
-    groups = sorted(map(tuple, streams.groupBy("tickets").count().collect())) or [(1, 1)]
-    listed = [(count, place, members) for place, (count, members) in enumerate(groups)]
-    sizes = local_frame(quotas.sparkSession, listed, "tickets bigint, group int, members bigint")
-    ranged = streams.withColumns({"draw": draw, "floor": F.shiftright(draw, 54), "units": F.lit(1)})
-    ranges = ranged.groupBy("tickets", "floor").agg(F.sum("units").alias("units"))
-    carried = ranges.select("tickets", "floor", _units_before(["tickets"], "floor").alias("base"))
-    member = F.col("base") + _units_before(["tickets", "floor"], "draw", "stream")
-    numbered = ranged.join(carried, ["tickets", "floor"]).withColumn("member", member)
-    grouped = numbered.join(F.broadcast(sizes), "tickets")
-    return materialise(grouped.select("stream", "tickets", "group", "members", "member")), groups
+def _streams(quotas: DataFrame) -> DataFrame:
+    """The `stream` and `tickets` of each source that has a positive quota."""
+    stream, tickets = _source_key(F.col("source").cast("string")), F.col("quota").cast("bigint")
+    return materialise(quotas.where(tickets > 0).select(stream, tickets).toDF("stream", "tickets"))
 
 
 def _in_buckets(rows: DataFrame) -> DataFrame:
@@ -194,24 +200,21 @@ def _in_buckets(rows: DataFrame) -> DataFrame:
 
 
 def _tickets(weights: Mapping[str | None, float], resolution: int) -> dict[str | None, int]:
-    """Each source's slots per period, in name order. Ratios of small whole numbers stay exact."""
+    """Each source's slots per period, in name order. A real weight counts as it is printed."""
     if not all(0 <= weight < math.inf for weight in weights.values()) or not any(weights.values()):
         raise ValueError("Weights must be finite and not negative, and one must be positive")
     names = sorted(filter(weights.get, weights), key=lambda name: (name is None, name))
-    total, counts = sum(weights.values()), [int(weights[name]) for name in names]
-    if counts != [weights[name] for name in names] or total > resolution * math.gcd(*counts):
-        counts = [max(1, round(weights[name] * resolution / total)) for name in names]
-    return {name: count // math.gcd(*counts) for name, count in zip(names, counts)}
+    exact = [Fraction(str(weights[name])) for name in names]
+    total = sum(exact)
+    parts = min(math.lcm(*((weight / total).denominator for weight in exact)), resolution)
+    counts = [max(1, round(weight / total * parts)) for weight in exact]
+    common = math.gcd(*counts)
+    return {name: count // common for name, count in zip(names, counts)}
 
 
 def _with_phase(blocks: DataFrame, order: DataFrame) -> DataFrame:
-    turn = F.expr("block % tickets * members + member")
-    return blocks.withColumn("turn", turn).join(order, ["group", "turn"], "left")
-
-
-def _first_empty_slot(stock: DataFrame, streams: DataFrame, order: DataFrame, period: int) -> int:
-    lacking = _with_phase(streams.join(stock, "stream", "left").fillna(0, "block"), order)
-    return lacking.selectExpr(f"min(block div tickets * {period} + phase)").first()[0] or 0
+    turn = F.expr("block % tickets")
+    return blocks.withColumn("turn", turn).join(order, ["stream", "turn"], "left")
 
 
 def _source_key(source: Column) -> Column:

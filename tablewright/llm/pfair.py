@@ -1,126 +1,133 @@
-"""One period of the earliest-deadline-first Pfair order, worked out in parallel ranges of slots.
+"""The earliest-deadline-first Pfair order, found by sorting and counting alone.
 
-Streams with equal tickets have the same release times and deadlines, so they can be scheduled as
-one group whose members take turns. A period of n slots has at most sqrt(2 n) different tickets.
-
-A range can start without the ones before it. The backlog at slot s, the blocks released before s
-less the s that were served, is the same in every order. No more blocks released before s can be
-waiting at a later slot than that backlog, and within these limits earliest deadline first leaves
-those waiting that are due last.
+Blocks are ranked by deadline. A slot goes to one of the r most urgent blocks exactly if one of them
+is waiting, whatever their order among themselves, and a running count of their releases less the
+slots shows when that is so. One window thus assigns every slot to one of a few bands of ranks. Each
+band is then a scheduling problem of its own, on its own slots, and is divided in the same way until
+it is a single block. The work per slot does not depend on the number of sources.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.operators.ordering import with_position
 from tablewright.runtime.sizing import blocks_for, shuffle_partitions
+from tablewright.runtime.storage import materialise
 
-SLOTS_PER_RANGE = 256
+MAX_BANDS = 16
+# No window needs to hold more slots than this; a wider band is counted in stretches of time.
+SLOTS_PER_RANGE = 65_536
+STRETCHES_PER_PARTITION = 8
 
 
 def release(block: Column, tickets: Column, period: int) -> Column:
     """The first slot that a stream's `block` may take."""
-    return F.call_function("div", _wide(block, period) * period, tickets)
+    return _quotient(_wide(block) * period, tickets)
 
 
 def deadline(block: Column, tickets: Column, period: int) -> Column:
     """The slot before which a stream's `block` must be served."""
-    return F.call_function("div", _wide(block + 1, period) * period + tickets - 1, tickets)
+    return _quotient(_wide(block + 1) * period + tickets - 1, tickets)
 
 
-def one_period(spark: SparkSession, groups: Sequence[tuple[int, int]]) -> DataFrame:
-    """The `phase` in the period at which each `group` has each `turn`; ties go to the first group.
+def schedule(streams: DataFrame, period: int, slots: int, ties: Sequence[Column]) -> DataFrame:
+    """For each `phase` below `slots`, the `stream` that it serves and that stream's `turn`.
 
-    `groups` gives each one's tickets per member, and its number of members. Block j of member m is
-    the group's turn j * members + m.
+    `streams` has a row per `stream`, with `tickets` that add up to `period`. Equal deadlines are
+    served in the order of `ties`.
     """
-    period = sum(tickets * members for tickets, members in groups)
-    listed = (f"struct({count}L AS tickets, {members}L AS members)" for count, members in groups)
-    shares = F.expr(f"array({', '.join(listed)})")
-    length = max(SLOTS_PER_RANGE, len(groups))
-    tasks = min(blocks_for(period, length), shuffle_partitions(spark))
-
-    def window(turn: Column, group: Column) -> Column:
-        tickets, block = shares[group].tickets, F.call_function("div", turn, shares[group].members)
-        due, free = deadline(block, tickets, period), release(block, tickets, period)
-        return _struct(deadline=due, group=group, turn=turn, release=free)
-
-    def fill(state: Column, slot: Column) -> Column:
-        def serve(block: Column) -> Column:
-            def following(head: Column) -> Column:
-                served = head.group == block.group
-                return F.when(served, window(head.turn + 1, head.group)).otherwise(head)
-
-            heads = F.transform(state.heads, following)
-            return _struct(heads=heads, done=F.array_append(state.done, block))
-
-        earliest = F.array_min(F.filter(state.heads, lambda head: head.release <= slot))
-        return F.transform(F.array(earliest), serve)[0]
-
-    ranges = _turns_taken(spark.range(0, period, length, tasks), shares, period, length)
-    heads = F.transform("turns", window)
-    slots = F.sequence("first", F.least(F.col("first") + length, F.lit(period)) - 1)
-    blocks = F.aggregate(slots, _struct(heads=heads, done=F.slice(heads, 1, 0)), fill).done
-    numbered = ranges.select("first", F.posexplode(blocks).alias("place", "block"))
-    return numbered.selectExpr("block.group", "block.turn", "first + place AS phase")
-
-
-def _turns_taken(starts: DataFrame, shares: Column, period: int, length: int) -> DataFrame:
-    """For each range's `first` slot, given as `id`, the `turns` that each group has had."""
-    first = F.col("first")
-
-    def backlog(slot: Column) -> Column:
-        def add(total: Column, share: Column) -> Column:
-            due = _wide(slot, period) * share.tickets + period - 1
-            return total + F.call_function("div", due, F.lit(period)) * share.members
-
-        return F.aggregate(shares, -slot, add)
-
-    recent = F.transform(F.sequence(first, F.greatest(first - length + 1, F.lit(0))), backlog)
-    progress = _wide(first, period) * F.col("tickets")
-    age = F.least(first - F.col("release"), F.lit(length)).cast("int")
-    current = (
-        starts.select(F.col("id").alias("first"))
-        .select("first", F.explode(F.array(recent)).alias("backlogs"))
-        .select("*", F.posexplode(shares).alias("group", "share"))
-        .select("first", "backlogs", "group", "share.*")
-        .withColumn("block", F.call_function("div", progress, F.lit(period)))
-        .withColumn("release", release(F.col("block"), F.col("tickets"), period))
-        .withColumn("deadline", deadline(F.col("block"), F.col("tickets"), period))
-        .withColumn("room", F.array_min(F.slice("backlogs", 1, age)))
+    blocks = _released_blocks(streams, period, slots)
+    due = deadline(F.col("turn"), F.col("tickets"), period)
+    ranked = with_position(blocks.withColumn("due", due), [F.col("due"), *ties]).select(
+        "stream",
+        "turn",
+        (F.col("place") - 1).alias("rank"),
+        release(F.col("turn"), F.col("tickets"), period).alias("time"),
     )
-    # A block's room is the least backlog since its release; one not yet released has none.
-    since_release = Window.partitionBy("group", "block").orderBy("first")
-    current = current.withColumn("room", F.min("room").over(since_release))
-    begun = F.col("block") + F.col("room").isNotNull().cast("int")
-    turns = (begun * F.col("members")).alias("turns")
-    entry = F.struct("deadline", "group", "members", "release", "room", turns)
-    tasks = min(blocks_for(period, length), shuffle_partitions(starts.sparkSession))
-    by_range = current.repartition(tasks, "first").groupBy("first")
-    latest_first = by_range.agg(F.sort_array(F.collect_list(entry), asc=False).alias("blocks"))
-
-    def hold_back(blocks: Column, block: Column) -> Column:
-        rooms = F.transform(blocks, lambda b: F.when(b.release >= block.release, b.room))
-        most = F.least(block.members, F.array_min(rooms))
-        waiting = F.when(block.room.isNull(), 0).otherwise(most)
-
-        def less(other: Column, count: Column) -> Column:
-            room = other.room - count * (other.release >= block.release).cast("int")
-            turns = other.turns - count * (other.group == block.group).cast("int")
-            return other.withField("room", room).withField("turns", turns)
-
-        return F.transform(F.array(waiting), lambda n: F.transform(blocks, lambda b: less(b, n)))[0]
+    ranked = materialise(ranked)
+    count = max(ranked.count(), 2)
+    levels = math.ceil(math.log(count, MAX_BANDS))
+    bands = int(count ** (1 / levels)) + 1
+    free = streams.sparkSession.range(slots).selectExpr("0L AS band", "id AS time")
+    for level in reversed(range(levels)):
+        width = bands**level
+        stretch = _stretch(streams, slots) if min(width * bands, count) > SLOTS_PER_RANGE else None
+        free = _divide(free, ranked, bands, width, stretch)
+    return ranked.drop("time").join(free.toDF("rank", "phase"), "rank").drop("rank")
+
+
+def _released_blocks(streams: DataFrame, period: int, slots: int) -> DataFrame:
+    """Each stream with every `turn` that is released in time; a long run fills many tasks."""
+    turns = _quotient(_wide(F.col("tickets")) * slots + period - 1, F.lit(period))
+    runs = streams.withColumn("last", turns - 1).withColumn(
+        "first", F.expr(f"explode(sequence(0, last, {SLOTS_PER_RANGE}))")
+    )
+    tasks = min(blocks_for(slots, SLOTS_PER_RANGE), shuffle_partitions(streams.sparkSession))
+    turn = F.expr(f"explode(sequence(first, least(first + {SLOTS_PER_RANGE - 1}, last))) AS turn")
+    return runs.repartition(tasks, "stream", "first").select(*streams.columns, turn)
 
-    settled = F.aggregate("blocks", "blocks", hold_back)
-    by_group = F.sort_array(F.transform(settled, lambda b: _struct(group=b.group, turns=b.turns)))
-    return latest_first.select("first", by_group.turns.alias("turns"))
 
+def _stretch(streams: DataFrame, slots: int) -> int:
+    most = STRETCHES_PER_PARTITION * shuffle_partitions(streams.sparkSession)
+    return max(SLOTS_PER_RANGE // STRETCHES_PER_PARTITION, blocks_for(slots, most))
 
-def _wide(number: Column, period: int) -> Column:
-    """The number in a type that holds its product with the period."""
-    return number.cast("bigint" if period < 2**31 else "decimal(19, 0)")
 
+def _divide(
+    free: DataFrame, ranked: DataFrame, bands: int, width: int, stretch: int | None
+) -> DataFrame:
+    """Pass each slot on from its band to one of its `bands` parts, which have `width` ranks each.
 
-def _struct(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    Walk n rises when a block of the parts up to n is released, and falls at every slot. Where it
+    reaches a new low, none of those blocks is waiting, so the slot belongs to a later part.
+    """
+    walks = range(bands - 1)
+    releases = ranked.selectExpr(
+        f"rank div {width * bands} AS band",
+        "time",
+        "false AS is_slot",
+        *(f"bigint(rank div {width} % {bands} <= {n}) AS step{n}" for n in walks),
+    )
+    steps = [F.sum(f"step{n}").alias(f"step{n}") for n in walks]
+    if stretch:
+        releases = releases.groupBy("band", "time", "is_slot").agg(*steps)
+    events = releases.union(free.selectExpr("band", "time", "true", *["-1L"] * len(walks)))
+    events = events.withColumn("stretch", F.expr(f"time div {stretch}" if stretch else "0"))
+
+    in_time = Window.partitionBy("band", "stretch").orderBy("time", "is_slot")
+    so_far, before = (in_time.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    walked = events.withColumns({f"walk{n}": F.sum(f"step{n}").over(so_far) for n in walks})
+    judged = walked.withColumns({f"low{n}": F.min(f"walk{n}").over(before) for n in walks})
+    if stretch:
+        lows = (F.min(f"walk{n}").alias(f"low{n}") for n in walks)
+        floors = _floors(walked.groupBy("band", "stretch").agg(*steps, *lows), walks)
+        judged = judged.join(materialise(floors), ["band", "stretch"])
+    passed = (f"int(walk{n} < least(low{n}, {f'floor{n}' if stretch else 0}))" for n in walks)
+    band = f"band * {bands} + {' + '.join(passed)} AS band"
+    divided = judged.where("is_slot").selectExpr(band, "time")
+    return materialise(divided) if stretch else divided
+
+
+def _floors(stretches: DataFrame, walks: range) -> DataFrame:
+    """The lowest that each walk has been before each stretch, seen from that stretch's start."""
+    in_time = Window.partitionBy("band").orderBy("stretch")
+    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    starts = {f"start{n}": F.coalesce(F.sum(f"step{n}").over(before), F.lit(0)) for n in walks}
+
+    def floor(n: int) -> Column:
+        lowest = F.least(F.min(F.expr(f"start{n} + low{n}")).over(before), F.lit(0))
+        return (lowest - F.col(f"start{n}")).alias(f"floor{n}")
+
+    return stretches.withColumns(starts).select("band", "stretch", *map(floor, walks))
+
+
+def _wide(number: Column) -> Column:
+    """The number in a type that holds its product with any other of 64 bits."""
+    return number.cast("decimal(19, 0)")
+
+
+def _quotient(wide: Column, divisor: Column) -> Column:
+    """Rounded down; null if it would pass 64 bits."""
+    return F.when(wide < _wide(divisor) * (2**63 - 1), F.call_function("div", wide, divisor))
