@@ -4,13 +4,14 @@ The corpus is a mixture: a share `prior` of it is like the trusted documents, an
 The loss on poor documents is therefore the loss on the corpus less `prior` times that on trusted
 ones. This estimate is unbiased, and is kept from going below zero, where the model would only be
 memorising its sample (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk
-Estimator", 2017).
+Estimator", 2017). With the logistic loss that risk is convex, so Newton steps find its minimum in a
+few passes over all rows.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +21,32 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import named
 from tablewright.functions.vectors import to_matrix
 from tablewright.llm.batches import as_column
+from tablewright.llm.rows import packed_row, row_identity
 from tablewright.llm.text_statistics import text_statistics
-from tablewright.ml.neighbours.cells import CellMap
-from tablewright.operators.blocks import append_columns
+from tablewright.ml.linear import gather_moments
+from tablewright.operators.blocks import sum_over_batches
+from tablewright.operators.joins import union_labelled
 from tablewright.operators.sampling import collect_sample
-from tablewright.runtime.concurrency import map_together
+from tablewright.runtime.concurrency import map_together, run_together
+from tablewright.runtime.sizing import is_small
 from tablewright.runtime.storage import materialise
 
-CELLS, SAMPLE_PER_CELL = 5000, 4
+WARM_START_ROWS = 20_000
 MIN_SCORE = 0.3
-PENALTY = 1e-3
+# The bias is held back just enough to stay finite where every document is good.
+PENALTY, BIAS_PENALTY = 1e-3, 1e-6
 # Features that hardly vary are not magnified beyond this, or noise in short texts would decide.
 MIN_SPREAD = 0.05
-STEPS = 500
-LEARNING_RATE = 0.1
+SETTLED_STEP = 1e-3
+# Further digits would depend on the order in which rows were summed.
+MODEL_DECIMALS = 6
 SCORE_BINS = 1000
 # The prior's estimate allows for the sampling error that is exceeded this rarely.
 PRIOR_ERROR_RATE = 0.1
 
-# From the scores of the trusted and the unlabelled rows, the risk's slope at each one's margin.
-Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# A loss near some weights is a symmetric matrix M: after a step s it is about (1, s) M (1, s).
+# A measure gives three: of the trusted rows as good, of them as poor, and of the mixture as poor.
+Measure = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -57,11 +64,7 @@ class QualityModel:
 
 
 def score_quality(
-    docs: DataFrame,
-    trusted: DataFrame,
-    key: str = "doc_id",
-    text: str = "text",
-    cells: int = CELLS,
+    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text"
 ) -> tuple[DataFrame, QualityModel]:
     """Each document's `key` and `score`, and the model learnt from the keys listed in `trusted`.
 
@@ -69,12 +72,34 @@ def score_quality(
     text as an empty one. Null keys are scored but never trusted. Other columns are ignored, and an
     empty table gives no rows. Texts are read once and never shuffled.
     """
-    rows = materialise(docs.select(named(key).alias("id"), text_statistics(text).alias("features")))
-    positives = rows.join(trusted.select(named(key).alias("id")), "id", "left_semi")
-    model = fit_positive_unlabelled(materialise(positives), rows, cells)
+    rows, model = _learn(docs.select(named(key), named(text)), trusted, key, text)
     return rows.select(F.col("id").alias(key), model.score("features").alias("score")), model
 
 
+def drop_poor_documents(
+    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The rows that `score_quality` gives at least `MIN_SCORE`, unchanged and never shuffled.
+
+    The rejected rows are looked up if their list can be broadcast; else texts are measured again.
+    """
+    rows, model = _learn(docs, trusted, key, text)
+    rejected = materialise(rows.where(model.score("features") < MIN_SCORE).select("identity"))
+    if not is_small(rejected):
+        return keep_good_documents(docs, model, text)
+    packed = docs.select(row_identity(docs), packed_row(docs, []))
+    return packed.join(rejected, "identity", "anti").select("row.*")
+
+
+def _learn(
+    docs: DataFrame, trusted: DataFrame, key: str, text: str
+) -> tuple[DataFrame, QualityModel]:
+    features = text_statistics(text).alias("features")
+    rows = materialise(docs.select(named(key).alias("id"), row_identity(docs), features))
+    positives = rows.join(trusted.select(named(key).alias("id")), "id", "left_semi")
+    return rows, fit_positive_unlabelled(materialise(positives), rows)
+
+
 def keep_good_documents(
     docs: DataFrame, model: QualityModel, text: str = "text", min_score: float = MIN_SCORE
 ) -> DataFrame:
@@ -83,38 +108,44 @@ def keep_good_documents(
 
 
 def fit_positive_unlabelled(
-    positives: DataFrame, unlabelled: DataFrame, cells: int = CELLS
+    positives: DataFrame, unlabelled: DataFrame, warm_start_rows: int = WARM_START_ROWS
 ) -> QualityModel:
     """Learn from two tables of `features`: trusted rows, and rows of the whole mixture.
 
-    Every row of both counts in the risk and in the prior. One pass reduces each table to the size
-    and mean of its rows in about so many small `cells`, on which the descent then runs; only the
-    cells' borders come from a sample. If either table is empty, every score is 0.5.
+    Every row of both counts in the risk and in the prior. A sample of `warm_start_rows` from each
+    only tells the passes where to begin. If either table is empty, every score is 0.5.
     """
-    spark, tables = positives.sparkSession, (positives, unlabelled)
-    sample = _sample(unlabelled, cells * SAMPLE_PER_CELL)
-    if not len(sample) or positives.isEmpty():
+    tables = (positives, unlabelled)
+    moments, *samples = run_together(
+        positives.sparkSession,
+        partial(gather_moments, unlabelled.select("features"), with_label=False),
+        *(partial(_sample, df, warm_start_rows) for df in tables),
+    )
+    if not all(map(len, samples)):
         return QualityModel((), 0.0)
-    unit = np.maximum(sample.std(axis=0), MIN_SPREAD)
-    borders = CellMap(sample / unit, SAMPLE_PER_CELL + 1)
-
-    def locate(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array(borders.locate(to_matrix(batch["features"]) / unit))]
+    centre, spread = moments.means, np.maximum(np.sqrt(moments.covariance.diagonal()), MIN_SPREAD)
+    both = union_labelled({side: df.select("features") for side, df in enumerate(tables)}, "side")
 
-    located = (append_columns(df.select("features"), locate, "cell int") for df in tables)
-    good, mixture = map_together(spark, lambda df: _Summary.of(df, len(unit)), located)
+    def sums(weights: np.ndarray, sides: list[np.ndarray]) -> np.ndarray:
+        return np.array([_loss_sums((features - centre) / spread, weights) for features in sides])
 
-    def label_slopes(trusted: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return trusted - 1, mixed
+    def on_all_rows(weights: np.ndarray) -> np.ndarray:
+        def batch_sums(batch: pa.RecordBatch) -> np.ndarray:
+            features, side = to_matrix(batch["features"]), batch["side"].to_numpy()
+            return sums(weights, [features[side == 0], features[side == 1]])
 
-    prior = estimate_prior(QualityModel(*_minimise(label_slopes, good, mixture)), *tables)
+        return _mean_losses(sum_over_batches(both, batch_sums, (2, 3, *[len(weights) + 1] * 2)))
 
-    def risk_slopes(trusted: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if mixture.loss_as_poor(mixed) >= prior * good.loss_as_poor(trusted):
-            return np.full_like(trusted, -prior), mixed
-        return prior * (trusted - 1), np.zeros_like(mixed)
+    def fit(risk: np.ndarray, prior: float | None = None) -> QualityModel:
+        weights = np.zeros(len(centre) + 1)
+        for measure in (lambda tried: _mean_losses(sums(tried, samples)), on_all_rows):
+            weights = _minimise(measure, risk, weights)
+        scaled = (weights[:-1] / spread).round(MODEL_DECIMALS)
+        bias = round(float(weights[-1] - scaled @ centre), MODEL_DECIMALS)
+        return QualityModel(tuple(scaled.tolist()), bias, prior)
 
-    return QualityModel(*_minimise(risk_slopes, good, mixture), prior)
+    prior = estimate_prior(fit(np.array([[1, 0, 1], [0, 0, 0]])), *tables)
+    return fit(np.array([[prior, 0, 0], [0, -prior, 1]]), prior)
 
 
 def estimate_prior(ranker: QualityModel, positives: DataFrame, unlabelled: DataFrame) -> float:
@@ -141,39 +172,53 @@ def _sample(df: DataFrame, rows: int) -> np.ndarray:
     return to_matrix(collect_sample(keyed, "key", rows, df.count())["features"])
 
 
-class _Summary(NamedTuple):
-    """A table as the `means` of its cells, and the `shares` of its rows in them."""
-
-    means: np.ndarray
-    shares: np.ndarray
-
-    @classmethod
-    def of(cls, located: DataFrame, width: int) -> "_Summary":
-        # Decimal sums are exact, so the model does not depend on the order of the rows.
-        sums = (F.sum(F.col("features")[n].cast("decimal(18, 8)")) for n in range(width))
-        totals = F.array(*sums).cast("array<double>").alias("totals")
-        found = located.groupBy("cell").agg(F.count("*").alias("rows"), totals).toArrow()
-        found = found.sort_by("cell")
-        rows = found["rows"].to_numpy()
-        return cls(to_matrix(found["totals"]) / rows[:, None], rows / rows.sum())
-
-    def loss_as_poor(self, scores: np.ndarray) -> float:
-        return -self.shares @ np.log(np.maximum(1 - scores, 1e-300))
-
-
-def _minimise(slopes: Slopes, good: _Summary, mixture: _Summary) -> tuple[tuple[float, ...], float]:
-    """Weights and bias by Adam with a falling step, on standardised features."""
-    sides, centre = (good, mixture), mixture.shares @ mixture.means
-    spread = np.maximum(np.sqrt(mixture.shares @ (mixture.means - centre) ** 2), MIN_SPREAD)
-    designs = [np.c_[(means - centre) / spread, np.ones(len(means))] for means, _ in sides]
-    weights, velocity, energy = np.zeros((3, len(centre) + 1))
-    for step in range(1, STEPS + 1):
-        found = slopes(*(0.5 + 0.5 * np.tanh(design @ weights / 2) for design in designs))
-        gradient = sum((slope * side.shares) @ x for slope, side, x in zip(found, sides, designs))
-        gradient[:-1] += PENALTY * weights[:-1]
-        velocity = 0.9 * velocity + 0.1 * gradient
-        energy = 0.99 * energy + 0.01 * gradient**2
-        direction = velocity / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
-        weights = weights - LEARNING_RATE * (1 - step / STEPS) * direction
-    scaled = weights[:-1] / spread
-    return tuple(scaled.tolist()), float(weights[-1] - scaled @ centre)
+def _loss_sums(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The rows' summed loss as good and as poor, and their number in a matrix of the same shape."""
+    design = np.c_[features, np.ones(len(features))]
+    margins = design @ weights
+    scores = 0.5 + 0.5 * np.tanh(margins / 2)
+    found = np.full((3, len(weights) + 1, len(weights) + 1), float(len(design)))
+    found[:2, 1:, 1:] = (design.T * (scores * (1 - scores))) @ design / 2
+    for loss, label in zip(found, (1, 0)):
+        loss[0, 0] = np.logaddexp(0, (1 - 2 * label) * margins).sum()
+        loss[0, 1:] = loss[1:, 0] = (scores - label) @ design / 2
+    return found
+
+
+def _mean_losses(sums: np.ndarray) -> np.ndarray:
+    (as_good, as_poor, trusted), (_, mixture_as_poor, mixed) = sums
+    return np.array([as_good / trusted, as_poor / trusted, mixture_as_poor / mixed])
+
+
+def _minimise(measure: Measure, risk: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weights, then the bias, with the least penalised risk.
+
+    The two rows of `risk` each combine the measured losses; the second counts only above zero.
+    """
+    penalties = np.append(np.full(len(weights) - 1, PENALTY), BIAS_PENALTY)
+
+    def evaluate(point: np.ndarray) -> tuple[float, np.ndarray]:
+        plain, clamped = np.tensordot(risk, measure(point), 1)
+        moved = np.c_[point, np.eye(len(point))]
+        plain += moved.T * penalties @ moved / 2
+        return plain[0, 0] + max(clamped[0, 0], 0), _newton_step(plain, clamped)
+
+    value, step = evaluate(weights)
+    while np.abs(step).max() > SETTLED_STEP:
+        tried, following = evaluate(weights + step)
+        if tried < value:
+            weights, value, step = weights + step, tried, following
+        else:
+            step /= 2
+    return weights + step
+
+
+def _newton_step(plain: np.ndarray, clamped: np.ndarray) -> np.ndarray:
+    """The step that minimises plain + max(clamped, 0), by bisecting the latter's multiplier."""
+    low, high = 0.0, 1.0
+    while high - low > 1e-14:
+        share = (low + high) / 2
+        combined = plain + share * clamped
+        step = np.r_[1, -np.linalg.solve(combined[1:, 1:], combined[0, 1:])]
+        low, high = (share, high) if step @ clamped @ step > 0 else (low, share)
+    return step[1:]
