@@ -1,32 +1,22 @@
 """Which part of a page's tree is the article, by its markup and by where its varying text lies."""
 
 import re
-from collections.abc import Container, Iterator, Mapping
-from itertools import pairwise
-
-from tablewright.llm.dom import HEADINGS, TEXT, Node
-
-# Elements, and words of an id, class or role, that declare something other than the article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = (
-    "ad|ads|adsbygoogle|advert|advertisement|advertising|adverts|alert|aside|banner|breadcrumb|"
-    "breadcrumbs|comment|comments|complementary|consent|contentinfo|cookie|cookies|copyright|"
-    "disqus|foot|footer|gdpr|header|hidden|masthead|menu|modal|nav|navigation|newsletter|notice|"
-    "pager|pagination|popup|promo|related|replies|respond|share|sharing|sidebar|signup|social|"
-    "sponsor|sponsored|subscribe|toolbar|topbar|widget"
-)
-# Such a word may be run together with a place, a shape or a number: "topnav", "commentList2".
-PLACES = "bottom|global|left|main|page|primary|reader|right|side|site|top|user"
-SHAPES = "area|banner|bar|block|box|container|form|links|list|notice|panel|section|slot|unit|wrap"
-FURNITURE_NAME = re.compile(rf"\b(?:{PLACES})?({FURNITURE_WORDS})(?:{SHAPES})?\d{{0,3}}\b")
-# A heading over readers' comments, with or without a count, in English, French, German or Spanish.
+from collections import defaultdict
+from collections.abc import Callable, Container, Iterator, Mapping
+from itertools import islice, takewhile
+
+from tablewright.llm.dom import TEXT, Node
+from tablewright.llm.hints import COMMENTS, HEADINGS, HINTS, STRONG, WEAK
+
+# Beyond any hint: an element that cannot be the article, or hold it.
+CERTAIN = COMMENTS + 1
+# A heading over readers' comments in English, French, German or Spanish. "Responses" and "Replies"
+# are ordinary headings unless they are counted or said to be the readers'.
 COMMENTS_HEADING = re.compile(
-    r"(\d+ )?(readers?['’]? |user )?"
+    r"(?!(replies|responses)\W*$)(\d+ )?(readers?['’]? |user )?"
     r"(comments?|replies|responses|commentaires?|kommentare?|comentarios?)[\W\d]*",
     re.IGNORECASE,
 )
-# Beside one of these, as in "has-sidebar", a name may describe the page and not the element.
-QUALIFIERS = frozenset("has layout no with without".split())
 # Elements that can enclose an article, and those that are a piece of one.
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 PROSE = HEADINGS | {TEXT, "blockquote", "p", "pre"}
@@ -35,66 +25,120 @@ SUBHEADINGS = HEADINGS - {"h1"}
 ARTICLE_BLOCKS, ARTICLE_SHARE = 3, 0.2
 
 
-def text_lengths(root: Node, without: Container[Node] = ()) -> dict[Node, int]:
-    """For every node, the characters below it that are outside links and the leaves `without`."""
-    lengths = {}
+def totals(root: Node, own: Callable[[Node], int]) -> dict[Node, int]:
+    """For every node, the sum of `own` over it and all below it."""
+    found = {}
     for node in reversed(list(root.walk())):
-        own = 0 if node in without else node.unlinked_length
-        lengths[node] = own + sum(map(lengths.get, node.children))
-    return lengths
+        found[node] = sum(map(found.get, node.children), own(node))
+    return found
 
 
-def without_furniture(root: Node) -> Node:
-    """Remove the elements that declare themselves menus, adverts, comments and the like.
-
-    A form, or an element with a misleading class, may just as well enclose the article. It stays
-    if it holds most of the text that is left once all undoubted furniture has gone.
+def text_lengths(root: Node, without: Container[Node] = ()) -> dict[Node, int]:
+    """For every node, the characters below it that are outside links and the leaves `without`."""
+    return totals(root, lambda node: 0 if node in without else node.unlinked_length)
+
+
+def suspects(root: Node) -> dict[Node, int]:
+    """The elements that may be furniture, each with its hint or else `CERTAIN`."""
+    hinted, waiting = {}, [(root, False)]
+    while waiting:
+        node, in_article = waiting.pop()
+        hinted.update(dict.fromkeys(_headed_comments(node), CERTAIN))
+        for child in node.children:
+            if child.children and child not in hinted:
+                if hint := HINTS[child.label, in_article]:
+                    hinted[child] = hint if hint == WEAK or child.tag in CONTAINERS else CERTAIN
+                if hinted.get(child) != CERTAIN:
+                    waiting.append((child, in_article or child.tag in ("article", "main")))
+    if containers := [node for node, hint in hinted.items() if hint in (STRONG, COMMENTS)]:
+        declared = _holding(root, "h1", "main")
+        blocks = totals(root, lambda node: node.unlinked_length > 0)
+        for node in containers:
+            is_full = blocks[node] > 1 or node.tag in ("article", "form")
+            if not (declared[node] or (is_full and hinted[node] == STRONG)):
+                hinted[node] = CERTAIN
+    return hinted
+
+
+def _headed_comments(node: Node) -> Iterator[Node]:
+    """A box that a heading opens as comments, or such a heading and the list under it.
+
+    Unless it counts them, a heading with more of the article after its list is the article's own.
     """
-    doubtful: list[tuple[Node, Node]] = []
-
-    def prune(node: Node, in_article: bool) -> None:
-        children, node.children = _before_comments(node), []
-        for child in children:
-            if _declares_furniture(child, in_article):
-                if not _may_enclose_article(child):
-                    continue
-                doubtful.append((node, child))
-            node.children.append(child)
-            if child.children:
-                prune(child, in_article or child.tag in ("article", "main"))
-
-    prune(root, False)
-    if doubtful:
-        lengths = text_lengths(root)
-        minor = {child for _, child in doubtful if 2 * lengths[child] <= lengths[root]}
-        for parent in {parent for parent, _ in doubtful}:
-            parent.children = [child for child in parent.children if child not in minor]
-    return root
-
-
-def _declares_furniture(node: Node, in_article: bool) -> bool:
-    if not node.names and node.tag not in FURNITURE_TAGS:
-        return False
-    marks = FURNITURE_TAGS.intersection([node.tag]).union(FURNITURE_NAME.findall(node.label))
-    return bool(marks - {"header"} if in_article else marks)
+    for place, heading in enumerate(node.children):
+        if heading.tag in SUBHEADINGS and heading.children:
+            if title := COMMENTS_HEADING.fullmatch(heading.children[0].text):
+                after = islice(node.children, place + 1, None)
+                items = list(takewhile(lambda item: item.tag not in PROSE, after))
+                if place == 0 and node.tag == "div":
+                    yield from node.children
+                elif items and (items[-1] is node.children[-1] or re.search(r"\d", title[0])):
+                    yield from (heading, *items)
+
+
+def remove_furniture(
+    root: Node,
+    hinted: Mapping[Node, int],
+    constant: Container[Node] = (),
+    recurring: Container[Node] = (),
+) -> None:
+    """Cut the `hinted` elements out of the tree, except where the text speaks against the hint.
+
+    The host's other pages show which leaves are `constant` and which nodes are `recurring`. An
+    element stays if the varying text shows that it encloses the article. One with a weak hint also
+    stays if it is mostly varying prose, and either has a heading or is no fixture of the template.
+    """
+    _remove(root, {node for node, hint in hinted.items() if hint == CERTAIN})
+    doubtful = {node: hint for node, hint in hinted.items() if hint != CERTAIN}
+    if not doubtful:
+        return
+    varying, written = text_lengths(root, constant), totals(root, lambda node: len(node.text))
 
+    def reads_as_article(node: Node) -> bool:
+        is_titled = any(child.tag in HEADINGS for child in node.children[:1])
+        is_prose = 2 * varying[node] > written[node] and (is_titled or node not in recurring)
+        return node.tag in HEADINGS or is_prose
 
-def _may_enclose_article(node: Node) -> bool:
-    qualified = not QUALIFIERS.isdisjoint(node.names)
-    return node.tag in CONTAINERS and (qualified or any(_tagged(node, "h1", "main")))
+    weak = (node for node, hint in doubtful.items() if hint == WEAK and node in varying)
+    kept = {*filter(reads_as_article, weak), *_enclosing(root, doubtful, varying)}
+    _remove(root, doubtful.keys() - kept)
 
 
-def _before_comments(node: Node) -> list[Node]:
-    """The children up to a heading that opens a box of comments, or stands over a list of them.
+def _enclosing(
+    root: Node, doubtful: Mapping[Node, int], varying: Mapping[Node, int]
+) -> Iterator[Node]:
+    """The nested doubtful elements that each outweigh all undoubted text around them.
 
-    Over plain paragraphs in the flow of an article, the same heading is one of its own.
+    One that bears no better sign of an article than that text must outweigh it several times.
     """
-    for place, (heading, following) in enumerate(pairwise(node.children)):
-        if heading.tag in SUBHEADINGS and heading.children:
-            set_apart = following.tag not in PROSE or (place == 0 and node.tag == "div")
-            if set_apart and COMMENTS_HEADING.fullmatch(heading.children[0].text):
-                return node.children[:place]
-    return node.children
+    inner, own, waiting = defaultdict(list), defaultdict(list), [(root, root)]
+    while waiting:
+        node, owner = waiting.pop()
+        if node in doubtful:
+            inner[owner].append(node)
+            owner = node
+        own[owner].append(node)
+        waiting += ((child, owner) for child in node.children)
+    declared, titled = _holding(root, "h1", "main"), _holding(root, "article", "form", *HEADINGS)
+    around, has_title, owner = 0, False, root
+
+    def claim(node: Node) -> float:
+        is_likely = doubtful[node] == WEAK or declared[node] or (titled[node] and not has_title)
+        return varying[node] * (1 if is_likely else ARTICLE_SHARE)
+
+    while inner[owner]:
+        around += varying[owner] - sum(map(varying.get, inner[owner]))
+        has_title |= any(varying[n] and n.tag in ("article", *HEADINGS) for n in own[owner])
+        owner = max(inner[owner], key=claim)
+        if claim(owner) <= around:
+            return
+        yield owner
+
+
+def _remove(root: Node, unwanted: Container[Node]) -> None:
+    for node in root.walk():
+        if node.children:
+            node.children = [child for child in node.children if child not in unwanted]
 
 
 def main_slot(root: Node, weight: Mapping[Node, float]) -> Node:
@@ -109,18 +153,24 @@ def main_slot(root: Node, weight: Mapping[Node, float]) -> Node:
             return article
     headings = filter(weight.get, _tagged(region, "h1", "h2"))
     headline = min(headings, key=lambda heading: heading.tag, default=None)
-    while inner := _narrower(region, headline, weight):
+    headed = totals(region, lambda node: node is headline)
+    blocks = totals(region, lambda node: node.tag == TEXT and weight[node] > 0)
+    while inner := _narrower(region, weight, headed, blocks):
         region = inner
     return region
 
 
-def _narrower(region: Node, headline: Node | None, weight: Mapping[Node, float]) -> Node | None:
+def _narrower(
+    region: Node,
+    weight: Mapping[Node, float],
+    headed: Mapping[Node, int],
+    blocks: Mapping[Node, int],
+) -> Node | None:
     """The child that holds the article, unless part of the article would be left outside it."""
 
     def is_whole_article(node: Node) -> bool:
-        blocks = sum(weight[leaf] > 0 for leaf in _tagged(node, TEXT))
-        substantial = blocks >= ARTICLE_BLOCKS and weight[node] >= ARTICLE_SHARE * weight[region]
-        return substantial and headline in node.walk()
+        is_heavy = weight[node] >= ARTICLE_SHARE * weight[region]
+        return is_heavy and blocks[node] >= ARTICLE_BLOCKS and headed[node] > 0
 
     containers = [child for child in region.children if child.tag in CONTAINERS]
     best = max(containers, key=lambda node: (is_whole_article(node), weight[node]), default=None)
@@ -128,19 +178,35 @@ def _narrower(region: Node, headline: Node | None, weight: Mapping[Node, float])
         return None
     others = [other for other in region.children if other is not best and weight[other]]
     repeated = any(other.label == best.label for other in others)
-    if headline in best.walk():
-        goes_on = repeated and (best.names or best.tag == "section")
+    sectioned = any(other.tag == best.tag == "section" for other in others)
+    if headed[best]:
+        goes_on = sectioned or (repeated and best.label != best.tag)
     else:
-        goes_on = repeated or any(node.tag in PROSE or headline in node.walk() for node in others)
+        goes_on = sectioned or repeated or any(node.tag in PROSE or headed[node] for node in others)
     return None if goes_on else best
 
 
-def running_text(slot: Node) -> Iterator[Node]:
-    """The leaves of a slot. Outside a declared article, links that stand alone are a menu."""
-    in_prose = {leaf for node in slot.walk() if node.tag in PROSE for leaf in node.children}
-    for leaf in _tagged(slot, TEXT):
-        if slot.tag == "article" or leaf in in_prose or 4 * leaf.unlinked_length > len(leaf.text):
-            yield leaf
+def running_text(slot: Node, constant: Container[Node] = ()) -> list[Node]:
+    """The leaves of a slot that are not `constant`, and the standing subheadings over them.
+
+    Outside a declared article, links that stand alone are a menu.
+    """
+    tags = {child: node.tag for node in slot.walk() for child in node.children}
+    leaves = [
+        leaf
+        for leaf in _tagged(slot, TEXT)
+        if slot.tag == "article" or tags[leaf] in PROSE or 4 * leaf.unlinked_length > len(leaf.text)
+    ]
+    kept = []
+    for leaf, following in zip(leaves, [*leaves[1:], *leaves[-1:]]):
+        heads_a_part = kept and tags[leaf] in SUBHEADINGS and following not in constant
+        if leaf not in constant or heads_a_part:
+            kept.append(leaf)
+    return kept
+
+
+def _holding(root: Node, *tags: str) -> dict[Node, int]:
+    return totals(root, lambda node: node.tag in tags)
 
 
 def _tagged(root: Node, *tags: str) -> Iterator[Node]:

@@ -3,17 +3,22 @@
 import html
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+from tablewright.llm.batches import Memo
+from tablewright.llm.hints import HEADINGS, is_unwanted_inline
+
 TEXT = "#text"
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that start a new block of text; any other element lies within a block.
 BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form header hgroup li main menu nav ol p pre section summary "
     "table tbody td tfoot th thead tr ul".split()
 )
+# Elements within a block that can hold an advert.
+INLINE = frozenset("a b em font i ins small span strong".split())
 # The open elements that a start tag ends, besides a paragraph or heading.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -34,19 +39,21 @@ MARKUP = re.compile(
     re.DOTALL | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# Deeper elements hand their text to the one at this depth, so that recursion stays shallow.
-MAX_DEPTH = 100
+NAMED = re.compile("class|hidden|style", re.IGNORECASE)
+# Classes that say what one page is about, and so differ between the pages of a template.
+SUBJECTS = ("category-", "tag-", "topic-")
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Node:
     """A block element, or a leaf of text with a checksum of it as `digest`.
 
-    `names` are the words of an element's id, class and role.
+    `label` is what two nodes must share to play the same part in two pages: the tag, followed by
+    the id, which is marked with '#', the classes and the role.
     """
 
     tag: str
-    names: tuple[str, ...] = ()
+    label: str
     children: list["Node"] = field(default_factory=list)
     text: str = ""
     digest: int = 0
@@ -55,26 +62,23 @@ class Node:
     @classmethod
     def from_skeleton(cls, skeleton: list) -> "Node":
         """The inverse of `skeleton`; its leaves have no text."""
-        label, digest, length, children = skeleton
-        tag, *names = label.split()
-        return cls(tag, tuple(names), list(map(cls.from_skeleton, children)), "", digest, length)
+        built = []
+        for label, digest, length, count in reversed(skeleton):
+            children = [built.pop() for _ in range(count)]
+            built.append(cls(label.partition(" ")[0], label, children, "", digest, length))
+        return built[0]
 
     def skeleton(self) -> list:
-        """All of the tree but its text, as plain lists that travel as JSON."""
-        children = [child.skeleton() for child in self.children]
-        return [self.label, self.digest, self.unlinked_length, children]
-
-    @property
-    def label(self) -> str:
-        """What two nodes must share to play the same part in two pages."""
-        return " ".join((self.tag, *self.names))
+        """All of the tree but its text, as a flat list that travels as JSON at any depth."""
+        return [[n.label, n.digest, n.unlinked_length, len(n.children)] for n in self.walk()]
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in page order."""
         waiting = [self]
         while waiting:
             yield (node := waiting.pop())
-            waiting.extend(reversed(node.children))
+            if node.children:
+                waiting += node.children[::-1]
 
 
 def parse(page: str) -> Node:
@@ -99,45 +103,63 @@ def parse(page: str) -> Node:
 
 class _TreeBuilder:
     def __init__(self):
-        self.open, self.parts, self.unlinked, self.in_link = [Node("body")], [], 0, False
+        self.open, self.depths = [Node("body", "body")], defaultdict(list)
+        self.parts, self.unlinked, self.in_link = [], 0, False
+        # The open tags of an unwanted inline element, and the depth of the block that it is in.
+        self.muting, self.muted_depth = [], 0
 
     def add_text(self, source: str) -> None:
-        if source:
+        if source and not self.muting:
             self.parts.append(_decoded(source))
             self.unlinked += 0 if self.in_link else len(self.parts[-1].strip())
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self.parts).split()):
-            digest = zlib.crc32(text.encode())
-            leaf = Node(TEXT, text=text, digest=digest, unlinked_length=self.unlinked)
-            self.open[-1].children.append(leaf)
-        self.parts, self.unlinked = [], 0
+        if self.parts:
+            if text := " ".join("".join(self.parts).split()):
+                leaf = Node(TEXT, TEXT, [], text, zlib.crc32(text.encode()), self.unlinked)
+                self.open[-1].children.append(leaf)
+            self.parts, self.unlinked = [], 0
 
     def add_tag(self, tag: str, closing: bool, attributes: str) -> None:
         if tag in BLOCKS and closing:
             self._close(tag)
         elif tag in BLOCKS:
-            self._start(Node(tag, _names(attributes) if attributes else ()))
+            self._start(Node(tag, " ".join((tag, *NAMES[attributes])) if attributes else tag))
         elif tag in ("br", "hr"):
             self.parts.append(" ")
-        elif tag == "a":
+        elif tag in INLINE:
+            self._pass_inline(tag, closing, attributes)
+
+    def _pass_inline(self, tag: str, closing: bool, attributes: str) -> None:
+        if tag == "a":
             self.in_link = not closing and "href" in attributes.lower()
+        if self.muting and tag == self.muting[0]:
+            self.muting[-1:] = [] if closing else [tag, tag]
+        elif not self.muting and NAMED.search(attributes) and not attributes.endswith("/"):
+            if is_unwanted_inline(NAMES[attributes]):
+                self.muting, self.muted_depth = [tag], len(self.open)
 
     def _start(self, node: Node) -> None:
         self.end_block()
         ended = IMPLIED_ENDS.get(node.tag, ())
         while (tag := self.open[-1].tag) == "p" or tag in HEADINGS or tag in ended:
-            self.open.pop()
-        if len(self.open) < MAX_DEPTH:
-            self.open[-1].children.append(node)
-            self.open.append(node)
+            self._leave(len(self.open) - 1)
+        self.open[-1].children.append(node)
+        self.depths[node.tag].append(len(self.open))
+        self.open.append(node)
 
     def _close(self, tag: str) -> None:
         """A stray end tag means nothing, except that `</p>` stands for an empty paragraph."""
-        depths = [depth for depth, node in enumerate(self.open) if node.tag == tag]
-        if depths or tag == "p":
+        if self.depths[tag] or tag == "p":
             self.end_block()
-            del self.open[max(depths, default=len(self.open)) :]
+        if self.depths[tag]:
+            self._leave(self.depths[tag][-1])
+
+    def _leave(self, depth: int) -> None:
+        while len(self.open) > depth:
+            self.depths[self.open.pop().tag].pop()
+        if depth < self.muted_depth:
+            self.muting = []
 
 
 def _decoded(source: str) -> str:
@@ -151,9 +173,13 @@ def _decoded(source: str) -> str:
 def _names(attributes: str) -> tuple[str, ...]:
     values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
     # Numbers tell classes apart, as in "col1"; in an id, or standing alone, they count instances.
-    named = re.findall(r"(?<![a-z0-9])([a-z]+)[0-9]*(?![a-z0-9])", values.get("id", ""))
-    styled = re.findall("[a-z0-9]+", f"{values.get('class', '')} {values.get('role', '')}")
-    words = [word for word in (*named, *styled) if not word.isdigit()]
+    styles = f"{values.get('class', '')} {values.get('role', '')}".split()
+    names = {"-".join(re.findall("(?<![0-9])[0-9]*+[a-z][a-z0-9]*", style)) for style in styles}
+    words = re.findall(r"(?<![a-z0-9])([a-z]+)[0-9]*(?![a-z0-9])", values.get("id", ""))
+    names.add("#" + "-".join(words))
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        words.append("hidden")
-    return tuple(sorted(set(words)))
+        names.add("hidden")
+    return tuple(sorted(name for name in names - {"", "#"} if not name.startswith(SUBJECTS)))
+
+
+NAMES = Memo(_names, limit=2000)

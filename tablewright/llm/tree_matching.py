@@ -1,145 +1,196 @@
 """Aligning a page with another page's outline by simple tree matching (Yang, 1991).
 
 The matching is the heaviest that works top-down and keeps order; a pair weighs 1, with equal
-text 2. Every sibling takes part. Long runs stay affordable because subtrees that differ only in
-text which the other page lacks weigh the same against any partner, and are weighed once.
+text 2. Every node takes part, at any depth. Long runs of siblings stay affordable because unequal
+labels are never weighed, and subtrees that differ only in text which the other page lacks weigh the
+same against any partner, and are weighed once.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, count, islice
+from itertools import accumulate, islice
 
 import numpy as np
 
-from tablewright.llm.batches import Memo
 from tablewright.llm.dom import TEXT, Node
 
-# A node's number, label, text digest and children; plain lists, so that it travels as JSON.
-Outline = list
+# Up to this many siblings of one label are weighed one by one, without looking for common text.
+FEW_RIVALS = 4
+
+
+class Outline:
+    """The tree that others are aligned with; its nodes are numbered in page order."""
+
+    def __init__(self, root: Node):
+        self.root, self.numbers = root, {node: number for number, node in enumerate(root.walk())}
+        self.digests = {node.digest for node in self.numbers if node.tag == TEXT}
+
+    def has_route(self, labels: Sequence[str]) -> bool:
+        """Whether some chain of nodes down from the root has these labels."""
+        reached = [self.root]
+        for label in labels:
+            reached = [child for node in reached for child in node.children if child.label == label]
+        return bool(reached)
 
 
 @dataclass(eq=False, slots=True)
 class _Kind:
     """Subtrees that match alike. `most` is their weight against each other.
 
-    `digests` are those of their texts that both pages have, and `bare` is the kind without them.
+    A text that both pages have keeps its `digest`, and `bare` is the kind without any such.
     """
 
     label: str
+    digest: int | None
     children: tuple["_Kind", ...]
     most: int
-    digests: frozenset[int]
     bare: "_Kind | None"
 
+    def digests(self) -> Iterator[int]:
+        waiting = [self]
+        while waiting:
+            kind = waiting.pop()
+            waiting += (child for child in kind.children if child.bare)
+            if kind.digest is not None:
+                yield kind.digest
+
 
-def outline_of(node: Node, numbers: Iterator[int] | None = None) -> Outline:
-    """The shape of a whole tree, with numbered nodes."""
-    numbers = numbers or count()
-    number = next(numbers)
-    children = [outline_of(child, numbers) for child in node.children]
-    return [number, node.label, node.digest, children]
+_Pair = tuple[_Kind, _Kind]
+_Places = list[tuple[int, int]]
 
 
 def align(outline: Outline, root: Node) -> dict[Node, tuple[int, bool]]:
     """For each matched node of the page, its partner's number and whether their texts are equal."""
-    matcher = _Matcher({node.digest for node in root.walk()}.intersection(_digests(outline)))
-    partners, waiting = {}, [(outline, matcher.kind(outline), root, matcher.kind(outline_of(root)))]
+    nodes = list(root.walk())
+    matcher = _Matcher(outline.digests.intersection(n.digest for n in nodes if n.tag == TEXT))
+    kinds = matcher.kinds([*outline.numbers, *nodes])
+    partners, waiting = {}, [(outline.root, root)]
     while waiting:
-        (number, _, digest, patterns), left, node, right = waiting.pop()
-        partners[node] = number, node.tag == TEXT and digest == node.digest
-        for i, j in matcher.pairs(left.children, right.children):
-            waiting.append((patterns[i], left.children[i], node.children[j], right.children[j]))
+        pattern, node = waiting.pop()
+        is_equal = node.tag == TEXT and pattern.digest == node.digest
+        partners[node] = outline.numbers[pattern], is_equal
+        if kinds[pattern] is kinds[node]:
+            waiting += zip(pattern.children, node.children)
+        else:
+            places = matcher.children_matched((kinds[pattern], kinds[node]))
+            waiting += ((pattern.children[i], node.children[j]) for i, j in places)
     return partners
 
 
-def _digests(outline: Outline) -> Iterator[int]:
-    waiting = [outline]
-    while waiting:
-        _, label, digest, children = waiting.pop()
-        waiting += children
-        if label == TEXT:
-            yield digest
-
-
 class _Matcher:
     """The kinds of subtree in two pages that have the `shared` digests in common."""
 
     def __init__(self, shared: set[int]):
-        self._shared, self._kinds, self._weights = shared, {}, Memo(self._weigh)
-
-    def kind(self, outline: Outline) -> _Kind:
-        _, label, digest, children = outline
-        own = (digest,) if label == TEXT and digest in self._shared else ()
-        return self._intern(label, own, tuple(map(self.kind, children)))
-
-    def pairs(self, left: Sequence[_Kind], right: Sequence[_Kind]) -> list[tuple[int, int]]:
-        """The places of matched siblings. Equal kinds at either end can find no better partner."""
+        self._shared, self._kinds, self._weights, self._places = shared, {}, {}, {}
+
+    def kinds(self, nodes: Sequence[Node]) -> dict[Node, _Kind]:
+        """The kind of each of the nodes, which are listed before their children."""
+        found = {}
+        for node in reversed(nodes):
+            digest = node.digest if node.digest in self._shared and node.tag == TEXT else None
+            found[node] = self._intern(node.label, digest, tuple(map(found.get, node.children)))
+        return found
+
+    def children_matched(self, pair: _Pair) -> _Places:
+        """The places of matched children. A stack of paused matchings stands in for recursion."""
+        waiting = [] if pair in self._places else [self._match(*pair)]
+        while waiting:
+            needed = next(waiting[-1], None)
+            if needed is None:
+                waiting.pop()
+            elif needed not in self._weights:
+                waiting.append(self._match(*needed))
+        return self._places[pair]
+
+    def _intern(self, label: str, digest: int | None, children: tuple[_Kind, ...]) -> _Kind:
+        if (kind := self._kinds.get(key := (label, digest, children))) is None:
+            without = tuple(child.bare or child for child in children)
+            is_bare = digest is None and without == children
+            bare = None if is_bare else self._intern(label, None, without)
+            most = 1 + (digest is not None) + sum(child.most for child in children)
+            kind = self._kinds[key] = _Kind(*key, most, bare)
+        return kind
+
+    def _match(self, first: _Kind, second: _Kind) -> Iterator[_Pair]:
+        """Weigh two kinds of one label, pausing at each pair whose weight that takes."""
+        left, right = first.children, second.children
+        # Equal kinds at either end can find no better partner.
         head, tail, shorter = 0, 0, min(len(left), len(right))
         while head < shorter and left[head] is right[head]:
             head += 1
         while head + tail < shorter and left[-1 - tail] is right[-1 - tail]:
             tail += 1
-        found = [(place, place) for place in range(head)]
+        places = [(place, place) for place in (*range(head), *range(-tail, 0))]
+        weight = 1 + sum(left[place].most for place, _ in places)
         if head + tail < shorter:
             middles = left[head : len(left) - tail], right[head : len(right) - tail]
-            found += [(head + i, head + j) for i, j in self._heaviest(*middles)]
-        return found + [(len(left) - back, len(right) - back) for back in range(1, tail + 1)]
-
-    def _intern(self, label: str, own: tuple[int, ...], children: tuple[_Kind, ...]) -> _Kind:
-        if (key := (label, own, children)) not in self._kinds:
-            digests, bare = frozenset(own).union(*[child.digests for child in children]), None
-            if digests:
-                bare = self._intern(label, (), tuple(child.bare or child for child in children))
-            most = 1 + len(own) + sum(child.most for child in children)
-            self._kinds[key] = _Kind(label, children, most, digests, bare)
-        return self._kinds[key]
-
-    def _weigh(self, pair: tuple[_Kind, _Kind]) -> int:
-        left, right = pair
-        if left is right:
-            return left.most
-        if left.label != right.label:
-            return 0
-        matched = self.pairs(left.children, right.children)
-        return 1 + sum(self._weights[left.children[i], right.children[j]] for i, j in matched)
-
-    def _heaviest(self, left: Sequence[_Kind], right: Sequence[_Kind]) -> Iterator[tuple[int, int]]:
-        """Row j of the table holds the best weights of `right[:j]` against each start of `left`.
-
-        Only every so many rows are stored; those between are worked out again on the way back.
-        """
-        weights_of, stride = self._weights_against(left), max(64, math.isqrt(len(right)))
+            inner_weight, inner = yield from self._match_runs(*middles)
+            weight += inner_weight
+            places += [(head + i, head + j) for i, j in inner]
+        self._weights[first, second], self._places[first, second] = weight, places
+
+    def _match_runs(
+        self, left: Sequence[_Kind], right: Sequence[_Kind]
+    ) -> Generator[_Pair, None, tuple[int, _Places]]:
+        labels = [kind.label for kind in left]
+        if labels == [kind.label for kind in right] and len(set(labels)) == len(labels):
+            yield from zip(left, right)
+            weight = sum(self._weights[pair] for pair in zip(left, right))
+            return weight, [(place, place) for place in range(len(left))]
+
+        rivals, contests = _Rivals(left), {}
+        for kind in dict.fromkeys(right):
+            contests[kind] = rivals.of(kind)
+            yield from (pair for pair, _ in contests[kind])
 
         def advance(above: np.ndarray, kind: _Kind) -> np.ndarray:
             row = above.copy()
-            np.maximum(above[1:], above[:-1] + weights_of(kind), out=row[1:])
-            return np.maximum.accumulate(row)
-
-        starts, place = range(0, len(right), stride), len(left)
+            for pair, places in contests[kind]:
+                row[1:][places] = above[places] + self._weights[pair]
+            return np.maximum.accumulate(np.maximum(row, above))
+
+        # Row j holds the best weights of right[:j] against each start of left. Only every so many
+        # rows are stored; those between are worked out again on the way back.
+        stride, place, weight, found = max(64, math.isqrt(len(right))), len(left), 0, []
+        starts = range(0, len(right), stride)
         table = accumulate(right[: starts[-1]], advance, initial=np.zeros(place + 1, np.int64))
         for start, stored in reversed(list(zip(starts, islice(table, 0, None, stride)))):
             rows = list(accumulate(right[start : start + stride], advance, initial=stored))
+            weight = max(weight, int(rows[-1][-1]))
             for j in reversed(range(len(rows) - 1)):
                 if (best := rows[j + 1][place]) > rows[j][place]:
                     place = int(rows[j + 1].searchsorted(best)) - 1
-                    yield place, start + j
-
-    def _weights_against(self, siblings: Sequence[_Kind]) -> Callable[[_Kind], np.ndarray]:
-        """A kind's weight against each sibling; without a common text, their shapes decide it."""
-        kinds, shapes, holders = {}, {}, defaultdict(list)
-        kind_at = np.array([kinds.setdefault(kind, len(kinds)) for kind in siblings])
-        shape_of = np.array([shapes.setdefault(kind.bare or kind, len(shapes)) for kind in kinds])
-        for kind in kinds:
-            for digest in kind.digests:
-                holders[digest].append(kind)
-
-        def weights_of(kind: _Kind) -> np.ndarray:
-            by_shape = [self._weights[shape, kind.bare or kind] for shape in shapes]
-            found = np.array(by_shape)[shape_of]
-            for other in {other for digest in kind.digests for other in holders[digest]}:
-                found[kinds[other]] = self._weights[other, kind]
-            return found[kind_at]
-
-        return weights_of
+                    found.append((place, start + j))
+        return weight, found
+
+
+class _Rivals:
+    """A run of siblings, indexed by label, by shape and by the texts that they hold."""
+
+    def __init__(self, siblings: Sequence[_Kind]):
+        kinds, shapes = (defaultdict(lambda: defaultdict(list)) for _ in range(2))
+        for place, kind in enumerate(siblings):
+            kinds[kind.label][kind].append(place)
+            shapes[kind.label][kind.bare or kind].append(place)
+        self._kinds, self._shapes = (
+            {label: {k: np.array(at) for k, at in found.items()} for label, found in index.items()}
+            for index in (kinds, shapes)
+        )
+        self._holders = defaultdict(list)
+        for crowd in (found for found in kinds.values() if len(found) > FEW_RIVALS):
+            for kind in crowd:
+                for digest in kind.digests():
+                    self._holders[kind.label, digest].append(kind)
+
+    def of(self, kind: _Kind) -> list[tuple[_Pair, np.ndarray]]:
+        """The pairs that give a kind's weight, each with its places; later ones prevail."""
+        rivals = self._kinds.get(kind.label, {})
+        if len(rivals) <= FEW_RIVALS:
+            return [((rival, kind), places) for rival, places in rivals.items()]
+        # Without a common text, two subtrees weigh what their shapes do.
+        sharing = {held for digest in kind.digests() for held in self._holders[kind.label, digest]}
+        shapes = self._shapes[kind.label].items()
+        by_shape = [((shape, kind.bare or kind), places) for shape, places in shapes]
+        return by_shape + [((rival, kind), rivals[rival]) for rival in sharing]

@@ -2,8 +2,8 @@
 
 One page per host serves as the outline that the others are aligned with. Counting over these
 alignments shows which nodes are constant, and so template, and how much varying text each slot
-holds. The article is the slot with most of it. Menus, adverts and comments vary too, so nodes
-whose markup declares them to be such are set aside beforehand.
+holds. The article is the slot with most of it. Menus, adverts and comments vary too, so the hints
+that markup gives about them are weighed against that evidence, after whole trees are aligned.
 
 A page's route is the chain of containers around what its own structure suggests is the article.
 Pages whose route the host's outline lacks have another template, and each such route gets a further
@@ -11,18 +11,26 @@ wrapper, induced in the same way from the pages that take it.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Container, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
-from tablewright.llm.articles import main_slot, running_text, text_lengths, without_furniture
-from tablewright.llm.batches import as_text, over_texts, python_values
+from tablewright.llm.articles import (
+    CERTAIN,
+    main_slot,
+    remove_furniture,
+    running_text,
+    suspects,
+    text_lengths,
+)
+from tablewright.llm.batches import Memo, as_text, over_texts, python_values
 from tablewright.llm.dom import Node, parse
+from tablewright.llm.hints import HEADINGS
 from tablewright.llm.rows import packed_row
-from tablewright.llm.tree_matching import Outline, align, outline_of
+from tablewright.llm.tree_matching import Outline, align
 from tablewright.llm.urls import url_host
 from tablewright.operators.joins import lookup_join
 from tablewright.runtime.storage import materialise
@@ -33,9 +41,11 @@ LABEL = '"[^"]*"'
 # A page with less of its text differing from the outline's is a copy, and proves nothing.
 WITNESS_VARIATION = 0.2
 CONSTANT_SHARE = 0.8
-# Inside a declared article, this many witnesses must agree before text counts as template.
-ARTICLE_WITNESSES = 4
-SHAPE = pa.struct({"skeleton": pa.string(), "route": pa.string()})
+# So many witnesses must agree before text counts as template: anywhere, inside a declared article,
+# and where the pages could be revisions of one article.
+MIN_WITNESSES, ARTICLE_WITNESSES, REVISION_WITNESSES = 2, 4, 8
+PARSED_WRAPPERS = 200
+SHAPE = pa.struct({"skeleton": pa.string(), "route": pa.string(), "content": pa.int64()})
 OBSERVATION = pa.struct({"node": pa.int32(), "equal": pa.bool_(), "varying": pa.int64()})
 
 
@@ -46,8 +56,9 @@ def extract_main_text(
 
     The article's blocks are joined in page order by one space, with character references decoded
     and white space reduced. Null or empty HTML gives an empty text, and broken HTML is read as far
-    as it goes. A page without a host, or alone on it, is judged by its own structure. Repeated
-    pages get equal texts, and copies of a page never turn its article into template.
+    as it goes, at any length and depth. A page without a host, or alone on it, is judged by its own
+    structure, and of equally heavy slots the first is taken. Repeated pages get equal texts, and
+    copies of a page never turn its article into template. An empty table gives no rows.
 
     Templates are learnt from the pages' skeletons, which hold no text. The HTML itself is shuffled
     at most once, if the hosts are too many to broadcast their wrappers, and a host of any size is
@@ -97,11 +108,15 @@ def induce_wrappers(skeletons: DataFrame) -> tuple[DataFrame, str]:
 
 
 def _skeletons(pages: DataFrame) -> DataFrame:
-    """The `host`, `skeleton`, `route` and `template` of the pages that have a host and markup."""
+    """The `host`, `route`, `skeleton` and `template` of pages with a host and markup.
+
+    Pages that differ only in their furniture are one witness, and so one row.
+    """
     hosted = pages.where("host IS NOT NULL AND contains(html, '<')")
-    shape = over_texts(_skeleton_all, "html", "struct<skeleton string, route string>")
+    shape = over_texts(_skeleton_all, "html", "skeleton string, route string, content bigint")
     shapes = hosted.select("host", shape.alias("shape")).select("host", "shape.*")
-    return materialise(shapes.withColumn("template", _template(F.col("route"))))
+    different = shapes.groupBy("host", "route", "content").agg(F.min("skeleton").alias("skeleton"))
+    return materialise(different.withColumn("template", _template(F.col("route"))))
 
 
 def _template(route: Column) -> Column:
@@ -129,31 +144,39 @@ def _wrappers(skeletons: DataFrame, outlines: DataFrame, key: str) -> DataFrame:
 
 
 def _outlines(skeletons: DataFrame, key: str) -> DataFrame:
-    """Per `key`, the outline of the smallest skeleton with the commonest set of labels."""
+    """Per `key`, as its `outline`, the smallest skeleton with the commonest set of labels."""
     labels = F.array_distinct(F.regexp_extract_all("skeleton", F.lit(LABEL), 0))
     layouts = skeletons.groupBy(key, F.xxhash64(F.sort_array(labels)).alias("layout")).agg(
         F.count("*").alias("pages"),
         F.expr("min((octet_length(skeleton), skeleton)).skeleton AS skeleton"),
     )
-    typical = layouts.groupBy(key).agg(F.expr("max_by(skeleton, (pages, layout)) AS skeleton"))
-    outline = over_texts(_outline_all, "skeleton", "string")
-    return materialise(typical.select(key, outline.alias("outline")))
+    typical = F.expr("max_by(skeleton, (pages, layout)) AS outline")
+    return materialise(layouts.groupBy(key).agg(typical))
 
 
-def _roots(pages: pa.Array) -> Iterator[Node]:
-    return (without_furniture(parse(page)) for page in python_values(pages))
+def _skeleton_all(pages: pa.Array) -> pa.Array:
+    return pa.array([_shape(parse(page)) for page in python_values(pages)], SHAPE)
 
 
-def _skeleton_all(pages: pa.Array) -> pa.Array:
-    return pa.array([(json.dumps(root.skeleton()), _route(root)) for root in _roots(pages)], SHAPE)
+def _shape(root: Node) -> tuple[str, str, int]:
+    """The skeleton, in which certain furniture has no length, the route, and a content checksum."""
+    hinted = suspects(root)
+    for element in (node for node, hint in hinted.items() if hint == CERTAIN):
+        for node in element.walk():
+            node.unlinked_length = 0
+    skeleton = root.skeleton()
+    content = sum(digest for _, digest, length, _ in skeleton if length)
+    return json.dumps(skeleton, separators=(",", ":")), _route(root, hinted), content
 
 
 def _route_all(pages: pa.Array) -> pa.Array:
-    return pa.array(map(_route, _roots(pages)), pa.string())
+    roots = map(parse, python_values(pages))
+    return pa.array([_route(root, suspects(root)) for root in roots], pa.string())
 
 
-def _route(root: Node) -> str:
+def _route(root: Node, hinted: Mapping[Node, int]) -> str:
     """The labels down to the likely article, or the longest block of a flat page, as JSON."""
+    remove_furniture(root, hinted)
     lengths = text_lengths(root)
     node, labels = main_slot(root, lengths), []
     if node is root:
@@ -165,54 +188,70 @@ def _route(root: Node) -> str:
     return json.dumps(labels[::-1])
 
 
-def _lacks_route_all(outlines: pa.Array, routes: pa.Array) -> pa.Array:
-    pairs = zip(python_values(outlines), python_values(routes))
-    return pa.array([not _has_route(*map(json.loads, pair)) for pair in pairs], pa.bool_())
-
-
-def _has_route(outline: Outline, route: list[str]) -> bool:
-    return not route or any(
-        child[1] == route[0] and _has_route(child, route[1:]) for child in outline[-1]
-    )
+def _tree(skeleton: str) -> Node:
+    return Node.from_skeleton(json.loads(skeleton))
 
 
-def _trees(skeletons: pa.Array) -> Iterator[Node]:
-    return (Node.from_skeleton(json.loads(skeleton)) for skeleton in python_values(skeletons))
-
-
-def _outline_all(skeletons: pa.Array) -> pa.Array:
-    return pa.array([json.dumps(outline_of(root)) for root in _trees(skeletons)], pa.string())
+def _lacks_route_all(outlines: pa.Array, routes: pa.Array) -> pa.Array:
+    pairs = zip(map(_tree, python_values(outlines)), map(json.loads, python_values(routes)))
+    return pa.array([not Outline(root).has_route(route) for root, route in pairs], pa.bool_())
 
 
 def _observe_all(skeletons: pa.Array, outlines: pa.Array) -> pa.Array:
-    found = map(_observe, _trees(skeletons), python_values(outlines))
+    parsed = Memo(lambda outline: Outline(_tree(outline)), PARSED_WRAPPERS)
+    pairs = zip(python_values(skeletons), python_values(outlines))
+    found = (_observe(_tree(skeleton), parsed[outline]) for skeleton, outline in pairs)
     return pa.array(found, pa.list_(OBSERVATION))
 
 
 def _extract_all(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
-    return pa.array(map(_extract, _roots(pages), python_values(wrappers)), pa.string())
+    parsed = Memo(_read_wrappers, PARSED_WRAPPERS)
+    pairs = zip(python_values(pages), python_values(wrappers))
+    return pa.array([_extract(parse(page), parsed[own]) for page, own in pairs], pa.string())
+
 
+def _read_wrappers(wrappers: str | None) -> list[tuple[Outline, dict[int, dict]]]:
+    return [
+        (Outline(Node.from_skeleton(skeleton)), {slot["node"]: slot for slot in slots})
+        for skeleton, slots in json.loads(wrappers or "[]")
+    ]
 
-def _observe(root: Node, outline: str) -> list[tuple[int, bool, int]]:
+
+def _observe(root: Node, outline: Outline) -> list[tuple[int, bool, int]]:
     """What one page shows about the nodes of an outline."""
-    partners = align(json.loads(outline), root)
+    partners = align(outline, root)
     varying = text_lengths(root, {node for node, (_, equal) in partners.items() if equal})
-    if varying[root] <= WITNESS_VARIATION * text_lengths(root)[root]:
+    if varying[root] <= WITNESS_VARIATION * sum(node.unlinked_length for node in varying):
         return []
     return [(number, equal, varying[node]) for node, (number, equal) in partners.items()]
 
 
-def _extract(root: Node, wrappers: str | None) -> str:
-    slot_of, witnesses = {}, {}
-    for outline, slots in json.loads(wrappers or "[]"):
-        by_number = {slot["node"]: slot for slot in slots}
+def _extract(root: Node, wrappers: Sequence[tuple[Outline, Mapping[int, dict]]]) -> str:
+    usual_length, witnesses = {}, {}
+    for outline, slots in wrappers:
         for node, (number, equal) in align(outline, root).items():
-            if slot := by_number.get(number):
-                slot_of[node] = slot
+            if (slot := slots.get(number)) and slot["pages"] >= MIN_WITNESSES:
+                usual_length[node] = slot["varying"]
                 if equal and slot["equal"] >= CONSTANT_SHARE * slot["pages"]:
                     witnesses[node] = max(slot["equal"], witnesses.get(node, 0))
+
+    def witnessed(times: int) -> dict[Node, int]:
+        return {leaf: count for leaf, count in witnesses.items() if count >= times}
+
+    remove_furniture(root, suspects(root), witnesses, usual_length)
+    if witnessed(REVISION_WITNESSES) != witnesses and _may_be_revision(root, witnesses):
+        usual_length, witnesses = {}, witnessed(REVISION_WITNESSES)
     own = text_lengths(root, witnesses)
-    weight = own | {node: slot["varying"] for node, slot in slot_of.items() if own[node]}
-    article = main_slot(root, weight)
-    needed = ARTICLE_WITNESSES if article.tag == "article" else 1
-    return " ".join(leaf.text for leaf in running_text(article) if witnesses.get(leaf, 0) < needed)
+    article = main_slot(root, own | {n: length for n, length in usual_length.items() if own.get(n)})
+    constant = witnessed(ARTICLE_WITNESSES) if article.tag == "article" else witnesses
+    return " ".join(leaf.text for leaf in running_text(article, constant))
+
+
+def _may_be_revision(root: Node, shared: Container[Node]) -> bool:
+    """Whether the likely article shares its headline and much, but not all, of its text."""
+    whole, varying = text_lengths(root), text_lengths(root, shared)
+    article = main_slot(root, whole)
+    headings = (node for node in article.walk() if node.tag in HEADINGS)
+    headline = min(headings, key=lambda heading: heading.tag, default=None)
+    is_reworked = 0 < 3 * varying[article] < 2 * whole[article] and not varying.get(headline)
+    return is_reworked or not varying[root]

@@ -7,9 +7,9 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from tablewright.llm import queries
+from tablewright.llm import queries, tree_matching
 from tablewright.llm.dom import Node, parse
-from tablewright.llm.tree_matching import align, outline_of
+from tablewright.llm.tree_matching import Outline, align
 from tablewright.llm.wrappers import extract_main_text
 from tests.support import data_dir, rows
 
@@ -61,7 +61,7 @@ def test_parsing_forgives(page, blocks):
 
 
 def test_tree_matching_keeps_order_and_prefers_equal_text():
-    outline = outline_of(parse("<h2>a</h2><p>b</p><p>end</p><div><p>c</p></div>"))
+    outline = Outline(parse("<h2>a</h2><p>b</p><p>end</p><div><p>c</p></div>"))
     page = parse("<div>moved</div><h2>x</h2><p>y</p><p>z</p><p>end</p>")
     leaves = {node.text: equal for node, (_, equal) in align(outline, page).items() if node.text}
     assert leaves == {"x": False, "y": False, "end": True}
@@ -69,7 +69,7 @@ def test_tree_matching_keeps_order_and_prefers_equal_text():
 
 def test_a_skeleton_holds_no_text_and_aligns_like_its_page():
     first, second = (parse(page) for page, _ in site(UNMARKED, 2))
-    outline, skeleton = outline_of(first), second.skeleton()
+    outline, skeleton = Outline(first), second.skeleton()
     partners = (align(outline, root).values() for root in (second, Node.from_skeleton(skeleton)))
     by_page, by_skeleton = map(list, partners)
     assert by_page == by_skeleton and any(equal for _, equal in by_page)
@@ -156,6 +156,69 @@ def test_copies_do_not_turn_an_article_into_template(extract):
     assert extract(pages) == [f"{story}Edition {n // 3}" for n in range(9)]
 
 
+MISLEADING = {
+    "subject class": "<article class='post category-social'><h2>{title}</h2><p>{a}<p>{b}</article>",
+    "page-wide form": "<form><div><h2>{title}</h2><p>{a}<p>{b}</div><aside>Ad {n}</aside></form>",
+    "widget": "<div class=widget><p>{title}<p>{a}<p>{b}</div><div class=widget><p>One<p>Two</div>",
+    "section anchor": "<article><h1>{title}</h1><p>{a}<section id=related-work>"
+    "<h2>Related work</h2><p>{b}</section></article>",
+    "heading anchor": "<div><h1>{title}</h1><p>{a}<h2 id=social-impact>Impact</h2><p>{b}</div>",
+    "responses": "<article><h1>{title}</h1><h2>Responses</h2><ul><li>{a}</ul><p>{b}</article>",
+    "comments": "<article><h1>{title}</h1><h2>Comments</h2><ul><li>{a}</ul><p>{b}</article>",
+}
+
+
+@pytest.mark.parametrize("count", [1, 9])
+def test_a_misleading_name_or_heading_deletes_nothing(frame, count):
+    records, expected = [], []
+    for host, template in enumerate(MISLEADING.values()):
+        for n in range(count):
+            parts = {"title": f"Title {n}", "a": f"Part one of {n}. " * 6, "b": f"Part two of {n}."}
+            page = template.format(n=n, **parts)
+            records.append((len(records), f"http://{host}/", f"<nav>Home</nav>{page}<footer>Legal"))
+            wanted = re.sub("<aside>.*</aside>|<p>One<p>Two", "", page)
+            expected.append(" ".join(re.sub("<[^>]*>", " ", wanted).split()))
+    found = extract_main_text(frame("id int, url string, html string", records))
+    assert [row[-1] for row in rows(found)] == expected
+
+
+@pytest.mark.parametrize("revisions", [2, 5])
+def test_revisions_of_one_article_keep_what_they_share(extract, revisions):
+    shared = ["Title", *(f"Shared paragraph {n} of the story." for n in range(6))]
+    texts = [shared + [f"Update {m} of issue {n}." for m in range(4 * n)] for n in range(revisions)]
+    pages = [f"<div><h1>{title}</h1><p>{'<p>'.join(lines)}</div>" for title, *lines in texts]
+    assert extract(pages * 3) == [" ".join(lines) for lines in texts] * 3
+
+
+def test_only_the_host_shows_which_of_two_unmarked_slots_is_the_article(extract):
+    template = "<div class=k1><h1>About</h1><p>{motto}<p>{motto}<p>{motto}</div>"
+    pages, articles = zip(*site(template + "<div class=k2><h2>{title}</h2>{body}</div>", 5))
+    assert extract(pages) == list(articles)
+    assert all(text.startswith("About") for text in extract(pages, url=None))
+
+
+def test_adverts_within_a_block_go(extract):
+    page = (
+        "<article><p>One <span class=advert>Buy <span>this</span> now</span>two"
+        "<ins class=adsbygoogle>Sale</ins>.<p><a class=ad href=/x>Never closed<p>"
+        "<span class=comment># code</span></p><ins class=adsbygoogle><div>Sale</div></ins>End"
+    )
+    assert extract([page]) == ["One two. # code End"]
+
+
+def test_pages_of_any_depth_are_read_like_shallow_ones(extract):
+    pages, articles = zip(*site("<div>" * 5000 + f"<nav>Menu {{n}}</nav>{UNMARKED}", 3))
+    assert extract(pages) == list(articles)
+
+
+def test_siblings_with_other_labels_are_never_weighed(monkeypatch):
+    pages = ("".join(f"<p class=c{n}>{word} {n}" for n in range(2000)) for word in ("a", "b"))
+    first, second = map(parse, (next(pages), "<h1>Title</h1>" + next(pages)))
+    weighed, match = [], tree_matching._Matcher._match
+    monkeypatch.setattr(tree_matching._Matcher, "_match", lambda *a: weighed.append(a) or match(*a))
+    assert len(align(Outline(first), second)) == 4001 and len(weighed) <= 2001
+
+
 def test_long_pages_stay_whole(extract):
     articles = [[f"Paragraph {m} of {n}." for m in range(20_000)] for n in range(2)]
     pages = ["<article><p>" + "<p>".join(lines) for lines in articles]
@@ -191,7 +254,7 @@ def test_the_matching_is_the_heaviest_over_all_siblings(length):
         return parse("".join(block.format(*draw.choices(range(length), k=2)) for block in chosen))
 
     for left, right in ((page(), page()) for _ in range(15)):
-        weight = sum(1 + equal for _, equal in align(outline_of(left), right).values())
+        weight = sum(1 + equal for _, equal in align(Outline(left), right).values())
         assert weight == heaviest_matching(left, right)
 
 
