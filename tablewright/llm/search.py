@@ -19,6 +19,7 @@ POSTINGS_PER_BLOCK = 1_000_000
 SCORES_AT_ONCE = 131_072
 # A term that this share of a block's rows hold is added as a whole row of the score array.
 DENSE_SHARE = 0.125
+TOO_LARGE = "These weights are too large for exact 64-bit scores"
 
 
 def quantise(vector: Column | str, scale: int) -> Column:
@@ -49,7 +50,7 @@ def top_k_search(
 
     Rows with a null key or vector take no part, and a null weight is 0. Repeated candidates take
     a place each; queries that share a key share one ranking. An empty table gives no rows.
-    Weights so large that a score could pass 64 bits raise an error instead of wrapping around.
+    A leading score that passes 64 bits raises an error instead of wrapping around.
 
     Both sides are hashed into blocks of about `postings_per_block` weights. A task scores one
     block against another and passes on `k` rows per query, which are then merged.
@@ -65,7 +66,8 @@ def top_k_search(
 
     leaders = map_tiles(*sides, grid, search_tile, "query_id long, candidate_id long, score long")
     merged = top_k_per_group(leaders, ["query_id"], [F.desc("score"), F.asc("candidate_id")], k)
-    return merged.select("query_id", F.col("place").alias("rank"), "candidate_id", "score")
+    score = F.coalesce("score", F.raise_error(TOO_LARGE)).alias("score")
+    return merged.select("query_id", F.col("place").alias("rank"), "candidate_id", score)
 
 
 def _vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
@@ -109,29 +111,34 @@ def _search_tile(
     for first in range(0, len(queries), step):
         some = queries.slice(first, step)
         asked, query_ids = _Postings.of(some), some["id"].to_numpy()
-        if asked.longest_norm() * reach >= 2.0**63:
-            raise OverflowError("These weights are too large for exact 64-bit scores")
-        scores = _accumulate(asked, index, (len(some), len(ids)))
+        # Where a score could pass 64 bits, unbounded integers find out whether a wanted one does.
+        ceiling = int(asked.longest_norm() * reach) * 2 + 1
+        scores = np.zeros((len(some), len(ids)), np.int64 if ceiling < 2**63 else object)
+        _accumulate(asked._replace(weights=asked.weights.astype(scores.dtype)), index, scores)
         barred = (query_ids[:, None] == ids) & exclude_self
-        scores[barred] = np.iinfo(np.int64).min
+        scores[barred] = -ceiling
         rows, columns = np.nonzero(_highest(scores, min(k, len(ids))) & ~barred)
-        found = [query_ids[rows], ids[columns], scores[rows, columns]]
+        leading = scores[rows, columns]
+        if leading.max(initial=0) >= 2**63:
+            raise OverflowError(TOO_LARGE)
+        # A score below the range is passed on as null; other blocks may still push it out.
+        too_low = leading < -(2**63)
+        leading = pa.array(np.where(too_low, 0, leading).astype(np.int64), mask=too_low)
+        found = [query_ids[rows], ids[columns], leading]
         yield pa.record_batch(found, names=["query_id", "candidate_id", "score"])
 
 
-def _accumulate(asked: _Postings, index: _Postings, shape: tuple[int, int]) -> np.ndarray:
+def _accumulate(asked: _Postings, index: _Postings, scores: np.ndarray) -> None:
     """Scatter each shared term's postings, times the queries' weights, into their scores."""
-    scores = np.zeros(shape, np.int64)
     places = np.searchsorted(index.terms, asked.terms)
     for shared in np.flatnonzero(places < np.searchsorted(index.terms, asked.terms, "right")):
         (queries, factors), (rows, weights) = asked.at(shared), index.at(places[shared])
-        if len(rows) < DENSE_SHARE * shape[1]:
+        if len(rows) < DENSE_SHARE * scores.shape[1]:
             scores[np.ix_(queries, rows)] += np.outer(factors, weights)
         else:
-            scattered = np.zeros(shape[1], np.int64)
+            scattered = np.zeros(scores.shape[1], np.int64)
             scattered[rows] = weights
             scores[queries] += np.outer(factors, scattered)
-    return scores
 
 
 def _highest(scores: np.ndarray, k: int) -> np.ndarray:
