@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.batches import as_column, as_text, cut_bytes, flat_bytes, over_texts
 from tablewright.llm.prefix_table import NO_TOKEN, PrefixEncoder
-from tablewright.llm.pretokens import character_kinds, piece_offsets
+from tablewright.llm.pretokens import character_kinds, piece_offsets, settled_cuts
 
 
 class BytePairCodec:
     """Encodes by a table of merge ranks, piece by piece and without special tokens.
 
-    Rows are independent, so nothing is shuffled and repeated rows get equal results. Within a
-    batch, each distinct piece is encoded once.
+    Rows are independent, so nothing is shuffled and repeated rows get equal results. No other
+    column is read or changed, and an empty table stays empty. Within a batch, each distinct piece
+    is encoded once.
     """
 
     def __init__(self, ranks: Mapping[bytes, int]):
@@ -48,17 +49,19 @@ class BytePairCodec:
     def reencode(self, ids: Column | str, text: Column | str) -> Column:
         """`encode(text)`, given the `ids` of an earlier version of that text.
 
-        Only the words from the first change to the last are encoded again, so an append or a
-        local edit costs little more than its own length. Without usable ids, all words are.
+        Only the pieces from the first change to the last are encoded again, so an append or a
+        local edit costs little more than its own length. Without usable ids, all pieces are.
         """
 
         def reencode(lists: pa.Array, texts: pa.Array) -> pa.Array:
             heads, middles, tails = [], [], []
             earlier = _decode(self._encoder.vocabulary, lists).to_pylist()
             for row, old, new in zip(lists, earlier, texts.cast(pa.binary()).to_pylist()):
-                known, old = (row.values.to_numpy(), old) if old else (np.zeros(0, np.int32), b"")
+                if not old or old.decode(errors="ignore").encode() != old:
+                    old = b""
+                known = row.values.to_numpy() if old else np.zeros(0, np.int32)
                 ends = self._encoder.lengths[known].cumsum()
-                front, back = _unchanged_ends(old, new)
+                front, back = _unchanged_ends(old, new, self._kinds)
                 heads.append(known[ends <= front])
                 middles.append(new[front : len(new) - back])
                 tails.append(known[ends > len(old) - back])
@@ -89,22 +92,15 @@ def _over_ids(compute: Callable[[pa.Array], pa.Array], ids: Column | str) -> Col
     return F.arrow_udf(compute_each, "binary")(as_column(ids))
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each offset, whether a space follows a visible ASCII character; no piece spans that."""
-    starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
-    return starts
-
-
-def _unchanged_ends(old: bytes, new: bytes) -> tuple[int, int]:
-    """How many bytes of whole words two versions share at the front, and behind that at the end."""
+def _unchanged_ends(old: bytes, new: bytes, kinds: np.ndarray) -> tuple[int, int]:
+    """How many bytes of whole pieces two versions share at the front, and then at the end."""
     before, after = np.frombuffer(old, np.uint8), np.frombuffer(new, np.uint8)
     room = min(len(old), len(new))
     front = np.append(before[:room] != after[:room], True).argmax()
     back = np.append(before[::-1][: room - front] != after[::-1][: room - front], True).argmax()
-    old_starts, new_starts = _word_starts(before), _word_starts(after)
-    head = old_starts[: front + 1] & new_starts[: front + 1]
-    tail = old_starts[::-1][: back + 1] & new_starts[::-1][: back + 1]
+    old_cuts, new_cuts = settled_cuts(before, kinds), settled_cuts(after, kinds)
+    head = old_cuts[: front + 1] & new_cuts[: front + 1]
+    tail = old_cuts[::-1][: back + 1] & new_cuts[::-1][: back + 1]
     return np.flatnonzero(head).max(initial=0), np.flatnonzero(tail).max(initial=0)
 
 

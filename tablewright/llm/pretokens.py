@@ -30,8 +30,7 @@ def character_kinds() -> np.ndarray:
 
 def piece_offsets(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """Refine the byte offsets of UTF-8 texts to those of their matches of `SPLIT_PATTERN`."""
-    codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
-    places = _character_offsets(data)
+    codes, places = _code_points(data), _character_offsets(data)
     new_text = np.zeros(len(places), bool)
     new_text[np.searchsorted(places, offsets)] = True
 
@@ -52,5 +51,18 @@ def piece_offsets(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> n
     return places[starts]
 
 
+def settled_cuts(data: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """For each byte offset, whether a piece ends there whatever lies beyond the two characters."""
+    codes, cuts = _code_points(data), np.zeros(len(data) + 1, bool)
+    kind = kinds.take(codes)
+    leads_on = (kind[:-1] == BLANK) | (codes[:-1] == ord("'"))
+    cuts[_character_offsets(data)[1:-1]] = (kind[:-1] != kind[1:]) & ~leads_on
+    return cuts
+
+
+def _code_points(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+
+
 def _character_offsets(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(data & 0xC0 != 0x80, True))

@@ -89,6 +89,14 @@ def test_reencoding_keeps_the_ids_away_from_the_edit(frame):
     assert edited.select(CODEC.reencode("ids", "text")).first()[0] == expected
 
 
+def test_an_append_to_text_without_spaces_keeps_the_earlier_pieces(frame):
+    settled, last = "第一句。第二句。", "第三"
+    spelled_out = [RANKS[bytes([byte])] for byte in settled.encode()]
+    appended = spelled_out + EXPECTED(last), f"{settled}{last}句"
+    edited = frame("ids array<int>, text string", [appended])
+    assert edited.select(CODEC.reencode("ids", "text")).first()[0] == spelled_out + EXPECTED("第三句")
+
+
 def test_null_and_unknown_ids_decode_to_null(frame):
     lists = frame("ids array<int>", [(None,), ([64, None],), ([-5],), ([50256],), ([],), ([64],)])
     assert [r[0] for r in lists.select(CODEC.decode("ids")).collect()] == [None] * 4 + [b"", b"a"]
