@@ -1,6 +1,7 @@
 """Run a ready-made corpus query and publish its whole result as Parquet."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from tablewright.llm import queries
@@ -8,14 +9,19 @@ from tablewright.runtime.session import build_session
 from tablewright.sources.parquet import write_parquet
 
 QUERIES = (
+    queries.url_verdicts,
     queries.page_articles,
     queries.quality_scores,
     queries.near_duplicates,
+    queries.document_signatures,
     queries.secret_findings,
+    queries.personal_findings,
+    queries.benchmark_resampling,
     queries.source_schedule,
     queries.word_piece_counts,
     queries.bpe_round_trip,
     queries.embedding_neighbours,
+    queries.embedding_clusters,
 )
 
 
@@ -24,13 +30,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tablewright.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="query")
     for query in QUERIES:
-        command = commands.add_parser(query.__name__, help=query.__doc__)
+        command = commands.add_parser(query.__name__, help=query.__doc__.splitlines()[0])
         command.add_argument("data", help="folder of <table>.parquet inputs")
         command.add_argument("output", help="folder for the result")
+        for option in list(inspect.signature(query).parameters.values())[2:]:
+            kind = str if option.default is None else type(option.default)
+            flag = f"--{option.name.replace('_', '-')}"
+            command.add_argument(flag, type=kind, default=option.default)
         command.set_defaults(query=query)
-    args = parser.parse_args(argv)
-    result = args.query(build_session(f"tablewright {args.query.__name__}"), args.data)
-    write_parquet(result, args.output).show(truncate=60)
+    options = vars(parser.parse_args(argv))
+    query, data, output = (options.pop(name) for name in ("query", "data", "output"))
+    result = query(build_session(f"tablewright {query.__name__}"), data, **options)
+    write_parquet(result, output).show(truncate=60)
 
 
 if __name__ == "__main__":

@@ -26,7 +26,8 @@ def text_signature(text: Column | str, samples: int = SAMPLES, seed: int = 42) -
     """The binary signature of a whole text's lower-cased words, weighted by their counts.
 
     It depends on the text alone, so equal texts have equal signatures in any table, and nothing
-    is shuffled. Null, empty and blank texts have the signature of zeros.
+    is shuffled. Null, empty and blank texts have the signature of zeros. No other column is read or
+    changed, and an empty table stays empty.
     """
 
     def sign(texts: pa.Array) -> pa.Array:

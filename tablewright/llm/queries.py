@@ -1,27 +1,44 @@
-"""Ready-made queries over the tables `documents`, `labels`, `pages` and `embeddings`."""
+"""Ready-made queries over the tables `documents`, `labels`, `benchmark`, `pages`, `embeddings`."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import limit_batch_bytes
 from tablewright.llm.bpe import BytePairCodec
+from tablewright.llm.centroids import cluster_vectors, integer_vector
+from tablewright.llm.crf import fit_tagger
+from tablewright.llm.fingerprints import text_signature
 from tablewright.llm.mixing import mix_sources, quota_table
+from tablewright.llm.personal_data import RULES, personal_spans
+from tablewright.llm.personal_examples import starter_examples
 from tablewright.llm.quality import MIN_SCORE, score_quality
 from tablewright.llm.randomness import fit_randomness_model, labelled_samples
+from tablewright.llm.resampling import Resampler
 from tablewright.llm.search import quantise, top_k_search
 from tablewright.llm.secret_scan import DETECTORS, RANDOM, secret_spans
 from tablewright.llm.simhash import near_duplicate_groups
+from tablewright.llm.urls import Rule, judge_urls
 from tablewright.llm.vocabularies import read_ranks, read_word_pieces, vocabulary_path
 from tablewright.llm.word_pieces import token_counts
 from tablewright.llm.wrappers import extract_main_text
 from tablewright.runtime.storage import materialise
-from tablewright.sources.parquet import read_table
+from tablewright.sources.parquet import read_parquet, read_table
 
 BPE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_PIECES = "piece_bpe_32k.model"
 # About one training sequence of 2,048 tokens.
 BLOCK_CHARACTERS = 8192
 FOLDS = 5
+EMBEDDING_WIDTH = 64
+URL_RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -74,26 +91,81 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def judge_pages(pages: DataFrame, block_list: DataFrame) -> DataFrame:
+    """Every page's verdict by `URL_RULES`, or else by whether its URL is on the list."""
+    judged = judge_urls(pages.select("page_id", "url"), block_list.select("url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, block_list: str | None = None) -> DataFrame:
+    """Every page's verdict by host and path rules, or else by a Parquet table of blocked `url`s."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_pages(pages, read_parquet(spark, block_list) if block_list else pages.limit(0))
+
+
+def document_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's signature; the share of equal samples in two estimates their similarity."""
+    return read_texts(spark, data_dir).select("doc_id", text_signature("text").alias("signature"))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: counts by kind, a digest of the rules' spans, and all spans."""
     docs = read_texts(spark, data_dir)
     model = fit_randomness_model(labelled_samples(docs))
     scanned = docs.select("doc_id", secret_spans("text", model).alias("found"))
+    kinds = (detector.kind for detector in DETECTORS if detector.kind != RANDOM)
+    report = _span_report(kinds, f"filter(found, s -> s.kind != '{RANDOM}')")
+    return scanned.selectExpr("doc_id", *report, _span_count("found", RANDOM))
+
+
+def personal_findings(spark: SparkSession, data_dir: str, labelled: str | None = None) -> DataFrame:
+    """Every document's personal data: counts by kind, a digest of the rules' spans, all spans.
+
+    The tagger learns from the Parquet table `labelled`, or else from the starter examples.
+    """
+    tagger = fit_tagger(read_parquet(spark, labelled) if labelled else starter_examples(spark))
+    found = personal_spans("text", tagger).alias("found")
+    report = _span_report((rule.kind for rule in RULES), "filter(found, s -> s.by_rule)")
+    return read_texts(spark, data_dir).select("doc_id", found).selectExpr("doc_id", *report)
 
-    def count(kind: str) -> str:
-        return f"bigint(size(filter(found, s -> s.kind = '{kind}'))) AS n_{kind}"
+
+def _span_report(kinds: Iterable[str], by_rules: str) -> list[str]:
+    """Columns that sum up the spans in `found`, of which rules found the part `by_rules`."""
 
     def listing(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
-    by_rules = f"filter(found, s -> s.kind != '{RANDOM}')"
-    return scanned.selectExpr(
-        "doc_id",
-        *(count(detector.kind) for detector in DETECTORS if detector.kind != RANDOM),
+    return [
+        *(_span_count(by_rules, kind) for kind in kinds),
         f"sha2({listing(by_rules)}, 256) AS base_sha256",
         f"{listing('found')} AS spans",
-        count(RANDOM),
+    ]
+
+
+def _span_count(spans: str, kind: str) -> str:
+    return f"bigint(size(filter({spans}, s -> s.kind = '{kind}'))) AS n_{kind}"
+
+
+def benchmark_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark's wording, and its rank if it is drawn."""
+    docs = read_texts(spark, data_dir).select("doc_id", "text")
+    return Resampler().rank(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str, k: int = 16) -> DataFrame:
+    """Every vector's cluster and squared distance, with the inertias and its centroid's digest."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", integer_vector("embedding", scale=64).alias("vector")
+    )
+    found = cluster_vectors(vectors, EMBEDDING_WIDTH, k, key="vec_id")
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(found.inertia).cast("bigint").alias("inertia"),
+        F.expr("sha2(array_join(centroid, ','), 256)").alias("centroid_sha256"),
     )
+    described = found.members.join(F.broadcast(clusters), "cluster")
+    return described.select(*found.members.columns, *clusters.columns[1:])
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -64,7 +64,8 @@ def secret_spans(
 
     What a rule finds always stays, with the model's opinion beside it; the model adds the spans
     of kind 'random'. Spans of different kinds may overlap. A null or empty text has none, and
-    repeated rows have equal ones. Nothing is shuffled.
+    repeated rows have equal ones. No other column is read or changed, nothing is shuffled, and an
+    empty table stays empty.
     """
 
     def find(texts: pa.Array) -> pa.Array:

@@ -79,7 +79,8 @@ def token_counts(text: Column | str, pieces: Iterable[str], lower_case: bool = F
 
     `pieces` is a vocabulary in WordPiece notation. Words end at white space and punctuation, and
     may have any length. A word that the vocabulary cannot spell is one unknown token. A null or
-    empty text counts zero of each; repeated rows get equal counts. Nothing is shuffled.
+    empty text counts zero of each; repeated rows get equal counts. No other column is read or
+    changed, nothing is shuffled, and an empty table stays empty.
     """
     automaton, pattern = PieceAutomaton(pieces), regex.compile(WORD_PATTERN)
 

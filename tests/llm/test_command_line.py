@@ -8,3 +8,8 @@ from tests.support import data_dir
 def test_a_query_is_published_whole(spark, tmp_path):
     main(["word_piece_counts", data_dir("sf0.001"), str(tmp_path)])
     assert read_parquet(spark, str(tmp_path)).where("n_tokens >= n_words").count() == 200
+
+
+def test_a_querys_settings_are_options(spark, tmp_path):
+    main(["embedding_clusters", data_dir("sf0.001"), str(tmp_path), "--k", "3"])
+    assert read_parquet(spark, str(tmp_path)).select("cluster").distinct().count() == 3

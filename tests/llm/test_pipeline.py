@@ -1,12 +1,13 @@
 """The stages of the corpus pipeline, each judged on its own input."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablewright.llm.queries import default_codec
+from tablewright.llm.queries import BLOCK_CHARACTERS, balanced_mix, default_codec
 from tablewright.runtime.storage import materialise
 from tablewright.sources.parquet import read_table
 from tests.llm.odd_texts import ODD_TEXTS
@@ -69,7 +70,31 @@ def test_the_tokens_decode_to_the_mixed_texts(spark, folder, tables):
     assert rows(corpus_pipeline.run(spark, folder)) == rows(tables[5])
 
 
-@pytest.mark.parametrize(("place", "kept"), enumerate([17, 10, 17, 17, 17]))
+def test_the_written_tokens_give_back_the_order_of_the_mix(tables):
+    lengths = tables[3].select("doc_id", "source", F.length("text").alias("n_chars"))
+    starts = balanced_mix(lengths).where("in_mix AND start = 0").select("position", "doc_id")
+    assert len(tables[4].inputFiles()) > 1 and len(tables[5].inputFiles()) > 1
+    expected = list(enumerate(doc_id for _, doc_id in rows(starts)))
+    assert rows(tables[5].select("position", "doc_id")) == expected
+
+
+@pytest.mark.parametrize("repeats", [0, 2000])
+def test_a_long_mix_shuffles_the_texts_at_most_twice(spark, folder, partitioned, capsys, repeats):
+    text = f"repeat('x', {BLOCK_CHARACTERS}) AS text"
+    columns = ("id AS doc_id", "string(id % 3) AS source", text)
+    docs = materialise(spark.range(6000).union(spark.range(repeats)).selectExpr(*columns))
+    mixed = corpus_pipeline.mix(spark, docs, folder)
+    mixed.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum(bool(re.search("(text|row|first)#", columns)) for columns in shuffled) == 2
+    assert rows(mixed.select("doc_id")) == rows(docs.select("doc_id"))
+
+
+def test_both_plans_of_the_quality_stage_keep_the_same_rows(spark, folder, tables, partitioned):
+    assert rows(corpus_pipeline.filter_by_quality(spark, tables[0], folder)) == rows(tables[1])
+
+
+@pytest.mark.parametrize(("place", "kept"), list(enumerate([17, 10, 17, 17, 17])))
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, frame, folder, place, kept):
     odd = [(key, text, None, None, None) for key, text in enumerate(ODD_TEXTS, 5000)]
     odd += [odd[4], odd[4], (None, None, None, None, None)]

@@ -1,11 +1,16 @@
 """URL parsing, rules, and the exactness of the filtered block list. All URLs are made up."""
 
+import re
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.llm import queries
 from tablewright.llm.bloom import KEYS_PER_BLOCK, probe, with_membership
 from tablewright.llm.urls import Rule, canonical_url, judge_urls, url_host, url_path
-from tests.support import rows
+from tests.support import data_dir, rows
 
 RULES = [
     Rule("allow", "com"),
@@ -83,3 +88,23 @@ def test_the_join_removes_false_positives_even_with_a_hot_key(spark, partitioned
     members = spark.range(0, 9000, 7).selectExpr("string(id)")
     found = with_membership(keys, "url", members, "listed", max_blocks).drop("url")
     assert rows(found) == [(n, n % 3 == 0 or n % 7 == 0) for n in range(9000)]
+
+
+def test_the_query_equals_plain_string_matching(spark, tmp_path):
+    pages = pq.read_table(f"{data_dir('sf0.1')}/pages.parquet", columns=["page_id", "url"])
+    listed = set(pages["url"].to_pylist()[::7])
+    pq.write_table(pa.table({"url": list(listed)}), tmp_path / "listed.parquet")
+
+    def expected(page_id, url):
+        host, path = re.match("([^/?#]*)([^?#]*)", url.partition("://")[2]).groups()
+        fitting = [
+            (rule.host + rule.path, rule.verdict)
+            for rule in queries.URL_RULES
+            if f".{host.lower()}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        by_list = None, "block" if url in listed else "allow"
+        return page_id, host.lower(), path, *max(fitting, key=lambda r: len(r[0]), default=by_list)
+
+    found = queries.url_verdicts(spark, data_dir("sf0.1"), f"{tmp_path}/listed.parquet")
+    assert rows(found.drop("listed")) == sorted(expected(**page) for page in pages.to_pylist())
+    assert queries.url_verdicts(spark, data_dir("sf0.001")).where("listed").isEmpty()
