@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return the columns that they were given.
+input tables. All but the last return the columns that they were given, whatever their names. Every
+stage reads texts whole, however long they are, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -12,32 +13,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import limit_batch_bytes
-from tablewright.llm.quality import keep_good_documents, score_quality
+from tablewright.llm.mixing import in_mixed_order
+from tablewright.llm.quality import drop_poor_documents
 from tablewright.llm.queries import balanced_mix, default_codec, trusted_ids
 from tablewright.llm.randomness import fit_randomness_model, labelled_samples
-from tablewright.llm.rows import packed_row
+from tablewright.llm.rows import row_identity, with_stored_position
 from tablewright.llm.secret_scan import redact_secrets
 from tablewright.llm.simhash import drop_near_duplicates
 from tablewright.runtime.session import build_session
-from tablewright.runtime.storage import supersede
+from tablewright.runtime.storage import materialise, supersede
 from tablewright.sources.parquet import read_table, write_parquet
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, learnt from the documents that `labels` marks as good, rejects."""
+    """Drop what a classifier, learnt from the documents that `labels` marks as good, rejects.
+
+    Only the text is judged: null as empty, and repeated rows alike. A score right at the threshold
+    stays. Null ids are never trusted, and without any trusted document all stay.
+    """
     limit_batch_bytes(spark)
-    _, model = score_quality(docs, trusted_ids(spark, sf_dir))
-    return keep_good_documents(docs, model)
+    return drop_poor_documents(docs, trusted_ids(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact or near copies."""
+    """Keep the document with the smallest id of each group of exact or near copies.
+
+    A null id counts as the largest. Null, empty and blank texts are copies of each other. Of rows
+    that tie in id and text, and so of repeated rows, one stays, and always the same one.
+    """
     limit_batch_bytes(spark)
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank every secret and measure the changed texts again; all documents stay."""
+    """Blank every secret and measure the changed texts again; all documents stay.
+
+    Null and empty texts are left as they are, as is `n_chars` wherever the text is. Repeated rows
+    stay repeated, and overlapping secrets become one mark.
+    """
     limit_batch_bytes(spark)
     model = fit_randomness_model(labelled_samples(docs))
     text = redact_secrets("text", model)
@@ -46,15 +59,25 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that start inside the balanced mix, whole and in its order."""
-    rows = docs.select(packed_row(docs, []), "doc_id", "source", F.length("text").alias("n_chars"))
-    return balanced_mix(rows).where("in_mix AND start = 0").orderBy("position").select("row.*")
+    """Keep the documents that start inside the balanced mix, whole and in its order.
+
+    A null source is a source of its own, and a null or empty text takes the room of one character.
+    Rows with null or repeated ids each take a place, side by side and ordered by their content.
+    """
+    length = F.length("text").alias("n_chars")
+    sizes = materialise(docs.select(row_identity(docs), "doc_id", "source", length))
+    return in_mixed_order(docs, sizes, balanced_mix(sizes))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, `source`, `token_ids` and `n_tokens`; a null text has no tokens."""
+    """Each document's `position` in the mix from 0, `doc_id`, `source`, `token_ids` and `n_tokens`.
+
+    Positions follow the order in which `docs` was written. A null or empty text has no tokens, null
+    ids and sources stay null, and repeated rows each have a position. Other columns are dropped.
+    """
     limit_batch_bytes(spark)
-    encoded = docs.select("doc_id", "source", default_codec().encode("text").alias("token_ids"))
+    placed = with_stored_position(docs).select("position", "row.doc_id", "row.source", "row.text")
+    encoded = placed.withColumn("token_ids", default_codec().encode("text")).drop("text")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
