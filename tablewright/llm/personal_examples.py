@@ -58,7 +58,8 @@ PHRASES = {
     "############|################|<house>.<house>.<house>.<house>|#.#.#",
     "code": "~@~.<zone>|~.##@~#.~.<zone>|www.~.<zone>/~|~ = \"#~##~####~#\"|^^-####|~_~(#)|"
     "#^##^^####^|###-#-####-####-#",
-    "noise": "~!!|~*** ~$$$|~%%% ~&&&|(~)|[#]|[~]|~ - ~|~; ~?|~...|'~'|~/~",
+    "noise": "~!!|~*** ~$$$|~%%% ~&&&|(~)|[#]|[~]|~ - ~|~; ~?|~...|'~'|~/~|<stutter>",
+    "stutter": "at at at at at at at at|At At At At At At|AT ^^^ AT ^^^^ AT|at. at. at. at. at.",
     "innocent": "the name of|name the|a dear ~|order number <figure>|street ~|the road to|"
     "born in ^~|call it|a dot on|published on <date>|Updated: <date>|will miss the|mobile ~",
 }
