@@ -124,7 +124,7 @@ class _TreeBuilder:
         if tag in BLOCKS and closing:
             self._close(tag)
         elif tag in BLOCKS:
-            self._start(Node(tag, " ".join((tag, *NAMES[attributes])) if attributes else tag))
+            self._start(Node(tag, " ".join((tag, *_names(attributes))) if attributes else tag))
         elif tag in ("br", "hr"):
             self.parts.append(" ")
         elif tag in INLINE:
@@ -136,7 +136,7 @@ class _TreeBuilder:
         if self.muting and tag == self.muting[0]:
             self.muting[-1:] = [] if closing else [tag, tag]
         elif not self.muting and NAMED.search(attributes) and not attributes.endswith("/"):
-            if is_unwanted_inline(NAMES[attributes]):
+            if is_unwanted_inline(_names(attributes)):
                 self.muting, self.muted_depth = [tag], len(self.open)
 
     def _start(self, node: Node) -> None:
@@ -171,6 +171,11 @@ def _decoded(source: str) -> str:
 
 
 def _names(attributes: str) -> tuple[str, ...]:
+    """Short attributes recur from page to page, so their names are remembered."""
+    return KNOWN_NAMES[attributes] if len(attributes) < 200 else _read_names(attributes)
+
+
+def _read_names(attributes: str) -> tuple[str, ...]:
     values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
     # Numbers tell classes apart, as in "col1"; in an id, or standing alone, they count instances.
     styles = f"{values.get('class', '')} {values.get('role', '')}".split()
@@ -182,4 +187,4 @@ def _names(attributes: str) -> tuple[str, ...]:
     return tuple(sorted(name for name in names - {"", "#"} if not name.startswith(SUBJECTS)))
 
 
-NAMES = Memo(_names, limit=2000)
+KNOWN_NAMES = Memo(_read_names, limit=10_000)
