@@ -304,6 +304,7 @@ def test_the_football_commands_work_on_each_other_s_output(spark, csv_folder, da
 
     folder = f"{tmp_path}/warehouse"
     assert outcomes(run("load-warehouse", csv_folder, folder)) == OUTCOMES
+    assert run("list-deliveries", folder).where("is_added").count() == len(SHEETS)
     goals = run("delete-records", folder, "--players-where", "player_id = 'p1'")
     assert rows(goals.select("goal_id", "pid")) == [("g1", None)]
     assert ("players", 1) in rows(run("load-database", folder, database.url))
