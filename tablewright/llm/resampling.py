@@ -8,6 +8,7 @@ depends on the order of its terms.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -19,10 +20,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import named
 from tablewright.llm.ngrams import hashed_ngrams, unpack_buckets
 from tablewright.llm.rows import fetch_rows, row_identity
-from tablewright.operators.blocks import sum_over_batches
 from tablewright.operators.ordering import with_position
 from tablewright.runtime.concurrency import run_together
-from tablewright.runtime.sizing import spread
 from tablewright.runtime.storage import materialise, supersede
 
 SCALE = 1000
@@ -66,7 +65,7 @@ class Resampler:
 
     def _ranked(self, docs: DataFrame, target: DataFrame) -> DataFrame:
         ngrams = hashed_ngrams(self.text, self.longest, self.buckets).alias("ngrams")
-        hashed = spread(docs).select(named(self.key).alias("id"), row_identity(docs), ngrams)
+        hashed = docs.select(named(self.key).alias("id"), row_identity(docs), ngrams)
         hashed = materialise(hashed.select("id", "identity", "ngrams.*"))
         is_eligible = F.col("n_words") >= self.min_words
         in_corpus, in_target, eligible = run_together(
@@ -87,10 +86,16 @@ class Resampler:
     def _histogram(self, hashed: DataFrame) -> np.ndarray:
         buckets = self.buckets
 
-        def count(batch: pa.RecordBatch) -> np.ndarray:
-            return np.bincount(unpack_buckets(batch["buckets"], buckets)[0], minlength=buckets)
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(buckets, np.int64)
+            for batch in batches:
+                found, _ = unpack_buckets(batch["buckets"], buckets)
+                counts += np.bincount(found, minlength=buckets)
+            yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-        return sum_over_batches(hashed.select("buckets"), count, (buckets,))
+        per_task = hashed.select("buckets").mapInArrow(count, "bucket bigint, count bigint")
+        filled, counts = per_task.groupBy("bucket").sum("count").toArrow().columns
+        return np.bincount(filled.to_numpy(), counts.to_numpy(), buckets)
 
 
 def bucket_gains(in_target: np.ndarray, in_corpus: np.ndarray) -> np.ndarray:
