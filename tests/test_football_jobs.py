@@ -185,6 +185,21 @@ def test_an_equal_managers_sheet_of_another_delivery_is_added(spark, frame, leag
     assert rows(written_last) == [("C", None, None, "duplicate")]
 
 
+def test_an_older_warehouse_keeps_its_quarantine(spark, frame, tmp_path, monkeypatch):
+    def append_with_older_receipt(table, folder, notes):
+        receipt = json.loads(notes[warehouse.RECEIPT])
+        (receipt["quarantine"],) = receipt.pop("quarantines")
+        append_parquet(table, folder, {warehouse.RECEIPT: json.dumps(receipt)})
+
+    for team in "AB":
+        write_csv(frame(sheet_ddl("teams"), [(team, None, None)] * 2), f"{tmp_path}/{team}/teams")
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "append_parquet", append_with_older_receipt)
+        warehouse.load_delivery(spark, f"{tmp_path}/A", str(tmp_path))
+    counts = warehouse.load_delivery(spark, f"{tmp_path}/B", str(tmp_path))
+    assert outcomes(counts) == {"teams": {"loaded": 2, "duplicate": 2}}
+
+
 def test_the_warehouse_reaches_a_database_once(
     spark, frame, csv_folder, database, tmp_path, monkeypatch
 ):
