@@ -16,7 +16,9 @@ QUERIES = (
     queries.document_signatures,
     queries.secret_findings,
     queries.personal_findings,
+    queries.masked_documents,
     queries.benchmark_resampling,
+    queries.resampled_documents,
     queries.source_schedule,
     queries.word_piece_counts,
     queries.bpe_round_trip,

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tablewright.llm.batches import limit_batch_bytes
 from tablewright.llm.bpe import BytePairCodec
 from tablewright.llm.centroids import cluster_vectors, integer_vector
-from tablewright.llm.crf import fit_tagger
+from tablewright.llm.crf import SpanTagger, fit_tagger
 from tablewright.llm.fingerprints import text_signature
 from tablewright.llm.mixing import mix_sources, quota_table
-from tablewright.llm.personal_data import RULES, personal_spans
+from tablewright.llm.personal_data import RULES, mask_personal_data, personal_spans
 from tablewright.llm.personal_examples import starter_examples
 from tablewright.llm.quality import MIN_SCORE, score_quality
 from tablewright.llm.randomness import fit_randomness_model, labelled_samples
@@ -123,12 +123,22 @@ def personal_findings(spark: SparkSession, data_dir: str, labelled: str | None =
 
     The tagger learns from the Parquet table `labelled`, or else from the starter examples.
     """
-    tagger = fit_tagger(read_parquet(spark, labelled) if labelled else starter_examples(spark))
-    found = personal_spans("text", tagger).alias("found")
+    found = personal_spans("text", _tagger(spark, labelled)).alias("found")
     report = _span_report((rule.kind for rule in RULES), "filter(found, s -> s.by_rule)")
     return read_texts(spark, data_dir).select("doc_id", found).selectExpr("doc_id", *report)
 
 
+def masked_documents(spark: SparkSession, data_dir: str, labelled: str | None = None) -> DataFrame:
+    """All documents, with marks in place of their `personal_findings` and measured again."""
+    text = mask_personal_data("text", _tagger(spark, labelled))
+    masked = read_texts(spark, data_dir).withColumn("text", text)
+    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def _tagger(spark: SparkSession, labelled: str | None) -> SpanTagger:
+    return fit_tagger(read_parquet(spark, labelled) if labelled else starter_examples(spark))
+
+
 def _span_report(kinds: Iterable[str], by_rules: str) -> list[str]:
     """Columns that sum up the spans in `found`, of which rules found the part `by_rules`."""
 
@@ -152,6 +162,14 @@ def benchmark_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     return Resampler().rank(docs, read_table(spark, data_dir, "benchmark"))
 
 
+def resampled_documents(
+    spark: SparkSession, data_dir: str, share: float = Resampler.share, seed: int = Resampler.seed
+) -> DataFrame:
+    """The documents that are drawn towards the benchmark's wording, whole and with their rank."""
+    target = read_table(spark, data_dir, "benchmark")
+    return Resampler(share, seed=seed).draw(read_texts(spark, data_dir), target)
+
+
 def embedding_clusters(spark: SparkSession, data_dir: str, k: int = 16) -> DataFrame:
     """Every vector's cluster and squared distance, with the inertias and its centroid's digest."""
     vectors = read_table(spark, data_dir, "embeddings").select(

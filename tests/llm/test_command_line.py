@@ -2,7 +2,9 @@
 
 from tablewright.llm.__main__ import main
 from tablewright.sources.parquet import read_parquet
-from tests.support import data_dir
+from tests.support import data_dir, rows
+
+DOCUMENTS = "doc_id bigint, text string, n_chars bigint"
 
 
 def test_a_query_is_published_whole(spark, tmp_path):
@@ -13,3 +15,20 @@ def test_a_query_is_published_whole(spark, tmp_path):
 def test_a_querys_settings_are_options(spark, tmp_path):
     main(["embedding_clusters", data_dir("sf0.001"), str(tmp_path), "--k", "3"])
     assert read_parquet(spark, str(tmp_path)).select("cluster").distinct().count() == 3
+
+
+def test_masked_documents_are_measured_again(spark, frame, tmp_path):
+    # The address is made up for this test.
+    records = [(1, "mail someone@example.org", 24), (2, "plain words", 11), (3, None, None)]
+    frame(DOCUMENTS, records).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["masked_documents", str(tmp_path), f"{tmp_path}/out"])
+    assert rows(read_parquet(spark, f"{tmp_path}/out")) == [(1, "mail [EMAIL]", 12), *records[1:]]
+
+
+def test_resampled_documents_are_written_whole(spark, frame, tmp_path):
+    texts = [words * 7 for words in ("ships sail far ", "goats climb hills ", "rain falls fast ")]
+    records = [(number, text, len(text)) for number, text in enumerate(texts)]
+    frame(DOCUMENTS, records).write.parquet(f"{tmp_path}/documents.parquet")
+    frame("text string", [(texts[1],)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    main(["resampled_documents", str(tmp_path), f"{tmp_path}/out", "--share", "0.5"])
+    assert rows(read_parquet(spark, f"{tmp_path}/out")) == [(*records[1], 1)]
