@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.cli.commands import FORMAT, OUTPUT, READERS, Arguments, CommandGroup, argument
+from tablewright.ml.persistence import save_model
 from tablewright.operators.joins import union_labelled
 from tablewright.operators.ordering import ascending, with_position
 from tablewright.plans.verses.corpus import collect_songs
@@ -13,6 +14,7 @@ from tablewright.plans.verses.workbench import (
 )
 from tablewright.sources.parquet import read_parquet, write_parquet
 from tablewright.text import phrases, words
+from tablewright.text.scoring import fit_text_scorer
 
 COMMANDS = CommandGroup()
 
@@ -69,6 +71,20 @@ def _classify_texts(spark: SparkSession, args: Arguments) -> DataFrame:
     return compare_text_classifiers(occurrences, args.output)
 
 
+@COMMANDS.add(
+    "train-text-scorer",
+    argument("collections", nargs=2, metavar="collection", help="labelled 0 and 1"),
+    OUTPUT,
+    FORMAT,
+    *LANGUAGE,
+)
+def _train_text_scorer(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Save a classifier of two collections as <output>/model, and list its terms' coefficients."""
+    scorer = fit_text_scorer(_documents(spark, args), _lexicon(spark, args), args.letters)
+    save_model(spark, scorer, f"{args.output}/model")
+    return scorer.vocabulary.terms
+
+
 def _documents(spark: SparkSession, args: Arguments) -> DataFrame:
     """The collections as one labelled, numbered corpus, which is kept beside the results."""
     texts = (READERS[args.format](spark, path).select("text") for path in args.collections)
