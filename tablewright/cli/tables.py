@@ -14,7 +14,7 @@ from tablewright.cli.commands import (
     CommandGroup,
     argument,
 )
-from tablewright.ml.automl import CategoryRegression, select_model
+from tablewright.ml.automl import CategoryRegression, select_model, selection_history
 from tablewright.ml.regressors import REGRESSORS, RegressorSettings
 from tablewright.operators.ordering import ascending, with_position
 from tablewright.plans.studies import workbench
@@ -124,6 +124,12 @@ def _automl(spark: SparkSession, args: Arguments) -> DataFrame:
     return leaderboard
 
 
+@COMMANDS.add("list-models", argument("models", help="the folder that automl wrote to"))
+def _list_models(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List every saved comparison of regressors, and how clearly each one trails its winner."""
+    return selection_history(spark, args.models)
+
+
 @COMMANDS.add("score", *TABLE, MODEL)
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add a saved model's prediction to every row of a table."""
