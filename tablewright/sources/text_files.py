@@ -17,6 +17,8 @@ from tablewright.runtime.sizing import shuffle_partitions
 from tablewright.runtime.storage import qualified_uri
 
 MOUNTED_SCHEME = "file:"
+# The schemes that Hadoop and Arrow spell differently.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 LISTING = "folder string, name string"
 PAGE_NAMES = 200_000
 FILES_PER_BATCH = 256
@@ -29,7 +31,7 @@ def read_text_files(spark: SparkSession, *folders: str) -> DataFrame:
     cluster reads even a single folder. A mounted folder's listing is streamed. A remote store
     answers with all names of a folder at once, so spread tens of millions over several.
     """
-    uris = [(number, qualified_uri(spark, folder)) for number, folder in enumerate(folders)]
+    uris = list(enumerate(arrow_uri(qualified_uri(spark, folder)) for folder in folders))
     return (
         local_frame(spark, uris, "number int, folder string")
         .repartitionById(max(len(uris), 1), "number")
@@ -39,6 +41,12 @@ def read_text_files(spark: SparkSession, *folders: str) -> DataFrame:
     )
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop address as Arrow knows it. Arrow takes its credentials from the environment."""
+    scheme, _, rest = uri.partition(":")
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
 def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for folder in batch["folder"].to_pylist():

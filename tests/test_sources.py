@@ -134,6 +134,12 @@ def test_a_remote_folder_is_listed_by_a_task_page_by_page(spark, tmp_path, monke
     assert dict(table.collect()) == files
 
 
+def test_hadoop_addresses_are_spelt_for_arrow():
+    assert text_files.arrow_uri("s3a://bucket/s3a:%20songs") == "s3://bucket/s3a:%20songs"
+    for uri in ("file:/songs", "hdfs://host:8020/songs", "gs://bucket/songs"):
+        assert text_files.arrow_uri(uri) == uri
+
+
 def test_text_files_include_empty_and_hidden_ones(spark, tmp_path):
     folder = tmp_path / "my songs 100%"
     (folder / "nested").mkdir(parents=True)
