@@ -19,11 +19,14 @@ QUERIES = (
     queries.masked_documents,
     queries.benchmark_resampling,
     queries.resampled_documents,
+    queries.resampling_effect,
     queries.source_schedule,
     queries.word_piece_counts,
     queries.bpe_round_trip,
     queries.embedding_neighbours,
     queries.embedding_clusters,
+    queries.embedding_centroids,
+    queries.cluster_members,
 )
 
 

@@ -85,6 +85,37 @@ def cluster_vectors(
     )
 
 
+def assign_to_clusters(df: DataFrame, clusters: DataFrame, vector: str = "vector") -> DataFrame:
+    """Place further vectors in the `clusters` of an earlier run, in one pass without a shuffle.
+
+    Every row stays, with `cluster` and `distance` in place of any columns of those names. Both are
+    null for a vector of another width or with a null, and if there are no clusters. Some clusters
+    may have been removed from the table; the others keep their numbers, and the smaller wins a tie.
+    """
+    known = clusters.select("cluster", "centroid").dropna()
+    if (known.agg(F.sum(F.size("centroid"))).first()[0] or 0) > MAX_CENTROID_VALUES:
+        raise ValueError(f"The centroids may hold at most {MAX_CENTROID_VALUES} components")
+    table = known.toArrow().sort_by("cluster")
+    numbers, centroids = table["cluster"].to_numpy(), np.array(table["centroid"].to_pylist())
+    found = F.lit(None).cast(f"struct<{MEMBERSHIP}>")
+    if len(centroids):
+        tree, values = _broadcast_tree(centroids), named(vector).cast("array<bigint>")
+
+        def assign(vectors: pa.Array) -> pa.Array:
+            unusable = np.asarray(vectors.is_null())
+            cluster, distance = (np.zeros(len(vectors), kind) for kind in (np.int32, np.int64))
+            if not unusable.all():
+                places, squared = tree.value.nearest(to_matrix(vectors.drop_null()))
+                cluster[~unusable], distance[~unusable] = numbers[places], squared
+            columns = [pa.array(column, mask=unusable) for column in (cluster, distance)]
+            return pa.StructArray.from_arrays(columns, ["cluster", "distance"])
+
+        width = centroids.shape[1]
+        usable = (F.size(values) == width) & (F.size(F.array_compact(values)) == width)
+        found = F.arrow_udf(assign, MEMBERSHIP)(F.when(usable, values))
+    return df.withColumns({name: found[name] for name in ("cluster", "distance")})
+
+
 def nearest_centroid(vector: Column | str, centroids: np.ndarray) -> Column:
     """A struct of a complete integer vector's `cluster` and `distance`; null without centroids."""
     if not len(centroids):

@@ -1,5 +1,6 @@
 """Finding and masking personal data: fixed formats by rules, everything else by a tagger."""
 
+import hmac
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from itertools import accumulate
@@ -17,6 +18,9 @@ from tablewright.llm.crf import SpanTagger
 
 SPANS = "array<struct<kind string, start int, end int, by_rule boolean>>"
 SPAN_TYPES = (pa.string(), pa.int32(), pa.int32(), pa.bool_())
+PSEUDONYM_DIGITS = 16
+# Kinds whose value is the same however it is spaced or punctuated.
+NUMBER_KINDS = ("card", "phone", "local_phone", "id_number")
 
 
 class Span(NamedTuple):
@@ -78,12 +82,20 @@ def personal_spans(text: Column | str, tagger: SpanTagger) -> Column:
     return over_texts(find, text, SPANS)
 
 
-def mask_personal_data(text: Column | str, tagger: SpanTagger) -> Column:
-    """The text with a mark such as `[EMAIL]` for each run of overlapping spans; null stays null."""
+def mask_personal_data(text: Column | str, tagger: SpanTagger, key: bytes | None = None) -> Column:
+    """The text with a mark such as `[EMAIL]` for each run of overlapping spans; null stays null.
+
+    With a secret `key`, a mark also carries a pseudonym, as in `[EMAIL:3fa9…]`: a keyed hash of the
+    run's first span. Equal values get equal pseudonyms in all documents and runs, without a
+    shuffle, and nobody can test a guess without the key. Case is ignored, and so is the punctuation
+    within a number.
+    """
+    if key is not None and not key:
+        raise ValueError("A key for pseudonyms must not be empty")
 
     def mask(texts: pa.Array) -> pa.Array:
         found = zip(python_values(texts), _scan(texts, tagger))
-        return pa.array(["".join(_masked(*pair)) for pair in found], pa.string())
+        return pa.array(["".join(_masked(*pair, key)) for pair in found], pa.string())
 
     return F.when(as_column(text).isNotNull(), over_texts(mask, text, "string"))
 
@@ -110,10 +122,19 @@ def _merged(by_rules: list[Span], tagged: list[Span]) -> list[Span]:
     return sorted([*by_rules, *filter(is_new, tagged)], key=lambda span: span.start)
 
 
-def _masked(text: str, spans: list[Span]) -> Iterator[str]:
+def _mark(kind: str, value: str, key: bytes | None) -> str:
+    if key is None:
+        return f"[{kind.upper()}]"
+    plain = "".join(filter(str.isalnum, value)) if kind in NUMBER_KINDS else " ".join(value.split())
+    digest = hmac.digest(key, f"{kind}:{plain.casefold()}".encode(), "sha256")
+    return f"[{kind.upper()}:{digest.hex()[:PSEUDONYM_DIGITS]}]"
+
+
+def _masked(text: str, spans: list[Span], key: bytes | None) -> Iterator[str]:
     position = 0
     for span in spans:
         if span.start >= position:
-            yield f"{text[position : span.start]}[{span.kind.upper()}]"
+            yield text[position : span.start]
+            yield _mark(span.kind, text[span.start : span.end], key)
         position = max(position, span.end)
     yield text[position:]

@@ -1,13 +1,14 @@
 """Ready-made queries over the tables `documents`, `labels`, `benchmark`, `pages`, `embeddings`."""
 
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import limit_batch_bytes
 from tablewright.llm.bpe import BytePairCodec
-from tablewright.llm.centroids import cluster_vectors, integer_vector
+from tablewright.llm.centroids import assign_to_clusters, cluster_vectors, integer_vector
 from tablewright.llm.crf import SpanTagger, fit_tagger
 from tablewright.llm.fingerprints import text_signature
 from tablewright.llm.mixing import mix_sources, quota_table
@@ -128,9 +129,15 @@ def personal_findings(spark: SparkSession, data_dir: str, labelled: str | None =
     return read_texts(spark, data_dir).select("doc_id", found).selectExpr("doc_id", *report)
 
 
-def masked_documents(spark: SparkSession, data_dir: str, labelled: str | None = None) -> DataFrame:
-    """All documents, with marks in place of their `personal_findings` and measured again."""
-    text = mask_personal_data("text", _tagger(spark, labelled))
+def masked_documents(
+    spark: SparkSession, data_dir: str, labelled: str | None = None, key_file: str | None = None
+) -> DataFrame:
+    """All documents, with marks in place of their `personal_findings` and measured again.
+
+    Given a local `key_file` that holds a secret, the marks carry pseudonyms.
+    """
+    key = Path(key_file).read_bytes() if key_file else None
+    text = mask_personal_data("text", _tagger(spark, labelled), key)
     masked = read_texts(spark, data_dir).withColumn("text", text)
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -170,12 +177,35 @@ def resampled_documents(
     return Resampler(share, seed=seed).draw(read_texts(spark, data_dir), target)
 
 
+def resampling_effect(
+    spark: SparkSession, data_dir: str, share: float = Resampler.share, seed: int = Resampler.seed
+) -> DataFrame:
+    """How far the benchmark's wording lies from that of all documents, and of the drawn ones."""
+    docs = read_texts(spark, data_dir).select("doc_id", "text")
+    resampler, target = Resampler(share, seed=seed), read_table(spark, data_dir, "benchmark")
+    return resampler.divergences({"all": docs, "drawn": resampler.draw(docs, target)}, target)
+
+
+def _integer_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    vector = integer_vector("embedding", scale=64).alias("vector")
+    return read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+
+
+def embedding_centroids(spark: SparkSession, data_dir: str, k: int = 16) -> DataFrame:
+    """Each cluster's centroid, size and inertia: the table that `cluster_members` takes."""
+    vectors = _integer_embeddings(spark, data_dir)
+    return cluster_vectors(vectors, EMBEDDING_WIDTH, k, key="vec_id").clusters
+
+
+def cluster_members(spark: SparkSession, data_dir: str, centroids: str | None = None) -> DataFrame:
+    """Every vector's nearest of the `centroids` stored by an earlier run, or else of fresh ones."""
+    clusters = read_parquet(spark, centroids) if centroids else embedding_centroids(spark, data_dir)
+    return assign_to_clusters(_integer_embeddings(spark, data_dir), clusters).drop("vector")
+
+
 def embedding_clusters(spark: SparkSession, data_dir: str, k: int = 16) -> DataFrame:
     """Every vector's cluster and squared distance, with the inertias and its centroid's digest."""
-    vectors = read_table(spark, data_dir, "embeddings").select(
-        "vec_id", integer_vector("embedding", scale=64).alias("vector")
-    )
-    found = cluster_vectors(vectors, EMBEDDING_WIDTH, k, key="vec_id")
+    found = cluster_vectors(_integer_embeddings(spark, data_dir), EMBEDDING_WIDTH, k, key="vec_id")
     clusters = found.clusters.select(
         "cluster",
         F.col("inertia").alias("cluster_inertia"),

@@ -8,7 +8,7 @@ depends on the order of its terms.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -21,10 +21,12 @@ from tablewright.functions.columns import named
 from tablewright.llm.ngrams import hashed_ngrams, unpack_buckets
 from tablewright.llm.rows import fetch_rows, row_identity
 from tablewright.operators.ordering import with_position
-from tablewright.runtime.concurrency import run_together
+from tablewright.runtime.concurrency import map_together, run_together
+from tablewright.runtime.frames import local_frame
 from tablewright.runtime.storage import materialise, supersede
 
 SCALE = 1000
+DIVERGENCES = "corpus string, n_features bigint, divergence double"
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,21 @@ class Resampler:
         drawn = materialise(ranked.select("identity", "rank").dropna())
         return fetch_rows(docs, ranked, drawn, ["rank"]).select("row.*", "rank")
 
+    def divergences(self, corpora: Mapping[str, DataFrame], target: DataFrame) -> DataFrame:
+        """Each `corpus` with its `n_features`, and the target's `divergence` from it in nats.
+
+        This is the Kullback-Leibler divergence of the smoothed histograms, so an empty table counts
+        as uniform. A useful draw has a smaller one than the corpus that it came from.
+        """
+        ngrams = hashed_ngrams(self.text, self.longest, self.buckets).alias("ngrams")
+        hashed = [df.select(ngrams).select("ngrams.*") for df in (target, *corpora.values())]
+        in_target, *histograms = map_together(target.sparkSession, self._histogram, hashed)
+        rows = (
+            (name, int(counts.sum()), _divergence(in_target, counts))
+            for name, counts in zip(corpora, histograms)
+        )
+        return local_frame(target.sparkSession, rows, DIVERGENCES)
+
     def _ranked(self, docs: DataFrame, target: DataFrame) -> DataFrame:
         ngrams = hashed_ngrams(self.text, self.longest, self.buckets).alias("ngrams")
         hashed = docs.select(named(self.key).alias("id"), row_identity(docs), ngrams)
@@ -105,6 +122,11 @@ def bucket_gains(in_target: np.ndarray, in_corpus: np.ndarray) -> np.ndarray:
     return np.floor(SCALE * np.log(ratios)).astype(np.int64)
 
 
+def _divergence(in_target: np.ndarray, in_corpus: np.ndarray) -> float:
+    target, corpus = ((counts + 1) / (counts + 1).sum() for counts in (in_target, in_corpus))
+    return float(target @ np.log(target / corpus))
+
+
 def _summed(gains: np.ndarray) -> Column:
     def add_up(packed: pa.Array) -> pa.Array:
         found, bounds = unpack_buckets(packed, len(gains))

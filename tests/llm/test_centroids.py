@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 
 from tablewright.llm import queries, sql, vantage
-from tablewright.llm.centroids import cluster_vectors, integer_vector
+from tablewright.llm.__main__ import main
+from tablewright.llm.centroids import assign_to_clusters, cluster_vectors, integer_vector
+from tablewright.sources.parquet import read_parquet
 from tests.support import assert_same_rows, data_dir, rows, run_sql
 
 VECTORS = "id bigint, vector array<bigint>"
@@ -87,6 +89,25 @@ def test_unusable_vectors_take_no_part(frame):
         cluster_vectors(frame(VECTORS), 2, k=0)
 
 
+def test_further_vectors_join_the_remaining_clusters(frame):
+    clusters = frame("cluster int, centroid array<bigint>", [(7, [4, 0]), (2, [0, 0]), (3, None)])
+    vectors = [[2, 0], [2, 0], [5, 1], None, [], [1], [1, None], [1, 2, None]]
+    table = frame(f"{VECTORS}, cluster string", [(n, v, "old") for n, v in enumerate(vectors)])
+    found = [row[2:] for row in rows(assign_to_clusters(table.coalesce(2), clusters))]
+    assert found == [(2, 4), (2, 4), (7, 2), *[(None, None)] * 5]
+    assert {row[2:] for row in rows(assign_to_clusters(table, clusters.limit(0)))} == {(None, None)}
+    assert rows(assign_to_clusters(frame(VECTORS), clusters)) == []
+
+
+def test_stored_centroids_give_the_members_of_the_run_that_made_them(spark, tmp_path):
+    folder, centroids = data_dir("sf0.01"), f"{tmp_path}/centroids"
+    main(["embedding_centroids", folder, centroids])
+    main(["cluster_members", folder, f"{tmp_path}/members", "--centroids", centroids])
+    found = read_parquet(spark, f"{tmp_path}/members").dropna()
+    expected = run_sql(sql.EMBEDDING_CLUSTERS, folder).select(found.columns)
+    assert_same_rows(found.toArrow(), expected)
+
+
 def test_the_query_agrees_with_sql(spark):
     found = queries.embedding_clusters(spark, data_dir("sf0.01")).toArrow()
     assert_same_rows(found, run_sql(sql.EMBEDDING_CLUSTERS, data_dir("sf0.01")))

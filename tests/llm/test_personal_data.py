@@ -1,6 +1,7 @@
 """Personal data by rules and by the tagger. Every name, address and number here is made up."""
 
 import hashlib
+import hmac
 import random
 import re
 
@@ -76,6 +77,22 @@ def test_written_sentences_are_masked_and_innocent_ones_stay(on_texts, tagger):
     assert found == [*MASKED.values(), *unchanged]
 
 
+def test_equal_values_share_a_pseudonym_under_one_key(on_texts, tagger):
+    # The keys are made up for this test.
+    def mark(key, kind, value):
+        digest = hmac.new(key, f"{kind}:{value}".encode(), "sha256").hexdigest()
+        return f"[{kind.upper()}:{digest[:16]}]"
+
+    texts = ["x@y.z or X@Y.z or w@y.z", "4111 1111 1111 1111", "4111-1111-1111-1111", "", None]
+    for key in (b"one key", b"another"):
+        first, second = (mark(key, "email", value) for value in ("x@y.z", "w@y.z"))
+        card = mark(key, "card", "4111111111111111")
+        found = on_texts(mask_personal_data("text", tagger, key), texts)
+        assert found == [f"{first} or {first} or {second}", card, card, "", None]
+    with pytest.raises(ValueError, match="must not be empty"):
+        mask_personal_data("text", tagger, b"")
+
+
 def test_held_out_accuracy_and_decoding_in_pieces(spark, tagger, monkeypatch):
     held_out = starter_examples(spark, 1000, seed=7).collect()
     texts = pa.array([row.text for row in held_out])

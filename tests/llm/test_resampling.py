@@ -73,6 +73,25 @@ def test_the_drawn_rows_are_whole_and_like_the_target(frame, either_plan):
     assert sorted(row[4] for row in found) == list(range(1, 8))
 
 
+def test_divergences_worked_out_by_hand(frame):
+    # 'a' falls in the second of two buckets and 'd' in the first, so the target's shares are 1:3.
+    target = frame(DOCS, [(1, "a A"), (2, None)])
+    corpora = {"empty": frame(DOCS), "opposite": frame(DOCS, [(1, "d")] * 2), "same": target}
+    assert rows(Resampler(longest=1, buckets=2).divergences(corpora, target)) == [
+        ("empty", 0, pytest.approx(0.25 * math.log(0.5) + 0.75 * math.log(1.5))),
+        ("opposite", 2, pytest.approx(0.5 * math.log(3))),
+        ("same", 2, 0),
+    ]
+
+
+def test_a_draw_lies_closer_to_the_target_than_its_corpus(spark, frame, tmp_path):
+    docs = [(n, ("ships sail the sea " if n % 4 else "goats climb hills ") * 99) for n in range(40)]
+    frame(DOCS, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(DOCS, docs[::4]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    whole, drawn = rows(queries.resampling_effect(spark, str(tmp_path), share=0.25))
+    assert whole[2] > 0.1 and drawn == ("drawn", 10 * (297 + 296 + 295), 0)
+
+
 def test_empty_tables_and_bad_settings(frame):
     docs = [(1, "one text")]
     assert rows(Resampler().rank(frame(DOCS), frame(DOCS, docs))) == []
