@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.cli.commands import DATA, MODEL, OUTPUT, Arguments, CommandGroup, argument
 from tablewright.plans.football import attendance, exchange, goal_study, reports, warehouse
 from tablewright.plans.football.database_copy import copy_to_database
+from tablewright.plans.football.upkeep import compact_warehouse, stored_versions
 from tablewright.sources.jdbc import Database
 from tablewright.sources.parquet import read_tables
 from tablewright.streaming.attendance import answer_requests
@@ -63,6 +64,13 @@ def _list_deliveries(spark: SparkSession, args: Arguments) -> DataFrame:
     return warehouse.delivered_sheets(spark, args.warehouse)
 
 
+@COMMANDS.add("compact-warehouse", argument("warehouse"))
+def _compact_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the small parts that deliveries have left, and list which folders are still needed."""
+    compact_warehouse(spark, args.warehouse)
+    return stored_versions(spark, args.warehouse)
+
+
 @COMMANDS.add("load-database", argument("warehouse"), *DATABASE)
 def _load_database(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy the warehouse into a relational database, parents first; run it again to resume."""

@@ -1,12 +1,12 @@
 """Parquet tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.runtime.concurrency import map_together
 from tablewright.runtime.storage import exists, read_text, write_text
-from tablewright.sources.versions import current_version, publish, resolve
+from tablewright.sources.versions import current_version, publish, resolve, version_name
 
 # In a version that only adds rows: the names of the versions that hold the earlier ones.
 EXTENDS = "_extends"
@@ -51,8 +51,14 @@ def append_parquet(df: DataFrame, folder: str, notes: Mapping[str, str] | None =
     """Publish the current content of `folder` plus `df`, without rewriting the stored rows."""
     current = current_version(df.sparkSession, folder)
     parts = version_parts(df.sparkSession, current) if current else []
-    listing = "\n".join(part.rpartition("/")[2] for part in parts)
-    publish_with_notes(df, folder, {EXTENDS: listing, **(notes or {})})
+    extend_parts(df, folder, parts, notes or {})
+
+
+def extend_parts(
+    df: DataFrame, folder: str, parts: Sequence[str], notes: Mapping[str, str]
+) -> None:
+    """Publish as the content of `folder` the rows in some of its stored `parts`, plus `df`."""
+    publish_with_notes(df, folder, {EXTENDS: "\n".join(map(version_name, parts)), **notes})
 
 
 def write_parquet(df: DataFrame, folder: str) -> DataFrame:

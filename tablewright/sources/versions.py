@@ -16,13 +16,19 @@ VERSION_DIGITS = 6
 VERSION_PATTERN = "v" + "[0-9]" * VERSION_DIGITS
 
 
-def _versions(spark: SparkSession, folder: str) -> list[str]:
+def list_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all versions of an output, finished or not, oldest first."""
     return list_matching(spark, folder, VERSION_PATTERN)
 
 
+def version_name(path: str) -> str:
+    """A version's name, such as 'v000001', from its path."""
+    return path.rpartition("/")[2]
+
+
 def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
     """Have `write` fill the next version of `folder`, and return that version's path."""
-    latest = max((int(name[1:]) for name in _versions(spark, folder)), default=0)
+    latest = max((int(name[1:]) for name in list_versions(spark, folder)), default=0)
     path = f"{folder}/v{latest + 1:0{VERSION_DIGITS}d}"
     write(path)
     if not exists(spark, f"{path}/{MARKER}"):
@@ -32,7 +38,7 @@ def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> s
 
 def current_version(spark: SparkSession, folder: str, holding: str = MARKER) -> str | None:
     """Path of the newest complete version that has the file `holding`, or None if there is none."""
-    for name in reversed(_versions(spark, folder)):
+    for name in reversed(list_versions(spark, folder)):
         if all(exists(spark, f"{folder}/{name}/{file}") for file in {MARKER, holding}):
             return f"{folder}/{name}"
     return None
@@ -41,6 +47,6 @@ def current_version(spark: SparkSession, folder: str, holding: str = MARKER) ->
 def resolve(spark: SparkSession, path: str) -> str:
     """Where to read: the current version of a published output, any other path as it is."""
     current = current_version(spark, path)
-    if current is None and _versions(spark, path):
+    if current is None and list_versions(spark, path):
         raise FileNotFoundError(f"No version of {path} was ever finished")
     return current or path
