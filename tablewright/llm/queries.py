@@ -180,10 +180,17 @@ def resampled_documents(
 def resampling_effect(
     spark: SparkSession, data_dir: str, share: float = Resampler.share, seed: int = Resampler.seed
 ) -> DataFrame:
-    """How far the benchmark's wording lies from that of all documents, and of the drawn ones."""
+    """How far the benchmark's wording lies from all documents, the drawn ones and random ones.
+
+    The random ones hold about as much text as the drawn ones, so they are the figure to beat.
+    """
     docs = read_texts(spark, data_dir).select("doc_id", "text")
     resampler, target = Resampler(share, seed=seed), read_table(spark, data_dir, "benchmark")
-    return resampler.divergences({"all": docs, "drawn": resampler.draw(docs, target)}, target)
+    drawn = materialise(resampler.draw(docs, target))
+    taken, whole = (df.agg(F.sum(F.length("text"))).first()[0] or 0 for df in (drawn, docs))
+    lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(max(whole, 1)))
+    corpora = {"all": docs, "drawn": drawn, "random": docs.where(lot < taken)}
+    return resampler.divergences(corpora, target)
 
 
 def _integer_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ class Resampler:
         """Each `corpus` with its `n_features`, and the target's `divergence` from it in nats.
 
         This is the Kullback-Leibler divergence of the smoothed histograms, so an empty table counts
-        as uniform. A useful draw has a smaller one than the corpus that it came from.
+        as uniform. Sampling noise adds to it, so only corpora of like size can be compared.
         """
         ngrams = hashed_ngrams(self.text, self.longest, self.buckets).alias("ngrams")
         hashed = [df.select(ngrams).select("ngrams.*") for df in (target, *corpora.values())]

@@ -84,12 +84,13 @@ def test_divergences_worked_out_by_hand(frame):
     ]
 
 
-def test_a_draw_lies_closer_to_the_target_than_its_corpus(spark, frame, tmp_path):
+def test_a_draw_lies_closer_to_the_target_than_random_documents(spark, frame, tmp_path):
     docs = [(n, ("ships sail the sea " if n % 4 else "goats climb hills ") * 99) for n in range(40)]
     frame(DOCS, docs).write.parquet(f"{tmp_path}/documents.parquet")
     frame(DOCS, docs[::4]).write.parquet(f"{tmp_path}/benchmark.parquet")
-    whole, drawn = rows(queries.resampling_effect(spark, str(tmp_path), share=0.25))
+    whole, drawn, random = rows(queries.resampling_effect(spark, str(tmp_path), share=0.25))
     assert whole[2] > 0.1 and drawn == ("drawn", 10 * (297 + 296 + 295), 0)
+    assert random[2] > 0.1 and 0 < random[1] < whole[1] / 2
 
 
 def test_empty_tables_and_bad_settings(frame):
