@@ -15,7 +15,7 @@ from tablewright.cli.commands import (
     argument,
 )
 from tablewright.ml.automl import CategoryRegression, select_model, selection_history
-from tablewright.ml.regressors import REGRESSORS, RegressorSettings
+from tablewright.ml.regressors import ALL_REGRESSORS, REGRESSORS, RegressorSettings
 from tablewright.operators.ordering import ascending, with_position
 from tablewright.plans.studies import workbench
 from tablewright.plans.studies.structure import StructureStudy
@@ -66,7 +66,9 @@ def _clean_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     *TASK,
     *SPLIT,
     NEIGHBOURS,
-    argument("--algorithms", nargs="+", choices=REGRESSORS, default=workbench.WORKBENCH_REGRESSORS),
+    argument(
+        "--algorithms", nargs="+", choices=ALL_REGRESSORS, default=workbench.WORKBENCH_REGRESSORS
+    ),
     argument("--alpha", type=float, default=RegressorSettings.alpha),
     argument("--l1-ratio", type=float, default=RegressorSettings.l1_ratio),
 )
@@ -108,7 +110,7 @@ def _structure(spark: SparkSession, args: Arguments) -> DataFrame:
     *TASK,
     argument("--group", help="rows that share this column share a fold"),
     argument("--normalise", action=argparse.BooleanOptionalAction, default=True),
-    argument("--algorithms", nargs="+", choices=REGRESSORS, default=REGRESSORS),
+    argument("--algorithms", nargs="+", choices=ALL_REGRESSORS, default=REGRESSORS),
     argument("--folds", type=int, default=10),
     argument("--trees", type=int, default=RegressorSettings.trees, help="per ensemble"),
     argument("--learning-rate", type=float, default=RegressorSettings.learning_rate),
