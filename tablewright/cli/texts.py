@@ -24,10 +24,16 @@ LANGUAGE = (
 )
 
 
-@COMMANDS.add("collect-songs", argument("folder"), OUTPUT, argument("--artist", default="unknown"))
+@COMMANDS.add(
+    "collect-songs",
+    argument("folder"),
+    OUTPUT,
+    argument("--artist", default="unknown"),
+    argument("--recursive", action="store_true", help="also read the files of inner folders"),
+)
 def _collect_songs(spark: SparkSession, args: Arguments) -> DataFrame:
     """Gather a folder of text files into one CSV corpus."""
-    return collect_songs(spark, args.folder, args.output, args.artist)
+    return collect_songs(spark, args.folder, args.output, args.artist, args.recursive)
 
 
 @COMMANDS.add(

@@ -6,39 +6,49 @@ documents, so tasks open the files through Arrow's file systems instead.
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.runtime.frames import local_frame
+from tablewright.runtime.frames import local_frame, union_all
 from tablewright.runtime.sizing import shuffle_partitions
-from tablewright.runtime.storage import qualified_uri
+from tablewright.runtime.storage import materialise, qualified_uri
 
 MOUNTED_SCHEME = "file:"
 # The schemes that Hadoop and Arrow spell differently.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# A name is relative to the folder that was asked for. That of an inner folder ends in a slash.
 LISTING = "folder string, name string"
+IS_FOLDER = "endswith(name, '/')"
 PAGE_NAMES = 200_000
-FILES_PER_BATCH = 256
+# A task mostly waits for a remote store's answers, so it asks for several files at once.
+READS_AT_ONCE = 16
+BATCH_BYTES = 8 * 1024 * 1024
 
 
-def read_text_files(spark: SparkSession, *folders: str) -> DataFrame:
+def read_text_files(spark: SparkSession, *folders: str, recursive: bool = False) -> DataFrame:
     """One row (`name`, `content`) per file directly in the folders, decoded as UTF-8.
 
-    Each folder is listed by a task of its own, and the names are then shuffled, so that the whole
-    cluster reads even a single folder. A mounted folder's listing is streamed. A remote store
-    answers with all names of a folder at once, so spread tens of millions over several.
+    With `recursive`, files in inner folders count too, under names such as 'album/song.txt'; links
+    to folders are not followed. The tree is listed at once, by one Spark job per level.
+
+    Each folder is listed by one task, and the names are then shuffled, so that the whole cluster
+    reads even a single folder. A mounted folder's listing is streamed. A remote store answers with
+    all names of a folder at once, so spread tens of millions over inner folders.
     """
     uris = list(enumerate(arrow_uri(qualified_uri(spark, folder)) for folder in folders))
-    return (
+    entries = (
         local_frame(spark, uris, "number int, folder string")
         .repartitionById(max(len(uris), 1), "number")
-        .mapInArrow(_list_files, LISTING)
-        .repartition(shuffle_partitions(spark), "name")
-        .mapInArrow(_read_files, "name string, content string")
+        .selectExpr("folder", "'' AS name")
+        .mapInArrow(_list_entries, LISTING)
     )
+    files = (_with_descendants(entries) if recursive else entries).where(f"NOT {IS_FOLDER}")
+    return _shared_out(files).mapInArrow(_read_files, "name string, content string")
 
 
 def arrow_uri(uri: str) -> str:
@@ -47,35 +57,56 @@ def arrow_uri(uri: str) -> str:
     return f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
 
 
-def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_out(entries: DataFrame) -> DataFrame:
+    return entries.repartition(shuffle_partitions(entries.sparkSession), "folder", "name")
+
+
+def _with_descendants(entries: DataFrame) -> DataFrame:
+    levels = [materialise(entries)]
+    while not (inner := levels[-1].where(IS_FOLDER)).isEmpty():
+        levels.append(materialise(_shared_out(inner).mapInArrow(_list_entries, LISTING)))
+    return union_all(levels)
+
+
+def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for folder in batch["folder"].to_pylist():
-            for names in batched(_file_names(folder), PAGE_NAMES):
+        for folder, inner in zip(*batch.to_pydict().values()):
+            for page in batched(_entry_names(folder, inner), PAGE_NAMES):
+                names = [inner + name for name in page]
                 yield pa.record_batch({"folder": [folder] * len(names), "name": names})
 
 
-def _file_names(folder: str) -> Iterator[str]:
-    system, path = fs.FileSystem.from_uri(folder)
+def _entry_names(folder: str, inner: str) -> Iterator[str]:
+    system, root = fs.FileSystem.from_uri(folder)
+    path = f"{root}/{inner}".removesuffix("/")
     if folder.startswith(MOUNTED_SCHEME):
         with os.scandir(path) as entries:
-            yield from (entry.name for entry in entries if entry.is_file())
+            for entry in entries:
+                if entry.is_file() or entry.is_dir(follow_symlinks=False):
+                    yield entry.name if entry.is_file() else f"{entry.name}/"
     else:
-        entries = system.get_file_info(fs.FileSelector(path))
-        yield from (entry.base_name for entry in entries if entry.is_file)
+        for entry in system.get_file_info(fs.FileSelector(path)):
+            if entry.is_file or entry.type == fs.FileType.Directory:
+                yield entry.base_name if entry.is_file else f"{entry.base_name}/"
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    opened = {}
-
-    def content(folder: str, name: str) -> str:
-        if folder not in opened:
-            opened[folder] = fs.FileSystem.from_uri(folder)
-        system, path = opened[folder]
-        with system.open_input_stream(f"{path}/{name}", compression=None) as stream:
-            return stream.read().decode("utf-8", errors="replace")
-
-    for batch in batches:
-        for start in range(0, batch.num_rows, FILES_PER_BATCH):
-            files = batch.slice(start, FILES_PER_BATCH)
-            texts = [content(**file) for file in files.to_pylist()]
-            yield pa.record_batch({"name": files["name"], "content": texts})
+    """Holds `BATCH_BYTES` of text and `READS_AT_ONCE` files at most, however large those are."""
+    locate = cache(fs.FileSystem.from_uri)
+
+    def read(file: dict[str, str]) -> bytes:
+        system, root = locate(file["folder"])
+        with system.open_input_stream(f"{root}/{file['name']}", compression=None) as stream:
+            return stream.read()
+
+    with ThreadPoolExecutor(READS_AT_ONCE) as pool:
+        for batch in batches:
+            groups = batched(batch.to_pylist(), READS_AT_ONCE)
+            contents, texts, size = (data for g in groups for data in pool.map(read, g)), [], 0
+            for done, data in enumerate(contents, 1):
+                texts.append(data.decode("utf-8", errors="replace"))
+                size += len(data)
+                if size >= BATCH_BYTES or done == len(batch):
+                    names = batch["name"][done - len(texts) : done]
+                    yield pa.record_batch({"name": names, "content": texts})
+                    texts, size = [], 0

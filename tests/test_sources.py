@@ -5,6 +5,7 @@ import math
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tablewright.operators.integrity import TableRules
@@ -134,6 +135,31 @@ def test_a_remote_folder_is_listed_by_a_task_page_by_page(spark, tmp_path, monke
     assert dict(table.collect()) == files
 
 
+@pytest.mark.parametrize("mounted", ["file:", "nothing:"])
+def test_a_tree_is_listed_level_by_level(spark, tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr(text_files, "MOUNTED_SCHEME", mounted)
+    files = {"a.txt": "top", "x/a.txt": "inner", "x/_50% #/z/a.txt": "", "y/b.txt": "other"}
+    (tmp_path / "empty").mkdir()
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    if mounted == "file:":
+        (tmp_path / "x" / "loop").symlink_to(tmp_path)
+    found = text_files.read_text_files(spark, str(tmp_path), recursive=True)
+    assert rows(found) == sorted(files.items())
+
+
+def test_files_are_passed_on_in_batches_of_bounded_size(tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "BATCH_BYTES", 30)
+    files = {f"{number}.txt": f"{number:10}" for number in range(40)}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    listing = pa.record_batch({"folder": [tmp_path.as_uri()] * len(files), "name": list(files)})
+    batches = list(text_files._read_files(iter([listing])))
+    assert list(map(len, batches)) == [3] * 13 + [1]
+    assert dict(zip(*pa.Table.from_batches(batches).to_pydict().values())) == files
+
+
 def test_hadoop_addresses_are_spelt_for_arrow():
     assert text_files.arrow_uri("s3a://bucket/s3a:%20songs") == "s3://bucket/s3a:%20songs"
     for uri in ("file:/songs", "hdfs://host:8020/songs", "gs://bucket/songs"):
