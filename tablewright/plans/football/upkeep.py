@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.plans.football.savepoints import read_savepoints
 from tablewright.plans.football.schema import SHEETS, warehouse_ddl
 from tablewright.plans.football.warehouse import (
     RECEIPT,
@@ -42,10 +43,12 @@ def compact_warehouse(spark: SparkSession, warehouse: str) -> None:
 
 
 def stored_versions(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Every version of the tables and quarantines, and whether the warehouse still needs it.
+    """Every version of the tables and quarantines, and whether it is still needed.
 
-    The others are superseded or were never finished, and may be removed while no job is running.
+    A savepoint needs the versions that it names. The others are superseded or were never finished,
+    and may be removed while no job is running.
     """
+    saved = read_savepoints(spark, warehouse).values()
 
     def versions(name: str) -> list[tuple]:
         table, quarantine = f"{warehouse}/tables/{name}", f"{warehouse}/quarantine/{name}"
@@ -53,6 +56,7 @@ def stored_versions(spark: SparkSession, warehouse: str) -> DataFrame:
         needed = {
             *(version_parts(spark, current) if current else []),
             *quarantine_parts(spark, warehouse, name),
+            *(at for states in saved for at in states[name].folders(warehouse, name)),
             current_version(spark, table, holding=RECEIPT),
         }
         paths = (f"{at}/{own}" for at in (table, quarantine) for own in list_versions(spark, at))

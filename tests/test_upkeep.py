@@ -1,4 +1,4 @@
-"""Compacting a warehouse, on deliveries that are made up for these tests."""
+"""Compacting a warehouse and rolling it back, on deliveries that are made up for these tests."""
 
 import math
 import shutil
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.cli.main import main
-from tablewright.plans.football import upkeep, warehouse
+from tablewright.plans.football import savepoints, upkeep, warehouse
 from tablewright.plans.football.schema import SHEETS, sheet_ddl
 from tablewright.sources.csv_files import write_csv
 from tablewright.sources.parquet import read_parquet
@@ -134,3 +134,69 @@ def test_a_warehouse_without_deliveries_is_left_alone(spark, tmp_path):
     upkeep.compact_warehouse(spark, str(tmp_path))
     assert upkeep.stored_versions(spark, str(tmp_path)).isEmpty()
     assert not any(warehouse.revision(spark, str(tmp_path), name) for name in SHEETS)
+
+
+def test_a_delivery_can_be_taken_back_and_loaded_again(spark, source, loaded, monkeypatch):
+    before = content(spark, loaded)
+    savepoints.take_savepoint(spark, loaded, "before")
+    warehouse.load_delivery(spark, f"{source}/2", loaded)
+    after = content(spark, loaded)
+    savepoints.take_savepoint(spark, loaded, "before")
+    changes = savepoints.count_changes(spark, loaded, "before").where("gained + lost > 0")
+    assert rows(changes) == [("players", 1, 0), ("teams", 1, 0)]
+
+    def stop_at_the_teams(df, folder, *rest, extend=savepoints.extend_parts):
+        if folder.endswith("teams"):
+            raise RuntimeError("stopped")
+        extend(df, folder, *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(savepoints, "extend_parts", stop_at_the_teams)
+        savepoints.roll_back(spark, loaded, "before")
+    savepoints.roll_back(spark, loaded, "before")
+    written = versions(loaded)
+    savepoints.roll_back(spark, loaded, "before")
+    assert content(spark, loaded) == before != after and versions(loaded) == written
+    waiting = warehouse.delivered_sheets(spark, loaded).where("NOT is_added")
+    assert rows(waiting.select("delivery", "table_name")) == [(3, "teams")]
+    warehouse.load_delivery(spark, f"{source}/2", loaded)
+    assert content(spark, loaded) == after
+
+
+def test_a_savepoint_outlasts_a_deletion_and_a_compaction(spark, loaded, tmp_path):
+    before = content(spark, loaded)
+    assert main(["savepoint", loaded, "before"]) == 0
+    warehouse.delete_records(spark, loaded, F.lit(False), F.col("player_id") == "p1")
+    upkeep.compact_warehouse(spark, loaded)
+    goals = savepoints.changed_rows(spark, loaded, "before", "goals")
+    assert rows(goals.select("goal_id", "pid", "change")) == [("g1", None, 1), ("g1", "p1", -1)]
+    assert main(["changes-since", loaded, "before", "--save", f"{tmp_path}/changes"]) == 0
+    changes = read_parquet(spark, f"{tmp_path}/changes").where("gained + lost > 0")
+    assert rows(changes) == [("goals", 1, 1), ("players", 0, 1)]
+
+    assert upkeep.stored_versions(spark, loaded).where("NOT is_needed").isEmpty()
+    twin = shutil.copytree(loaded, f"{loaded}-twin")
+    assert main(["roll-back", twin, "before"]) == 0
+    assert content(spark, twin) == before
+    savepoints.release_savepoint(spark, loaded, "before")
+    assert not upkeep.stored_versions(spark, loaded).where("NOT is_needed").isEmpty()
+    assert main(["roll-back", loaded, "before"]) == 1
+
+
+def test_rolling_back_to_nothing_and_forward_again(spark, source, tmp_path):
+    folder = str(tmp_path / "new")
+    savepoints.take_savepoint(spark, folder, "empty")
+    warehouse.load_delivery(spark, f"{source}/2", folder)
+    savepoints.take_savepoint(spark, folder, "one team")
+    for savepoint, teams in {"empty": [], "one team": [("C", None, None)]}.items():
+        savepoints.roll_back(spark, folder, savepoint)
+        assert rows(warehouse.stored_table(spark, folder, "teams")) == teams
+
+
+def test_a_savepoint_that_lacks_a_part_changes_nothing(spark, loaded):
+    savepoints.take_savepoint(spark, loaded, "before")
+    damaged = shutil.copytree(loaded, f"{loaded}-part", ignore=shutil.ignore_patterns("quarantine"))
+    written = versions(damaged)
+    with pytest.raises(FileNotFoundError, match="quarantine/teams"):
+        savepoints.roll_back(spark, damaged, "before")
+    assert versions(damaged) == written
