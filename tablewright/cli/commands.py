@@ -1,12 +1,15 @@
 """Declaring subcommands, and the arguments that several of them share."""
 
 import argparse
+import json
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.cleaning import strip_text
 from tablewright.sources.csv_files import read_csv, read_csv_locale
+from tablewright.sources.jdbc import Database
 from tablewright.sources.parquet import read_parquet
 
 Arguments = argparse.Namespace
@@ -41,3 +44,23 @@ DATA = argument("data", help="folder of <table>.parquet inputs")
 OUTPUT = argument("output", help="folder for what the job writes")
 MODEL = argument("model", help="folder of a saved model")
 FORMAT = argument("--format", choices=READERS, default="parquet")
+PICKED = argument("columns", nargs="+", metavar="TABLE.COLUMN")
+DATABASE = (
+    argument("url", help="JDBC address"),
+    argument("--properties", type=Path, help="JSON file of connection properties and credentials"),
+    argument("--connections", type=int, default=Database.connections),
+)
+
+
+def picked_columns(args: Arguments) -> dict[str, set[str]]:
+    """The `PICKED` columns by table, in the order that the tables were first named."""
+    picked = {}
+    for table, _, column in (name.partition(".") for name in args.columns):
+        picked.setdefault(table, set()).add(column)
+    return picked
+
+
+def database_of(args: Arguments) -> Database:
+    """The database that the `DATABASE` arguments describe."""
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    return Database(args.url, properties, args.connections)

@@ -1,17 +1,33 @@
 """Commands for the football tables, in batches and as streams."""
 
-import json
 from datetime import date
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.cli.commands import DATA, MODEL, OUTPUT, Arguments, CommandGroup, argument
-from tablewright.plans.football import attendance, exchange, goal_study, reports, warehouse
+from tablewright.cli.commands import (
+    DATA,
+    DATABASE,
+    MODEL,
+    OUTPUT,
+    PICKED,
+    Arguments,
+    CommandGroup,
+    argument,
+    database_of,
+    picked_columns,
+)
+from tablewright.plans.football import (
+    attendance,
+    exchange,
+    goal_study,
+    reports,
+    savepoints,
+    warehouse,
+)
 from tablewright.plans.football.database_copy import copy_to_database
+from tablewright.plans.football.schema import SHEETS
 from tablewright.plans.football.upkeep import compact_warehouse, stored_versions
-from tablewright.sources.jdbc import Database
 from tablewright.sources.parquet import read_tables
 from tablewright.streaming.attendance import answer_requests
 from tablewright.streaming.goals import load_goals, tally_team_goals
@@ -23,11 +39,7 @@ WORKBOOKS = argument("workbooks", help="folder of xlsx files")
 CSV_FOLDER = argument("csv_folder", help="folder with one CSV file or folder per table")
 AS_OF = argument("--as-of", type=date.fromisoformat, required=True, help="date for ages")
 PLAYER = argument("--player", default=reports.FEATURED_PLAYER, help="id of the featured player")
-DATABASE = (
-    argument("url", help="JDBC address"),
-    argument("--properties", type=Path, help="JSON file of connection properties and credentials"),
-    argument("--connections", type=int, default=Database.connections),
-)
+SAVEPOINT = (argument("warehouse"), argument("savepoint", help="a name of your choice"))
 INBOX = (
     argument("inbox", help="folder into which Parquet files arrive"),
     argument("--files-per-batch", type=int, default=Inbox.files_per_batch),
@@ -71,10 +83,35 @@ def _compact_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
     return stored_versions(spark, args.warehouse)
 
 
+@COMMANDS.add(
+    "savepoint", *SAVEPOINT, argument("--release", action="store_true", help="forget it instead")
+)
+def _savepoint(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Remember the warehouse's state under a name, and list which folders are still needed."""
+    action = savepoints.release_savepoint if args.release else savepoints.take_savepoint
+    action(spark, args.warehouse, args.savepoint)
+    return stored_versions(spark, args.warehouse)
+
+
+@COMMANDS.add("changes-since", *SAVEPOINT, argument("--table", choices=SHEETS))
+def _changes_since(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count the rows gained and lost since a savepoint, or list those of one table."""
+    if args.table:
+        return savepoints.changed_rows(spark, args.warehouse, args.savepoint, args.table)
+    return savepoints.count_changes(spark, args.warehouse, args.savepoint)
+
+
+@COMMANDS.add("roll-back", *SAVEPOINT)
+def _roll_back(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take back all deliveries and deletions since a savepoint, without copying a row."""
+    savepoints.roll_back(spark, args.warehouse, args.savepoint)
+    return warehouse.count_outcomes(spark, args.warehouse)
+
+
 @COMMANDS.add("load-database", argument("warehouse"), *DATABASE)
 def _load_database(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy the warehouse into a relational database, parents first; run it again to resume."""
-    return copy_to_database(spark, args.warehouse, _database(args))
+    return copy_to_database(spark, args.warehouse, database_of(args))
 
 
 @COMMANDS.add(
@@ -98,7 +135,7 @@ def _csv_report(spark: SparkSession, args: Arguments) -> DataFrame:
 @COMMANDS.add("database-report", *DATABASE, AS_OF, PLAYER)
 def _database_report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer the standing football questions from a relational database."""
-    return reports.database_report(spark, _database(args), args.as_of, args.player)
+    return reports.database_report(spark, database_of(args), args.as_of, args.player)
 
 
 @COMMANDS.add("dashboard", CSV_FOLDER, OUTPUT, AS_OF)
@@ -107,13 +144,10 @@ def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     return reports.refresh_dashboard(spark, args.csv_folder, args.output, args.as_of)
 
 
-@COMMANDS.add("auto-join", DATA, OUTPUT, argument("columns", nargs="+", metavar="TABLE.COLUMN"))
+@COMMANDS.add("auto-join", DATA, OUTPUT, PICKED)
 def _auto_join(spark: SparkSession, args: Arguments) -> DataFrame:
     """Join picked football columns into a wide CSV table; the first table is the root."""
-    picked = {}
-    for table, _, column in (name.partition(".") for name in args.columns):
-        picked.setdefault(table, set()).add(column)
-    return exchange.auto_join_export(spark, args.data, args.output, picked)
+    return exchange.auto_join_export(spark, args.data, args.output, picked_columns(args))
 
 
 @COMMANDS.add("score-matches", DATA, argument("models"), argument("name"))
@@ -141,10 +175,5 @@ def _stream_attendance(spark: SparkSession, args: Arguments) -> DataFrame:
     return answer_requests(spark, _inbox(args), args.model, args.output)
 
 
-def _database(args: Arguments) -> Database:
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    return Database(args.url, properties, args.connections)
-
-
 def _inbox(args: Arguments) -> Inbox:
     return Inbox(args.inbox, args.files_per_batch, args.poll_every)

@@ -11,13 +11,13 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.cli import football, tables, texts
+from tablewright.cli import databases, football, tables, texts
 from tablewright.cli.commands import DATA, Arguments, CommandGroup, argument
 from tablewright.plans import catalog
 from tablewright.runtime.session import build_session
 from tablewright.sources.parquet import write_parquet
 
-COMMANDS = CommandGroup(tables.COMMANDS | texts.COMMANDS | football.COMMANDS)
+COMMANDS = CommandGroup(tables.COMMANDS | texts.COMMANDS | databases.COMMANDS | football.COMMANDS)
 
 
 @COMMANDS.add(

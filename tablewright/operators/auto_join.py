@@ -49,7 +49,7 @@ def auto_join(
         return tables[table].toDF(*(_wide(table, column) for column in tables[table].columns))
 
     wide = prefixed(root)
-    for table, link in _routes(root, picked, relationships).items():
+    for table, link in join_routes(root, picked, relationships).items():
         known_key, new_key = link.key_in(link.other(table)), link.key_in(table)
         wide = balanced_join(wide, prefixed(table), known_key, new_key, how="left")
     return wide.select(
@@ -61,7 +61,7 @@ def _wide(table: str, column: str) -> str:
     return f"{table}__{column}"
 
 
-def _routes(
+def join_routes(
     root: str, wanted: Collection[str], relationships: Sequence[Relationship]
 ) -> dict[str, Relationship]:
     """The relationship that attaches each needed table, in joining order."""
