@@ -9,8 +9,9 @@ depends on the order of its terms.
 
 import math
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,34 @@ SCALE = 1000
 DIVERGENCES = "corpus string, n_features bigint, divergence double"
 
 
+@dataclass(frozen=True)
+class ImportanceModel:
+    """The features per bucket in a target and in a corpus, from runs of up to `longest` words.
+
+    It can be saved with `save_model`, and weighs texts that arrive later on the same scale.
+    """
+
+    longest: int
+    in_target: np.ndarray
+    in_corpus: np.ndarray
+
+    def gains(self) -> np.ndarray:
+        """The log ratio of each bucket's two shares, with one feature added to every bucket."""
+        target, corpus = self.in_target + 1.0, self.in_corpus + 1.0
+        ratios = target * corpus.sum() / (corpus * target.sum())
+        return np.floor(SCALE * np.log(ratios)).astype(np.int64)
+
+    def weight(self, text: Column | str) -> Column:
+        """The summed gains of the whole text, 0 if it is null; in a table or in a stream."""
+        ngrams = hashed_ngrams(text, self.longest, len(self.in_corpus))
+        return _summed(self.gains(), ngrams["buckets"])
+
+    def extended(self, docs: DataFrame, text: str = "text") -> "ImportanceModel":
+        """The model as if `docs` had been part of the corpus; earlier texts are not read again."""
+        added = _text_histogram(docs, text, self.longest, len(self.in_corpus))
+        return replace(self, in_corpus=self.in_corpus + added)
+
+
 @dataclass(frozen=True)
 class Resampler:
     """Draws `share` of the documents that have at least `min_words` words, rounded down.
@@ -38,8 +67,9 @@ class Resampler:
     `key` alone, a null key counting as empty. Ties go to the smaller key, null last. Repeated rows
     count, and are drawn, one by one. An empty corpus gives no rows; an empty target is uniform.
 
-    Texts are tokenised once. Only histograms of fixed size are collected, and only narrow rows
-    are sorted.
+    Texts are tokenised once, and their features stored in about as much room as the texts take.
+    Without `store_ngrams` they are tokenised twice instead, to the same result. Only histograms of
+    fixed size are collected, and only narrow rows are sorted.
     """
 
     share: float = 0.05
@@ -49,11 +79,16 @@ class Resampler:
     seed: int = 42
     key: str = "doc_id"
     text: str = "text"
+    store_ngrams: bool = True
 
     def __post_init__(self):
         if not 0 <= self.share <= 1 or min(self.longest, self.buckets) < 1:
             raise ValueError("The share must lie between 0 and 1; longest and buckets be positive")
 
+    def fit(self, docs: DataFrame, target: DataFrame) -> ImportanceModel:
+        """The model behind the weights of `rank`, from one pass over each table."""
+        return ImportanceModel(self.longest, *self._histograms(target, docs))
+
     def rank(self, docs: DataFrame, target: DataFrame) -> DataFrame:
         """Every row's key, `n_features`, `weight`, `score`, `rank` (null if undrawn), `n_words`."""
         figures = ("n_features", "weight", "score", "rank", "n_words")
@@ -71,9 +106,7 @@ class Resampler:
         This is the Kullback-Leibler divergence of the smoothed histograms, so an empty table counts
         as uniform. Sampling noise adds to it, so only corpora of like size can be compared.
         """
-        ngrams = hashed_ngrams(self.text, self.longest, self.buckets).alias("ngrams")
-        hashed = [df.select(ngrams).select("ngrams.*") for df in (target, *corpora.values())]
-        in_target, *histograms = map_together(target.sparkSession, self._histogram, hashed)
+        in_target, *histograms = self._histograms(target, *corpora.values())
         rows = (
             (name, int(counts.sum()), _divergence(in_target, counts))
             for name, counts in zip(corpora, histograms)
@@ -83,43 +116,45 @@ class Resampler:
     def _ranked(self, docs: DataFrame, target: DataFrame) -> DataFrame:
         ngrams = hashed_ngrams(self.text, self.longest, self.buckets).alias("ngrams")
         hashed = docs.select(named(self.key).alias("id"), row_identity(docs), ngrams)
-        hashed = materialise(hashed.select("id", "identity", "ngrams.*"))
-        is_eligible = F.col("n_words") >= self.min_words
-        in_corpus, in_target, eligible = run_together(
+        hashed = hashed.select("id", "identity", "ngrams.*")
+        hashed = materialise(hashed) if self.store_ngrams else hashed
+        histograms = run_together(
             docs.sparkSession,
-            lambda: self._histogram(hashed),
-            lambda: self._histogram(target.select(ngrams).select("ngrams.*")),
-            hashed.where(is_eligible).count,
+            lambda: _text_histogram(target, self.text, self.longest, self.buckets),
+            lambda: _histogram(hashed, self.buckets),
         )
-        weighed = hashed.withColumn("weight", _summed(bucket_gains(in_target, in_corpus)))
+        gains = ImportanceModel(self.longest, *histograms).gains()
+        weighed = hashed.withColumn("weight", _summed(gains, F.col("buckets")))
         score = F.col("weight") + _gumbel_noise(F.col("id"), self.seed)
         scored = supersede(hashed, weighed.drop("buckets").withColumn("score", score))
 
+        is_eligible = F.col("n_words") >= self.min_words
         order = [F.desc("eligible"), F.desc("score"), F.asc_nulls_last("id"), F.asc("identity")]
         placed = with_position(scored.withColumn("eligible", is_eligible), order)
-        drawn = math.floor(eligible * Fraction(str(self.share)))
+        drawn = math.floor(scored.where(is_eligible).count() * Fraction(str(self.share)))
         return placed.withColumn("rank", F.when(F.col("place") <= drawn, F.col("place")))
 
-    def _histogram(self, hashed: DataFrame) -> np.ndarray:
-        buckets = self.buckets
+    def _histograms(self, *tables: DataFrame) -> list[np.ndarray]:
+        count = partial(_text_histogram, text=self.text, longest=self.longest, buckets=self.buckets)
+        return map_together(tables[0].sparkSession, count, tables)
+
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(buckets, np.int64)
-            for batch in batches:
-                found, _ = unpack_buckets(batch["buckets"], buckets)
-                counts += np.bincount(found, minlength=buckets)
-            yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
+def _text_histogram(df: DataFrame, text: str, longest: int, buckets: int) -> np.ndarray:
+    found = hashed_ngrams(text, longest, buckets)["buckets"]
+    return _histogram(df.select(found.alias("buckets")), buckets)
 
-        per_task = hashed.select("buckets").mapInArrow(count, "bucket bigint, count bigint")
-        filled, counts = per_task.groupBy("bucket").sum("count").toArrow().columns
-        return np.bincount(filled.to_numpy(), counts.to_numpy(), buckets)
 
+def _histogram(hashed: DataFrame, buckets: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(buckets, np.int64)
+        for batch in batches:
+            found, _ = unpack_buckets(batch["buckets"], buckets)
+            counts += np.bincount(found, minlength=buckets)
+        yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-def bucket_gains(in_target: np.ndarray, in_corpus: np.ndarray) -> np.ndarray:
-    """The log ratio of each bucket's two shares, with one feature added to every bucket."""
-    target, corpus = in_target + 1.0, in_corpus + 1.0
-    ratios = target * corpus.sum() / (corpus * target.sum())
-    return np.floor(SCALE * np.log(ratios)).astype(np.int64)
+    per_task = hashed.select("buckets").mapInArrow(count, "bucket bigint, count bigint")
+    filled, counts = per_task.groupBy("bucket").sum("count").toArrow().columns
+    return np.bincount(filled.to_numpy(), counts.to_numpy(), buckets)
 
 
 def _divergence(in_target: np.ndarray, in_corpus: np.ndarray) -> float:
@@ -127,12 +162,12 @@ def _divergence(in_target: np.ndarray, in_corpus: np.ndarray) -> float:
     return float(target @ np.log(target / corpus))
 
 
-def _summed(gains: np.ndarray) -> Column:
+def _summed(gains: np.ndarray, buckets: Column) -> Column:
     def add_up(packed: pa.Array) -> pa.Array:
         found, bounds = unpack_buckets(packed, len(gains))
         return pa.array(np.diff(np.r_[0, gains.take(found).cumsum()][bounds]))
 
-    return F.arrow_udf(add_up, "bigint")("buckets")
+    return F.arrow_udf(add_up, "bigint")(buckets)
 
 
 def _gumbel_noise(key: Column, seed: int) -> Column:

@@ -11,6 +11,7 @@ import pytest
 
 from tablewright.llm import queries
 from tablewright.llm.resampling import Resampler
+from tablewright.ml.persistence import load_model, save_model
 from tests.llm.odd_texts import ODD_TEXTS
 from tests.support import data_dir, rows
 
@@ -52,12 +53,13 @@ def test_the_query_equals_the_plain_version(spark, documents):
     assert Counter(rows(found)) == plain_ranking(docs, targets)
 
 
+@pytest.mark.parametrize("stored", [True, False])
 @pytest.mark.parametrize(("longest", "buckets"), [(3, 10_000), (2, 100_000)])
-def test_odd_texts_null_keys_and_repeated_rows(frame, longest, buckets):
+def test_odd_texts_null_keys_and_repeated_rows(frame, longest, buckets, stored):
     docs = [*enumerate(ODD_TEXTS), (None, "no key at all"), *[(-4, "said twice over")] * 2]
     docs.append((99, "é" * 1999 + " ü€ " + "😀" * 1000))
     targets = ["Two words, going on", None, ""]
-    resampler = Resampler(0.7, min_words=2, longest=longest, buckets=buckets)
+    resampler = Resampler(0.7, min_words=2, longest=longest, buckets=buckets, store_ngrams=stored)
     found = resampler.rank(frame(DOCS, docs).repartition(3), frame("text string", zip(targets)))
     assert Counter(rows(found)) == plain_ranking(docs, targets, 70, 2, longest, buckets)
 
@@ -73,6 +75,21 @@ def test_the_drawn_rows_are_whole_and_like_the_target(frame, either_plan):
     assert sorted(row[4] for row in found) == list(range(1, 8))
 
 
+def test_a_saved_model_takes_in_further_texts_and_weighs_a_stream(spark, frame, tmp_path):
+    docs, targets = list(enumerate(ODD_TEXTS)), ["Two words, going on", None]
+    model = Resampler().fit(frame(DOCS, docs[::2]), frame("text string", zip(targets)))
+    save_model(spark, model, f"{tmp_path}/model")
+    model = load_model(spark, f"{tmp_path}/model").extended(frame(DOCS, docs[1::2]))
+
+    frame(DOCS, docs).write.parquet(f"{tmp_path}/inbox")
+    arriving = spark.readStream.schema(DOCS).parquet(f"{tmp_path}/inbox")
+    writer = arriving.select("doc_id", model.weight("text").alias("weight")).writeStream
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/weights").awaitTermination()
+    expected = sorted((key, weight) for key, _, weight, *_ in plain_ranking(docs, targets))
+    assert rows(spark.read.parquet(f"{tmp_path}/weights")) == expected
+
+
 def test_divergences_worked_out_by_hand(frame):
     # 'a' falls in the second of two buckets and 'd' in the first, so the target's shares are 1:3.
     target = frame(DOCS, [(1, "a A"), (2, None)])
