@@ -64,6 +64,19 @@ def expected_counts(
     return states, taken
 
 
+def log_partitions(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """For each chain, the log of all its paths' summed odds. A score of -inf forbids a state."""
+    logs, passage = scores.max(axis=1), np.exp(moves)
+    forward, ends = np.exp(scores - logs[:, None]), lengths.cumsum()
+    for firsts, counts in _batches(lengths):
+        for step, count in enumerate(counts):
+            rows = firsts[:count] + step
+            reached = forward[rows] * (forward[rows - 1] @ passage if step else passage[OUTSIDE])
+            forward[rows] = reached / reached.sum(axis=1, keepdims=True)
+            logs[rows] += np.log(reached.sum(axis=1))
+    return np.add.reduceat(logs, ends - lengths) + np.log(forward[ends - 1] @ passage[:, OUTSIDE])
+
+
 def observed_moves(states: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
     """How often the given paths make each move between `size` states."""
     path = np.insert(states, np.r_[0, lengths.cumsum()], OUTSIDE)

@@ -30,7 +30,9 @@ EPOCHS, EXAMPLES_PER_STEP, MIN_STEPS = 4, 100, 60
 LEARNING_RATE, FIRST_ENERGY = 0.3, 1e-4
 # Moves are held back harder than weights, so that a span goes on only while its tokens support it.
 WEIGHT_PENALTY, MOVE_PENALTY = 1e-4, 0.01
-TOKENS_AT_ONCE = 16_384
+TOKENS_AT_ONCE, SPANS_AT_ONCE = 16_384, 1024
+# A span's confidence sums over all paths through it and so many tokens on either side.
+CONTEXT = 8
 
 
 @dataclass(frozen=True)
@@ -39,17 +41,22 @@ class SpanTagger:
 
     The features are the shapes, their outlines, any unknown word, and then `words`. After
     `OUTSIDE`, each of `kinds` has two states in turn.
+
+    A span's confidence is the probability of its kind with exactly its bounds. Raising
+    `min_confidence` trades recall for precision; at 0, none is computed.
     """
 
     kinds: tuple[str, ...]
     words: tuple[str, ...]
     weights: np.ndarray
     moves: np.ndarray
+    min_confidence: float = 0.0
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, str, int, int]]:
         """Row, kind, start and end of each span that opens on the best path through a text."""
         tokens = tokenise(texts)
-        places, scores = self._undecided(_Windows.of(tokens, self.words))
+        windows = _Windows.of(tokens, self.words)
+        places, scores = self._undecided(windows)
         # Leaving a gap between texts keeps their chains apart.
         breaks = np.diff(places + tokens.owners[places], prepend=-2) > 1
         lengths = np.diff(np.flatnonzero(np.append(breaks, True)))
@@ -58,9 +65,31 @@ class SpanTagger:
         kinds, opens = (states + 1) // 2, states % 2 == 1
         firsts = np.flatnonzero(breaks | opens | (np.diff(kinds, prepend=-1) != 0))
         lasts = np.append(firsts, len(states))[1:] - 1
-        for first, last in zip(firsts[opens[firsts]], lasts[opens[firsts]]):
-            start, end = tokens.starts[places[first]], tokens.ends[places[last]]
-            yield tokens.owners[places[first]], self.kinds[kinds[first] - 1], start, end
+        spans = np.c_[places[firsts], places[lasts], states[firsts]][opens[firsts]]
+        for done in range(0, len(spans), SPANS_AT_ONCE):
+            some = spans[done : done + SPANS_AT_ONCE]
+            if self.min_confidence:
+                some = some[self._confidences(some, windows, tokens.owners) >= self.min_confidence]
+            for first, last, state in some:
+                kind = self.kinds[state // 2]
+                yield tokens.owners[first], kind, tokens.starts[first], tokens.ends[last]
+
+    def _confidences(
+        self, spans: np.ndarray, windows: "_Windows", owners: np.ndarray
+    ) -> np.ndarray:
+        """For rows of first token, last token and opening state, the share of odds that agree."""
+        firsts, lasts, _ = spans.T
+        lows = np.maximum(firsts - CONTEXT, owners.searchsorted(owners[firsts]))
+        highs = np.minimum(lasts + CONTEXT + 1, owners.searchsorted(owners[firsts], "right"))
+        lengths = highs - lows
+        places = np.arange(lengths.sum()) + np.repeat(highs - lengths.cumsum(), lengths)
+        scores = windows.scores(windows.tables(self.weights), places)
+
+        place, (first, last, state) = places[:, None], spans.T.repeat(lengths, axis=1)[:, :, None]
+        in_span = np.arange(len(self.moves)) == state + (place > first)
+        disagrees = (first <= place) & (place <= last) & ~in_span | (place == last + 1) & in_span
+        agreeing = chains.log_partitions(np.where(disagrees, -np.inf, scores), lengths, self.moves)
+        return np.exp(agreeing - chains.log_partitions(scores, lengths, self.moves))
 
     def _undecided(self, windows: "_Windows") -> tuple[np.ndarray, np.ndarray]:
         """The places and scores of the tokens that might lie in a span."""

@@ -1,6 +1,7 @@
 """Ready-made queries over the tables `documents`, `labels`, `benchmark`, `pages`, `embeddings`."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -119,31 +120,39 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.selectExpr("doc_id", *report, _span_count("found", RANDOM))
 
 
-def personal_findings(spark: SparkSession, data_dir: str, labelled: str | None = None) -> DataFrame:
+def personal_findings(
+    spark: SparkSession, data_dir: str, labelled: str | None = None, min_confidence: float = 0.0
+) -> DataFrame:
     """Every document's personal data: counts by kind, a digest of the rules' spans, all spans.
 
-    The tagger learns from the Parquet table `labelled`, or else from the starter examples.
+    The tagger learns from the Parquet table `labelled`, or else from the starter examples. Its
+    spans count from `min_confidence` on; those of the rules always do.
     """
-    found = personal_spans("text", _tagger(spark, labelled)).alias("found")
+    found = personal_spans("text", _tagger(spark, labelled, min_confidence)).alias("found")
     report = _span_report((rule.kind for rule in RULES), "filter(found, s -> s.by_rule)")
     return read_texts(spark, data_dir).select("doc_id", found).selectExpr("doc_id", *report)
 
 
 def masked_documents(
-    spark: SparkSession, data_dir: str, labelled: str | None = None, key_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    labelled: str | None = None,
+    key_file: str | None = None,
+    min_confidence: float = 0.0,
 ) -> DataFrame:
     """All documents, with marks in place of their `personal_findings` and measured again.
 
     Given a local `key_file` that holds a secret, the marks carry pseudonyms.
     """
     key = Path(key_file).read_bytes() if key_file else None
-    text = mask_personal_data("text", _tagger(spark, labelled), key)
+    text = mask_personal_data("text", _tagger(spark, labelled, min_confidence), key)
     masked = read_texts(spark, data_dir).withColumn("text", text)
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def _tagger(spark: SparkSession, labelled: str | None) -> SpanTagger:
-    return fit_tagger(read_parquet(spark, labelled) if labelled else starter_examples(spark))
+def _tagger(spark: SparkSession, labelled: str | None, min_confidence: float) -> SpanTagger:
+    examples = read_parquet(spark, labelled) if labelled else starter_examples(spark)
+    return replace(fit_tagger(examples), min_confidence=min_confidence)
 
 
 def _span_report(kinds: Iterable[str], by_rules: str) -> list[str]:

@@ -1,5 +1,6 @@
 """The conditional random field against enumerating every path. All texts are made up."""
 
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
@@ -69,6 +70,28 @@ def test_the_gradient_is_that_of_the_enumerated_likelihood(frame):
         assert loss() - before == pytest.approx((slope * nudge).sum(), rel=1e-4)
 
 
+def test_a_spans_confidence_is_its_enumerated_probability(frame):
+    texts, random = ["to Ann Lee now", "", "12 ab Cd - e", "X"], np.random.default_rng(3)
+    tagger = fit_tagger(frame(LABELLED, [(texts[0], [("name", 3, 10), ("time", 11, 14)])]))
+    for values in (tagger.weights, tagger.moves):
+        values[:] = random.normal(scale=0.3, size=values.shape)
+    tagger.moves[:, 1::2] += 1.5
+    spans = list(tagger.find(pa.array(texts)))
+    assert len(spans) > 1
+    for row, kind, start, end in spans:
+        text = pa.array([texts[row]])
+        windows, starts = Lesson.of(tagger, text, [[]]).windows, tokenise(text).starts
+        scores = windows.scores(windows.tables(tagger.weights), slice(None))
+        odds = {path: np.exp(score) for path, score in path_scores(scores, tagger.moves).items()}
+        (first, stop), state = starts.searchsorted([start, end]), 1 + 2 * tagger.kinds.index(kind)
+        wanted = (state, *[state + 1] * (stop - first - 1))
+        agreeing = [p for p in odds if p[first:stop] == wanted and (*p, 0)[stop] != state + 1]
+        chance = sum(map(odds.get, agreeing)) / sum(odds.values())
+        for factor, stays in {0.999: True, 1.001: False}.items():
+            found = replace(tagger, min_confidence=factor * chance).find(pa.array(texts))
+            assert ((row, kind, start, end) in found) == stays
+
+
 def test_a_tagger_learns_new_kinds_in_any_row_order_and_can_be_saved(spark, frame, tmp_path):
     labelled = [(f"Konto {n:04d} und Seite {n:04d}", [("account", 6, 10)]) for n in range(30)]
     labelled += [(None, None), ("", [None, (None, 0, 1)]), labelled[0]]
