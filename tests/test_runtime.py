@@ -68,3 +68,13 @@ def test_a_superseded_table_is_freed_only_if_it_was_an_intermediate(spark, tmp_p
     files = first.inputFiles()
     assert storage.supersede(first, first.union(own)).count() == 6
     assert own.count() == 3 and not any(storage.exists(spark, file) for file in files)
+
+
+def test_a_table_with_a_file_for_every_core_is_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "task_slots", lambda _: 2)
+    one, four = (
+        storage.materialise(spark.range(0, 400_000, 1, files).selectExpr("xxhash64(id) AS x"))
+        for files in (1, 4)
+    )
+    assert sizing.spread(four) is four
+    assert sizing.spread(one) is not one and sizing.spread(four, "x") is not four
