@@ -4,10 +4,12 @@ The objective depends on a corpus only through how often each word meets each co
 Goldberg, 2014). One step over the counted pairs is therefore a pass over all the text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
+from tablewright.runtime.spools import Spool
+
 NEGATIVES_PER_PAIR = 5
 NOISE_EXPONENT = 0.75
 # All rows of a step share this many noise samples, which makes their term one matrix product.
@@ -15,23 +17,47 @@ SHARED_NOISE_SAMPLES = 128
 MOMENTUM = 0.5
 LONGEST_STEP = 0.15
 PAIRS_AT_ONCE = 2048
+# A tile's pairs stay on disk. They are read by the slice, and arranged one window at a time.
+PAIRS_PER_SLICE, SLOTS_PER_WINDOW = 65_536, 1_048_576
 
 
-class _Partners:
+class Partners:
     """The counted pairs seen from one side, in padded batches of rows of similar length."""
 
-    def __init__(self, rows: np.ndarray, partners: np.ndarray, counts: np.ndarray, size: int):
-        order, degrees = np.argsort(rows, kind="stable"), np.bincount(rows, minlength=size)
-        firsts = degrees.cumsum() - degrees
-        self.mass = np.bincount(rows, counts, size).astype(np.float32)
-        self._batches = []
+    def __init__(self, rows: Spool, partners: Spool, counts: Spool, size: int):
+        slices = [slice(at, at + PAIRS_PER_SLICE) for at in range(0, len(rows), PAIRS_PER_SLICE)]
+        degrees, mass = np.zeros(size, np.intp), np.zeros(size)
+        for part in slices:
+            degrees += np.bincount(rows[part], minlength=size)
+            np.add.at(mass, rows[part], counts[part].astype(float))
+        self.mass, self.total = mass.astype(np.float32), counts[:].sum()
+
+        self._batches, firsts, end = [], np.zeros(size, np.intp), 0
         waiting = np.argsort(-degrees, kind="stable")[: np.count_nonzero(degrees)]
         while len(waiting):
-            slots = np.arange(degrees[waiting[0]])
-            batch, waiting = np.split(waiting, [max(1, PAIRS_AT_ONCE // len(slots))])
-            filled = slots < degrees[batch, None]
-            pairs = order[(firsts[batch, None] + slots) * filled]
-            self._batches.append((batch, partners[pairs], counts[pairs] * filled))
+            width = degrees[waiting[0]]
+            batch, waiting = np.split(waiting, [max(1, PAIRS_AT_ONCE // width)])
+            firsts[batch] = end + width * np.arange(len(batch))
+            self._batches.append((batch, slice(end, end + width * len(batch))))
+            end += width * len(batch)
+
+        self._padded = Spool(np.int32), Spool(np.float32)
+        for start in range(0, end, SLOTS_PER_WINDOW):
+            length, free = min(SLOTS_PER_WINDOW, end - start), firsts - start
+            window = np.zeros(length, np.int32), np.zeros(length, np.float32)
+            overlaps = (free < length) & (free + degrees > 0)
+            for part in slices:
+                owners = rows[part]
+                order = np.flatnonzero(overlaps[owners])
+                order = order[np.argsort(owners[order], kind="stable")]
+                added = np.bincount(owners[order], minlength=size)
+                slots = (free - added.cumsum() + added)[owners[order]] + np.arange(len(order))
+                inside = (slots >= 0) & (slots < length)
+                for values, source in zip(window, (partners, counts)):
+                    values[slots[inside]] = source[part][order[inside]]
+                free += added
+            for spool, values in zip(self._padded, window):
+                spool.extend(values)
 
     def step(
         self, own: np.ndarray, other: np.ndarray, noise: np.ndarray, exposure: np.ndarray
@@ -43,50 +69,71 @@ class _Partners:
         """
         gradient = _sigmoid(own @ noise.T) @ noise
         gradient *= -NEGATIVES_PER_PAIR * exposure[:, None] / len(noise)
-        for rows, partners, counts in self._batches:
+        for rows, span in self._batches:
+            partners, counts = (spool[span].reshape(len(rows), -1) for spool in self._padded)
             vectors = other.take(partners, axis=0)
             surprise = counts * _sigmoid(-(vectors @ own[rows, :, None])[:, :, 0])
             gradient[rows] += (surprise[:, None, :] @ vectors)[:, 0]
         gradient /= (self.mass + exposure)[:, None] / 2 + 1
         lengths = np.sqrt(np.einsum("ij,ij->i", gradient, gradient))
-        return gradient / np.maximum(1, lengths / LONGEST_STEP)[:, None]
+        gradient /= np.maximum(1, lengths / LONGEST_STEP)[:, None]
+        return gradient
+
+
+def from_both_sides(
+    pairs: Iterable[Sequence[np.ndarray]], words: int, contexts: int
+) -> tuple[Partners, Partners]:
+    """Slices of word rows, context rows and counts, arranged by word and by context."""
+    word_rows, context_rows, counts = spools = Spool(np.int32), Spool(np.int32), Spool(np.float32)
+    for part in pairs:
+        for spool, values in zip(spools, part):
+            spool.extend(values)
+    by_word = Partners(word_rows, context_rows, counts, words)
+    return by_word, Partners(context_rows, word_rows, counts, contexts)
 
 
 def train_tile(
     words: np.ndarray,
     contexts: np.ndarray,
-    pairs: tuple[np.ndarray, np.ndarray, np.ndarray],
+    pairs: tuple[Partners, Partners],
     rates: Sequence[float],
     random: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Update both matrices in place, with one pass over the pairs per learning rate.
 
-    `pairs` are word rows, context rows and counts. Returns how much evidence the tile held
-    for each word and for each context.
+    `pairs` come from `from_both_sides`. Returns how much evidence the tile held for each word and
+    for each context.
     """
-    word_rows, context_rows, counts = pairs
-    by_word = _Partners(word_rows, context_rows, counts, len(words))
-    by_context = _Partners(context_rows, word_rows, counts, len(contexts))
-    if not len(counts):
+    by_word, by_context = pairs
+    if not by_word.total:
         return by_word.mass, by_context.mass
     as_noise = by_context.mass**NOISE_EXPONENT
-    as_noise *= counts.sum() / as_noise.sum()
+    as_noise *= by_word.total / as_noise.sum()
 
     def sample(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
         ladder = weights.cumsum(dtype=float)
         rungs = (np.arange(SHARED_NOISE_SAMPLES) + random.random()) / SHARED_NOISE_SAMPLES
         return vectors[np.searchsorted(ladder, rungs * ladder[-1])]
 
-    word_speed = context_speed = 0
+    def move(vectors: np.ndarray, speed: np.ndarray, pull: np.ndarray, rate: float) -> None:
+        pull *= rate
+        speed *= MOMENTUM
+        speed += pull
+        vectors += speed
+
+    word_speed, context_speed = np.zeros_like(words), np.zeros_like(contexts)
     for rate in rates:
-        pull = by_word.step(words, contexts, sample(contexts, as_noise), by_word.mass)
-        word_speed = MOMENTUM * word_speed + rate * pull
-        words += word_speed
-        pull = by_context.step(contexts, words, sample(words, by_word.mass), as_noise)
-        context_speed = MOMENTUM * context_speed + rate * pull
-        contexts += context_speed
+        noise = sample(contexts, as_noise)
+        move(words, word_speed, by_word.step(words, contexts, noise, by_word.mass), rate)
+        noise = sample(words, by_word.mass)
+        move(contexts, context_speed, by_context.step(contexts, words, noise, as_noise), rate)
     return by_word.mass, by_context.mass
 
 
 def _sigmoid(scores: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * scores)
+    """Overwrites `scores`."""
+    scores *= 0.5
+    np.tanh(scores, out=scores)
+    scores *= 0.5
+    scores += 0.5
+    return scores

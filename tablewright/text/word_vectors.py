@@ -3,34 +3,39 @@
 The corpus is read once, into a table of how often each word meets each context. That table is
 cut into tiles. In each stage every tile improves the vectors of its own words and contexts, and
 a word's versions are then averaged. Vectors stay in tables throughout, so unlike with MLlib's
-Word2Vec no process ever holds the whole vocabulary.
+Word2Vec no process ever holds the whole vocabulary. A task holds its tile's vectors in memory, and
+streams the pairs through its local disk.
 """
 
 import math
 import sys
-from collections.abc import Sequence
-from itertools import batched
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
 from tablewright.functions.numbers import for_ranking
 from tablewright.functions.vectors import dot, from_matrix, to_matrix, unit_vector, vector_literal
-from tablewright.operators.blocks import by_block
+from tablewright.ml.neighbours.cells import rows_by_value
+from tablewright.operators.blocks import MAX_BLOCK_TASKS, by_block
 from tablewright.operators.ordering import top_k
 from tablewright.runtime.concurrency import map_together
+from tablewright.runtime.frames import union_all
 from tablewright.runtime.sizing import blocks_for, stable_blocks
 from tablewright.runtime.storage import materialise, supersede
-from tablewright.text.skipgram import train_tile
+from tablewright.text.skipgram import PAIRS_PER_SLICE, from_both_sides, train_tile
 from tablewright.text.words import word_counts
 
 MIN_PAIRS_PER_TILE, MAX_PAIRS_PER_TILE = 20_000, 2_500_000
 WORDS_PER_BLOCK = 200_000
 PASSES_PER_STAGE = 10
+# Arrow batches are cut by rows, so short rows keep them small.
+PAIRS_PER_ROW, VERSIONS_PER_BATCH = 64, 10_000
 START_SPREAD = 0.035
 VECTORS = "is_context boolean, id bigint, vector array<float>"
 
@@ -98,24 +103,21 @@ class _Tiles:
         self._rows = max(blocks_for(wanted, self._columns), self._columns)
         self._count = self._rows * self._columns
         directed = pairs.selectExpr("stack(2, a, b, b, a) AS (id, context)", "count")
-        self._pairs = materialise(
-            directed.groupBy(F.expr(f"{self._tile('id', 'context')} AS tile"), "id").agg(
-                F.collect_list("context").alias("contexts"), F.collect_list("count").alias("counts")
-            )
+        lists = directed.groupBy(F.expr(f"{self._tile('id', 'context')} AS tile"), "id").agg(
+            F.sort_array(F.collect_list(F.struct("context", "count"))).alias("met")
         )
+        starts = F.sequence(F.lit(1), F.size("met"), F.lit(PAIRS_PER_ROW))
+        cut = F.transform(starts, lambda start: F.slice("met", start, PAIRS_PER_ROW))
+        pieces = lists.select("tile", "id", F.posexplode(cut).alias("piece", "met"))
+        unzipped = ("met.context AS contexts", "met.count AS counts")
+        self._pairs = materialise(pieces.selectExpr("tile", "id", "piece", *unzipped))
 
     def train(self, vectors: DataFrame, rates: Sequence[float], seed: Sequence[int]) -> DataFrame:
         """The vectors after every tile has made one pass per learning rate."""
 
-        def train(key: tuple, pairs: pa.Table, held: pa.Table) -> pa.Table:
-            held = held.sort_by([("is_context", "ascending"), ("id", "ascending")])
-            split = len(held) - held["is_context"].to_numpy().sum()
-            matrix = to_matrix(held["vector"]).copy()
-            counted = _local_pairs(pairs, held["id"][:split], held["id"][split:])
-            random = np.random.default_rng([*seed, key[0].as_py()])
-            evidence = train_tile(matrix[:split], matrix[split:], counted, rates, random)
-            trained = held.select(["is_context", "id"]).append_column("vector", from_matrix(matrix))
-            return trained.append_column("evidence", pa.array(np.concatenate(evidence)))
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tile, sections in groupby(_sections(batches), lambda part: part["tile"][0].as_py()):
+                yield from _trained(sections, rates, np.random.default_rng([*seed, tile]))
 
         copies = vectors.selectExpr(
             "*", f"explode(sequence(0, IF(is_context, {self._rows}, {self._columns}) - 1)) AS other"
@@ -123,10 +125,13 @@ class _Tiles:
             *vectors.columns,
             f"IF(is_context, {self._tile('other', 'id')}, {self._tile('id', 'other')}) AS tile",
         )
+        # Spark is far slower to convert runs of null lists to Arrow than empty ones.
+        copies = copies.withColumns(dict.fromkeys(["contexts", "counts"], F.array()))
         versions = (
-            by_block(self._pairs, "tile", self._count)
-            .cogroup(by_block(copies, "tile", self._count))
-            .applyInArrow(train, f"{VECTORS}, evidence float")
+            union_all([copies, self._pairs.withColumn("vector", F.array())])
+            .repartitionById(min(self._count, MAX_BLOCK_TASKS), "tile")
+            .sortWithinPartitions("tile", F.asc_nulls_last("is_context"), "id", "piece")
+            .mapInArrow(train, f"{VECTORS}, evidence float")
             .withColumn("share", F.pmod("id", F.lit(self._count)).cast("int"))
         )
         return by_block(versions, "share", self._count).applyInArrow(_average, VECTORS)
@@ -136,18 +141,43 @@ class _Tiles:
         return f"int(pmod({word}, {rows}) * {columns} + pmod({context}, {columns}))"
 
 
+def _sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sorted batches, cut wherever a tile's vectors or its pairs begin."""
+    for batch in batches:
+        sections = 2 * batch["tile"].to_numpy() + np.asarray(batch["piece"].is_valid())
+        yield from (batch[rows[0] : rows[-1] + 1] for _, rows in rows_by_value(sections))
+
+
+def _trained(
+    sections: Iterator[pa.RecordBatch], rates: Sequence[float], random: np.random.Generator
+) -> Iterator[pa.RecordBatch]:
+    """One tile's versions of the vectors that it holds, with the `evidence` behind each."""
+    kinds = groupby(sections, lambda section: section["piece"][0].is_valid)
+    holds_no_vectors, held = next(kinds)
+    if holds_no_vectors:
+        return
+    columns = ((part["is_context"], part["id"], to_matrix(part["vector"])) for part in held)
+    roles, ids, matrix = map(np.concatenate, zip(*columns))
+    split = len(ids) - roles.sum()
+    _, pairs = next(kinds, (True, ()))
+    local = _local_pairs(pairs, pd.Index(ids[:split]), pd.Index(ids[split:]))
+    counted = from_both_sides(local, split, len(ids) - split)
+    evidence = np.concatenate(train_tile(matrix[:split], matrix[split:], counted, rates, random))
+    versions = {"is_context": roles, "id": ids, "vector": from_matrix(matrix), "evidence": evidence}
+    yield from pa.table(versions).to_batches(VERSIONS_PER_BATCH)
+
+
 def _local_pairs(
-    pairs: pa.Table, words: pa.ChunkedArray, contexts: pa.ChunkedArray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A tile's pairs as sorted matrix rows, without those of words too rare to have a vector."""
-    word_rows, context_rows = (
-        pc.index_in(ids, known.combine_chunks()).fill_null(-1).to_numpy()
-        for ids, known in ((pairs["id"], words), (pc.list_flatten(pairs["contexts"]), contexts))
-    )
-    word_rows = np.repeat(word_rows, pc.list_value_length(pairs["contexts"]).to_numpy())
-    kept = np.flatnonzero((word_rows >= 0) & (context_rows >= 0))
-    kept = kept[np.lexsort((context_rows[kept], word_rows[kept]))]
-    return word_rows[kept], context_rows[kept], pc.list_flatten(pairs["counts"]).to_numpy()[kept]
+    pairs: Iterable[pa.RecordBatch], words: pd.Index, contexts: pd.Index
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A tile's pairs as slices of matrix rows, without those of words too rare to have a vector."""
+    for batch in pairs:
+        for part in pa.table(batch).to_batches(PAIRS_PER_SLICE // PAIRS_PER_ROW):
+            owners = words.get_indexer(part["id"].to_numpy())
+            rows = np.repeat(owners, part["counts"].value_lengths())
+            others = contexts.get_indexer(part["contexts"].flatten().to_numpy())
+            kept = (rows >= 0) & (others >= 0)
+            yield rows[kept], others[kept], part["counts"].flatten().to_numpy()[kept]
 
 
 def _average(versions: pa.Table) -> pa.Table:
@@ -156,7 +186,8 @@ def _average(versions: pa.Table) -> pa.Table:
     roles, ids = versions["is_context"].to_numpy(), versions["id"].to_numpy()
     firsts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (roles[1:] != roles[:-1])))
     weights = versions["evidence"].to_numpy().astype(float)[:, None] + 1e-6
-    means = np.add.reduceat(to_matrix(versions["vector"]) * weights, firsts)
+    slots = to_matrix(versions["vector"]).T
+    means = np.column_stack([np.add.reduceat(slot * weights[:, 0], firsts) for slot in slots])
     means /= np.add.reduceat(weights, firsts)
     keys = versions.select(["is_context", "id"]).take(firsts)
     return keys.append_column("vector", from_matrix(means.astype(np.float32)))
