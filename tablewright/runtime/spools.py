@@ -19,7 +19,9 @@ class Spool:
     def __getitem__(self, span: slice) -> np.ndarray:
         start, stop, _ = span.indices(self._length)
         self._file.seek(start * self._dtype.itemsize)
-        return np.frombuffer(self._file.read((stop - start) * self._dtype.itemsize), self._dtype)
+        values = np.empty(stop - start, self._dtype)
+        self._file.readinto(values)
+        return values
 
     def extend(self, values: np.ndarray) -> None:
         """Add values at the end."""

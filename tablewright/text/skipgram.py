@@ -5,6 +5,7 @@ Goldberg, 2014). One step over the counted pairs is therefore a pass over all th
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -19,6 +20,8 @@ LONGEST_STEP = 0.15
 PAIRS_AT_ONCE = 2048
 # A tile's pairs stay on disk. They are read by the slice, and arranged one window at a time.
 PAIRS_PER_SLICE, SLOTS_PER_WINDOW = 65_536, 1_048_576
+# Vectors move a band of rows at a time, so that a step needs no memory of the tile's size.
+ROWS_PER_BAND = 4096
 
 
 class Partners:
@@ -31,15 +34,19 @@ class Partners:
             degrees += np.bincount(rows[part], minlength=size)
             np.add.at(mass, rows[part], counts[part].astype(float))
         self.mass, self.total = mass.astype(np.float32), counts[:].sum()
+        self.bands = [slice(at, at + ROWS_PER_BAND) for at in range(0, size, ROWS_PER_BAND)]
 
         self._batches, firsts, end = [], np.zeros(size, np.intp), 0
-        waiting = np.argsort(-degrees, kind="stable")[: np.count_nonzero(degrees)]
-        while len(waiting):
-            width = degrees[waiting[0]]
-            batch, waiting = np.split(waiting, [max(1, PAIRS_AT_ONCE // width)])
-            firsts[batch] = end + width * np.arange(len(batch))
-            self._batches.append((batch, slice(end, end + width * len(batch))))
-            end += width * len(batch)
+        for band in self.bands:
+            longest_first = band.start + np.argsort(-degrees[band], kind="stable")
+            waiting = longest_first[: np.count_nonzero(degrees[band])]
+            self._batches.append([])
+            while len(waiting):
+                width = degrees[waiting[0]]
+                batch, waiting = np.split(waiting, [max(1, PAIRS_AT_ONCE // width)])
+                firsts[batch] = end + width * np.arange(len(batch))
+                self._batches[-1].append((batch, slice(end, end + width * len(batch))))
+                end += width * len(batch)
 
         self._padded = Spool(np.int32), Spool(np.float32)
         for start in range(0, end, SLOTS_PER_WINDOW):
@@ -60,21 +67,28 @@ class Partners:
                 spool.extend(values)
 
     def step(
-        self, own: np.ndarray, other: np.ndarray, noise: np.ndarray, exposure: np.ndarray
+        self,
+        own: np.ndarray,
+        other: np.ndarray,
+        noise: np.ndarray,
+        exposure: np.ndarray,
+        band: int | None = None,
     ) -> np.ndarray:
         """Where each of `own` should move: toward its partners, and away from `noise` vectors.
 
         `exposure` is how often each row takes part in a noise pair. The gradient is taken per
         occurrence and limited in length, so common and rare words learn at the same pace.
+        Given the number of one of the `bands`, only its rows are returned.
         """
-        gradient = _sigmoid(own @ noise.T) @ noise
-        gradient *= -NEGATIVES_PER_PAIR * exposure[:, None] / len(noise)
-        for rows, span in self._batches:
+        part = slice(0, len(own)) if band is None else self.bands[band]
+        gradient = _sigmoid(own[part] @ noise.T) @ noise
+        gradient *= -NEGATIVES_PER_PAIR * exposure[part, None] / len(noise)
+        for rows, span in chain(*self._batches) if band is None else self._batches[band]:
             partners, counts = (spool[span].reshape(len(rows), -1) for spool in self._padded)
             vectors = other.take(partners, axis=0)
             surprise = counts * _sigmoid(-(vectors @ own[rows, :, None])[:, :, 0])
-            gradient[rows] += (surprise[:, None, :] @ vectors)[:, 0]
-        gradient /= (self.mass + exposure)[:, None] / 2 + 1
+            gradient[rows - part.start] += (surprise[:, None, :] @ vectors)[:, 0]
+        gradient /= (self.mass[part] + exposure[part])[:, None] / 2 + 1
         lengths = np.sqrt(np.einsum("ij,ij->i", gradient, gradient))
         gradient /= np.maximum(1, lengths / LONGEST_STEP)[:, None]
         return gradient
@@ -115,18 +129,23 @@ def train_tile(
         rungs = (np.arange(SHARED_NOISE_SAMPLES) + random.random()) / SHARED_NOISE_SAMPLES
         return vectors[np.searchsorted(ladder, rungs * ladder[-1])]
 
-    def move(vectors: np.ndarray, speed: np.ndarray, pull: np.ndarray, rate: float) -> None:
-        pull *= rate
-        speed *= MOMENTUM
-        speed += pull
-        vectors += speed
-
-    word_speed, context_speed = np.zeros_like(words), np.zeros_like(contexts)
+    sides = (
+        (by_word, words, contexts, as_noise, by_word.mass),
+        (by_context, contexts, words, by_word.mass, as_noise),
+    )
+    speeds = {}
     for rate in rates:
-        noise = sample(contexts, as_noise)
-        move(words, word_speed, by_word.step(words, contexts, noise, by_word.mass), rate)
-        noise = sample(words, by_word.mass)
-        move(contexts, context_speed, by_context.step(contexts, words, noise, as_noise), rate)
+        for side, own, other, noise_weights, exposure in sides:
+            noise, width = sample(other, noise_weights), own.shape[1]
+            earlier, speeds[side] = speeds.get(side), Spool(own.dtype)
+            for band, rows in enumerate(side.bands):
+                speed = side.step(own, other, noise, exposure, band)
+                speed *= rate
+                if earlier:
+                    last = earlier[rows.start * width : rows.stop * width]
+                    speed += MOMENTUM * last.reshape(speed.shape)
+                own[rows] += speed
+                speeds[side].extend(speed.ravel())
     return by_word.mass, by_context.mass
 
 

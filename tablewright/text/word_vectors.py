@@ -4,7 +4,7 @@ The corpus is read once, into a table of how often each word meets each context.
 cut into tiles. In each stage every tile improves the vectors of its own words and contexts, and
 a word's versions are then averaged. Vectors stay in tables throughout, so unlike with MLlib's
 Word2Vec no process ever holds the whole vocabulary. A task holds its tile's vectors in memory, and
-streams the pairs through its local disk.
+streams their speeds and the pairs through its local disk.
 """
 
 import math
@@ -22,11 +22,12 @@ from tablewright.functions.columns import named
 from tablewright.functions.numbers import for_ranking
 from tablewright.functions.vectors import dot, from_matrix, to_matrix, unit_vector, vector_literal
 from tablewright.ml.neighbours.cells import rows_by_value
-from tablewright.operators.blocks import MAX_BLOCK_TASKS, by_block
+from tablewright.operators.blocks import MAX_BLOCK_TASKS
 from tablewright.operators.ordering import top_k
 from tablewright.runtime.concurrency import map_together
 from tablewright.runtime.frames import union_all
 from tablewright.runtime.sizing import blocks_for, stable_blocks
+from tablewright.runtime.spools import Spool
 from tablewright.runtime.storage import materialise, supersede
 from tablewright.text.skipgram import PAIRS_PER_SLICE, from_both_sides, train_tile
 from tablewright.text.words import word_counts
@@ -102,6 +103,8 @@ class _Tiles:
         self._columns = max(math.isqrt(wanted), blocks_for(words, WORDS_PER_BLOCK))
         self._rows = max(blocks_for(wanted, self._columns), self._columns)
         self._count = self._rows * self._columns
+        versions = words * (self._rows + self._columns)
+        self._lots = blocks_for(versions, self._count * VERSIONS_PER_BATCH)
         directed = pairs.selectExpr("stack(2, a, b, b, a) AS (id, context)", "count")
         lists = directed.groupBy(F.expr(f"{self._tile('id', 'context')} AS tile"), "id").agg(
             F.sort_array(F.collect_list(F.struct("context", "count"))).alias("met")
@@ -127,14 +130,17 @@ class _Tiles:
         )
         # Spark is far slower to convert runs of null lists to Arrow than empty ones.
         copies = copies.withColumns(dict.fromkeys(["contexts", "counts"], F.array()))
+        tasks = min(self._count, MAX_BLOCK_TASKS)
         versions = (
             union_all([copies, self._pairs.withColumn("vector", F.array())])
-            .repartitionById(min(self._count, MAX_BLOCK_TASKS), "tile")
+            .repartitionById(tasks, "tile")
             .sortWithinPartitions("tile", F.asc_nulls_last("is_context"), "id", "piece")
             .mapInArrow(train, f"{VECTORS}, evidence float")
             .withColumn("share", F.pmod("id", F.lit(self._count)).cast("int"))
+            .withColumn("lot", F.pmod(F.xxhash64("id"), F.lit(self._lots)))
         )
-        return by_block(versions, "share", self._count).applyInArrow(_average, VECTORS)
+        lots = versions.repartitionById(tasks, "share").groupBy("share", "lot")
+        return lots.applyInArrow(_average, VECTORS)
 
     def _tile(self, word: str, context: str) -> str:
         rows, columns = self._rows, self._columns
@@ -156,8 +162,7 @@ def _trained(
     holds_no_vectors, held = next(kinds)
     if holds_no_vectors:
         return
-    columns = ((part["is_context"], part["id"], to_matrix(part["vector"])) for part in held)
-    roles, ids, matrix = map(np.concatenate, zip(*columns))
+    roles, ids, matrix = _gathered(held)
     split = len(ids) - roles.sum()
     _, pairs = next(kinds, (True, ()))
     local = _local_pairs(pairs, pd.Index(ids[:split]), pd.Index(ids[split:]))
@@ -167,6 +172,16 @@ def _trained(
     yield from pa.table(versions).to_batches(VERSIONS_PER_BATCH)
 
 
+def _gathered(vectors: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Roles, ids and vectors. The batches are joined on disk, so that none is held twice."""
+    roles, ids, values = Spool(np.bool_), Spool(np.int64), Spool(np.float32)
+    for part in vectors:
+        roles.extend(np.asarray(part["is_context"]))
+        ids.extend(part["id"].to_numpy())
+        values.extend(to_matrix(part["vector"]).ravel())
+    return roles[:], ids[:], values[:].reshape(len(ids), -1)
+
+
 def _local_pairs(
     pairs: Iterable[pa.RecordBatch], words: pd.Index, contexts: pd.Index
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -22,3 +22,22 @@ def test_every_pair_of_a_large_tile_counts_though_none_stays_in_memory():
     for side, seen in zip(sides, (counts, counts.T)):
         pull = 0.5 * seen @ other / (seen.sum(axis=1, keepdims=True) / 2 + 1)
         assert side.step(nothing, other, nothing[:1], nothing[:, 0]) == pytest.approx(pull)
+
+
+def test_training_needs_little_memory_besides_the_vectors(monkeypatch):
+    size, random = 60_000, np.random.default_rng(7)
+    pairs = [(np.arange(size), random.permutation(size), np.ones(size))]
+    start = (random.normal(size=(2, size, 100)) / 50).astype(np.float32)
+
+    def train() -> tuple[np.ndarray, int]:
+        vectors, sides = start.copy(), skipgram.from_both_sides(pairs, size, size)
+        tracemalloc.start()
+        skipgram.train_tile(*vectors, sides, [1.0, 0.5], np.random.default_rng(8))
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return vectors, peak
+
+    by_bands, peak = train()
+    assert peak < start.nbytes / 4
+    monkeypatch.setattr(skipgram, "ROWS_PER_BAND", size)
+    assert np.allclose(by_bands, train()[0], atol=1e-7) and not np.allclose(by_bands, start)
