@@ -24,8 +24,8 @@ from tablewright.plans.football.warehouse import (
 from tablewright.runtime.concurrency import map_together
 from tablewright.runtime.frames import local_frame
 from tablewright.runtime.storage import stored_bytes
-from tablewright.sources.parquet import extend_parts, version_parts
-from tablewright.sources.versions import current_version, list_versions, publish, version_name
+from tablewright.sources.parquet import extend_parts, publish_part, version_parts
+from tablewright.sources.versions import current_version, list_versions, version_name
 
 # A part stays in place while it has over so many times the rows of all later ones together.
 MERGE_RATIO = 2
@@ -89,7 +89,7 @@ def _compact(spark: SparkSession, warehouse: str, name: str) -> None:
 
     if merged_refusals:
         refused = refused_rows(spark, name, merged_refusals)
-        refusals.append(publish(spark, f"{warehouse}/quarantine/{name}", refused.write.parquet))
+        refusals.append(publish_part(refused, f"{warehouse}/quarantine/{name}"))
     receipt["quarantines"] = list(map(version_name, refusals))
     read = spark.read.schema(warehouse_ddl(name)).parquet
     if not merged and read(current).isEmpty():
